@@ -1,0 +1,65 @@
+"""Finding a query by name, and the plain SQL that says what it should return.
+
+The statements in `sql/` are in DuckDB's dialect and share no code with the queries, so the tests use
+them as an independent check. Building blocks that several of them need are in `sql/shared/`.
+"""
+
+import inspect
+import re
+from collections.abc import Callable
+from importlib.resources import files
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stowline.queries import (
+    destination,
+    enrichment,
+    estimates,
+    feed_health,
+    identity,
+    live,
+    quality,
+    reports,
+    self_match,
+    steps,
+    volumes,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (enrichment, self_match, live, quality, volumes, destination, feed_health, reports, identity, estimates, steps)
+_SQL = files("stowline.queries") / "sql"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def plain_sql(name: str) -> str | None:
+    """One statement, over views named after the input tables, for a query's result; None if SQL can't state it."""
+    source = _SQL / f"{name}.sql"
+    if not source.is_file():
+        return None
+    return with_shared_blocks(source.read_text(encoding="utf-8"))
+
+
+def with_shared_blocks(statement: str) -> str:
+    """`statement` preceded by the shared blocks that its line `-- uses: a, b` names, and by those they use."""
+    blocks: dict[str, str] = {}
+
+    def add_blocks(text: str) -> None:
+        for line in _USES.findall(text):
+            for block in line.split(", "):
+                body = (_SQL / "shared" / f"{block}.sql").read_text(encoding="utf-8")
+                add_blocks(body)
+                blocks.setdefault(block, f"{block} AS (\n{body})")
+
+    add_blocks(statement)
+    return "WITH " + ",\n".join(blocks.values()) + f"\nSELECT * FROM (\n{statement}\n)" if blocks else statement
