@@ -2,23 +2,16 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType
+from pyspark.sql.types import DataType
 
-from stowline.functions.times import unknown_time
-from stowline.schemas import BOOLEAN, TEXT, TIME
+from stowline.functions.times import UNKNOWN_DATE
+from stowline.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME
 
+_DEFAULTS = {BOOLEAN: "false", DOUBLE: "0D", INT: "0", LONG: "0L", TEXT: "''", TIME: f"TIMESTAMP_NTZ '{UNKNOWN_DATE}'"}
 
-def type_default(kind: DataType) -> Column:
-    """0, false, the empty text or the start of 1970."""
-    if kind == TEXT:
-        return F.lit("")
-    if kind == TIME:
-        return unknown_time()
-    if kind == BOOLEAN or isinstance(kind, NumericType):
-        return F.lit(0).cast(kind.simpleString())
-    raise TypeError(f"There is no default for {kind.simpleString()}")
 
-
-def or_default(value: Column | str, kind: DataType) -> Column:
-    """`value`, or the default of its type if it is null."""
-    return F.coalesce(value, type_default(kind))
+def or_default(name: str, kind: DataType) -> Column:
+    """The named column as `kind`, with 0, false, the empty text or the start of 1970 in place of a null."""
+    if kind not in _DEFAULTS:
+        raise TypeError(f"There is no default for {name} of type {kind.simpleString()}")
+    return F.expr(f"coalesce(CAST(`{name}` AS {kind.simpleString()}), {_DEFAULTS[kind]})")

@@ -15,8 +15,8 @@ from stowline.operators.parsing import with_costly_column
 class TargetColumn:
     """A column of the destination.
 
-    `convert` turns the source value into the stored one, or into null if it can't.
-    `limits` are the smallest and greatest number that the column takes.
+    It refuses values in one of two ways: `convert` turns the source value into the stored one or into
+    null, or `limits` give the smallest and greatest number that it takes.
     """
 
     name: str
@@ -31,11 +31,10 @@ class TargetColumn:
 
     def fitted(self) -> Column:
         """The source column of this name as the destination stores it; null if it is null or doesn't fit."""
-        source = F.col(self.name)
-        value = self.convert(source) if self.convert else source
-        if self.limits:
-            value = F.when(value.between(*self.limits), value)
-        return value.cast(self.kind.simpleString())
+        if self.convert:
+            return self.convert(F.col(self.name))
+        fits = "`{}` BETWEEN {} AND {}".format(self.name, *self.limits) if self.limits else "true"
+        return F.expr(f"if({fits}, CAST(`{self.name}` AS {self.kind.simpleString()}), NULL)")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -58,17 +57,14 @@ def conform(rows: DataFrame, targets: Sequence[TargetColumn]) -> DataFrame:
     commas, the columns whose value was present but didn't fit; it is empty for a loadable row.
     """
     require_columns(rows, [target.name for target in targets])
-    fitted = {target: f"_fitted_{target.name}" for target in targets}
-    unfit = [
-        F.when(F.isnotnull(target.name) & F.isnull(fitted[target]), target.name)
-        for target in targets
-        if target.can_refuse
-    ]
-    converted = rows.withColumns({fitted[target]: target.fitted() for target in targets})
+    checked = [target for target in targets if target.can_refuse]
+    sources = {target.name: target.name for target in targets} | {target.name: f"_fitted_{target.name}" for target in checked}
+    converted = rows.withColumns({sources[target.name]: target.fitted() for target in checked})
+    unfit = [F.expr(f"if(`{name}` IS NOT NULL AND `{source}` IS NULL, '{name}', NULL)") for name, source in sources.items() if source != name]
     return (
         with_costly_column(converted, "unfit_fields", F.concat_ws(",", *unfit))
-        .withColumns({target.name: or_default(fitted[target], target.kind) for target in targets})
-        .drop(*fitted.values())
+        .withColumns({target.name: or_default(sources[target.name], target.kind) for target in targets})
+        .selectExpr(*rows.columns, "unfit_fields")
     )
 
 

@@ -17,10 +17,14 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 
 
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a scan has so few partitions that splitting them is worth a shuffle. A large input never has."""
+    return 2 * rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Split an input of few partitions before costly work on each row. Large inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    """Split a scan that `leaves_cores_idle`, before costly work on each row."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
 
 
 def salt_hot_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowline.session import preferring
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Compressing a cache's columns takes as long as parsing the messages did, and staged rows are read only a few times.
+_SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
@@ -41,7 +46,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
     The lineage is kept, so Spark recomputes whatever a lost executor held.
     """
-    rows.persist()
+    with preferring(rows.sparkSession, _SHORT_LIVED_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

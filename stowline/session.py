@@ -1,4 +1,8 @@
-"""A Spark session with the settings that the jobs run best with. They are correct in any session."""
+"""The Spark settings that the jobs run best with. Their results are the same in any session."""
+
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -12,6 +16,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(name: str = "stowline", master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. What spark-submit and `settings` say goes before `DEFAULTS`."""
@@ -20,3 +26,20 @@ def build_session(name: str = "stowline", master: str | None = None, settings: d
         conf.setIfMissing(key, value)
     builder = SparkSession.builder.appName(name).config(conf=conf)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a short block, those of `settings` that the session doesn't set itself.
+
+    A stream that starts, or a cache that is declared, within the block keeps them.
+    """
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.functions.times import utc_clock
+from stowline.operators.skew import leaves_cores_idle
 from stowline.schemas import TOPIC_RECORD
 from stowline.sources.files import Location
 
@@ -110,9 +111,12 @@ class FolderFeed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch or self._files_within(spark, batch_cap))
         # By default Spark ignores a file dated a week before the newest one, however late it arrives.
         reader = reader.option("maxFileAge", "36500d")
+        if not Location(spark, self.path).is_file():
+            return reader.parquet(self.path)
         # Spark streams a single file only when it is named by a pattern.
-        is_file = Location(spark, self.path).is_file()
-        return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path)
+        records = reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
+        cores = spark.sparkContext.defaultParallelism
+        return records.repartition(cores) if leaves_cores_idle(self.stored(spark)) else records
 
     def _files_within(self, spark: SparkSession, batch_cap: int) -> int:
         largest = self.stored(spark).groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]

@@ -1,17 +1,17 @@
 """What all streaming jobs share: their pace, their checkpoint and the handling of a batch."""
 
 import zlib
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stowline.scratch import staged
+from stowline.session import preferring
 
 # State can outgrow the executors' memory, so it is kept on disk unless the session chooses otherwise.
-_STATE_DEFAULTS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -91,7 +91,7 @@ def start_batches(
         if run.after_batch:
             run.after_batch(number)
 
-    with _state_defaults(stream.sparkSession):
+    with preferring(stream.sparkSession, _STATE_ON_DISK):
         return paced_writer(stream, topic, run, pace).outputMode(output_mode).foreachBatch(stage_and_handle).start()
 
 
@@ -109,16 +109,3 @@ def finish(*queries: StreamingQuery, meanwhile: Sequence[Callable[[], None]] = (
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the defaults are needed only for that moment."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
