@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.lookup import lookup
-from stowline.scratch import materialize
+from stowline.scratch import store
 
 
 def link_by_shared_values(marks: DataFrame, node: str) -> DataFrame:
@@ -32,20 +32,20 @@ def connected_components(edges: DataFrame, **totals: Column) -> DataFrame:
     a constant share of the nodes whatever the graph's shape. The renamings are then composed backwards.
     """
     renamings = []
-    edges = materialize(_simplified(edges))
+    edges = store(_simplified(edges))
     while edge_count := edges.count():
-        names = materialize(_lowest_neighbours(edges, seed=len(renamings)))
+        names = store(_lowest_neighbours(edges, seed=len(renamings)))
         renamings.append((names, 2 * edge_count))
         for end in ("a", "b"):
             renamed = lookup(edges, names.toDF(end, "name"), [end], "inner", at_most=2 * edge_count)
             edges = renamed.drop(end).withColumnRenamed("name", end)
-        edges = materialize(_simplified(edges))
+        edges = store(_simplified(edges))
 
     final_names, bound = renamings.pop() if renamings else (edges.toDF("node", "name"), 0)
     for names, node_bound in reversed(renamings):
         composed = lookup(names, final_names.toDF("name", "_later"), ["name"], at_most=bound)
         final_names, bound = composed.select("node", F.coalesce("_later", "name").alias("name")), node_bound
-    final_names = materialize(final_names)
+    final_names = store(final_names)
     components = final_names.groupBy("name").agg(
         F.min("node").alias("component"), *[total.alias(name) for name, total in totals.items()]
     )
@@ -73,13 +73,13 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     Every unfinished node doubles its reach in each step. While any of them has a root, one finishes in
     the next step; so once a step finishes none, the rest are known to loop.
     """
-    walking = materialize(links.selectExpr("node", "parent AS root", "1 AS hops", "false AS finished"))
+    walking = store(links.selectExpr("node", "parent AS root", "1 AS hops", "false AS finished"))
     walking_count = walking.count()
     known, known_count = walking, walking_count
     finished = walking.limit(0)
     while walking_count:
         ahead = known.toDF("root", "_root", "_hops", "_finished")
-        stepped = materialize(
+        stepped = store(
             lookup(walking, ahead, ["root"], at_most=known_count).selectExpr(
                 "node",
                 "coalesce(_root, root) AS root",

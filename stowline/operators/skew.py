@@ -1,8 +1,10 @@
 """Spreading work evenly over tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.scratch import materialize
@@ -27,6 +29,19 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
 
 
+def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per `key` out of every few thousand that a task reads, without any shuffle or state.
+
+    On a stream, `dropDuplicates` shuffles every row, so a flood of one key would all reach one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return stream.mapInArrow(first_copies, stream.schema)
+
+
 def salt_hot_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add `SALT` to both sides, so that a frequent key of `rows`, null included, spreads over many tasks.
 
@@ -48,7 +63,7 @@ def salt_hot_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) ->
     same_key = [F.col(key).eqNullSafe(F.col(hot)) for key, hot in hot_names.items()]
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS)).cast("int")
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), same_key, "left")
         return marked.withColumn(SALT, salt).drop("_salts", *hot_names.values())
 

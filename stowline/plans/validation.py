@@ -86,14 +86,12 @@ def recovered_fields(records: DataFrame) -> DataFrame:
 
     Integers are recovered from "12" and 12.0, flags from 1, 0, "true" and "false".
     """
-    null_fields = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in _TYPED_FIELDS)
     sent = (
-        parse_messages(records, pick(ITEM_EVENT, _TYPED_FIELDS))
+        _with_suspect_fields(records)
         .where("mistyped")
-        .withColumn("null_fields", F.expr(f"array({null_fields})"))
-        .select(*MESSAGE_ID.names, "null_fields", F.explode(payloads.tagged_members(_payload_text())))
+        .select(*MESSAGE_ID.names, "suspect_fields", F.explode(payloads.tagged_members(_payload_text())))
         .withColumn("field_name", payloads.string_value(F.col("key")))
-        .where("value IS NOT NULL AND array_contains(null_fields, field_name)")
+        .where("value IS NOT NULL AND array_contains(suspect_fields, field_name)")
     )
     text, number = payloads.string_value(F.col("value")), payloads.number_literal(F.col("value"))
     digits = F.when(text.rlike(r"\A-?\d+\z"), text).when(
@@ -111,57 +109,67 @@ def recovered_fields(records: DataFrame) -> DataFrame:
 
 def profile_fields(records: DataFrame) -> DataFrame:
     """Per declared field of the readable messages: absent, null, mistyped and filled, and different values."""
-
-    def cell(name: str) -> str:
-        is_text = ITEM_EVENT[name].dataType == TEXT
-        number, text = ("bigint(NULL)", name) if is_text else (f"bigint({name})", "string(NULL)")
-        state = (
-            f"CASE WHEN {name} IS NOT NULL THEN 'filled'"
-            f" WHEN NOT array_contains(sent_names, '{name}') THEN 'absent'"
-            f" WHEN sent['{name}'] IS NOT NULL THEN 'mistyped' ELSE 'json_null' END"
-        )
-        return f"'{name}', {state}, {number}, {text}"
-
-    cells = (
-        parse_messages(records, ITEM_EVENT)
+    values = (
+        _with_suspect_fields(records)
         .where("readable")
-        .withColumns(
-            {"sent_names": F.json_object_keys(_payload_text()), "sent": F.when(F.col("mistyped"), _sent_members())}
-        )
-        .selectExpr(f"stack({len(ITEM_EVENT)}, {', '.join(map(cell, ITEM_EVENT.names))}) AS (field_name, state, number, text)")
-        .groupBy("field_name", "state", "number", "text")
-        .count()
+        .select("suspect_fields", F.posexplode_outer(_sent_members()))
+        .groupBy("key", "value", F.expr("array_contains(suspect_fields, key) IS TRUE AS suspect"))
+        .agg(F.count("*").alias("sent"), F.expr("count_if(coalesce(pos, 0) = 0) AS opened_messages"))
     )
-    # Every field gets its line, even when no message is readable.
-    declared = records.sparkSession.range(1).select(F.explode(F.lit(ITEM_EVENT.names)).alias("field_name"))
-    states = ("absent", "json_null", "mistyped", "filled")
+    field_name = F.when(_is_declared(F.col("key")), F.col("key")).otherwise("")
+    counts = F.struct(
+        F.sum("sent").alias("sent"),
+        F.expr("sum(sent) FILTER (WHERE value IS NULL) AS json_null"),
+        F.expr("sum(sent) FILTER (WHERE value IS NOT NULL AND suspect) AS mistyped"),
+        F.expr("sum(sent) FILTER (WHERE value IS NOT NULL AND NOT suspect) AS filled"),
+        F.expr("count_if(value IS NOT NULL AND NOT suspect) AS distinct_values"),
+    )
+    fields = values.groupBy(field_name.alias("name")).agg(
+        counts.alias("counts"), F.sum("opened_messages").alias("opened_messages")
+    )
+    # These are at most 44 rows. Gathering them also gives a line to the fields that no message has.
     return (
-        cells.unionByName(declared, allowMissingColumns=True)
-        .groupBy("field_name")
-        .agg(
-            *[F.expr(f"sum(if(state = '{state}', count, 0)) AS {state}") for state in states],
-            F.expr("count_if(state = 'filled') AS distinct_values"),
-        )
+        fields.selectExpr("sum(opened_messages) AS messages", "map_from_entries(collect_list((name, counts))) AS counts")
+        .withColumn("field_name", F.explode(F.lit(ITEM_EVENT.names)))
+        .selectExpr("field_name", "messages", "counts[field_name] AS own")
+        .selectExpr("field_name", "messages - coalesce(own.sent, 0) AS absent", "own.*")
+        .drop("sent")
+        .fillna(0)
     )
 
 
 def undeclared_members(records: DataFrame) -> DataFrame:
     """The top-level members that the schema ignores, per name and JSON type, with when they were sent."""
-    undeclared = F.array_except(F.json_object_keys(_payload_text()), F.lit(ITEM_EVENT.names))
+    has_undeclared = F.exists(F.json_object_keys(_payload_text()), lambda name: ~_is_declared(name))
     return (
-        records.where(F.when(F.array_size(undeclared) > 0, payloads.is_object(_payload_text())))
+        records.where(F.when(has_undeclared, payloads.is_object(_payload_text())))
         .select("msg_time", F.explode(payloads.tagged_members(_payload_text())))
         .select(
             payloads.string_value(F.col("key")).alias("member_name"),
             payloads.json_type(F.col("value")).alias("json_type"),
             "msg_time",
         )
-        .where(~F.col("member_name").isin(ITEM_EVENT.names))
+        .where(~_is_declared(F.col("member_name")))
         .groupBy("member_name", "json_type")
-        .agg(F.count("*").alias("messages"), F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_time").alias("first_seen"),
+            F.max("msg_time").alias("last_seen"),
+        )
     )
 
 
+def _with_suspect_fields(records: DataFrame) -> DataFrame:
+    """Parsed records. Those with a mistyped member list their typed fields that are null in `suspect_fields`."""
+    names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in _TYPED_FIELDS)
+    parsed = parse_messages(records, pick(ITEM_EVENT, _TYPED_FIELDS))
+    return parsed.withColumn("suspect_fields", F.expr(f"if(mistyped, array({names}), NULL)"))
+
+
+def _is_declared(name: Column) -> Column:
+    return name.isin(ITEM_EVENT.names)
+
+
 def _payload_text() -> Column:
     return payloads.decode(F.col("msg_value"))
 

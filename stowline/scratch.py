@@ -40,6 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as Parquet files, for the steps of a loop.
+
+    A checkpoint inherits Spark's size estimate, which every join multiplies. After a dozen steps that
+    number has millions of digits and planning takes longer than the work. Files have their true size.
+    """
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while several steps read them, and release them however the block ends.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stowline.operators.skew import thin_out_copies
 from stowline.plans.feed_health import union_feeds
 from stowline.schemas import DATE, TEXT, TOPIC_RECORD, columns
 from stowline.sources.feeds import Feed, FolderFeed
@@ -15,9 +16,6 @@ from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, paced_writer,
 ARCHIVED_RECORD = columns(TOPIC_RECORD, msg_date=DATE)
 UNIQUE_RECORD = columns(TOPIC_RECORD, payload_sha256=TEXT)
 
-# Copies of a payload are first thinned out in this many lanes, so that a flood of them can't swamp one task.
-_LANES = 64
-
 
 def start_archiving(spark: SparkSession, feed: Feed, root: str, run: Run, pace: Pace = ITEM_PACE) -> StreamingQuery:
     """Store every record byte for byte under `<root>/feed=<topic>/msg_date=<date>`."""
@@ -37,16 +35,16 @@ def read_archive(spark: SparkSession, root: str, topics: Iterable[str]) -> DataF
     return union_feeds({topic: reader.parquet(archived_feed(root, topic).path) for topic in topics})
 
 
-def start_deduplication(spark: SparkSession, feed: Feed, unique: Sink, run: Run, pace: Pace = ITEM_PACE) -> StreamingQuery:
+def start_deduplication(
+    spark: SparkSession, feed: Feed, unique: Sink, run: Run, pace: Pace = ITEM_PACE
+) -> StreamingQuery:
     """Append one record per different payload; null and empty payloads are left out.
 
     The state holds the SHA-256 of every payload seen and has no watermark, so no repeat comes too late.
     """
+    records = feed.stream(spark, pace.batch_cap).where(F.length("msg_value") > 0)
     first_copies = (
-        feed.stream(spark, pace.batch_cap)
-        .where(F.length("msg_value") > 0)
-        .withColumns({"digest": F.unhex(F.sha2("msg_value", 256)), "lane": F.pmod(F.hash("msg_offset"), F.lit(_LANES))})
-        .dropDuplicates(["digest", "lane"])
+        thin_out_copies(records.withColumn("digest", F.unhex(F.sha2("msg_value", 256))), "digest")
         .dropDuplicates(["digest"])
         .withColumn("payload_sha256", F.lower(F.hex("digest")))
     )
