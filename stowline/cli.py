@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from stowline.queries.catalog import all_queries
 from stowline.session import build_session
-from stowline.streaming.service import read_jobs, run_jobs
+from stowline.streaming.service import compact_outputs, run_jobs
+from stowline.streaming.settings import read_jobs
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -27,6 +28,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("--catch-up", action="store_true", help="stop once the messages that have arrived are loaded")
     run.set_defaults(act=_run)
 
+    compact = commands.add_parser("compact", help="merge the small files in the Parquet tables of stopped jobs")
+    compact.add_argument("settings", help="the JSON settings file")
+    compact.set_defaults(act=_compact)
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     arguments = parser.parse_args(argv)
     arguments.act(arguments)
@@ -48,3 +53,7 @@ def _query(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
     run_jobs(spark, read_jobs(spark, arguments.settings), arguments.catch_up)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    compact_outputs(read_jobs(build_session(), arguments.settings))

@@ -85,15 +85,14 @@ def parse_utc(text: Column) -> Column:
     return utc_clock(F.concat(complete, default_zone).try_cast("timestamp_ltz"))
 
 
-def to_destination_clock(utc: Column) -> Column:
+def to_destination_clock(utc: Column, offset_hours: int = DESTINATION_OFFSET_HOURS) -> Column:
     """A UTC time as the destination stores it: a fixed offset ahead, cut to whole seconds."""
-    seconds = epoch_seconds(utc) + DESTINATION_OFFSET_HOURS * HOUR
-    return F.timestamp_add("SECOND", seconds, unknown_time())
+    return F.timestamp_add("SECOND", epoch_seconds(utc) + offset_hours * HOUR, unknown_time())
 
 
-def from_destination_clock(stored: Column) -> Column:
+def from_destination_clock(stored: Column, offset_hours: int = DESTINATION_OFFSET_HOURS) -> Column:
     """A time stored in the destination as UTC."""
-    return shift_seconds(stored, -DESTINATION_OFFSET_HOURS * HOUR)
+    return shift_seconds(stored, -offset_hours * HOUR)
 
 
 def parse_event_time(text: Column) -> Column:
@@ -106,9 +105,9 @@ def date_part(text: Column) -> Column:
     return F.substring(text, 1, 10)
 
 
-def replace_never_expires(text: Column) -> Column:
+def replace_never_expires(text: Column, sent: str = NEVER_EXPIRES_SENT, stored: str = NEVER_EXPIRES_STORED) -> Column:
     """`text` with the producers' year for "never expires" replaced by the destination's."""
-    return F.replace(text, F.lit(NEVER_EXPIRES_SENT), F.lit(NEVER_EXPIRES_STORED))
+    return F.replace(text, F.lit(sent), F.lit(stored))
 
 
 def parse_midnight(text: Column) -> Column:

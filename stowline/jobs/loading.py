@@ -1,16 +1,19 @@
 """Loading stored messages into a destination, by the same rules as the streaming jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.times import floor_time
-from stowline.operators.conform import accepted, rejected
+from stowline.operators.conform import accepted, is_rejected, rejected, waive
 from stowline.operators.lookup import lookup
 from stowline.plans.items import STAGED_COLUMNS, clean_events, clean_messages, enrich
 from stowline.plans.pairs import clean_pairs, self_match
 from stowline.schemas import ARCHIVED_EVENT, DATE, ITEM_LOAD, MESSAGE_ID, TEXT, TIME, columns
 from stowline.scratch import materialize, staged
-from stowline.sources.tables import Sink, Table, fit_to
+from stowline.sources.sinks import Sink, fit_to
+from stowline.sources.tables import Table
 
 DATED_ITEM_LOAD = columns(MESSAGE_ID, ITEM_LOAD, event_date=DATE)
 BATCHED_ITEM_LOAD = columns(MESSAGE_ID, ITEM_LOAD, batch_start=TIME)
@@ -50,6 +53,17 @@ def load_archive(archive: DataFrame, versions: DataFrame, destination: Sink, rej
         rejects.append(fit_to(rejects, lookup(archive, reasons, MESSAGE_ID.names, "inner")).distinct(), load)
 
 
+def reload_rejects(rejects: Table, versions: DataFrame, destination: Sink, waived: Sequence[str], load: str) -> None:
+    """Load the rejected item messages whose only unfit fields are `waived`, with defaults in those fields.
+
+    The other messages stay in `rejects`. The ingestion job must be stopped until this has succeeded;
+    if it breaks off, run it again under the same `load`.
+    """
+    with staged(waive(clean_messages(rejects.read()), waived)) as cleaned:
+        destination.append(fit_to(destination, enrich(accepted(cleaned), versions, cleaned.count())), load)
+        rejects.replace(fit_to(rejects, rejected(cleaned)), load)
+
+
 def load_sound_batches(
     records: DataFrame, versions: DataFrame, destination: Table, held: Sink, interval_seconds: int, load: str
 ) -> DataFrame:
@@ -62,7 +76,7 @@ def load_sound_batches(
     batch = ["msg_partition", "batch_start"]
     records = records.withColumn("batch_start", floor_time(F.col("msg_time"), interval_seconds))
     with staged(clean_messages(records)) as cleaned:
-        bad_offset = F.when(F.col("unfit_fields") != "", F.col("msg_offset"))
+        bad_offset = F.when(is_rejected(), F.col("msg_offset"))
         verdicts = materialize(
             cleaned.groupBy(*batch).agg(
                 F.count("*").alias("messages"),

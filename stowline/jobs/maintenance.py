@@ -14,7 +14,8 @@ from stowline.plans.items import STAGED_COLUMNS, clean_messages, enrich, is_iden
 from stowline.plans.volumes import is_complete, winning_updates, with_repaired_volumes
 from stowline.schemas import ITEM_LOAD, MESSAGE_ID
 from stowline.scratch import materialize, staged
-from stowline.sources.tables import Sink, Table, fit_to
+from stowline.sources.sinks import Sink, fit_to
+from stowline.sources.tables import Table
 
 # What makes two rows the same event.
 EVENT_KEY = ("shk_id", "dt")

@@ -7,7 +7,8 @@ from pyspark.sql.types import ArrayType
 from stowline.operators.lookup import lookup
 from stowline.plans.validation import faulty_messages
 from stowline.schemas import MESSAGE_ID, TEXT, TOPIC_RECORD, columns
-from stowline.sources.tables import Table, fit_to
+from stowline.sources.sinks import fit_to
+from stowline.sources.tables import Table
 
 QUARANTINED_MESSAGE = columns(TOPIC_RECORD, faults=ArrayType(columns(field_name=TEXT, reason=TEXT)))
 

@@ -33,9 +33,11 @@ def forecast_messages(daily: DataFrame, first_day: date, days: int = 14) -> Data
     daily = materialize(daily)
     history = materialize(_history(daily, first_day))
     horizon = _days(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
-    growth = _daily_growth(history).select(
-        "centre", "growth", horizon.alias("day")
-    ).selectExpr("day", "greatest(1 + zeroifnull(growth * (unix_date(day) - centre)), 0) AS growth_factor")
+    growth = (
+        _daily_growth(history)
+        .withColumn("day", horizon)
+        .selectExpr("day", "greatest(1 + zeroifnull(growth * (unix_date(day) - centre)), 0) AS growth_factor")
+    )
     return (
         history.groupBy("wh_id")
         .agg(F.max("level").alias("level"))
@@ -74,11 +76,12 @@ def _history(daily: DataFrame, first_day: date) -> DataFrame:
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """Each warehouse's own factor per weekday, shrunk towards the common one by how noisy its days are."""
     common = history.groupBy("weekday").agg(F.expr("try_divide(sum(messages), sum(level)) AS common"))
+    warehouse = Window.partitionBy("wh_id")
     cells = (
         history.withColumn("ratio", F.try_divide("messages", "level"))
         .groupBy("wh_id", "weekday")
         .agg(F.avg("ratio").alias("own"), F.var_samp("ratio").alias("variance"), F.count("*").alias("weeks"))
-        .withColumn("dispersion", F.expr("try_divide(sum(variance) OVER (PARTITION BY wh_id), sum(own) OVER (PARTITION BY wh_id))"))
+        .withColumn("dispersion", F.try_divide(F.sum("variance").over(warehouse), F.sum("own").over(warehouse)))
     )
     signal = F.pow(F.col("common") * _WEEKDAY_SPREAD, 2)
     trust = F.zeroifnull(F.try_divide(signal, signal + F.expr("dispersion * common / weeks")))

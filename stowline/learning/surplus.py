@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from stowline.functions.times import time_literal
 from stowline.operators.ranking import first_per_key
+from stowline.plans.codes import tidy_code
 from stowline.plans.items import is_identified_event
 
 _FEATURES = ("supplier", "packing", "shift", "no_barcode", "excise")
 
-# The inverse of the variance that an effect on the log-odds is assumed to have. It keeps rare suppliers near the average.
+# The inverse of the variance assumed for an effect on the log-odds. It keeps rare suppliers near the average.
 _PRIOR_PRECISION = 2.0
 _MAX_HASH_BITS = 20
 
@@ -30,7 +31,7 @@ def item_cases(loads: DataFrame, test_from: str) -> DataFrame:
         F.when(F.col("dt") < time_literal(test_from), "train").otherwise("test").alias("split"),
         "surplus",
         F.col("supplier_id").cast("string").alias("supplier"),
-        F.upper(F.trim("tare_type")).alias("packing"),
+        tidy_code(F.col("tare_type")).alias("packing"),
         F.expr("string(hour(dt) DIV 6) AS shift"),
         F.expr("trim(barcode) = '' AS no_barcode"),
         F.expr("has_excise = 1 AS excise"),

@@ -7,11 +7,12 @@ unit among the labels from pulling their groups along.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.lookup import lookup
 from stowline.operators.ranking import most_frequent
+from stowline.plans.codes import tidy_code
 from stowline.plans.intake import is_perishable
 from stowline.plans.volumes import current_versions, is_measurement
 from stowline.scratch import materialize
@@ -34,7 +35,7 @@ def product_features(loads: DataFrame) -> DataFrame:
     """Per product: its usual supplier and packing, and whether it is mostly perishable or under excise."""
     rows = loads.where("nm_id <> 0")
 
-    def usual(name: str, value) -> DataFrame:
+    def usual(name: str, value: Column) -> DataFrame:
         counts = rows.groupBy("nm_id", value.alias(name)).count()
         return counts.groupBy("nm_id").agg(most_frequent(name, "count").alias(name))
 
@@ -43,7 +44,8 @@ def product_features(loads: DataFrame) -> DataFrame:
     )
     return (
         goods.join(usual("supplier_id", F.nullifzero("supplier_id")), "nm_id")
-        .join(usual("packing", F.nullif(F.upper(F.trim("tare_type")), F.lit(""))), "nm_id")
+        .join(usual("packing", F.nullif(tidy_code(F.col("tare_type")), F.lit(""))), "nm_id")
+        # As a number, the packing has a fixed width, which lets `lookup` bound the size of its effects.
         .withColumn("packing", F.xxhash64("packing"))
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.functions.times import HOUR, time_slot
 from stowline.operators.ranking import last_per_key
 from stowline.operators.skew import SALT, salt_hot_keys
 
@@ -15,22 +16,22 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: Co
     They are null if there is none. Versions of the same time rank by their other columns.
 
     No row is paired with each of its key's versions. Rows and versions are sorted together, by key and
-    day, and each row takes the last version before it. A day starts with the version carried over from
-    earlier days, and a day with very many rows is salted.
+    hour, and each row takes the last version before it. An hour starts with the version carried over from
+    earlier hours, and an hour with very many rows is salted.
     """
     values = [name for name in versions.columns if name not in keys and name != since]
-    cell = [*keys, "_day"]
-    probes = rows.withColumns({"_at": at, "_day": at.cast("date")})
+    cell = [*keys, "_hour"]
+    probes = rows.withColumns({"_at": at, "_hour": time_slot(at, HOUR)})
     changes = last_per_key(versions.dropna(subset=[*keys, since]), [*keys, since], values).select(
-        *keys, F.col(since).cast("date").alias("_day"), F.struct(since, *values).alias("_version")
+        *keys, time_slot(F.col(since), HOUR).alias("_hour"), F.struct(since, *values).alias("_version")
     )
 
-    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
     carried_over = (
         changes.unionByName(probes.select(*cell), allowMissingColumns=True)
         .groupBy(*cell)
         .agg(F.max("_version").alias("_closing"), F.bool_or(F.isnull("_version")).alias("_has_rows"))
-        .withColumn("_version", F.last("_closing", ignorenulls=True).over(earlier_days))
+        .withColumn("_version", F.last("_closing", ignorenulls=True).over(earlier_hours))
         .where("_has_rows AND _version IS NOT NULL")
         .select(*cell, "_version")
     )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from stowline.functions.times import shift_seconds, time_slot
 from stowline.operators.skew import SALT, salt_hot_keys
 
+# In a burst every row has many matches, so it is far more work than a row of a lookup.
+_BURST_ROW_COST = 500
+
 
 def nearby_slots(time: Column, seconds: int) -> Column:
     """Generator: the slot of `seconds` that holds `time` and its two neighbours."""
@@ -28,7 +31,10 @@ def band_join(
         left.withColumn("_slot", time_slot(F.col(left_time), seconds)),
         right.withColumn("_slot", nearby_slots(F.col(right_time), seconds)),
         cell,
+        _BURST_ROW_COST,
     )
+    # A fixed number of tasks keeps Spark from merging those whose input is small but whose output is not.
+    left = left.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell, SALT)
     centre = F.col(right_time)
     near = F.col(left_time).between(shift_seconds(centre, -seconds), shift_seconds(centre, seconds))
     return left.join(right, [*cell, SALT]).where(near).drop("_slot", SALT)

@@ -33,8 +33,11 @@ class TargetColumn:
         """The source column of this name as the destination stores it; null if it is null or doesn't fit."""
         if self.convert:
             return self.convert(F.col(self.name))
-        fits = "`{}` BETWEEN {} AND {}".format(self.name, *self.limits) if self.limits else "true"
-        return F.expr(f"if({fits}, CAST(`{self.name}` AS {self.kind.simpleString()}), NULL)")
+        stored = f"CAST(`{self.name}` AS {self.kind.simpleString()})"
+        if self.limits is None:
+            return F.expr(stored)
+        smallest, greatest = self.limits
+        return F.expr(f"CASE WHEN `{self.name}` BETWEEN {smallest} AND {greatest} THEN {stored} END")
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -58,22 +61,37 @@ def conform(rows: DataFrame, targets: Sequence[TargetColumn]) -> DataFrame:
     """
     require_columns(rows, [target.name for target in targets])
     checked = [target for target in targets if target.can_refuse]
-    sources = {target.name: target.name for target in targets} | {target.name: f"_fitted_{target.name}" for target in checked}
-    converted = rows.withColumns({sources[target.name]: target.fitted() for target in checked})
-    unfit = [F.expr(f"if(`{name}` IS NOT NULL AND `{source}` IS NULL, '{name}', NULL)") for name, source in sources.items() if source != name]
-    return (
-        with_costly_column(converted, "unfit_fields", F.concat_ws(",", *unfit))
-        .withColumns({target.name: or_default(sources[target.name], target.kind) for target in targets})
-        .selectExpr(*rows.columns, "unfit_fields")
-    )
+    fitted = {target.name: f"_fitted_{target.name}" for target in checked}
+    converted = rows.withColumns({fitted[target.name]: target.fitted() for target in checked})
+    refusals = [
+        F.expr(f"CASE WHEN `{name}` IS NOT NULL AND `{fitted[name]}` IS NULL THEN '{name}' END") for name in fitted
+    ]
+    stored = {target.name: or_default(fitted.get(target.name, target.name), target.kind) for target in targets}
+    judged = with_costly_column(converted, "unfit_fields", F.concat_ws(",", *refusals))
+    return judged.withColumns(stored).drop(*fitted.values())
+
+
+def unfit_field_names() -> Column:
+    """The `unfit_fields` of a rejected row as an array."""
+    return F.split("unfit_fields", ",")
+
+
+def waive(conformed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Stop holding unfit values in the named columns against their rows, which keep the default there."""
+    return conformed.withColumn("unfit_fields", F.concat_ws(",", F.array_except(unfit_field_names(), F.lit([*names]))))
+
+
+def is_rejected() -> Column:
+    """Whether a row of `conform` has a value that doesn't fit."""
+    return F.col("unfit_fields") != ""
 
 
 def accepted(conformed: DataFrame) -> DataFrame:
     """The rows of `conform` in which every value fits."""
-    return conformed.where("unfit_fields = ''").drop("unfit_fields")
+    return conformed.where(~is_rejected()).drop("unfit_fields")
 
 
 def rejected(conformed: DataFrame) -> DataFrame:
     """The other rows of `conform`, with the reason in `rejection`."""
     reason = F.concat(F.lit("invalid "), "unfit_fields")
-    return conformed.where("unfit_fields <> ''").withColumn("rejection", reason).drop("unfit_fields")
+    return conformed.where(is_rejected()).withColumn("rejection", reason).drop("unfit_fields")

@@ -29,12 +29,8 @@ def lookup(
     `at_most` is a known upper bound on the table's rows. If there is none, or it proves nothing, the
     table is computed now and measured.
     """
-    limit = _broadcast_limit(rows.sparkSession)
-    size = _size_bound(table, at_most)
-    if size > limit:
-        table = materialize(table)
-        size = _measured_size(table)
-    if size <= limit:
+    table, is_small = _sized(table, at_most)
+    if is_small:
         joined = rows.join(F.broadcast(table), list(keys), how)
     else:
         salted_rows, salted_table = salt_hot_keys(rows, table, keys)
@@ -47,9 +43,13 @@ def keep_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], at_mos
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi", at_most)
 
 
-def drop_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
-    """The rows whose key doesn't occur in `other`, which has `at_most` rows."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", at_most)
+def prefilter(table: DataFrame, rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
+    """Narrow a table to the keys that `rows` will look up in it, where that takes no shuffle of the table.
+
+    If those keys are too many to broadcast, narrowing would cost more than it saves and the table stays whole.
+    """
+    wanted, is_small = _sized(rows.select(*keys).distinct(), at_most)
+    return table.join(F.broadcast(wanted), list(keys), "left_semi").select(*table.columns) if is_small else table
 
 
 def any_join(
@@ -68,6 +68,15 @@ def any_self_join(
     return lookup(rows, taken, keys, at_most=at_most)
 
 
+def _sized(table: DataFrame, at_most: int | None) -> tuple[DataFrame, bool]:
+    """The table, computed now if its size had to be measured, and whether it is small enough to broadcast."""
+    limit = _broadcast_limit(table.sparkSession)
+    if _size_bound(table, at_most) <= limit:
+        return table, True
+    table = materialize(table)
+    return table, _measured_size(table) <= limit
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1

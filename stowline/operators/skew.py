@@ -14,19 +14,22 @@ SALT = "_salt"
 ROWS_PER_SALT_SETTING = "spark.stowline.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 50_000
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and stays whole.
+# Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and is joined unsalted.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
 
+# A key's size is estimated from this many of each salt's worth of its rows.
+_COUNTED_PER_SALT = 100
+
 
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether a scan has so few partitions that splitting them is worth a shuffle. A large input never has."""
     return 2 * rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Split a scan that `leaves_cores_idle`, before costly work on each row."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
+def spread_over_cores(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """One partition per core. Dealing rows by an id, rather than in turn, spares Spark from sorting them first."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *row_id)
 
 
 def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
@@ -42,32 +45,34 @@ def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(first_copies, stream.schema)
 
 
-def salt_hot_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_cost: int = 1
+) -> tuple[DataFrame, DataFrame]:
     """Add `SALT` to both sides, so that a frequent key of `rows`, null included, spreads over many tasks.
 
     Each row gets one salt, and a partner is repeated for every salt of its key. Shuffled by key and
-    salt, every row thus meets each of its partners exactly once. Other keys have the single salt 0.
-    The salt comes from the row's input partition: it separates even identical rows, and a retried
-    task deals the same salts again.
+    salt, every row thus meets each of its partners exactly once, whichever keys are taken to be hot.
+    Other keys have the single salt 0. A `row_cost` above 1 splits keys so many times finer.
+
+    A row's salt comes from its content and its input partition: that separates even identical rows,
+    and a retried task deals the same salts again.
     """
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    hot_names = {key: f"_hot_{key}" for key in keys}
-    hot_keys = materialize(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-        .withColumnsRenamed(hot_names)
-    )
-    same_key = [F.col(key).eqNullSafe(F.col(hot)) for key, hot in hot_names.items()]
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS)).cast("int")
+    setting = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    hot_keys = _hot_keys(rows.select(key_hash.alias("_key")), rows_per_salt=max(setting // row_cost, 1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), same_key, "left")
-        return marked.withColumn(SALT, salt).drop("_salts", *hot_names.values())
+        marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
+        return marked.select(*side.columns, salt.alias(SALT))
+
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_salts")
+    all_salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    return salted(rows, F.coalesce(own_salt, F.lit(0))), salted(partners, F.explode(all_salts))
+
 
-    return (
-        salted(rows, F.spark_partition_id() % salts),
-        salted(partners, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+def _hot_keys(key_hashes: DataFrame, rows_per_salt: int) -> DataFrame:
+    """The `_salts` of each `_key` that needs several. Sizes are estimated, as they only steer the layout of a join."""
+    share = min(_COUNTED_PER_SALT / rows_per_salt, 1.0)
+    salts = F.least(F.ceil(F.count("*") / (share * rows_per_salt)), F.lit(MAX_SALTS)).cast("int")
+    sizes = key_hashes.sample(share, seed=0).groupBy("_key").agg(salts.alias("_salts"))
+    return materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))

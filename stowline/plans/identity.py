@@ -9,6 +9,7 @@ from stowline.operators.graphs import connected_components, link_by_shared_value
 from stowline.operators.lookup import lookup
 from stowline.operators.parsing import parse_messages
 from stowline.operators.ranking import last_per_key, most_frequent
+from stowline.plans.codes import WHITE_SPACE
 from stowline.plans.feed_health import timed_messages
 from stowline.plans.intake import count_known
 from stowline.plans.pairs import known_pairs
@@ -56,7 +57,7 @@ def items_with_several_variants(records: DataFrame) -> DataFrame:
 
 def barcodes_with_several_variants(loads: DataFrame) -> DataFrame:
     """Barcodes, stripped of outer white space, that were loaded for more than one variant."""
-    rows = loads.withColumn("barcode", F.btrim("barcode", F.lit(" \t\r\n"))).where("chrt_id <> 0 AND barcode <> ''")
+    rows = loads.withColumn("barcode", F.btrim("barcode", F.lit(WHITE_SPACE))).where("chrt_id <> 0 AND barcode <> ''")
     conflicts = (
         rows.groupBy("barcode", "chrt_id")
         .count()

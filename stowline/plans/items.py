@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.times import parse_event_time, parse_expiry, unknown_time
-from stowline.operators.conform import TargetColumn, accepted, conform, fill_defaults
-from stowline.operators.lookup import keep_matching, lookup
+from stowline.operators.conform import TargetColumn, accepted, conform, fill_defaults, is_rejected
+from stowline.operators.lookup import lookup, prefilter
 from stowline.operators.parsing import parse_messages
 from stowline.plans.volumes import volume_lookup_table
 from stowline.schemas import ITEM_EVENT, ITEM_LOAD, pick
@@ -76,7 +76,7 @@ def accepted_messages(records: DataFrame, fields: Sequence[str], keep: Sequence[
 
 def keep_rejected_payloads(conformed: DataFrame) -> DataFrame:
     """Let go of the raw bytes of accepted messages, which are most of what would otherwise be staged."""
-    payload = F.when(F.col("unfit_fields") != "", F.col("msg_value"))
+    payload = F.when(is_rejected(), F.col("msg_value"))
     return conformed.withColumn("msg_value", payload).drop("topic", "msg_time_type", "msg_key", "mistyped")
 
 
@@ -86,13 +86,13 @@ def with_current_volume(rows: DataFrame, versions: DataFrame, row_count: int | N
     The volume table is first narrowed to the products of `rows`, which should be staged. What is joined
     then has at most `row_count` rows, however large the table is.
     """
-    needed = keep_matching(versions, rows, ["nm_id"], at_most=row_count)
+    needed = prefilter(versions, rows, ["nm_id"], at_most=row_count)
     return lookup(rows, volume_lookup_table(needed), ["nm_id"], at_most=row_count)
 
 
-def with_entry(rows: DataFrame) -> DataFrame:
-    """Tag rows as written by the feed."""
-    return rows.withColumn("entry", F.lit(FEED_ENTRY))
+def with_entry(rows: DataFrame, entry: str = FEED_ENTRY) -> DataFrame:
+    """Tag rows with the feed that writes them."""
+    return rows.withColumn("entry", F.lit(entry))
 
 
 def enrich(rows: DataFrame, versions: DataFrame, row_count: int | None = None) -> DataFrame:

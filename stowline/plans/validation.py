@@ -1,19 +1,22 @@
 """What is wrong with the messages, field by field."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions import payloads, times
+from stowline.operators.conform import TargetColumn, is_rejected, unfit_field_names
 from stowline.operators.parsing import parse_messages, with_costly_column
-from stowline.plans.items import STAGED_COLUMNS
-from stowline.schemas import BOOLEAN, ITEM_EVENT, LONG, MESSAGE_ID, TEXT, pick
+from stowline.plans.items import STAGED_COLUMNS, clean_messages
+from stowline.schemas import BOOLEAN, ITEM_EVENT, MESSAGE_ID, TEXT, pick
 
 REQUIRED_FIELDS = ("shk_id", "dt")
 
-_INTEGER_FIELDS = [field.name for field in ITEM_EVENT if field.dataType == LONG]
+# Text fields take any JSON value, so only the others can be mistyped.
+_TYPED_FIELDS = [field.name for field in ITEM_EVENT if field.dataType != TEXT]
 _FLAG_FIELDS = [field.name for field in ITEM_EVENT if field.dataType == BOOLEAN]
-# Text fields take any JSON value, so only these can be mistyped.
-_TYPED_FIELDS = _INTEGER_FIELDS + _FLAG_FIELDS
+_FIELD_STATES = ("absent", "json_null", "mistyped", "filled")
 
 
 def event_time_statuses(events: DataFrame) -> DataFrame:
@@ -42,15 +45,30 @@ def expiry_statuses(events: DataFrame) -> DataFrame:
 
 def conformance_counts(events: DataFrame) -> DataFrame:
     """For each staged column, how many values fit it, would take its default and would be refused."""
-    counts = events.agg(
-        F.count("*").alias("total"),
-        *[F.count(name).alias(f"{name}_present") for name in STAGED_COLUMNS],
-        *[F.count(target.fitted()).alias(f"{name}_fitting") for name, target in STAGED_COLUMNS.items()],
+
+    def line(target: TargetColumn) -> Column:
+        present, fitting = F.count(target.name), F.count(target.fitted())
+        return F.struct(F.lit(target.name).alias("column_name"), present.alias("present"), fitting.alias("conforming"))
+
+    return (
+        events.agg(F.count("*").alias("total"), F.array(*map(line, STAGED_COLUMNS.values())).alias("lines"))
+        .select("total", F.inline("lines"))
+        .selectExpr("column_name", "conforming", "total - present AS defaulted", "present - conforming AS invalid")
+    )
+
+
+def rejection_counts(records: DataFrame) -> DataFrame:
+    """Per date of msg_time, warehouse and field, the messages that the main job rejects for that field.
+
+    A message counts under each of its unfit fields. `sole_reason` counts those that have no other.
+    """
+    return (
+        clean_messages(records, ["wh_id"])
+        .where(is_rejected())
+        .withColumn("field_name", F.explode(unfit_field_names()))
+        .groupBy(F.to_date("msg_time").alias("msg_date"), "wh_id", "field_name")
+        .agg(F.count("*").alias("messages"), F.count_if(F.size(unfit_field_names()) == 1).alias("sole_reason"))
     )
-    lines = [
-        f"'{name}', {name}_fitting, total - {name}_present, {name}_present - {name}_fitting" for name in STAGED_COLUMNS
-    ]
-    return counts.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS (column_name, conforming, defaulted, invalid)")
 
 
 def faulty_messages(records: DataFrame) -> DataFrame:
@@ -59,26 +77,15 @@ def faulty_messages(records: DataFrame) -> DataFrame:
     An unreadable payload has the one fault 'no_payload' or 'malformed'. Otherwise each field has the
     first that applies of 'mistyped', 'missing', 'invalid_time' and 'out_of_range'.
     """
-    checked = {name: target for name, target in STAGED_COLUMNS.items() if target.can_refuse}
-    fields = pick(ITEM_EVENT, [*_TYPED_FIELDS, *checked])
-
-    def value_fault(name: str) -> Column:
-        absence = F.lit("missing" if name in REQUIRED_FIELDS else None)
-        refusal = "out_of_range" if checked[name].limits else "invalid_time"
-        return F.when(F.isnull(name), absence).when(checked[name].fitted().isNull(), refusal)
-
-    judged = parse_messages(records, fields).withColumns({f"{name}_fault": value_fault(name) for name in checked})
-    any_fault = ~F.col("readable") | F.col("mistyped") | F.coalesce(*[f"{name}_fault" for name in checked]).isNotNull()
-    # Only the few faulty payloads are parsed again, to learn which of their fields are mistyped.
-    faulty = with_costly_column(judged, "faulty", any_fault).where("faulty").withColumn("sent", _sent_members())
-
-    def field_fault(name: str) -> str:
-        otherwise = f"{name}_fault" if name in checked else "NULL"
-        return f"('{name}' AS field_name, if({name} IS NULL AND sent['{name}'] IS NOT NULL, 'mistyped', {otherwise}) AS reason)"
-
-    field_faults = f"filter(array({', '.join(map(field_fault, fields.names))}), fault -> fault.reason IS NOT NULL)"
-    payload_fault = "array(('' AS field_name, if(length(msg_value) > 0, 'malformed', 'no_payload') AS reason))"
-    return faulty.selectExpr(*records.columns, f"if(readable, {field_faults}, {payload_fault}) AS faults")
+    checked = [target for target in STAGED_COLUMNS.values() if target.can_refuse]
+    parsed = _with_mistyped_fields(records, [target.name for target in checked])
+    field_faults = F.concat(
+        F.transform("mistyped_fields", lambda name: _fault(name, F.lit("mistyped"))),
+        F.array_compact(F.array(*map(_value_fault, checked))),
+    )
+    payload_fault = _fault(F.lit(""), F.when(F.length("msg_value") > 0, "malformed").otherwise("no_payload"))
+    faults = F.when(F.col("readable"), field_faults).otherwise(F.array(payload_fault))
+    return with_costly_column(parsed, "faults", faults).where(F.size("faults") > 0).select(*records.columns, "faults")
 
 
 def recovered_fields(records: DataFrame) -> DataFrame:
@@ -87,11 +94,11 @@ def recovered_fields(records: DataFrame) -> DataFrame:
     Integers are recovered from "12" and 12.0, flags from 1, 0, "true" and "false".
     """
     sent = (
-        _with_suspect_fields(records)
+        _with_mistyped_fields(records)
         .where("mistyped")
-        .select(*MESSAGE_ID.names, "suspect_fields", F.explode(payloads.tagged_members(_payload_text())))
+        .select(*MESSAGE_ID.names, "mistyped_fields", F.explode(payloads.tagged_members(_payload_text())))
         .withColumn("field_name", payloads.string_value(F.col("key")))
-        .where("value IS NOT NULL AND array_contains(suspect_fields, field_name)")
+        .where("array_contains(mistyped_fields, field_name)")
     )
     text, number = payloads.string_value(F.col("value")), payloads.number_literal(F.col("value"))
     digits = F.when(text.rlike(r"\A-?\d+\z"), text).when(
@@ -109,32 +116,29 @@ def recovered_fields(records: DataFrame) -> DataFrame:
 
 def profile_fields(records: DataFrame) -> DataFrame:
     """Per declared field of the readable messages: absent, null, mistyped and filled, and different values."""
-    values = (
-        _with_suspect_fields(records)
-        .where("readable")
-        .select("suspect_fields", F.posexplode_outer(_sent_members()))
-        .groupBy("key", "value", F.expr("array_contains(suspect_fields, key) IS TRUE AS suspect"))
-        .agg(F.count("*").alias("sent"), F.expr("count_if(coalesce(pos, 0) = 0) AS opened_messages"))
-    )
-    field_name = F.when(_is_declared(F.col("key")), F.col("key")).otherwise("")
-    counts = F.struct(
-        F.sum("sent").alias("sent"),
-        F.expr("sum(sent) FILTER (WHERE value IS NULL) AS json_null"),
-        F.expr("sum(sent) FILTER (WHERE value IS NOT NULL AND suspect) AS mistyped"),
-        F.expr("sum(sent) FILTER (WHERE value IS NOT NULL AND NOT suspect) AS filled"),
-        F.expr("count_if(value IS NOT NULL AND NOT suspect) AS distinct_values"),
+    messages = _with_mistyped_fields(records, ITEM_EVENT.names).where("readable")
+    cells = messages.select(
+        "mistyped_fields",
+        F.json_object_keys(_payload_text()).alias("sent_fields"),
+        *[F.col(name).cast(TEXT) for name in ITEM_EVENT.names],
+    ).unpivot(["mistyped_fields", "sent_fields"], ITEM_EVENT.names, "field_name", "value")
+    state = (
+        F.when(F.isnotnull("value"), "filled")
+        .when(F.array_contains("mistyped_fields", F.col("field_name")), "mistyped")
+        .when(F.array_contains("sent_fields", F.col("field_name")), "json_null")
+        .otherwise("absent")
     )
-    fields = values.groupBy(field_name.alias("name")).agg(
-        counts.alias("counts"), F.sum("opened_messages").alias("opened_messages")
-    )
-    # These are at most 44 rows. Gathering them also gives a line to the fields that no message has.
+    # Gives every field its line even if no message is readable.
+    all_fields = records.sparkSession.range(1).select(F.explode(F.lit(ITEM_EVENT.names)).alias("field_name"))
     return (
-        fields.selectExpr("sum(opened_messages) AS messages", "map_from_entries(collect_list((name, counts))) AS counts")
-        .withColumn("field_name", F.explode(F.lit(ITEM_EVENT.names)))
-        .selectExpr("field_name", "messages", "counts[field_name] AS own")
-        .selectExpr("field_name", "messages - coalesce(own.sent, 0) AS absent", "own.*")
-        .drop("sent")
-        .fillna(0)
+        cells.groupBy("field_name", "value", state.alias("state"))
+        .count()
+        .unionByName(all_fields, allowMissingColumns=True)
+        .groupBy("field_name")
+        .agg(
+            *[F.sum(F.when(F.col("state") == name, F.col("count")).otherwise(0)).alias(name) for name in _FIELD_STATES],
+            F.count("value").alias("distinct_values"),
+        )
     )
 
 
@@ -159,11 +163,31 @@ def undeclared_members(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_suspect_fields(records: DataFrame) -> DataFrame:
-    """Parsed records. Those with a mistyped member list their typed fields that are null in `suspect_fields`."""
-    names = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in _TYPED_FIELDS)
-    parsed = parse_messages(records, pick(ITEM_EVENT, _TYPED_FIELDS))
-    return parsed.withColumn("suspect_fields", F.expr(f"if(mistyped, array({names}), NULL)"))
+def _with_mistyped_fields(records: DataFrame, other_fields: Iterable[str] = ()) -> DataFrame:
+    """Parsed records with `mistyped_fields`, the names of the members that had a value but were read as null.
+
+    Only the few payloads that have such a member are parsed a second time to find out.
+    """
+    parsed = parse_messages(records, pick(ITEM_EVENT, [*_TYPED_FIELDS, *other_fields]))
+    members = F.map_entries(payloads.members(_payload_text()))
+    with_a_value = F.filter(members, lambda member: member["value"].isNotNull())["key"]
+    read_as_null = F.array(*[F.when(F.isnull(name), name) for name in _TYPED_FIELDS])
+    names = F.when(F.col("mistyped"), F.array_intersect(with_a_value, read_as_null)).otherwise(F.array())
+    return parsed.withColumn("mistyped_fields", names)
+
+
+def _value_fault(target: TargetColumn) -> Column:
+    """The fault of a field that isn't mistyped; null if it has none."""
+    name, is_null = F.lit(target.name), F.isnull(target.name)
+    refusal = F.lit("out_of_range" if target.limits else "invalid_time")
+    fault = F.when(~is_null & target.fitted().isNull(), _fault(name, refusal))
+    if target.name not in REQUIRED_FIELDS:
+        return fault
+    return fault.when(is_null & ~F.array_contains("mistyped_fields", name), _fault(name, F.lit("missing")))
+
+
+def _fault(field_name: Column, reason: Column) -> Column:
+    return F.struct(field_name.alias("field_name"), reason.alias("reason"))
 
 
 def _is_declared(name: Column) -> Column:
@@ -172,7 +196,3 @@ def _is_declared(name: Column) -> Column:
 
 def _payload_text() -> Column:
     return payloads.decode(F.col("msg_value"))
-
-
-def _sent_members() -> Column:
-    return payloads.members(_payload_text())

@@ -6,7 +6,7 @@ A product's rows rank by version_ts and then by vol, null lowest; the highest is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.times import from_destination_clock
+from stowline.functions.times import HOUR, from_destination_clock, time_slot
 from stowline.operators.asof import as_of_join
 from stowline.operators.conform import fill_defaults
 from stowline.operators.lookup import any_join, lookup
@@ -82,7 +82,7 @@ def winning_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
 def validity_periods(versions: DataFrame) -> DataFrame:
     """Each product's periods of unchanged volume; valid_to is exclusive, and null for the current one."""
     kept = versions.where(is_complete()).groupBy("nm_id", "version_ts").agg(F.max("vol").alias("vol"))
-    return collapse_runs(kept, ["nm_id"], "version_ts", "vol", chunk=F.to_date("version_ts")).selectExpr(
+    return collapse_runs(kept, ["nm_id"], "version_ts", "vol", chunk=time_slot(F.col("version_ts"), HOUR)).selectExpr(
         "nm_id",
         "run_start AS valid_from",
         "run_end AS valid_to",

@@ -27,7 +27,19 @@ from stowline.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (enrichment, self_match, live, quality, volumes, destination, feed_health, reports, identity, estimates, steps)
+_MODULES = (
+    enrichment,
+    self_match,
+    live,
+    quality,
+    volumes,
+    destination,
+    feed_health,
+    reports,
+    identity,
+    estimates,
+    steps,
+)
 _SQL = files("stowline.queries") / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 

@@ -1,17 +1,16 @@
 """The streaming jobs that keep archives, totals and state, each played the stored tables to their end."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from stowline.operators.parsing import parse_messages
 from stowline.queries.workspace import Workspace
 from stowline.schemas import ITEM_EVENT, MESSAGE_ID, VOLUME_VERSION, pick
 from stowline.sources.datasets import TOPICS
 from stowline.streaming import archive, live_tables, matching, sessions
-from stowline.streaming.drills import crash_after_batch
-from stowline.streaming.runner import CATCH_UP, Run, finish
+from stowline.streaming.drills import catch_up_across_crash
+from stowline.streaming.runner import CATCH_UP, finish
 
 
 def archive_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +35,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each payload on only once, however late it is resent, through a crash and restart."""
     work = Workspace(spark, data_dir)
     feed, unique = work.feed("item_topic"), work.table("unique", archive.UNIQUE_RECORD)
-    _finish_across_restart(lambda run: archive.start_deduplication(spark, feed, unique, run, CATCH_UP), work.run("unique"))
+    catch_up_across_crash(partial(archive.start_deduplication, spark, feed, unique), work.run("unique"))
     kept = parse_messages(unique.read(), pick(ITEM_EVENT, ["shk_id", "nm_id"]))
     return kept.select("payload_sha256", "shk_id", "nm_id", *MESSAGE_ID.names)
 
@@ -69,7 +68,7 @@ def stream_item_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every item's latest state and place, through a crash and restart."""
     work = Workspace(spark, data_dir)
     feed, items = work.feed("item_topic"), work.table("items", live_tables.ITEM_STATE, key=["shk_id"])
-    _finish_across_restart(lambda run: live_tables.start_item_state(spark, feed, items, run, CATCH_UP), work.run("items"))
+    catch_up_across_crash(partial(live_tables.start_item_state, spark, feed, items), work.run("items"))
     return items.read()
 
 
@@ -88,9 +87,8 @@ def stream_volume_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     current = work.table("volumes", live_tables.CURRENT_VOLUME, key=["nm_id"])
     feed, set_aside = work.feed("volume_updates"), work.table("set_aside", VOLUME_VERSION)
     live_tables.seed_current_volumes(work.read_volumes(), current)
-    _finish_across_restart(
-        lambda run: live_tables.start_volume_upserts(spark, feed, current, set_aside, run, CATCH_UP), work.run("volumes")
-    )
+    start = partial(live_tables.start_volume_upserts, spark, feed, current, set_aside)
+    catch_up_across_crash(start, work.run("volumes"))
     return current.read()
 
 
@@ -100,8 +98,3 @@ def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     hot = work.table("hot_products", live_tables.HOT_PRODUCT)
     finish(live_tables.start_hot_products(spark, work.feed("item_topic"), hot, work.run("hot_products"), CATCH_UP))
     return hot.read()
-
-
-def _finish_across_restart(start: Callable[[Run], StreamingQuery], run: Run) -> None:
-    crash_after_batch(1, start, run)
-    finish(start(run))

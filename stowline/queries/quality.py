@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline.jobs.quarantine import QUARANTINED_MESSAGE, quarantine_faulty
 from stowline.operators.parsing import parse_messages
-from stowline.plans import validation
+from stowline.plans import codes, validation
 from stowline.queries.workspace import Workspace, read_for_parsing
 from stowline.schemas import ITEM_EVENT, MESSAGE_ID, TOPIC_RECORD
 from stowline.sources.datasets import read_dataset
@@ -52,3 +52,13 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the members that producers send and the declared schema ignores."""
     return validation.undeclared_members(read_for_parsing(spark, data_dir))
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day, warehouse and field the messages that the main job rejects, to tell which producer to fix."""
+    return validation.rejection_counts(read_for_parsing(spark, data_dir))
+
+
+def code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spellings of state and container codes in the destination, with the code that each stands for."""
+    return codes.spellings(read_dataset(spark, data_dir, "item_loads"))

@@ -1,9 +1,8 @@
 """The second job, which pairs two-field messages within their batch, and both jobs run together."""
 
-import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from stowline.jobs.loading import backfill_pairs
 from stowline.plans.feed_health import handled_messages, union_feeds
@@ -11,11 +10,11 @@ from stowline.plans.pairs import self_match_per_trigger
 from stowline.queries.workspace import Workspace
 from stowline.schemas import MESSAGE_ID, PAIR_LOAD, TRACED_PAIR_LOAD
 from stowline.sources.datasets import dataset_path, read_dataset
-from stowline.sources.files import Location
-from stowline.streaming.drills import crash_after_batch
+from stowline.streaming.drills import replay_across_crash
 from stowline.streaming.loading import start_self_match
-from stowline.streaming.runner import CATCH_UP, PAIR_PACE, Run, finish
-from stowline.streaming.service import ENRICH, SELF_MATCH, read_jobs, run_jobs
+from stowline.streaming.runner import CATCH_UP, PAIR_PACE, finish
+from stowline.streaming.service import run_jobs
+from stowline.streaming.settings import ENRICH, SELF_MATCH
 
 
 def self_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,19 +38,10 @@ def self_match_restart(
 ) -> DataFrame:
     """Crash the second job after it has written the middle of three batches; the replay keeps that batch's matches."""
     work = Workspace(spark, data_dir)
-    replay = work.replay("pair_topic", cuts)
-
-    def start(run: Run) -> StreamingQuery:
-        return start_self_match(spark, replay.feed, work.table("pairs", TRACED_PAIR_LOAD), work.rejects(), run, CATCH_UP)
-
-    replay.deliver_next()
-    finish(start(work.run("self_match")))
-    replay.deliver_next()
-    crash_after_batch(1, start, work.run("self_match"))
-    replay.deliver_next()
-    finish(start(work.run("self_match")))
-    pairs = work.table("pairs", TRACED_PAIR_LOAD).read()
-    return pairs.selectExpr(*MESSAGE_ID.names, "int(batch_id) AS batch_no", *PAIR_LOAD.names)
+    replay, destination = work.replay("pair_topic", cuts), work.table("pairs", TRACED_PAIR_LOAD)
+    start = partial(start_self_match, spark, replay.feed, destination, work.rejects())
+    replay_across_crash(replay, start, work.run("self_match"))
+    return destination.read().selectExpr(*MESSAGE_ID.names, "int(batch_id) AS batch_no", *PAIR_LOAD.names)
 
 
 def self_match_by_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,23 +53,11 @@ def self_match_by_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both jobs side by side from one settings file, and account for every message of every partition."""
     work = Workspace(spark, data_dir)
-
-    def job(kind: str, topic: str, **others: str) -> dict:
-        return {
-            "name": kind,
-            "kind": kind,
-            "source": {"topic": topic, "path": dataset_path(data_dir, topic)},
-            "destination": work.path(f"{kind}/loads"),
-            "rejects": work.path(f"{kind}/rejects"),
-            "checkpoint_root": work.path("checkpoints"),
-            "batch_cap": None,
-            "traced": True,
-            **others,
-        }
-
-    settings = [job(ENRICH, "item_topic", volumes=dataset_path(data_dir, "product_volumes")), job(SELF_MATCH, "pair_topic")]
-    Location(spark, work.path("jobs.json")).create(json.dumps({"jobs": settings}))
-    jobs = read_jobs(spark, work.path("jobs.json"))
+    common = {"batch_cap": None, "traced": True}
+    jobs = work.jobs(
+        work.job_settings(ENRICH, "item_topic") | common | {"volumes": dataset_path(data_dir, "product_volumes")},
+        work.job_settings(SELF_MATCH, "pair_topic") | common,
+    )
     run_jobs(spark, jobs, catch_up=True)
     counts = union_feeds({job.feed.topic: handled_messages(job.destination.read(), job.rejects.read()) for job in jobs})
     return counts.select("feed", *counts.columns[:-1])

@@ -14,7 +14,7 @@ from stowline.schemas import ITEM_EVENT, ITEM_LOAD, MESSAGE_ID, PAIR_EVENT, PAIR
 from stowline.scratch import materialize, staged
 from stowline.sources.database import DatabaseTable, embedded_database
 from stowline.sources.datasets import read_dataset
-from stowline.sources.tables import fit_to
+from stowline.sources.sinks import fit_to
 from stowline.streaming.loading import start_enrichment, start_self_match
 from stowline.streaming.runner import CATCH_UP, PAIR_PACE, Batch, finish, start_batches
 
@@ -56,7 +56,8 @@ def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shift_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived msg_time on the destination's clock."""
-    return _before_and_after(spark, data_dir, "msg_time", times.to_destination_clock(F.col("msg_time")).alias("msg_local"))
+    shifted = times.to_destination_clock(F.col("msg_time"))
+    return _before_and_after(spark, data_dir, "msg_time", shifted.alias("msg_local"))
 
 
 def date_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +210,7 @@ def self_match_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_match_pipeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second job's five-column destination after it has caught up with its feed in one batch."""
     work = Workspace(spark, data_dir)
-    feed, destination = work.feed("pair_topic", batches=1), work.table("pairs", PAIR_LOAD)
+    feed, destination = work.feed_at_once("pair_topic"), work.table("pairs", PAIR_LOAD)
     finish(start_self_match(spark, feed, destination, work.rejects(), work.run("self_match"), CATCH_UP))
     return destination.read()
 

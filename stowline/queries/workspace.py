@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stowline.operators.skew import use_all_cores
-from stowline.schemas import REJECTED_MESSAGE
+from stowline.operators.skew import leaves_cores_idle, spread_over_cores
+from stowline.schemas import MESSAGE_ID, REJECTED_MESSAGE
 from stowline.scratch import new_folder
 from stowline.sources.datasets import DATASETS, dataset_path, read_dataset
 from stowline.sources.feeds import FolderFeed
 from stowline.sources.replay import TimedReplay, replay_in_batches
 from stowline.sources.tables import Table
 from stowline.streaming.runner import Run
+from stowline.streaming.service import Job
+from stowline.streaming.settings import read_jobs, write_settings
 
 # The number of batches in which jobs that carry state from batch to batch are played a stored table.
 SEVERAL_BATCHES = 3
@@ -20,7 +22,8 @@ SEVERAL_BATCHES = 3
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str = "item_topic") -> DataFrame:
     """A stored topic in enough partitions to parse it on all cores."""
-    return use_all_cores(read_dataset(spark, data_dir, name))
+    records = read_dataset(spark, data_dir, name)
+    return spread_over_cores(records, MESSAGE_ID.names) if leaves_cores_idle(records) else records
 
 
 class Workspace:
@@ -40,9 +43,13 @@ class Workspace:
         return self.read("product_volumes")
 
     def feed(self, name: str, batches: int = SEVERAL_BATCHES) -> FolderFeed:
-        """A table of the data folder as a feed of about so many batches."""
+        """A table of the data folder as a feed of about so many batches, or of more if it is large."""
         return replay_in_batches(self.spark, dataset_path(self.data_dir, name), name, DATASETS[name], batches)
 
+    def feed_at_once(self, name: str) -> FolderFeed:
+        """A table of the data folder as a feed of exactly one batch."""
+        return FolderFeed(dataset_path(self.data_dir, name), name, DATASETS[name])
+
     def replay(self, name: str, cuts: Sequence[str]) -> TimedReplay:
         """A topic of the data folder as a feed that is delivered period by period."""
         return TimedReplay(self.read(name), name, cuts)
@@ -62,3 +69,19 @@ class Workspace:
     def run(self, job: str, version: str = "v1") -> Run:
         """A job's progress in the output folder."""
         return Run(job, self.path("checkpoints"), version)
+
+    def job_settings(self, kind: str, topic: str) -> dict:
+        """The settings of an ingestion job that reads a topic of the data folder and writes to the output folder."""
+        return {
+            "name": kind,
+            "kind": kind,
+            "source": {"topic": topic, "path": dataset_path(self.data_dir, topic)},
+            "destination": self.path(f"{kind}/loads"),
+            "rejects": self.path(f"{kind}/rejects"),
+            "checkpoint_root": self.path("checkpoints"),
+        }
+
+    def jobs(self, *settings: dict) -> list[Job]:
+        """The jobs with these settings, by way of a settings file in the output folder."""
+        write_settings(self.spark, self.path("jobs.json"), settings)
+        return read_jobs(self.spark, self.path("jobs.json"))

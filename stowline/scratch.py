@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowline.session import preferring
+from stowline.session import preferring, runs_in_one_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,17 +16,17 @@ _SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below `spark.checkpoint.dir`.
+    """The folder named by `spark.checkpoint.dir`, which all executors can reach.
 
     Only a single-process session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+        if not folder and not runs_in_one_process(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stowline-"))
-    return context.getCheckpointDir()
+    return (folder or context.getCheckpointDir()).rstrip("/")
 
 
 def new_folder(spark: SparkSession) -> str:

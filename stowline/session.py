@@ -19,7 +19,9 @@ DEFAULTS = {
 _settings_lock = threading.RLock()
 
 
-def build_session(name: str = "stowline", master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "stowline", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session, or a new one. What spark-submit and `settings` say goes before `DEFAULTS`."""
     conf = SparkConf().setAll(list((settings or {}).items()))
     for key, value in DEFAULTS.items():
@@ -28,6 +30,11 @@ def build_session(name: str = "stowline", master: str | None = None, settings: d
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is a local one, without executors of its own."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a short block, those of `settings` that the session doesn't set itself.

@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from stowline.schemas import TEXT, columns
 from stowline.scratch import new_folder
 from stowline.sources.feeds import Login
-from stowline.sources.tables import check_columns, no_rows
+from stowline.sources.files import Location
+from stowline.sources.sinks import check_columns, no_rows
 
 _LEDGER = columns(load_name=TEXT)
 _UPLOAD_ATTEMPTS = 3
@@ -70,7 +71,7 @@ def embedded_database(spark: SparkSession) -> Database:
 
     No other process can open it, so it serves single-process sessions only.
     """
-    folder = urlparse(new_folder(spark))
+    folder = urlparse(Location(spark, new_folder(spark)).qualified())
     if folder.scheme != "file":
         raise RuntimeError("An embedded database needs a local file system; pass a Database of your own")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
@@ -106,6 +107,17 @@ class DatabaseTable:
         """What tells this table from all others."""
         return f"{self.database.url}/{self.name.lower()}"
 
+    def prepare(self) -> None:
+        """Create the table and its ledger of loads if they are absent, and raise if it has other columns."""
+        if self._prepared:
+            return
+        self._create_if_absent(self.name, self.schema, self.column_types)
+        stored = self._open(self.name).columns
+        if [name.lower() for name in stored] != [name.lower() for name in self.schema.names]:
+            raise ValueError(f"{self.name} has the columns {stored}, not {self.schema.names}")
+        self._create_if_absent(self._ledger, _LEDGER, {"load_name": "VARCHAR(255)"})
+        self._prepared = True
+
     def read(self) -> DataFrame:
         """The table's rows, each connection fetching one remainder class of `split_by`."""
         parts = self.database.connections
@@ -127,22 +139,18 @@ class DatabaseTable:
         the table and enters `load` in a ledger beside it.
         """
         check_columns(rows.schema, self.schema, self.name)
-        self._prepare()
+        self.prepare()
         if self._has(load):
             return
         staging = f"{self.name}_{hashlib.sha256(load.encode()).hexdigest()[:12]}"
         self._upload(rows, staging)
         with self.database.transaction(self.spark) as connection:
-            names = ", ".join(_quoted(connection, name) for name in self.schema.names)
-            _execute(connection, f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}")
+            _execute(connection, f"INSERT INTO {self.name} SELECT * FROM {staging}")
             _execute(connection, f"INSERT INTO {self._ledger} VALUES (?)", load)
             _execute(connection, f"DROP TABLE {staging}")
 
-    def _prepare(self) -> None:
-        if not self._prepared:
-            self._writer(no_rows(self.spark, self.schema), self.name, self.column_types).mode("ignore").save()
-            self._writer(no_rows(self.spark, _LEDGER), self._ledger, {"load_name": "VARCHAR(255)"}).mode("ignore").save()
-            self._prepared = True
+    def _create_if_absent(self, table: str, schema: StructType, column_types: Mapping[str, str]) -> None:
+        self._writer(no_rows(self.spark, schema), table, column_types).mode("ignore").save()
 
     def _has(self, load: str) -> bool:
         with self.database.transaction(self.spark) as connection:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.functions.times import utc_clock
-from stowline.operators.skew import leaves_cores_idle
-from stowline.schemas import TOPIC_RECORD
+from stowline.operators.skew import leaves_cores_idle, spread_over_cores
+from stowline.schemas import MESSAGE_ID, TOPIC_RECORD
 from stowline.sources.files import Location
 
 
@@ -115,8 +115,9 @@ class FolderFeed:
             return reader.parquet(self.path)
         # Spark streams a single file only when it is named by a pattern.
         records = reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
-        cores = spark.sparkContext.defaultParallelism
-        return records.repartition(cores) if leaves_cores_idle(self.stored(spark)) else records
+        if self.schema == TOPIC_RECORD and leaves_cores_idle(self.stored(spark)):
+            return spread_over_cores(records, MESSAGE_ID.names)
+        return records
 
     def _files_within(self, spark: SparkSession, batch_cap: int) -> int:
         largest = self.stored(spark).groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]

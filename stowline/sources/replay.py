@@ -15,22 +15,24 @@ from stowline.sources.files import Location
 
 # Smaller files cost more to open than reading them in parallel saves.
 _MIN_ROWS_PER_FILE = 5000
+# Bounds a batch by what the cluster can stage, so that progress through a large table is saved as it is made.
+_MAX_FILES_PER_CORE = 4
 
 
 def replay_in_batches(spark: SparkSession, path: str, topic: str, schema: StructType, batches: int) -> FolderFeed:
-    """A feed that delivers all rows at `path` in about `batches` batches.
+    """A feed that delivers all rows at `path` in about `batches` batches, or in more if they would be too large.
 
     A table of enough files is read where it lies. One of fewer is first copied into smaller files.
     """
     rows = read_declared(spark, path, schema)
-    file_count = len(rows.inputFiles())
+    cores, file_count = spark.sparkContext.defaultParallelism, len(rows.inputFiles())
     if file_count < batches:
         batch_rows = max(1, math.ceil(rows.count() / batches))
-        files_per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(batch_rows / _MIN_ROWS_PER_FILE))
+        file_rows = math.ceil(batch_rows / min(cores, math.ceil(batch_rows / _MIN_ROWS_PER_FILE)))
         path = new_folder(spark)
-        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / files_per_batch)).parquet(path)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
         file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return FolderFeed(path, topic, schema, files_per_batch=math.ceil(file_count / batches))
+    return FolderFeed(path, topic, schema, min(math.ceil(file_count / batches), cores * _MAX_FILES_PER_CORE))
 
 
 class TimedReplay:

@@ -1,20 +1,18 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
 A plain Parquet folder can't tell whether a batch was already appended, and overwriting it destroys
-the old rows before the new ones are safe. So every write goes to a folder of its own and counts only
-once an empty marker file names it:
+the old rows before the new ones are safe. So Spark writes every load to a folder of its own, which
+counts only once an empty marker file names it:
 
     <path>/commit=00000007-append-<load>/...parquet
     <path>/_commits/00000007-append-<load>
 
-The caller names each write (its `load`); a name that is already committed is skipped. A table has one
-writer at a time.
+A table has one writer at a time.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +21,11 @@ from pyspark.sql.types import StructType
 from stowline.operators.lookup import lookup
 from stowline.schemas import BOOLEAN, TEXT, columns
 from stowline.sources.files import Location
+from stowline.sources.sinks import check_columns, check_load_name, fit_to, no_rows
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
 _REMOVED = "_removed"
-_LOAD_NAME = re.compile(r"[\w.-]+", re.ASCII)
-
-
-class Sink(Protocol):
-    """Anything that a job can append to."""
-
-    schema: StructType
-
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add `rows`, all or none of them, unless a load of this name was already added."""
-
-    def read(self) -> DataFrame:
-        """The stored rows."""
 
 
 class Commit(NamedTuple):
@@ -53,36 +39,44 @@ class Commit(NamedTuple):
         return f"{self.number:08d}-{self.kind}-{self.load}"
 
 
-def check_columns(found: StructType, expected: StructType, place: str) -> None:
-    """Raise unless both schemas have the same names and types in the same order."""
-    if found.simpleString() != expected.simpleString():
-        raise ValueError(f"{place} has the columns {expected.simpleString()}, not {found.simpleString()}")
-
+class Markers:
+    """The marker files of a table.
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame, which the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    An endless job leaves too many to list for every batch. So each marker is announced by a file named
+    by its number alone, and the folder is listed again only when an unknown number shows up.
+    """
 
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._known: list[Commit] = []
 
-def fit_to(sink: Sink, rows: DataFrame) -> DataFrame:
-    """The columns of `rows` that `sink` stores, matched by name and put in its order."""
-    return rows.selectExpr(*sink.schema.names)
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        if self._announcement(len(self._known) + 1).exists():
+            markers = [name.split("-", 2) for name in self._folder.names() if "-" in name]
+            self._known = [Commit(int(number), kind, load) for number, kind, load in markers]
+        return list(self._known)
 
+    def add(self, commit: Commit) -> None:
+        """Mark the next write as finished."""
+        if len(self.commits()) >= commit.number:
+            raise RuntimeError(f"Another writer changed {self._folder.path}; the load {commit.load} was not committed")
+        announcement = self._announcement(commit.number)
+        if not announcement.exists():
+            announcement.create()
+        (self._folder / str(commit)).create()
+        self._known.append(commit)
 
-def append_any(sink: Sink, rows: DataFrame, load: str) -> int:
-    """Append the matching columns of staged `rows` and return their number. No rows means no write."""
-    if count := rows.count():
-        sink.append(fit_to(sink, rows), load)
-    return count
+    def _announcement(self, number: int) -> Location:
+        return self._folder / f"{number:08d}"
 
 
 class Table:
     """A Parquet table at `path`.
 
     `key` is needed only for upserts. With `partition_by`, which must be the schema's last column, each
-    write is divided into one folder per value. After `compact_after` upserts the table is rewritten in
-    one piece, which bounds the work of reading it.
+    write is divided into one folder per value. Every `compact_every` writes, an upsert checks whether
+    the changes have outgrown the rest of the table, and if so rewrites it in one piece.
     """
 
     def __init__(
@@ -92,7 +86,7 @@ class Table:
         schema: StructType,
         key: Sequence[str] = (),
         partition_by: str | None = None,
-        compact_after: int = 32,
+        compact_every: int = 32,
     ):
         if partition_by not in (None, schema.names[-1]):
             raise ValueError(f"The partition column {partition_by} must be the last one")
@@ -101,8 +95,8 @@ class Table:
         self.schema = schema
         self.key = list(key)
         self.partition_by = partition_by
-        self.compact_after = compact_after
-        self._markers = self.location / "_commits"
+        self.compact_every = compact_every
+        self._markers = Markers(self.location / "_commits")
         self._written: list[Commit] = []
 
     def address(self) -> str:
@@ -111,13 +105,24 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        markers = (name.split("-", 2) for name in self._markers.names())
-        return [Commit(int(number), kind, load) for number, kind, load in markers]
+        return self._markers.commits()
 
     def has(self, load: str) -> bool:
         """Whether a write of this name has finished."""
         return any(commit.load == load for commit in self.commits())
 
+    def prepare(self) -> None:
+        """Raise if the stored files have other columns than `schema`. An empty table needs no creating."""
+        latest = self.commits()[-1:]
+        if not latest or latest == self._written[-1:] or not self._scan(latest).inputFiles():
+            return
+
+        def in_files(schema: StructType) -> StructType:
+            return StructType([field for field in schema if field.name not in (_REMOVED, self.partition_by)])
+
+        stored = self.spark.read.parquet(self._folder(*latest)).schema
+        check_columns(in_files(self.schema), in_files(stored), self.location.path)
+
     def append(self, rows: DataFrame, load: str) -> None:
         """Add `rows`. Stored rows are neither read nor rewritten."""
         check_columns(rows.schema, self.schema, self.location.path)
@@ -132,7 +137,7 @@ class Table:
     def upsert(self, rows: DataFrame, load: str, removed: DataFrame | None = None) -> None:
         """Put `rows` in place of all stored rows that share a key with them or with `removed`.
 
-        Only the changes are written, so the cost doesn't grow with the table.
+        Only the changes are written, so the cost doesn't grow with the table. Keys must not be null.
         """
         if not self.key:
             raise ValueError(f"{self.location.path} has no key to upsert by")
@@ -140,12 +145,13 @@ class Table:
         if removed is not None:
             rows = rows.unionByName(removed.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         self._commit(rows, UPSERT, load)
-        if sum(commit.kind == UPSERT for commit in self._live_commits()) >= self.compact_after:
+        if self._changes_have_outgrown_rest():
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table as one folder."""
-        self.replace(self.read())
+        """Rewrite the table as one folder of evenly sized files."""
+        rows = self.read()
+        self.replace(rows if self.partition_by else rows.hint("rebalance"))
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows as they are now; later writes don't show in the result.
@@ -172,6 +178,7 @@ class Table:
         return fit_to(self, self._scan(appends)) if appends else no_rows(self.spark, self.schema)
 
     def _live_commits(self) -> list[Commit]:
+        """The last replacement and the writes since."""
         commits = self.commits()
         return commits[max((index for index, commit in enumerate(commits) if commit.kind == REPLACE), default=0) :]
 
@@ -179,6 +186,7 @@ class Table:
         return f"{self.location.path}/commit={commit}"
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows that `commits` wrote, each with its commit's `_number`."""
         return (
             self.spark.read.schema(columns(self.schema, **{_REMOVED: BOOLEAN}, commit=TEXT))
             .option("basePath", self.location.path)
@@ -187,36 +195,26 @@ class Table:
         )
 
     def _commit(self, rows: DataFrame, kind: str, load: str) -> None:
-        if not _LOAD_NAME.fullmatch(load):
-            raise ValueError(f"A load name has only letters, digits, '_', '.' and '-', unlike {load!r}")
-        before = self.commits()
-        if any(commit.load == load for commit in before):
+        check_load_name(load)
+        if self.has(load):
             return
-        if before and before[-1] not in self._written:
-            self._check_stored_columns(before[-1])
-
-        commit = Commit(before[-1].number + 1 if before else 1, kind, load)
+        self.prepare()
+        commit = Commit(len(self.commits()) + 1, kind, load)
         writer = rows.write
         if self.partition_by:
             # Rebalancing gives few files per value, yet splits a value that holds many rows.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         # The folder can exist only as the uncommitted remains of an earlier attempt at this very load.
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(commit))
-
-        if self.commits() != before:
-            raise RuntimeError(f"Another writer changed {self.location.path}; the load {load} was not committed")
-        (self._markers / str(commit)).create()
+        self._markers.add(commit)
         self._written.append(commit)
 
-    def _check_stored_columns(self, commit: Commit) -> None:
-        if self.partition_by and not self._scan([commit]).inputFiles():
-            return
-        stored = self.spark.read.parquet(self._folder(commit)).schema
-
-        def in_files(schema: StructType) -> StructType:
-            return StructType([field for field in schema if field.name not in (_REMOVED, self.partition_by)])
-
-        check_columns(in_files(self.schema), in_files(stored), self.location.path)
+    def _changes_have_outgrown_rest(self) -> bool:
+        live = self._live_commits()
+        if len(live) % self.compact_every:
+            return False
+        rest, *changes = [Location(self.spark, self._folder(commit)).size() for commit in live]
+        return sum(changes) > rest
 
     def _remove_own_outdated_folders(self) -> None:
         """Keep a long run from filling the disk, leaving one earlier state for readers that still use it."""

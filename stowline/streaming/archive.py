@@ -10,8 +10,8 @@ from stowline.operators.skew import thin_out_copies
 from stowline.plans.feed_health import union_feeds
 from stowline.schemas import DATE, TEXT, TOPIC_RECORD, columns
 from stowline.sources.feeds import Feed, FolderFeed
-from stowline.sources.tables import Sink, fit_to
-from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, paced_writer, start_batches
+from stowline.sources.sinks import Sink, fit_to
+from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, start_batches, start_stream
 
 ARCHIVED_RECORD = columns(TOPIC_RECORD, msg_date=DATE)
 UNIQUE_RECORD = columns(TOPIC_RECORD, payload_sha256=TEXT)
@@ -20,8 +20,8 @@ UNIQUE_RECORD = columns(TOPIC_RECORD, payload_sha256=TEXT)
 def start_archiving(spark: SparkSession, feed: Feed, root: str, run: Run, pace: Pace = ITEM_PACE) -> StreamingQuery:
     """Store every record byte for byte under `<root>/feed=<topic>/msg_date=<date>`."""
     dated = feed.stream(spark, pace.batch_cap).withColumn("msg_date", F.to_date("msg_time"))
-    writer = paced_writer(dated, feed.topic, run, pace)
-    return writer.format("parquet").partitionBy("msg_date").start(archived_feed(root, feed.topic).path)
+    writer = dated.writeStream.format("parquet").partitionBy("msg_date")
+    return start_stream(spark, writer.option("path", archived_feed(root, feed.topic).path), feed.topic, run, pace)
 
 
 def archived_feed(root: str, topic: str) -> FolderFeed:

@@ -6,24 +6,44 @@ from dataclasses import replace
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.streaming.runner import Run, finish
+from stowline.sources.replay import TimedReplay
+from stowline.streaming.runner import CATCH_UP, WITHOUT_PAUSE, Pace, Run, finish
+
+# A job's start function with everything but its last two arguments filled in.
+Starter = Callable[[Run, Pace], StreamingQuery]
 
 
 class PlannedCrash(Exception):
     """Raised inside a job to stop it for a drill."""
 
 
-def crash_after_batch(number: int, start: Callable[[Run], StreamingQuery], run: Run) -> bool:
+def crash_after_batch(number: int, start: Starter, run: Run, pace: Pace = CATCH_UP) -> bool:
     """Run a job until it has written batch `number`, and fail it there. Returns whether it got that far."""
 
     def crash(written: int) -> None:
         if written == number:
             raise PlannedCrash(f"Stopped after writing batch {number}")
+        if run.after_batch:
+            run.after_batch(written)
 
     try:
-        finish(start(replace(run, after_batch=crash)))
+        finish(start(replace(run, after_batch=crash), pace))
     except StreamingQueryException as error:
         if PlannedCrash.__name__ not in str(error):
             raise
         return True
     return False
+
+
+def catch_up_across_crash(start: Starter, run: Run) -> None:
+    """Crash a job in its second batch, then start it again and let it catch up."""
+    crash_after_batch(1, start, run)
+    finish(start(run, CATCH_UP))
+
+
+def replay_across_crash(replay: TimedReplay, start: Starter, run: Run) -> None:
+    """Play three periods to a job, which finishes the first, crashes in the second and is down when the third comes."""
+    replay.deliver_next()
+    crash_after_batch(1, start, replace(run, after_batch=lambda _: replay.deliver_next()), WITHOUT_PAUSE)
+    replay.deliver_next()
+    finish(start(run, CATCH_UP))

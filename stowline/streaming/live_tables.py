@@ -15,7 +15,8 @@ from stowline.plans.items import accepted_messages, clean_messages, enrich, is_d
 from stowline.plans.volumes import current_versions, is_complete
 from stowline.schemas import DOUBLE, ITEM_EVENT, LONG, MESSAGE_ID, TEXT, TIME, VOLUME_VERSION, columns, pick
 from stowline.sources.feeds import Feed
-from stowline.sources.tables import Sink, Table, append_any, fit_to
+from stowline.sources.sinks import Sink, append_any, fit_to
+from stowline.sources.tables import Table
 from stowline.streaming.loading import VolumeReader
 from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, start_batches
 
@@ -110,7 +111,8 @@ def start_volume_upserts(
     """Keep the table of current volumes up to date from changes that come late, twice and out of order."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        return current_versions(rows, seen=F.sum("updates_seen")).selectExpr(*VOLUME_VERSION.names, "seen AS updates_seen")
+        latest = current_versions(rows, all_seen=F.sum("updates_seen"))
+        return latest.selectExpr(*VOLUME_VERSION.names, "all_seen AS updates_seen")
 
     def handle(batch: Batch) -> None:
         if append_any(set_aside, batch.rows.where(~is_complete()), batch.load) < batch.size:
@@ -127,8 +129,8 @@ def start_hot_products(
 
     The state is one frequent-items sketch of fixed size, merged from the sketches of the tasks.
     """
-    products = parse_messages(feed.stream(spark, pace.batch_cap), pick(ITEM_EVENT, ["nm_id"])).where(F.isnotnull("nm_id"))
-    leaders = products.selectExpr(
+    messages = parse_messages(feed.stream(spark, pace.batch_cap), pick(ITEM_EVENT, ["nm_id"]))
+    leaders = messages.where(F.isnotnull("nm_id")).selectExpr(
         f"approx_top_k(nm_id, {int(2 / min_share)}, {_HOT_PRODUCT_COUNTERS}) AS leaders", "count(*) AS total_messages"
     )
 

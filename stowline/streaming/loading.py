@@ -1,4 +1,4 @@
-"""The two ingestion jobs."""
+"""The two ingestion jobs, and the frame in which further feeds can be loaded the same way."""
 
 from collections.abc import Callable
 
@@ -9,20 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 from stowline.operators.conform import accepted, rejected
 from stowline.plans.items import clean_messages, enrich
 from stowline.plans.pairs import clean_pairs, self_match
+from stowline.schemas import MESSAGE_ID
 from stowline.sources.feeds import Feed
-from stowline.sources.tables import Sink, append_any, fit_to
+from stowline.sources.sinks import Sink, append_any, fit_to
 from stowline.streaming.runner import ITEM_PACE, PAIR_PACE, Batch, Pace, Run, start_batches
 
 # Returns the volume table as it is now. A DataFrame would keep showing the files that it first listed.
 VolumeReader = Callable[[], DataFrame]
 
 
+class RejectedMessageError(ValueError):
+    """A message doesn't fit the destination, and the job has no table to keep it in."""
+
+
 def start_enrichment(
     spark: SparkSession,
     feed: Feed,
     read_volumes: VolumeReader,
     destination: Sink,
-    rejects: Sink,
+    rejects: Sink | None,
     run: Run,
     pace: Pace = ITEM_PACE,
 ) -> StreamingQuery:
@@ -32,25 +37,50 @@ def start_enrichment(
     msg_partition, msg_offset, msg_time and batch_id.
     """
 
-    def handle(batch: Batch) -> None:
-        _write(batch, lambda rows: enrich(rows, read_volumes(), batch.size), destination, rejects)
+    def add_volumes(rows: DataFrame, row_count: int) -> DataFrame:
+        return enrich(rows, read_volumes(), row_count)
 
-    return start_batches(clean_messages(feed.stream(spark, pace.batch_cap)), handle, feed.topic, run, pace)
+    return start_loading(spark, feed, clean_messages, add_volumes, destination, rejects, run, pace)
 
 
 def start_self_match(
-    spark: SparkSession, feed: Feed, destination: Sink, rejects: Sink, run: Run, pace: Pace = PAIR_PACE
+    spark: SparkSession, feed: Feed, destination: Sink, rejects: Sink | None, run: Run, pace: Pace = PAIR_PACE
 ) -> StreamingQuery:
     """The second job: pair each two-field message with its item's first message in the same batch and append it."""
+    return start_loading(spark, feed, clean_pairs, self_match, destination, rejects, run, pace)
+
+
+def start_loading(
+    spark: SparkSession,
+    feed: Feed,
+    clean: Callable[[DataFrame], DataFrame],
+    complete: Callable[[DataFrame, int], DataFrame],
+    destination: Sink,
+    rejects: Sink | None,
+    run: Run,
+    pace: Pace,
+) -> StreamingQuery:
+    """Load a feed batch by batch, each message exactly once.
+
+    `clean` turns topic records into the rows of `conform`. `complete` gets a batch's accepted rows,
+    staged, and a bound on their number, and adds the destination's other columns.
+
+    Without `rejects` the job is strict: a rejected message stops it before any of its batch is written.
+    """
+    destination.prepare()
 
     def handle(batch: Batch) -> None:
-        _write(batch, lambda rows: self_match(rows, batch.size), destination, rejects)
+        rows = batch.rows.withColumn("batch_id", F.lit(batch.number).cast("long"))
+        if _set_aside(rejected(rows), rejects, batch.load) < batch.size:
+            destination.append(fit_to(destination, complete(accepted(rows), batch.size)), batch.load)
 
-    return start_batches(clean_pairs(feed.stream(spark, pace.batch_cap)), handle, feed.topic, run, pace)
+    return start_batches(clean(feed.stream(spark, pace.batch_cap)), handle, feed.topic, run, pace)
 
 
-def _write(batch: Batch, complete: Callable[[DataFrame], DataFrame], destination: Sink, rejects: Sink) -> None:
-    rows = batch.rows.withColumn("batch_id", F.lit(batch.number).cast("long"))
-    rejected_count = append_any(rejects, rejected(rows), batch.load)
-    if rejected_count < batch.size:
-        destination.append(fit_to(destination, complete(accepted(rows))), batch.load)
+def _set_aside(messages: DataFrame, rejects: Sink | None, load: str) -> int:
+    """Store rejected messages and return their number."""
+    if rejects is not None:
+        return append_any(rejects, messages, load)
+    if first := messages.select(*MESSAGE_ID.names, "rejection").orderBy(*MESSAGE_ID.names).first():
+        raise RejectedMessageError(f"Offset {first.msg_offset} of partition {first.msg_partition}: {first.rejection}")
+    return 0

@@ -17,7 +17,8 @@ from stowline.plans.feed_health import union_feeds
 from stowline.schemas import BOOLEAN, INT, LONG, MESSAGE_ID, PAIR_EVENT, TEXT, TIME, columns
 from stowline.scratch import staged
 from stowline.sources.feeds import Feed
-from stowline.sources.tables import Table, fit_to
+from stowline.sources.sinks import fit_to
+from stowline.sources.tables import Table
 from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, start_batches
 
 SEEN_MESSAGE = columns(MESSAGE_ID, PAIR_EVENT, msg_time=TIME, feed=TEXT)
@@ -73,8 +74,8 @@ def read_confirmations(matches: Table, seen: Table) -> DataFrame:
 def _seen_nearby(seen: DataFrame, batch: Batch, seconds: int) -> DataFrame:
     """The earlier messages that the batch can match. The time range lets Parquet skip all older files."""
     sent = F.col("msg_time")
-    first, last = batch.rows.agg(F.min(sent).cast("string"), F.max(sent).cast("string")).first()
-    in_range = seen.where(sent.between(shift_seconds(time_literal(first), -seconds), shift_seconds(time_literal(last), seconds)))
+    first, last = map(time_literal, batch.rows.agg(F.min(sent).cast(TEXT), F.max(sent).cast(TEXT)).first())
+    in_range = seen.where(sent.between(shift_seconds(first, -seconds), shift_seconds(last, seconds)))
     wanted = batch.rows.select("shk_id", nearby_slots(sent, seconds).alias("slot"))
     slotted = in_range.withColumn("slot", time_slot(sent, seconds))
     return keep_matching(slotted, wanted, ["shk_id", "slot"], at_most=3 * batch.size).drop("slot")

@@ -44,7 +44,7 @@ class Releases:
         """Publish a version if it has every message of the published one, and return `compare_outputs` of the two."""
         comparison = materialize(compare_outputs(self.read(), self.destination(version).read()))
         if missing := comparison.agg(F.sum("missing_rows")).first()[0]:
-            raise RuntimeError(f"{version} still lacks {missing} rows of {self.current_version()} and stays unpublished")
+            raise RuntimeError(f"{version} lacks {missing} rows of {self.current_version()} and stays unpublished")
         self.publish(version)
         return comparison
 

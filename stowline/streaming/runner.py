@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stowline.scratch import staged
-from stowline.session import preferring
+from stowline.session import preferring, runs_in_one_process
 
 # State can outgrow the executors' memory, so it is kept on disk unless the session chooses otherwise.
 _STATE_ON_DISK = {
@@ -19,6 +19,12 @@ _STATE_ON_DISK = {
     # Counting the state's rows costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk, Spark's default way of renaming a checkpoint file starts several processes.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_SECONDS = 2
 
 
@@ -36,7 +42,9 @@ class Pace:
 # The paces of the two live feeds.
 ITEM_PACE = Pace(batch_cap=500_000, interval_seconds=50)
 PAIR_PACE = Pace(batch_cap=50, interval_seconds=5)
+
 CATCH_UP = Pace()
+WITHOUT_PAUSE = Pace(interval_seconds=0)
 
 
 @dataclass(frozen=True)
@@ -70,14 +78,16 @@ class Batch:
     load: str
 
 
-def paced_writer(stream: DataFrame, topic: str, run: Run, pace: Pace) -> DataStreamWriter:
-    """A writer of `stream` with its name, checkpoint and trigger set."""
+def start_stream(spark: SparkSession, writer: DataStreamWriter, topic: str, run: Run, pace: Pace) -> StreamingQuery:
+    """Start `writer` with the job's name, checkpoint and trigger."""
     checkpoint = run.checkpoint(topic)
-    name = f"{run.job}-{run.version}-{zlib.crc32(checkpoint.encode()):08x}"
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
     if pace.interval_seconds is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{int(pace.interval_seconds * 1000)} milliseconds")
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{int(pace.interval_seconds * 1000)} milliseconds")
+    with preferring(spark, _stream_settings(spark)):
+        name = f"{run.job}-{run.version}-{zlib.crc32(checkpoint.encode()):08x}"
+        return writer.start(queryName=name, checkpointLocation=checkpoint)
 
 
 def start_batches(
@@ -93,8 +103,8 @@ def start_batches(
         if run.after_batch:
             run.after_batch(number)
 
-    with preferring(stream.sparkSession, _STATE_ON_DISK):
-        return paced_writer(stream, topic, run, pace).outputMode(output_mode).foreachBatch(stage_and_handle).start()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(stage_and_handle)
+    return start_stream(stream.sparkSession, writer, topic, run, pace)
 
 
 def finish(*queries: StreamingQuery, meanwhile: Sequence[Callable[[], None]] = ()) -> None:
@@ -111,3 +121,11 @@ def finish(*queries: StreamingQuery, meanwhile: Sequence[Callable[[], None]] = (
     finally:
         for query in queries:
             query.stop()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    if not runs_in_one_process(spark):
+        return _STATE_ON_DISK
+    # Each shuffle partition has a state store of its own, and one machine gains nothing from the default 200.
+    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_ON_DISK | _LOCAL_CHECKPOINTS | one_store_per_core

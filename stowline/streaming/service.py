@@ -1,28 +1,20 @@
-"""Running ingestion jobs side by side from a settings file. The README describes the file."""
+"""Running ingestion jobs side by side."""
 
-import json
-import os
+from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from stowline import schemas
-from stowline.sources.database import Database, DatabaseTable
-from stowline.sources.datasets import read_declared
-from stowline.sources.feeds import BrokerFeed, Feed, FolderFeed, Login
+from stowline.sources.feeds import Feed
 from stowline.sources.files import Location
+from stowline.sources.sinks import Sink
 from stowline.sources.tables import Table
 from stowline.streaming.loading import VolumeReader, start_enrichment, start_self_match
-from stowline.streaming.monitoring import BATCH_REPORT, ProgressRecorder
-from stowline.streaming.runner import ITEM_PACE, PAIR_PACE, Pace, Run, finish
-
-ENRICH, SELF_MATCH = "enrich", "self_match"
-
-_REQUIRED = {"kind", "source", "destination", "rejects", "checkpoint_root"}
-_OPTIONAL = {"volumes", "version", "batch_cap", "interval_seconds", "traced", "report"}
+from stowline.streaming.monitoring import ProgressRecorder
+from stowline.streaming.runner import Pace, Run, finish
 
 
 @dataclass(frozen=True)
@@ -31,13 +23,18 @@ class Job:
 
     feed: Feed
     read_volumes: VolumeReader | None
-    destination: Table | DatabaseTable
-    rejects: Table
+    destination: Sink
+    rejects: Table | None
     report: Table | None
     run: Run
     pace: Pace
 
-    def start(self, spark: SparkSession, catch_up: bool) -> StreamingQuery:
+    def outputs(self) -> dict[str, Sink]:
+        """The tables that the job writes, by their role."""
+        tables = {"destination": self.destination, "rejects": self.rejects, "report": self.report}
+        return {role: table for role, table in tables.items() if table is not None}
+
+    def start(self, spark: SparkSession, catch_up: bool = False) -> StreamingQuery:
         """Start the job, without end or until it has caught up."""
         pace = replace(self.pace, interval_seconds=None) if catch_up else self.pace
         if self.read_volumes:
@@ -45,102 +42,34 @@ class Job:
         return start_self_match(spark, self.feed, self.destination, self.rejects, self.run, pace)
 
 
-def read_jobs(spark: SparkSession, settings_path: str) -> list[Job]:
-    """The jobs of a settings file. Raises if it is incomplete, or if two outputs or checkpoints overlap."""
-    settings = json.loads(Location(spark, settings_path).read_text())
-    jobs = [_job(spark, **job) for job in settings["jobs"]]
-    _refuse_shared_places(spark, jobs)
-    return jobs
+def refuse_shared_places(spark: SparkSession, jobs: Sequence[Job]) -> None:
+    """Raise if any two outputs or checkpoints are the same, or if one lies within another."""
+    places = []
+    for job in jobs:
+        checkpoint = Location(spark, job.run.checkpoint(job.feed.topic))
+        places.append((f"the checkpoint of {job.run.job}", checkpoint.qualified()))
+        places += [(f"the {role} of {job.run.job}", table.address()) for role, table in job.outputs().items()]
+    for (first_user, first), (second_user, second) in combinations(places, 2):
+        if f"{first}/".startswith(f"{second}/") or f"{second}/".startswith(f"{first}/"):
+            raise ValueError(f"Each job needs places of its own, but {first_user} and {second_user} overlap")
 
 
-def run_jobs(spark: SparkSession, jobs: list[Job], catch_up: bool = False) -> None:
+def run_jobs(spark: SparkSession, jobs: Sequence[Job], catch_up: bool = False) -> None:
     """Run jobs side by side until one fails or, with `catch_up`, until all have read what has arrived."""
     queries, recorders = [], []
-    try:
+    with ExitStack() as started:
         for job in jobs:
-            queries.append(job.start(spark, catch_up))
+            query = job.start(spark, catch_up)
+            started.callback(query.stop)
+            queries.append(query)
             if job.report:
-                recorders.append(ProgressRecorder(queries[-1], job.feed, job.report, job.pace.interval_seconds))
+                recorders.append(ProgressRecorder(query, job.feed, job.report, job.pace.interval_seconds))
         finish(*queries, meanwhile=[recorder.record for recorder in recorders])
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def _job(spark: SparkSession, name: str, **settings) -> Job:
-    kind = settings.get("kind")
-    if kind not in (ENRICH, SELF_MATCH):
-        raise ValueError(f"Job {name}: kind must be {ENRICH} or {SELF_MATCH}")
-    if missing := (_REQUIRED | ({"volumes"} if kind == ENRICH else set())) - settings.keys():
-        raise ValueError(f"Job {name} lacks the settings {sorted(missing)}")
-    if unknown := settings.keys() - _REQUIRED - _OPTIONAL:
-        raise ValueError(f"Job {name} has the unknown settings {sorted(unknown)}")
-
-    if kind == ENRICH:
-        pace, schema = ITEM_PACE, schemas.TRACED_ITEM_LOAD if settings.get("traced") else schemas.ITEM_LOAD
-    else:
-        pace, schema = PAIR_PACE, schemas.TRACED_PAIR_LOAD if settings.get("traced") else schemas.PAIR_LOAD
-    return Job(
-        feed=_feed(**settings["source"]),
-        read_volumes=_volume_reader(spark, settings["volumes"]) if kind == ENRICH else None,
-        destination=_table(spark, settings["destination"], schema, "shk_id"),
-        rejects=Table(spark, settings["rejects"], schemas.REJECTED_MESSAGE),
-        report=Table(spark, settings["report"], BATCH_REPORT) if "report" in settings else None,
-        run=Run(name, settings["checkpoint_root"], settings.get("version", "v1")),
-        pace=Pace(settings.get("batch_cap", pace.batch_cap), settings.get("interval_seconds", pace.interval_seconds)),
-    )
-
-
-def _feed(
-    topic: str, path: str | None = None, servers: str | None = None, options: dict | None = None, **login: str
-) -> Feed:
-    if (path is None) == (servers is None):
-        raise ValueError(f"The source {topic} needs either a path or servers")
-    return FolderFeed(path, topic) if path else BrokerFeed(servers, topic, _login(**login), options or {})
 
 
-def _login(user: str | None = None, password_variable: str | None = None) -> Login | None:
-    if user is None:
-        return None
-    if password_variable is None or password_variable not in os.environ:
-        raise ValueError(f"password_variable must name an environment variable that holds the password of {user}")
-    return Login(user, os.environ[password_variable])
-
-
-def _table(spark: SparkSession, place: str | dict, schema: StructType, split_by: str) -> Table | DatabaseTable:
-    return Table(spark, place, schema) if isinstance(place, str) else _database_table(spark, schema, split_by, **place)
-
-
-def _database_table(
-    spark: SparkSession,
-    schema: StructType,
-    split_by: str,
-    url: str,
-    table: str,
-    connections: int = Database.connections,
-    column_types: dict | None = None,
-    options: dict | None = None,
-    **login: str,
-) -> DatabaseTable:
-    database = Database(url, _login(**login), connections, extra_options=options or {})
-    return DatabaseTable(spark, database, table, schema, [split_by], column_types)
-
-
-def _volume_reader(spark: SparkSession, place: str | dict) -> VolumeReader:
-    if isinstance(place, dict):
-        return _table(spark, place, schemas.VOLUME_VERSION, "nm_id").read
-    table = Table(spark, place, schemas.VOLUME_VERSION, key=["nm_id"])
-    return lambda: table.read() if table.commits() else read_declared(spark, place, schemas.VOLUME_VERSION)
-
-
-def _refuse_shared_places(spark: SparkSession, jobs: list[Job]) -> None:
-    places = []
+def compact_outputs(jobs: Sequence[Job]) -> None:
+    """Merge the small files that batches leave in the Parquet tables of stopped jobs."""
     for job in jobs:
-        checkpoint = Location(spark, job.run.checkpoint(job.feed.topic))
-        places.append((f"the checkpoint of {job.run.job}", checkpoint.qualified()))
-        for role in ("destination", "rejects", "report"):
-            if table := getattr(job, role):
-                places.append((f"the {role} of {job.run.job}", table.address()))
-    for (first_user, first), (second_user, second) in combinations(places, 2):
-        if f"{first}/".startswith(f"{second}/") or f"{second}/".startswith(f"{first}/"):
-            raise ValueError(f"Each job needs places of its own, but {first_user} and {second_user} overlap")
+        for table in job.outputs().values():
+            if isinstance(table, Table):
+                table.compact()

@@ -4,7 +4,7 @@ Spark's session windows emit a session only once a watermark has closed it, and
 Here the stored sessions are the state, so a scan of any age can still extend or join them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,8 @@ from stowline.plans.items import is_dated
 from stowline.schemas import DOUBLE, LONG, TIME, columns
 from stowline.scratch import staged
 from stowline.sources.feeds import Feed
-from stowline.sources.tables import Table, fit_to
+from stowline.sources.sinks import fit_to
+from stowline.sources.tables import Table
 from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, start_batches
 
 SESSION_KEY = ("employee_id", "first_dt")

@@ -8,7 +8,8 @@ from stowline.operators.lookup import lookup
 from stowline.plans.items import STAGED_COLUMNS, clean_messages, enrich
 from stowline.schemas import ITEM_LOAD, MESSAGE_ID, columns, pick
 from stowline.sources.feeds import Feed
-from stowline.sources.tables import REPLACE, Sink, Table, append_any, fit_to
+from stowline.sources.sinks import Sink, append_any, fit_to
+from stowline.sources.tables import REPLACE, Table
 from stowline.streaming.loading import VolumeReader
 from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, start_batches
 

@@ -1,33 +1,60 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark session, data folders and tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck
+from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from stowline.session import build_session
+from stowline.sources.tables import Table
+from stowline.streaming.runner import Run
 from tests.odd_data import write_odd_folder
-from tests.support import write_data_folder
+from tests.support import AS_IF_LARGE, Inbox, settings, write_data_folder
+
+# Every example runs Spark jobs, so there are few of them, each with many rows.
+hypothesis_settings.register_profile(
+    "spark", max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+)
+hypothesis_settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session that, like a cluster, runs a failed task again."""
-    settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("stowline-tests", "local[*,2]", settings)
+    """A local session that, like a cluster, runs a failed task again. Its JVM is tuned for many tiny jobs."""
+    session = build_session(
+        "stowline-tests",
+        "local[4,2]",
+        {
+            "spark.buffer.pageSize": "1m",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": (
+                "-Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(params=["as_is", "as_if_large"])
+def either_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Runs a test twice: as its small input would be handled, and as a large one would."""
+    with settings(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
@@ -44,3 +71,33 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def data_dirs(data_root: Path, odd_dir: str, empty_dir: str) -> dict[str, str]:
+    """All data folders by a short name."""
+    samples = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
+    return {name: str(data_root / folder) for name, folder in samples.items()} | {"odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture
+def table(spark: SparkSession, tmp_path: Path) -> Callable[..., Table]:
+    """Opens a table by name in the test's own folder."""
+
+    def open_table(name: str, schema: StructType | str, **options) -> Table:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return Table(spark, str(tmp_path / name), declared, **options)
+
+    return open_table
+
+
+@pytest.fixture
+def inbox(tmp_path: Path) -> Inbox:
+    """An empty feed of topic records."""
+    return Inbox(tmp_path / "topic")
+
+
+@pytest.fixture
+def run(tmp_path: Path) -> Run:
+    """Progress that is kept in the test's own folder."""
+    return Run("job", str(tmp_path / "checkpoints"))

@@ -33,7 +33,18 @@ EVENT_TIMES = [
 ]
 BAD_TIMES = ["", "2024-02-30T10:00:00Z", "2024-03-01T24:00:00", "10:00:00", "2024-03-01T10:00:00+18:01", "2024-03-01Z"]
 EXPIRIES = ["2270-01-01T00:00:00Z", "2024-03-20", "2025-06-30T23:59:59-05:00", "9999-12-31", None]
-BROKEN_PAYLOADS = [None, b"", b" ", b"{}", b"[]", b"null", b"ping", b'[{"shk_id":1}]', b"\x01\xff\xfe", b'{"shk_id":3,"ext_ids":{"a":']
+BROKEN_PAYLOADS = [
+    None,
+    b"",
+    b" ",
+    b"{}",
+    b"[]",
+    b"null",
+    b"ping",
+    b'[{"shk_id":1}]',
+    b"\x01\xff\xfe",
+    b'{"shk_id":3,"ext_ids":{"a":',
+]
 MISTYPED = [
     '"shk_id":"12"',
     '"nm_id":"-0070"',
@@ -48,7 +59,15 @@ MISTYPED = [
     '"is_surplus":"TRUE"',
     '"is_podsort":1.0',
 ]
-UNDECLARED = [{"NM_ID": 1}, {"src.app": "7"}, {" dt": None}, {"вес": 1.5}, {"tags": ["a"]}, {"scanner": {"x": 1}}, {"": True}]
+UNDECLARED = [
+    {"NM_ID": 1},
+    {"src.app": "7"},
+    {" dt": None},
+    {"вес": 1.5},
+    {"tags": ["a"]},
+    {"scanner": {"x": 1}},
+    {"": True},
+]
 NOTES = [
     "",
     "no data",
@@ -128,8 +147,8 @@ def _event(dice: random.Random) -> dict:
     if event["shk_id"] != HOT_ITEM:
         event[dice.choice(["wbsticker_id", "imei", "serial_number"])] = dice.randrange(-2, 90)
     if dice.random() < 0.1:
-        faults = [{"dt": dice.choice(BAD_TIMES)}, {"expire_dt": "2025-6-3"}, {"supplier_id": 2**32}, {"shk_id": -1, "tare": -1}]
-        event |= dice.choice(faults)
+        bad_texts = [{"dt": dice.choice(BAD_TIMES)}, {"expire_dt": "2025-6-3"}]
+        event |= dice.choice([*bad_texts, {"supplier_id": 2**32}, {"shk_id": -1, "tare": -1}])
     return event
 
 
@@ -156,8 +175,9 @@ def _pair_payload(dice: random.Random) -> dict | bytes | None:
 def _load(dice: random.Random) -> dict:
     item = _id(dice, HOT_ITEM, 90, (0,))
     relabelled = json.dumps({"prev_shk": dice.choice([item + 1, item + 1, item + 1, item, 1000 + item])})
+    other_ids = ("chrt_id", "employee_id", "place_id", "tare", "gi_id", "supplier_id")
     return load_row(
-        **{name: _id(dice, 3, 9, (0,)) for name in ("chrt_id", "employee_id", "place_id", "tare", "gi_id", "supplier_id")},
+        **{name: _id(dice, 3, 9, (0,)) for name in other_ids},
         shk_id=item,
         nm_id=_id(dice, HOT_PRODUCT, 40, (0,)),
         invdet_id=dice.choice([0, 2**53, 2**53 + 1]),

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -10,13 +11,17 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stowline.operators.lookup import BROADCAST_BYTES_SETTING
 from stowline.operators.skew import ROWS_PER_SALT_SETTING
+from stowline.queries.catalog import with_shared_blocks
+from stowline.schemas import TOPIC_RECORD
 from stowline.sources.datasets import DATASETS, dataset_path
+from stowline.sources.feeds import FolderFeed
 
 NOON = datetime(2024, 3, 1, 12)
 
@@ -25,16 +30,19 @@ AS_IF_LARGE = {BROADCAST_BYTES_SETTING: "0", ROWS_PER_SALT_SETTING: "3", "spark.
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Set session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def at(seconds: float) -> datetime:
@@ -42,7 +50,9 @@ def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
 
 
-def record(offset: int, payload: dict | str | bytes | None, partition: int = 0, time: datetime = NOON, key: bytes | None = None) -> dict:
+def record(
+    offset: int, payload: dict | str | bytes | None, partition: int = 0, time: datetime = NOON, key: bytes | None = None
+) -> dict:
     """A topic record. A dict payload is written as JSON."""
     if isinstance(payload, dict):
         payload = json.dumps(payload, ensure_ascii=False)
@@ -88,17 +98,66 @@ def write_data_folder(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+class Inbox:
+    """A folder feed to which a test delivers files; each becomes a batch of its own."""
+
+    def __init__(self, folder: Path, schema: StructType = TOPIC_RECORD):
+        folder.mkdir()
+        self.folder = folder
+        self.feed = FolderFeed(str(folder), folder.name, schema, files_per_batch=1)
+        self._files = 0
+        self._offset = 0
+
+    def deliver(self, *rows: dict | Sequence) -> None:
+        """Add a file of `rows` that is newer than all before it."""
+        self._files += 1
+        path = self.folder / f"{self._files}.parquet"
+        write_file(path, rows, self.feed.schema)
+        os.utime(path, (self._files, self._files))
+
+    def send(self, *payloads: dict | str | bytes | None, time: datetime = NOON) -> None:
+        """Deliver messages at the next offsets."""
+        self.deliver(*[record(offset, payload, time=time) for offset, payload in enumerate(payloads, self._offset)])
+        self._offset += len(payloads)
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """`rows`, but every task fails after passing them on, and succeeds only when it is run again."""
+
+    def pass_on_and_fail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This task stands for one on a lost executor")
+
+    return rows.mapInArrow(pass_on_and_fail, rows.schema)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan with which Spark starts to compute `rows`."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a data folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in DATASETS:
             connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
-def tuples(rows: DataFrame) -> list[tuple]:
-    """The rows in sorted order, nulls first."""
-    return in_order(tuple(row) for row in rows.collect())
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the library's shared blocks."""
+    return [tuple(row.values()) for row in run_sql(data_dir, with_shared_blocks(statement)).to_pylist()]
+
+
+def tuples(rows: DataFrame, *names: str) -> list[tuple]:
+    """The rows, or their named columns, in sorted order with nulls first."""
+    return in_order(tuple(row) for row in rows.select(*names or "*").collect())
+
+
+def values(rows: DataFrame, name: str) -> list:
+    """One column in sorted order with nulls first."""
+    return [value for (value,) in tuples(rows, name)]
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -108,7 +167,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal names, types and rows in any order. Sums of doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_comparable(actual), _comparable(expected), strict=True):
         assert got == wanted or all(map(_close, got.values(), wanted.values())), f"{got} instead of {wanted}"
