@@ -43,5 +43,6 @@ def segment_suppliers(profiles: DataFrame, segments: int = 5, seed: int = 1) ->
         for name, (mean, deviation) in moments.asDict().items()
     }
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(profiles.withColumns(scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-2, predictionCol="segment").fit(points)
+    # Unlike the default, the row solver copes with fewer different suppliers than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=60, tol=1e-2, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).select(*profiles.columns, "segment")
