@@ -26,7 +26,12 @@ from stowline.sources.feeds import FolderFeed
 NOON = datetime(2024, 3, 1, 12)
 
 # Makes small inputs take the paths that are meant for large ones.
-AS_IF_LARGE = {BROADCAST_BYTES_SETTING: "0", ROWS_PER_SALT_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {
+    BROADCAST_BYTES_SETTING: "0",
+    ROWS_PER_SALT_SETTING: "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @contextmanager
@@ -111,9 +116,10 @@ class Inbox:
     def deliver(self, *rows: dict | Sequence) -> None:
         """Add a file of `rows` that is newer than all before it."""
         self._files += 1
-        path = self.folder / f"{self._files}.parquet"
-        write_file(path, rows, self.feed.schema)
-        os.utime(path, (self._files, self._files))
+        hidden = self.folder / "_unfinished"
+        write_file(hidden, rows, self.feed.schema)
+        os.utime(hidden, (self._files, self._files))
+        hidden.rename(self.folder / f"{self._files}.parquet")
 
     def send(self, *payloads: dict | str | bytes | None, time: datetime = NOON) -> None:
         """Deliver messages at the next offsets."""
