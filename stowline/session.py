@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression takes longer than a small batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch repeats the same few dozen stages, whose compiled code should stay at hand.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

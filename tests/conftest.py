@@ -36,8 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
                 "-Xmn512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
             "spark.driver.memory": "4g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
