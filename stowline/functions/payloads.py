@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from stowline.schemas import TEXT, columns
+from stowline.schemas import BOOLEAN, TEXT, columns
 
 # The extra field in which Spark returns the text of a payload that it could not read in full.
 FLAWED_TEXT = "_flawed_text"
@@ -36,6 +36,12 @@ def is_object(text: Column) -> Column:
     return parse_object(text, columns()).eqNullSafe(flawless)
 
 
+def is_only_an_object(text: Column) -> Column:
+    """Like `is_object`, but false if more follows the object, which Spark's parser would never look at."""
+    followed_by_more = F.concat(F.lit('{"text":'), text, F.lit(',"_end":true}'))
+    return is_object(text) & parse_object(followed_by_more, columns(_end=BOOLEAN))["_end"].eqNullSafe(True)
+
+
 def members(text: Column) -> Column:
     """A map from each top-level name to its value as text; null unless `text` is a JSON object."""
     return F.from_json(text, MapType(TEXT, TEXT), _STRICT_JSON)

@@ -27,24 +27,22 @@ def connected_components(edges: DataFrame, **totals: Column) -> DataFrame:
 
     Any named aggregates are computed over each component's nodes and added to them.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): in each step every node takes the name of
-    the neighbour, or itself, with the smallest hash, and nodes of one name become one node. That removes
-    a constant share of the nodes whatever the graph's shape. The renamings are then composed backwards.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): in each step every node takes the name of a
+    nearby node with a small hash, and nodes of one name become one node. That removes a constant share
+    of the nodes whatever the graph's shape. The renamings are then composed backwards.
     """
     renamings = []
     edges = store(_simplified(edges))
-    while edge_count := edges.count():
-        names = store(_lowest_neighbours(edges, seed=len(renamings)))
-        renamings.append((names, 2 * edge_count))
+    while node_bound := 2 * edges.count():
+        names = _new_names(edges, step=len(renamings), node_bound=node_bound)
+        renamings.append((names, node_bound))
         for end in ("a", "b"):
-            renamed = lookup(edges, names.toDF(end, "name"), [end], "inner", at_most=2 * edge_count)
-            edges = renamed.drop(end).withColumnRenamed("name", end)
+            edges = _renamed(edges, end, names, node_bound)
         edges = store(_simplified(edges))
 
     final_names, bound = renamings.pop() if renamings else (edges.toDF("node", "name"), 0)
     for names, node_bound in reversed(renamings):
-        composed = lookup(names, final_names.toDF("name", "_later"), ["name"], at_most=bound)
-        final_names, bound = composed.select("node", F.coalesce("_later", "name").alias("name")), node_bound
+        final_names, bound = _renamed(names, "name", final_names, bound), node_bound
     final_names = store(final_names)
     components = final_names.groupBy("name").agg(
         F.min("node").alias("component"), *[total.alias(name) for name, total in totals.items()]
@@ -57,12 +55,25 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the one with the smallest hash among itself and its neighbours (`name`)."""
-    a_is_lower = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    lower_end = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
+def _new_names(edges: DataFrame, step: int, node_bound: int) -> DataFrame:
+    """For each `node`, where it gets by twice moving to the lowest of itself and its neighbours (`name`).
+
+    The first step ranks nodes by their number, which at once collapses the stars of `link_by_shared_values`.
+    """
+
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.lit(step), name) if step else F.col(name)
+
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("name"))
-    return offers.groupBy("node").agg(F.min_by("name", F.xxhash64(F.lit(seed), "name")).alias("name"))
+    moves = store(offers.groupBy("node").agg(F.min_by("name", rank("name")).alias("name")))
+    return store(_renamed(moves, "name", moves, node_bound))
+
+
+def _renamed(rows: DataFrame, column: str, names: DataFrame, at_most: int) -> DataFrame:
+    """`rows` with each node in `column` replaced by its `name`, if `names` has one."""
+    joined = lookup(rows, names.toDF(column, "_new"), [column], at_most=at_most)
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def trace_to_roots(links: DataFrame) -> DataFrame:

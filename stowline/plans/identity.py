@@ -7,7 +7,7 @@ from stowline.functions import payloads
 from stowline.functions.times import parse_utc, to_destination_clock
 from stowline.operators.graphs import connected_components, link_by_shared_values, trace_to_roots
 from stowline.operators.lookup import lookup
-from stowline.operators.parsing import parse_messages
+from stowline.operators.parsing import with_costly_column
 from stowline.operators.ranking import last_per_key, most_frequent
 from stowline.plans.codes import WHITE_SPACE
 from stowline.plans.feed_health import timed_messages
@@ -79,7 +79,7 @@ def external_ids(loads: DataFrame) -> DataFrame:
     number = payloads.number_literal(F.col("element"))
     integer = F.when(number == "-0", "0").when(number.rlike(r"\A-?\d+\z"), number)
     return (
-        loads.where((F.col("shk_id") != 0) & F.when(text.contains("{"), payloads.is_object(text)))
+        loads.where((F.col("shk_id") != 0) & F.when(text.contains("{"), payloads.is_only_an_object(text)))
         .select("shk_id", "dt", F.explode(payloads.tagged_members(text)))
         .select("shk_id", "dt", "key", F.explode(payloads.tagged_elements(F.col("value"))).alias("element"))
         .withColumn("id_value", F.coalesce(payloads.string_value(F.col("element")), integer))
@@ -126,12 +126,14 @@ def first_numbers(loads: DataFrame) -> DataFrame:
     The status is 'original', 'traced', 'lost' (the first number was never loaded) or 'loop'.
     """
     rows = loads.where("shk_id <> 0")
+    text = F.col("ext_ids")
     # A member's name can also be spelled with escapes, so texts with a backslash are parsed too.
-    notes = rows.where(F.col("ext_ids").contains("prev_shk") | F.col("ext_ids").contains("\\"))
+    may_link = (text.contains("prev_shk") | text.contains("\\")) & payloads.is_only_an_object(text)
+    previous = F.when(may_link, payloads.parse_object(text, columns(prev_shk=LONG))["prev_shk"])
     links = (
-        parse_messages(notes.selectExpr("shk_id AS node", "ext_ids AS msg_value"), columns(prev_shk=LONG))
+        with_costly_column(rows, "prev_shk", previous)
         .where("prev_shk > 0")
-        .groupBy("node")
+        .groupBy(F.col("shk_id").alias("node"))
         .agg(F.min("prev_shk").alias("parent"))
     )
     items = rows.select("shk_id").distinct()

@@ -52,7 +52,7 @@ class Workspace:
 
     def replay(self, name: str, cuts: Sequence[str]) -> TimedReplay:
         """A topic of the data folder as a feed that is delivered period by period."""
-        return TimedReplay(self.read(name), name, cuts)
+        return TimedReplay(read_for_parsing(self.spark, self.data_dir, name), name, cuts)
 
     def path(self, name: str) -> str:
         """A place in the output folder."""

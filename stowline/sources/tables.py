@@ -26,6 +26,8 @@ from stowline.sources.sinks import check_columns, check_load_name, fit_to, no_ro
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
 _REMOVED = "_removed"
+# Beyond this many folders, listing them slows every read of a table however small the changes are.
+_MAX_CHANGE_FOLDERS = 1000
 
 
 class Commit(NamedTuple):
@@ -214,7 +216,7 @@ class Table:
         if len(live) % self.compact_every:
             return False
         rest, *changes = [Location(self.spark, self._folder(commit)).size() for commit in live]
-        return sum(changes) > rest
+        return sum(changes) > rest or len(changes) > _MAX_CHANGE_FOLDERS
 
     def _remove_own_outdated_folders(self) -> None:
         """Keep a long run from filling the disk, leaving one earlier state for readers that still use it."""

@@ -78,6 +78,9 @@ NOTES = [
     '{"prev_shk":"3"}',
     '{"prev_shk":4.0}',
     '{"prev_shk":-1}',
+    '{"prev_shk":2} and more',
+    '{"prev_shk":2}}',
+    ' {"prev\\u005fshk":2000} ',
 ]
 STATES = ["NEW", "new", " NEW", "", "РUT", "PUT"]
 
