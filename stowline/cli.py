@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from stowline.queries.catalog import all_queries
+from stowline.queries.registry import all_queries
 from stowline.session import build_session
 from stowline.streaming.service import compact_outputs, run_jobs
 from stowline.streaming.settings import read_jobs

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.times import shift_seconds, time_slot
 from stowline.operators.lookup import lookup
-from stowline.scratch import materialize
+from stowline.scratch import materialize, staged
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column) -> DataFrame:
@@ -40,18 +40,20 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
 
     The chunks are ranges of equal size that Spark finds, so this suits any distribution of `order`.
     """
-    # Range bounds differ between runs; storing the chunks lets both steps below see the same ones.
-    chunked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id()))
+    # Finding the ranges reads the rows twice. They differ between runs, so the chunks are stored for the steps below.
+    with staged(rows):
+        chunks = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        numbered = materialize(
+            chunks.withColumns({"_chunk": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        )
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    continued = (
-        chunked.groupBy(*keys, "_chunk")
-        .agg(F.count("*").alias("_rows"))
-        .select(*keys, "_chunk", F.sum("_rows").over(earlier_chunks).alias("_rows_before"))
-        .where(F.isnotnull("_rows_before"))
+    rows_before = F.zeroifnull(F.sum("_rows").over(earlier_chunks))
+    shifts = (
+        numbered.groupBy(*keys, "_chunk")
+        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first_row"))
+        .select(*keys, "_chunk", (rows_before - F.col("_first_row")).alias("_shift"))
     )
-    in_chunk = F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy(*order)) - 1
-    position = F.coalesce("_rows_before", F.lit(0)) + in_chunk
-    return lookup(chunked, continued, [*keys, "_chunk"]).select(*rows.columns, position.alias(name))
+    return lookup(numbered, shifts, [*keys, "_chunk"]).select(*rows.columns, F.expr("_row + _shift").alias(name))
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from stowline.plans.feed_health import handled_messages, union_feeds
 from stowline.plans.pairs import self_match_per_trigger
 from stowline.queries.workspace import Workspace
 from stowline.schemas import MESSAGE_ID, PAIR_LOAD, TRACED_PAIR_LOAD
-from stowline.sources.datasets import dataset_path, read_dataset
+from stowline.sources.datasets import read_dataset
 from stowline.streaming.drills import replay_across_crash
 from stowline.streaming.loading import start_self_match
 from stowline.streaming.runner import CATCH_UP, PAIR_PACE, finish
@@ -53,10 +53,9 @@ def self_match_by_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both jobs side by side from one settings file, and account for every message of every partition."""
     work = Workspace(spark, data_dir)
-    common = {"batch_cap": None, "traced": True}
     jobs = work.jobs(
-        work.job_settings(ENRICH, "item_topic") | common | {"volumes": dataset_path(data_dir, "product_volumes")},
-        work.job_settings(SELF_MATCH, "pair_topic") | common,
+        work.job_settings(ENRICH, "item_topic") | {"traced": True, "volumes": work.input_path("product_volumes")},
+        work.job_settings(SELF_MATCH, "pair_topic") | {"traced": True},
     )
     run_jobs(spark, jobs, catch_up=True)
     counts = union_feeds({job.feed.topic: handled_messages(job.destination.read(), job.rejects.read()) for job in jobs})

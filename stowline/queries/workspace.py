@@ -12,7 +12,7 @@ from stowline.sources.datasets import DATASETS, dataset_path, read_dataset
 from stowline.sources.feeds import FolderFeed
 from stowline.sources.replay import TimedReplay, replay_in_batches
 from stowline.sources.tables import Table
-from stowline.streaming.runner import Run
+from stowline.streaming.runner import ITEM_PACE, Run
 from stowline.streaming.service import Job
 from stowline.streaming.settings import read_jobs, write_settings
 
@@ -34,6 +34,10 @@ class Workspace:
         self.data_dir = data_dir
         self.folder = new_folder(spark)
 
+    def input_path(self, name: str) -> str:
+        """Where the data folder keeps a table."""
+        return dataset_path(self.data_dir, name)
+
     def read(self, name: str) -> DataFrame:
         """A table of the data folder."""
         return read_dataset(self.spark, self.data_dir, name)
@@ -44,11 +48,11 @@ class Workspace:
 
     def feed(self, name: str, batches: int = SEVERAL_BATCHES) -> FolderFeed:
         """A table of the data folder as a feed of about so many batches, or of more if it is large."""
-        return replay_in_batches(self.spark, dataset_path(self.data_dir, name), name, DATASETS[name], batches)
+        return replay_in_batches(self.spark, self.input_path(name), name, DATASETS[name], batches)
 
     def feed_at_once(self, name: str) -> FolderFeed:
         """A table of the data folder as a feed of exactly one batch."""
-        return FolderFeed(dataset_path(self.data_dir, name), name, DATASETS[name])
+        return FolderFeed(self.input_path(name), name, DATASETS[name])
 
     def replay(self, name: str, cuts: Sequence[str]) -> TimedReplay:
         """A topic of the data folder as a feed that is delivered period by period."""
@@ -71,14 +75,18 @@ class Workspace:
         return Run(job, self.path("checkpoints"), version)
 
     def job_settings(self, kind: str, topic: str) -> dict:
-        """The settings of an ingestion job that reads a topic of the data folder and writes to the output folder."""
+        """The settings of an ingestion job that reads a topic of the data folder and writes to the output folder.
+
+        A stored topic is all backlog, so each core gets as many messages as the live main job takes in all.
+        """
         return {
             "name": kind,
             "kind": kind,
-            "source": {"topic": topic, "path": dataset_path(self.data_dir, topic)},
+            "source": {"topic": topic, "path": self.input_path(topic)},
             "destination": self.path(f"{kind}/loads"),
             "rejects": self.path(f"{kind}/rejects"),
             "checkpoint_root": self.path("checkpoints"),
+            "batch_cap": ITEM_PACE.batch_cap * self.spark.sparkContext.defaultParallelism,
         }
 
     def jobs(self, *settings: dict) -> list[Job]:

@@ -25,7 +25,7 @@ class Database:
     """A database's JDBC address and login.
 
     `connections` bounds how many tasks talk to it at once. `extra_options` go to Spark's JDBC reader
-    and writer, for instance `createTableOptions`.
+    and writer, for instance `createTableOptions`. Settings of the connection itself belong in the address.
     """
 
     url: str
@@ -42,13 +42,13 @@ class Database:
             "fetchsize": str(self.rows_per_request),
             "preferTimestampNTZ": "true",
         }
-        return options | self._connection_options()
+        return options | self._login_options() | self.extra_options
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
         """A JDBC connection whose statements take effect together, if the database has transactions."""
         properties = spark._jvm.java.util.Properties()
-        properties.putAll(self._connection_options())
+        properties.putAll(self._login_options())
         with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             if not connection.getMetaData().supportsTransactions():
                 yield connection
@@ -61,9 +61,8 @@ class Database:
                 raise
             connection.commit()
 
-    def _connection_options(self) -> dict[str, str]:
-        login = {"user": self.login.user, "password": self.login.password} if self.login else {}
-        return login | self.extra_options
+    def _login_options(self) -> dict[str, str]:
+        return {"user": self.login.user, "password": self.login.password} if self.login else {}
 
 
 def embedded_database(spark: SparkSession) -> Database:

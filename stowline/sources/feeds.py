@@ -4,8 +4,9 @@ import re
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from stowline.functions.times import utc_clock
@@ -22,6 +23,9 @@ class Feed(Protocol):
     def stream(self, spark: SparkSession, batch_cap: int | None) -> DataFrame:
         """The messages, about `batch_cap` at most in a batch. The cap delays messages and drops none."""
 
+    def backlog(self, spark: SparkSession, checkpoint: str, progress: dict) -> int:
+        """How many messages were left after a batch, given Spark's `progress` of this source for it."""
+
 
 @dataclass(frozen=True)
 class Login:
@@ -69,6 +73,12 @@ class BrokerFeed:
         options = self.options(batch_cap, spark.sparkContext.defaultParallelism)
         return as_topic_records(spark.readStream.format("kafka").options(**options).load())
 
+    def backlog(self, spark: SparkSession, checkpoint: str, progress: dict) -> int:
+        """How many offsets the broker held beyond the end of the batch."""
+        read = progress["endOffset"].get(self.topic, {})
+        held = (progress.get("latestOffset") or {}).get(self.topic, {})
+        return sum(max(offset - read.get(partition, offset), 0) for partition, offset in held.items())
+
 
 def _quoted(text: str) -> str:
     return '"' + re.sub(r'(["\\])', r"\\\1", text) + '"'
@@ -107,12 +117,28 @@ class FolderFeed:
     def stream(self, spark: SparkSession, batch_cap: int | None) -> DataFrame:
         """The files as a stream, oldest first."""
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if Location(spark, self.path).is_file():
+            return self._stream_file(spark, reader)
         if self.files_per_batch or batch_cap:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch or self._files_within(spark, batch_cap))
         # By default Spark ignores a file dated a week before the newest one, however late it arrives.
-        reader = reader.option("maxFileAge", "36500d")
-        if not Location(spark, self.path).is_file():
-            return reader.parquet(self.path)
+        return reader.option("maxFileAge", "36500d").parquet(self.path)
+
+    def backlog(self, spark: SparkSession, checkpoint: str, progress: dict) -> int:
+        """The rows in the files that come after the batch. Files older than those it read aren't opened."""
+        read = (
+            spark.read.schema("path string, timestamp long, batchId long")
+            .option("ignoreMissingFiles", True)
+            .json(f"{checkpoint}/sources/0")
+            .where(F.col("batchId") <= progress["endOffset"]["logOffset"])
+        )
+        newest = F.lit(read.agg(F.max("timestamp")).first()[0])
+        recent = self.stored(spark).where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(newest))
+        files = recent.groupBy(_file_address("_metadata.file_path")).count()
+        unread = files.join(read.where(F.col("timestamp") == newest).select(_file_address("path")), "file", "left_anti")
+        return unread.agg(F.sum("count")).first()[0] or 0
+
+    def _stream_file(self, spark: SparkSession, reader: DataStreamReader) -> DataFrame:
         # Spark streams a single file only when it is named by a pattern.
         records = reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
         if self.schema == TOPIC_RECORD and leaves_cores_idle(self.stored(spark)):
@@ -122,3 +148,8 @@ class FolderFeed:
     def _files_within(self, spark: SparkSession, batch_cap: int) -> int:
         largest = self.stored(spark).groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
         return max(1, batch_cap // (largest or batch_cap))
+
+
+def _file_address(name: str) -> Column:
+    """An address as `file`, the same whether one slash follows its scheme or three."""
+    return F.regexp_replace(name, ":/+", ":/").alias("file")

@@ -1,13 +1,14 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
 A plain Parquet folder can't tell whether a batch was already appended, and overwriting it destroys
-the old rows before the new ones are safe. So Spark writes every load to a folder of its own, which
-counts only once an empty marker file names it:
+the old rows before the new ones are safe. So Spark writes every load to a new folder, which counts only
+once an empty marker file names it:
 
-    <path>/commit=00000007-append-<load>/...parquet
-    <path>/_commits/00000007-append-<load>
+    <path>/commit=00000007-append-<attempt>-<load>/...parquet
+    <path>/_commits/00000007-append-<attempt>-<load>
 
-A table has one writer at a time.
+A write that fails removes its folder again. That of a killed process stays, but is never read. A table
+has one writer at a time.
 """
 
 import uuid
@@ -31,14 +32,15 @@ _MAX_CHANGE_FOLDERS = 1000
 
 
 class Commit(NamedTuple):
-    """A finished write."""
+    """A write. `attempt` tells it from any other try at the same load."""
 
     number: int
     kind: str
+    attempt: str
     load: str
 
     def __str__(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.load}"
+        return f"{self.number:08d}-{self.kind}-{self.attempt}-{self.load}"
 
 
 class Markers:
@@ -55,8 +57,8 @@ class Markers:
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         if self._announcement(len(self._known) + 1).exists():
-            markers = [name.split("-", 2) for name in self._folder.names() if "-" in name]
-            self._known = [Commit(int(number), kind, load) for number, kind, load in markers]
+            markers = [name.split("-", 3) for name in self._folder.names() if "-" in name]
+            self._known = [Commit(int(number), *rest) for number, *rest in markers]
         return list(self._known)
 
     def add(self, commit: Commit) -> None:
@@ -201,13 +203,16 @@ class Table:
         if self.has(load):
             return
         self.prepare()
-        commit = Commit(len(self.commits()) + 1, kind, load)
+        commit = Commit(len(self.commits()) + 1, kind, uuid.uuid4().hex[:12], load)
         writer = rows.write
         if self.partition_by:
             # Rebalancing gives few files per value, yet splits a value that holds many rows.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        # The folder can exist only as the uncommitted remains of an earlier attempt at this very load.
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(commit))
+        try:
+            writer.parquet(self._folder(commit))
+        except Exception:
+            Location(self.spark, self._folder(commit)).remove()
+            raise
         self._markers.add(commit)
         self._written.append(commit)
 

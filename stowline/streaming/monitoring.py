@@ -5,13 +5,13 @@ import logging
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, columns
-from stowline.sources.feeds import Feed, FolderFeed
+from stowline.sources.feeds import Feed
 from stowline.sources.tables import Table
+from stowline.streaming.runner import Run
 
 BATCH_REPORT = columns(
     stream_id=TEXT,
@@ -28,20 +28,19 @@ _log = logging.getLogger(__name__)
 
 
 class ProgressRecorder:
-    """Appends a line to `report` for each batch that `query` finishes.
+    """Appends a line to `report` for each batch that `query` finishes reading from `feed`.
 
     A job is falling behind when a batch takes longer than `interval_seconds`, the time it has until the next.
+    The last batches before a process is killed may go without a line.
     """
 
-    def __init__(self, query: StreamingQuery, feed: Feed, report: Table, interval_seconds: float):
+    def __init__(self, query: StreamingQuery, feed: Feed, run: Run, report: Table, interval_seconds: float):
         self.query = query
         self.feed = feed
+        self.checkpoint = run.checkpoint(feed.topic)
         self.report = report
         self.interval_seconds = interval_seconds
-        earlier = report.read().where(F.col("stream_id") == str(query.id))
-        self._last_batch, self._messages_read = earlier.selectExpr(
-            "coalesce(max(batch_id), -1)", "coalesce(sum(messages), 0)"
-        ).first()
+        self._last_batch = -1
 
     def record(self) -> None:
         """Write the batches finished since the last call. Spark remembers 100, so call it at least that often."""
@@ -49,25 +48,20 @@ class ProgressRecorder:
         batches = [
             update for update in updates if "addBatch" in update["durationMs"] and update["batchId"] > self._last_batch
         ]
-        if not batches:
-            return
-        spark = self.report.spark
-        arrived = self.feed.stored(spark).count() if isinstance(self.feed, FolderFeed) else None
-        lines = pa.Table.from_pylist([self._line(batch, arrived) for batch in batches], to_arrow_schema(BATCH_REPORT))
-        self._last_batch = batches[-1]["batchId"]
-        self.report.append(spark.createDataFrame(lines, BATCH_REPORT), f"{self.query.id}-{self._last_batch}")
+        if batches:
+            self._last_batch = batches[-1]["batchId"]
+            lines = pa.Table.from_pylist([self._line(batch) for batch in batches], to_arrow_schema(BATCH_REPORT))
+            rows = self.report.spark.createDataFrame(lines, BATCH_REPORT)
+            self.report.append(rows, f"{self.query.id}-{self._last_batch}")
 
-    def _line(self, batch: dict, arrived: int | None) -> dict:
+    def _line(self, batch: dict) -> dict:
         (source,) = batch["sources"]
         messages, seconds = source["numInputRows"], max(batch["durationMs"]["triggerExecution"], 1) / 1000
-        self._messages_read += messages
-        backlog = offsets_behind(source) if arrived is None else max(arrived - self._messages_read, 0)
+        backlog = self.feed.backlog(self.report.spark, self.checkpoint, source)
         falling_behind = seconds > self.interval_seconds
         if falling_behind:
-            _log.warning(
-                "%s is falling behind: batch %d took %.1f s of %.1f s, and %d messages wait",
-                *(self.query.name, batch["batchId"], seconds, self.interval_seconds, backlog),
-            )
+            warning = "%s is falling behind: batch %d took %.1f s of %.1f s, and %d messages wait"
+            _log.warning(warning, self.query.name, batch["batchId"], seconds, self.interval_seconds, backlog)
         return {
             "stream_id": str(self.query.id),
             "batch_id": batch["batchId"],
@@ -78,13 +72,3 @@ class ProgressRecorder:
             "backlog_messages": backlog,
             "falling_behind": falling_behind,
         }
-
-
-def offsets_behind(source: dict) -> int:
-    """How many offsets the broker held beyond the end of a batch, from a Kafka source's progress."""
-    read = source["endOffset"]
-    return sum(
-        max(offset - read.get(topic, {}).get(partition, offset), 0)
-        for topic, partitions in (source.get("latestOffset") or {}).items()
-        for partition, offset in partitions.items()
-    )

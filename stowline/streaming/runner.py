@@ -1,14 +1,17 @@
 """What all streaming jobs share: their pace, their checkpoint and the handling of a batch."""
 
+import json
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stowline.scratch import staged
 from stowline.session import preferring, runs_in_one_process
+from stowline.sources.files import Location
 
 # State can outgrow the executors' memory, so it is kept on disk unless the session chooses otherwise.
 _STATE_ON_DISK = {
@@ -68,8 +71,8 @@ class Run:
 class Batch:
     """The staged rows of a batch that isn't empty.
 
-    `load` is the name to write them under. A replay of the batch has the same one and no other batch
-    does, not even of a job whose checkpoint was lost.
+    `load` is the name to write them under. It includes the id that Spark gave the checkpoint, so a replay
+    of the batch has the same name and no other batch does, not even of a job whose checkpoint was lost.
     """
 
     rows: DataFrame
@@ -95,11 +98,14 @@ def start_batches(
 ) -> StreamingQuery:
     """Start passing each batch of `stream` to `handle`, computed once and released afterwards."""
 
+    @cache
+    def stream_id() -> str:
+        return json.loads(Location(stream.sparkSession, f"{run.checkpoint(topic)}/metadata").read_text())["id"]
+
     def stage_and_handle(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with staged(rows):
             if size := rows.count():
-                handle(Batch(rows, size, number, f"{stream_id}-{number}"))
+                handle(Batch(rows, size, number, f"{stream_id()}-{number}"))
         if run.after_batch:
             run.after_batch(number)
 

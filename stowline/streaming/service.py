@@ -63,7 +63,7 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job], catch_up: bool = False) -
             started.callback(query.stop)
             queries.append(query)
             if job.report:
-                recorders.append(ProgressRecorder(query, job.feed, job.report, job.pace.interval_seconds))
+                recorders.append(ProgressRecorder(query, job.feed, job.run, job.report, job.pace.interval_seconds))
         finish(*queries, meanwhile=[recorder.record for recorder in recorders])
 
 

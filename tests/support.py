@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from stowline.operators.lookup import BROADCAST_BYTES_SETTING
 from stowline.operators.skew import ROWS_PER_SALT_SETTING
-from stowline.queries.catalog import with_shared_blocks
+from stowline.queries.registry import with_shared_blocks
 from stowline.schemas import TOPIC_RECORD
 from stowline.sources.datasets import DATASETS, dataset_path
 from stowline.sources.feeds import FolderFeed

@@ -1,5 +1,6 @@
 """The two ingestion jobs as streams: batches, restarts, fresh volumes, versions and monitoring."""
 
+import os
 from dataclasses import replace
 from functools import partial
 
@@ -21,7 +22,7 @@ from stowline.schemas import (
 )
 from stowline.streaming.drills import crash_after_batch
 from stowline.streaming.loading import start_enrichment, start_loading, start_self_match
-from stowline.streaming.monitoring import BATCH_REPORT, ProgressRecorder, offsets_behind
+from stowline.streaming.monitoring import BATCH_REPORT, ProgressRecorder
 from stowline.streaming.releases import Releases
 from stowline.streaming.runner import CATCH_UP, ITEM_PACE, PAIR_PACE, Pace, finish
 from stowline.streaming.waiting import WAITING_ITEM, retry_waiting, start_measured_enrichment
@@ -73,6 +74,13 @@ def test_a_crash_between_write_and_checkpoint_loses_and_doubles_nothing(inbox, s
     assert tuples(rejects.read(), "msg_value", "rejection") == [(b'{"shk_id": -1}', "invalid shk_id")]
 
 
+def test_a_job_with_new_progress_isnt_taken_for_a_replay_of_the_old(inbox, start, run, destination):
+    inbox.send({"shk_id": 1})
+    for version in ("v1", "v2"):
+        finish(start(replace(run, version=version), CATCH_UP))
+    assert tuples(destination.read(), "batch_id", "shk_id") == [(0, 1), (0, 1)]
+
+
 def test_nothing_is_written_or_left_staged_by_batches_without_accepted_rows(spark, inbox, start, run, destination):
     spark.catalog.clearCache()
     inbox.send()
@@ -178,7 +186,7 @@ def test_progress_is_recorded_across_runs_and_a_slow_batch_warned_of(inbox, star
 
     def catch_up(interval_seconds):
         job = start(run, CATCH_UP)
-        finish(job, meanwhile=[ProgressRecorder(job, inbox.feed, report, interval_seconds).record])
+        finish(job, meanwhile=[ProgressRecorder(job, inbox.feed, run, report, interval_seconds).record])
 
     inbox.send({}, {})
     inbox.send({})
@@ -191,7 +199,12 @@ def test_progress_is_recorded_across_runs_and_a_slow_batch_warned_of(inbox, star
     assert lines == [(0, 2, 1, False), (1, 1, 0, False), (2, 1, 0, True)]
 
 
-def test_a_brokers_backlog_is_summed_over_its_partitions():
-    source = {"endOffset": {"items": {"0": 10, "1": 5}}, "latestOffset": {"items": {"0": 25, "1": 5}}}
-    assert offsets_behind(source) == 15
-    assert offsets_behind(source | {"latestOffset": None}) == 0
+def test_the_backlog_is_right_after_batches_that_went_unrecorded(inbox, start, run, table):
+    for _ in range(4):
+        inbox.send({}, {})
+    for path in inbox.folder.iterdir():
+        os.utime(path, (1, 1))
+    crash_after_batch(1, start, run)
+    job, report = start(run, CATCH_UP), table("report", BATCH_REPORT)
+    finish(job, meanwhile=[ProgressRecorder(job, inbox.feed, run, report, 3600).record])
+    assert tuples(report.read(), "batch_id", "backlog_messages") == [(1, 4), (2, 2), (3, 0)]

@@ -6,7 +6,7 @@ import pytest
 
 from stowline.operators.conform import accepted
 from stowline.plans.items import clean_messages
-from stowline.queries.catalog import all_queries
+from stowline.queries.registry import all_queries
 from stowline.sources.datasets import read_dataset
 from tests.support import physical_plan, settings
 

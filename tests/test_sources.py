@@ -41,6 +41,13 @@ def test_a_broker_login_is_escaped_and_not_shown():
     assert "password" not in repr(feed)
 
 
+def test_a_brokers_backlog_is_summed_over_its_partitions(spark):
+    feed = BrokerFeed("broker.example:9092", "items")
+    progress = {"endOffset": {"items": {"0": 10, "1": 5}}, "latestOffset": {"items": {"0": 25, "1": 5}}}
+    assert feed.backlog(spark, "unused", progress) == 15
+    assert feed.backlog(spark, "unused", progress | {"latestOffset": None}) == 0
+
+
 def test_broker_rows_become_topic_records_in_utc(spark):
     types = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
     sent = datetime(2024, 3, 10, 2, 30)

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from stowline.sources.files import Location
 from stowline.sources.tables import APPEND, REPLACE, UPSERT, Commit, Markers
@@ -45,14 +46,21 @@ def test_a_run_removes_its_own_outdated_folders_and_never_those_of_another(spark
     assert [name.split("-")[-1] for name in folders(stored)] == ["earlier_run", "b", "c"]
 
 
-def test_the_remains_of_a_crashed_write_are_unseen_and_cleared_by_its_repeat(spark, table, tmp_path):
+def test_a_failed_write_clears_its_folder(spark, table):
     stored = table("t", SCHEMA)
-    remains = tmp_path / "t" / f"commit={Commit(1, APPEND, 'load')}" / "half.parquet"
+    breaking = spark.range(9, numPartitions=1).selectExpr("id AS k", "if(id = 8, raise_error('broke off'), 'a') AS v")
+    with pytest.raises(PySparkException, match="broke off"):
+        stored.append(breaking, "load")
+    assert folders(stored) == stored.commits() == []
+
+
+def test_the_remains_of_a_killed_writer_are_never_read(spark, table, tmp_path):
+    stored = table("t", SCHEMA)
+    remains = tmp_path / "t" / f"commit={Commit(1, APPEND, 'killed', 'load')}" / "half.parquet"
     write_file(remains, [(9, "half")], stored.schema)
     assert stored.read().isEmpty()
     stored.append(frame(spark, [(1, "a")], SCHEMA), "load")
     assert tuples(stored.read()) == [(1, "a")]
-    assert not remains.exists()
 
 
 def test_upserts_are_compacted_only_once_they_outgrow_the_rest(spark, table):
@@ -93,15 +101,15 @@ def test_unsafe_load_names_are_refused(spark, table, load):
 def test_a_second_writer_is_noticed(spark, tmp_path):
     first, second = (Markers(Location(spark, str(tmp_path))) for _ in range(2))
     assert second.commits() == []
-    first.add(Commit(1, APPEND, "a"))
+    first.add(Commit(1, APPEND, "first", "a"))
     with pytest.raises(RuntimeError, match="Another writer"):
-        second.add(Commit(1, APPEND, "b"))
-    assert second.commits() == [Commit(1, APPEND, "a")]
+        second.add(Commit(1, APPEND, "first", "b"))
+    assert second.commits() == [Commit(1, APPEND, "first", "a")]
 
 
 def test_a_writer_doesnt_list_its_earlier_commits_again(spark, tmp_path, monkeypatch):
     markers = Markers(Location(spark, str(tmp_path)))
     monkeypatch.setattr(Location, "names", lambda _: pytest.fail("The markers were listed"))
     for number in range(1, 4):
-        markers.add(Commit(number, APPEND, f"batch-{number}"))
+        markers.add(Commit(number, APPEND, "first", f"batch-{number}"))
     assert len(markers.commits()) == 3
