@@ -48,9 +48,10 @@ def load_archive(archive: DataFrame, versions: DataFrame, destination: Sink, rej
     messages = archive.select(*MESSAGE_ID.names, *STAGED_COLUMNS).distinct()
     with staged(clean_events(messages)) as cleaned:
         rows = enrich(accepted(cleaned), versions, cleaned.count())
-        reasons = rejected(cleaned).select(*MESSAGE_ID.names, "rejection")
         destination.append(fit_to(destination, rows), load)
-        rejects.append(fit_to(rejects, lookup(archive, reasons, MESSAGE_ID.names, "inner")).distinct(), load)
+    # Judging the archive again is cheaper than carrying all its fields through the shuffle above.
+    refused = rejected(clean_events(archive.withColumn("archived", F.struct(*archive.columns))))
+    rejects.append(fit_to(rejects, refused.select("archived.*", "rejection")).distinct(), load)
 
 
 def reload_rejects(rejects: Table, versions: DataFrame, destination: Sink, waived: Sequence[str], load: str) -> None:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.conform import accepted, rejected
-from stowline.operators.lookup import lookup
+from stowline.operators.lookup import prefilter
 from stowline.operators.ranking import last_per_key
-from stowline.plans.items import STAGED_COLUMNS, clean_messages, enrich, is_identified_event
+from stowline.plans.items import STAGED_COLUMNS, clean_keyed_messages, enrich
 from stowline.plans.volumes import is_complete, winning_updates, with_repaired_volumes
 from stowline.schemas import ITEM_LOAD, MESSAGE_ID
-from stowline.scratch import materialize, staged
+from stowline.scratch import staged, store
 from stowline.sources.sinks import Sink, fit_to
 from stowline.sources.tables import Table
 
@@ -28,19 +28,15 @@ def merge_messages(records: DataFrame, versions: DataFrame, target: Table, rejec
     that are rejected, or that name no item or no time, go to `rejects`.
     """
     arrival = ["msg_time", *MESSAGE_ID.names]
-    with staged(clean_messages(records)) as cleaned:
-        events = accepted(cleaned).where(is_identified_event()).select(*STAGED_COLUMNS, *arrival)
-        winners = materialize(last_per_key(events, EVENT_KEY, arrival))
-        set_aside = accepted(cleaned).where(~is_identified_event()).withColumn("rejection", F.lit("no item or no time"))
-        reasons = rejected(cleaned).unionByName(set_aside).select(*MESSAGE_ID.names, "rejection")
-        rejects.append(fit_to(rejects, lookup(records, reasons, MESSAGE_ID.names, "inner")), load)
+    with staged(clean_keyed_messages(records)) as cleaned:
+        rejects.append(fit_to(rejects, rejected(cleaned)), load)
+        winners = store(last_per_key(accepted(cleaned).select(*STAGED_COLUMNS, *arrival), EVENT_KEY, arrival))
 
     count = winners.count()
-    stored = target.read(lambda rows: lookup(rows, winners.select(*EVENT_KEY), EVENT_KEY, "left_semi", at_most=count))
-    known = stored.select(*EVENT_KEY).distinct().withColumn("known", F.lit(True))
-    rows = lookup(enrich(winners, versions, count), known, EVENT_KEY, at_most=count)
-    outcome = F.when(F.col("known"), "updated").otherwise("inserted")
-    target.upsert(fit_to(target, rows.withColumn("outcome", outcome)), load)
+    stored = target.read(lambda rows: prefilter(rows, winners, EVENT_KEY, at_most=count))
+    known = stored.select(*EVENT_KEY).distinct().withColumn("outcome", F.lit("updated"))
+    merged = winners.join(known, list(EVENT_KEY), "left").fillna({"outcome": "inserted"})
+    target.upsert(fit_to(target, enrich(merged, versions, count)), load)
 
 
 def merge_volumes(updates: DataFrame, current: Table, set_aside: Sink, load: str) -> None:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stowline.operators.lookup import lookup
-from stowline.plans.validation import faulty_messages
+from stowline.operators.lookup import is_proven_small
+from stowline.plans.validation import with_faults
 from stowline.schemas import MESSAGE_ID, TEXT, TOPIC_RECORD, columns
 from stowline.sources.sinks import fit_to
 from stowline.sources.tables import Table
@@ -15,9 +15,16 @@ QUARANTINED_MESSAGE = columns(TOPIC_RECORD, faults=ArrayType(columns(field_name=
 
 def quarantine_faulty(records: DataFrame, sound: Table, quarantine: Table) -> None:
     """Write each record, untouched, to one of two tables, replacing what they held. Faulty ones get their faults."""
-    quarantine.replace(fit_to(quarantine, faulty_messages(records)))
+    judged, is_sound = with_faults(records), F.size("faults") == 0
+    quarantine.replace(fit_to(quarantine, judged.where(~is_sound)))
+
     faulty = quarantine.read().select(*MESSAGE_ID.names)
-    sound.replace(fit_to(sound, lookup(records, faulty, MESSAGE_ID.names, "left_anti", at_most=faulty.count())))
+    if is_proven_small(faulty, at_most=faulty.count()):
+        others = records.join(F.broadcast(faulty), MESSAGE_ID.names, "left_anti")
+    else:
+        # Judging all payloads again costs less than shuffling them.
+        others = judged.where(is_sound)
+    sound.replace(fit_to(sound, others))
     check_split(records, sound.read(), faulty)
 
 

@@ -68,13 +68,19 @@ def any_self_join(
     return lookup(rows, taken, keys, at_most=at_most)
 
 
+def is_proven_small(table: DataFrame, at_most: int | None) -> bool:
+    """Whether a bound on its rows alone shows that a table can be broadcast, which takes columns of fixed width."""
+    if at_most is None or any(field.dataType not in _FIXED_WIDTH_TYPES for field in table.schema):
+        return False
+    return at_most * _fixed_row_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+
 def _sized(table: DataFrame, at_most: int | None) -> tuple[DataFrame, bool]:
     """The table, computed now if its size had to be measured, and whether it is small enough to broadcast."""
-    limit = _broadcast_limit(table.sparkSession)
-    if _size_bound(table, at_most) <= limit:
+    if is_proven_small(table, at_most):
         return table, True
     table = materialize(table)
-    return table, _measured_size(table) <= limit
+    return table, _measured_size(table) <= _broadcast_limit(table.sparkSession)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -87,12 +93,6 @@ def _fixed_row_bytes(table: DataFrame) -> int:
     return _WORD_BYTES * (1 + len(table.columns))
 
 
-def _size_bound(table: DataFrame, at_most: int | None) -> float:
-    if at_most is None or any(field.dataType not in _FIXED_WIDTH_TYPES for field in table.schema):
-        return float("inf")
-    return at_most * _fixed_row_bytes(table)
-
-
 def _measured_size(table: DataFrame) -> int:
     extras = [_variable_bytes(field) for field in table.schema if field.dataType not in _FIXED_WIDTH_TYPES]
     return table.agg(F.sum(sum(extras, F.lit(_fixed_row_bytes(table))))).first()[0] or 0

@@ -54,8 +54,8 @@ def salt_hot_keys(
     salt, every row thus meets each of its partners exactly once, whichever keys are taken to be hot.
     Other keys have the single salt 0. A `row_cost` above 1 splits keys so many times finer.
 
-    A row's salt comes from its content and its input partition: that separates even identical rows,
-    and a retried task deals the same salts again.
+    A row's salt comes from its content and its input partition. So identical rows stay together only
+    where one task already held them, and a retried task deals the same salts again.
     """
     setting = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])

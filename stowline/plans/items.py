@@ -64,14 +64,24 @@ def clean_messages(records: DataFrame, fields: Sequence[str] = tuple(STAGED_COLU
     Only `fields` are parsed, and those that can get a message rejected. Fields that the destination
     lacks stay as parsed. Split the result with `accepted` and `rejected`.
     """
-    targets = [target for target in STAGED_COLUMNS.values() if target.can_refuse or target.name in fields]
-    parsed = parse_messages(records, pick(ITEM_EVENT, [*[target.name for target in targets], *fields]))
-    return keep_rejected_payloads(conform(parsed, targets))
+    return keep_rejected_payloads(_conform_messages(records, fields))
+
+
+def clean_keyed_messages(records: DataFrame) -> DataFrame:
+    """Like `clean_messages` for a destination keyed by item and time, in which their defaults don't fit either."""
+    defaulted = F.concat_ws(",", F.when(F.col("shk_id") == 0, "shk_id"), F.when(~is_dated(), "dt"))
+    unfit = F.when(is_rejected(), F.col("unfit_fields")).otherwise(defaulted)
+    return keep_rejected_payloads(_conform_messages(records, list(STAGED_COLUMNS)).withColumn("unfit_fields", unfit))
 
 
 def accepted_messages(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The record columns `keep` and the cleaned `fields` of the messages that the main job would load."""
-    return accepted(clean_messages(records, fields)).selectExpr(*keep, *fields)
+    return accepted(_conform_messages(records, fields)).selectExpr(*keep, *fields)
+
+
+def _conform_messages(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    targets = [target for target in STAGED_COLUMNS.values() if target.can_refuse or target.name in fields]
+    return conform(parse_messages(records, pick(ITEM_EVENT, [*[target.name for target in targets], *fields])), targets)
 
 
 def keep_rejected_payloads(conformed: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ def rejection_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def faulty_messages(records: DataFrame) -> DataFrame:
-    """The records that have a fault, with `faults`: an array of field_name and reason.
+def with_faults(records: DataFrame) -> DataFrame:
+    """Add each record's `faults`: an array of field_name and reason, which is empty for a sound one.
 
     An unreadable payload has the one fault 'no_payload' or 'malformed'. Otherwise each field has the
     first that applies of 'mistyped', 'missing', 'invalid_time' and 'out_of_range'.
@@ -85,7 +85,7 @@ def faulty_messages(records: DataFrame) -> DataFrame:
     )
     payload_fault = _fault(F.lit(""), F.when(F.length("msg_value") > 0, "malformed").otherwise("no_payload"))
     faults = F.when(F.col("readable"), field_faults).otherwise(F.array(payload_fault))
-    return with_costly_column(parsed, "faults", faults).where(F.size("faults") > 0).select(*records.columns, "faults")
+    return with_costly_column(parsed, "faults", faults).select(*records.columns, "faults")
 
 
 def recovered_fields(records: DataFrame) -> DataFrame:

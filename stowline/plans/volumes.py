@@ -102,10 +102,10 @@ def volumes_at_event_time(loads: DataFrame, versions: DataFrame) -> DataFrame:
 def with_repaired_volumes(loads: DataFrame, versions: DataFrame) -> DataFrame:
     """Loaded rows in which a volume of 0 gives way to the product's current one, if positive (`repaired`)."""
     usable = current_versions(versions).where("vol > 0").select("nm_id", "vol")
-    repaired = (F.col("volume_sm") == 0) & F.isnotnull("vol")
-    volume = F.when(repaired, F.col("vol")).otherwise(F.col("volume_sm"))
-    joined = lookup(loads, usable, ["nm_id"], at_most=versions.count())
-    return joined.withColumns({"volume_sm": volume, "repaired": repaired}).drop("vol")
+    missed = lookup(loads.where("volume_sm = 0"), usable, ["nm_id"], at_most=versions.count())
+    mended = missed.withColumns({"volume_sm": F.coalesce("vol", "volume_sm"), "repaired": F.isnotnull("vol")})
+    # The other rows bypass the lookup, which would shuffle them if the volumes are too many to broadcast.
+    return loads.where("volume_sm <> 0").withColumn("repaired", F.lit(False)).unionByName(mended.drop("vol"))
 
 
 def unmeasured_products(loads: DataFrame, versions: DataFrame) -> DataFrame:

@@ -41,10 +41,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, as Parquet files, for the steps of a loop.
+    """Like `materialize`, as Parquet files, which Spark doesn't clear away but can read a few columns of.
 
-    A checkpoint inherits Spark's size estimate, which every join multiplies. After a dozen steps that
-    number has millions of digits and planning takes longer than the work. Files have their true size.
+    Loops need this. A checkpoint inherits Spark's size estimate, which every join multiplies until, after a
+    dozen steps, planning takes longer than the work. Files have their true size.
     """
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)
