@@ -1,6 +1,7 @@
 """The command line: `python -m stowline --help`."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 
@@ -21,6 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder that holds the input tables")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, a few rows are shown")
+    query.add_argument("--options", type=json.loads, default={}, help="the query's further arguments as a JSON object")
     query.set_defaults(act=_query)
 
     run = commands.add_parser("run", help="run the ingestion jobs of a settings file")
@@ -33,6 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     compact.set_defaults(act=_compact)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("stowline").setLevel(logging.INFO)
     arguments = parser.parse_args(argv)
     arguments.act(arguments)
 
@@ -43,7 +46,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](build_session(), arguments.data_dir)
+    result = all_queries()[arguments.name](build_session(), arguments.data_dir, **arguments.options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -1,9 +1,11 @@
 """Tables of a relational database, read and written by the executors over JDBC."""
 
 import hashlib
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from stowline.schemas import TEXT, columns
-from stowline.scratch import new_folder
+from stowline.scratch import materialize, new_folder
 from stowline.sources.feeds import Login
 from stowline.sources.files import Location
 from stowline.sources.sinks import check_columns, no_rows
@@ -118,17 +120,25 @@ class DatabaseTable:
         self._prepared = True
 
     def read(self) -> DataFrame:
-        """The table's rows, each connection fetching one remainder class of `split_by`."""
-        parts = self.database.connections
-        whole = self._open(self.name)
-        stored_names = {name.lower(): name for name in whole.columns}
-        with self.database.transaction(self.spark) as connection:
-            keys = [_quoted(connection, stored_names[name.lower()]) for name in self.split_by]
-        remainders = " + ".join(f"ABS(MOD(COALESCE({key}, 0), {parts}))" for key in keys)
-        predicates = [f"MOD({remainders}, {parts}) = {part}" for part in range(parts)]
-        return self._open(self.name, predicates).selectExpr(
-            *[f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
-        )
+        """The table's rows."""
+        return self._read_in_parts(self.name)
+
+    def read_matching(self, rows: DataFrame, key: str, scratch_schema: str) -> DataFrame:
+        """The table's rows whose `key` occurs in `rows`, found by the database so that no others are sent.
+
+        The keys are uploaded to a table in `scratch_schema`, which is dropped once the matches are fetched.
+        """
+        wanted = f"{scratch_schema}.keys_{uuid.uuid4().hex}"
+        keys = rows.select(key).distinct()
+        (own_key,) = self._sql_names(self.name, [key])
+        self._create_if_absent(wanted, keys.schema, {})
+        try:
+            self._writer(keys, wanted, {}).mode("append").save()
+            matching = f"(SELECT * FROM {self.name} WHERE {own_key} IN (SELECT {self._quoted(key)} FROM {wanted})) m"
+            return materialize(self._read_in_parts(matching))
+        finally:
+            with self.database.transaction(self.spark) as connection:
+                _execute(connection, f"DROP TABLE {wanted}")
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add `rows` exactly once, creating the table if it is absent.
@@ -148,12 +158,34 @@ class DatabaseTable:
             _execute(connection, f"INSERT INTO {self._ledger} VALUES (?)", load)
             _execute(connection, f"DROP TABLE {staging}")
 
+    def _read_in_parts(self, table: str) -> DataFrame:
+        """Each connection fetches one remainder class of `split_by`, and together they fetch every row."""
+        parts, keys = self.database.connections, self._sql_names(table, self.split_by)
+        remainders = " + ".join(f"ABS(MOD(COALESCE({key}, 0), {parts}))" for key in keys)
+        predicates = [f"MOD({remainders}, {parts}) = {part}" for part in range(parts)]
+        return self._open(table, predicates).selectExpr(
+            *[f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
+        )
+
+    def _sql_names(self, table: str, names: Sequence[str]) -> list[str]:
+        """Columns as SQL must name them: quoted, and in the case in which the database keeps them."""
+        stored = {name.lower(): name for name in self._open(table).columns}
+        return [self._quoted(stored[name.lower()]) for name in names]
+
+    def _quoted(self, name: str) -> str:
+        return f"{self._quote}{name}{self._quote}"
+
+    @cached_property
+    def _quote(self) -> str:
+        with self.database.transaction(self.spark) as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
+
     def _create_if_absent(self, table: str, schema: StructType, column_types: Mapping[str, str]) -> None:
         self._writer(no_rows(self.spark, schema), table, column_types).mode("ignore").save()
 
     def _has(self, load: str) -> bool:
+        query = f"SELECT 1 FROM {self._ledger} WHERE {self._quoted('load_name')} = ?"
         with self.database.transaction(self.spark) as connection:
-            query = f"SELECT 1 FROM {self._ledger} WHERE {_quoted(connection, 'load_name')} = ?"
             return _execute(connection, query, load)
 
     def _upload(self, rows: DataFrame, staging: str) -> None:
@@ -173,11 +205,6 @@ class DatabaseTable:
         return writer.option("createTableColumnTypes", declared) if declared else writer
 
 
-def _quoted(connection: JavaObject, name: str) -> str:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return f"{quote}{name}{quote}"
-
-
 def _execute(connection: JavaObject, sql: str, *texts: str) -> bool:
     """Run one statement and tell whether it returned a row."""
     with closing(connection.prepareStatement(sql)) as statement:

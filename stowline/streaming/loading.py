@@ -1,5 +1,6 @@
 """The two ingestion jobs, and the frame in which further feeds can be loaded the same way."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,12 @@ from stowline.streaming.runner import ITEM_PACE, PAIR_PACE, Batch, Pace, Run, st
 
 # Returns the volume table as it is now. A DataFrame would keep showing the files that it first listed.
 VolumeReader = Callable[[], DataFrame]
+# Turns topic records into the rows of `conform`.
+Cleaning = Callable[[DataFrame], DataFrame]
+# Gets a batch's accepted rows, staged, and a bound on their number, and adds the destination's other columns.
+Completion = Callable[[DataFrame, int], DataFrame]
+
+_log = logging.getLogger(__name__)
 
 
 class RejectedMessageError(ValueError):
@@ -53,8 +60,8 @@ def start_self_match(
 def start_loading(
     spark: SparkSession,
     feed: Feed,
-    clean: Callable[[DataFrame], DataFrame],
-    complete: Callable[[DataFrame, int], DataFrame],
+    clean: Cleaning,
+    complete: Completion,
     destination: Sink,
     rejects: Sink | None,
     run: Run,
@@ -62,17 +69,16 @@ def start_loading(
 ) -> StreamingQuery:
     """Load a feed batch by batch, each message exactly once.
 
-    `clean` turns topic records into the rows of `conform`. `complete` gets a batch's accepted rows,
-    staged, and a bound on their number, and adds the destination's other columns.
-
     Without `rejects` the job is strict: a rejected message stops it before any of its batch is written.
     """
     destination.prepare()
 
     def handle(batch: Batch) -> None:
         rows = batch.rows.withColumn("batch_id", F.lit(batch.number).cast("long"))
-        if _set_aside(rejected(rows), rejects, batch.load) < batch.size:
-            destination.append(fit_to(destination, complete(accepted(rows), batch.size)), batch.load)
+        rejected_count = _set_aside(rejected(rows), rejects, batch.load)
+        if accepted_count := batch.size - rejected_count:
+            destination.append(fit_to(destination, complete(accepted(rows), accepted_count)), batch.load)
+        _log.info("%s: batch %d has %d loaded and %d rejected", run.job, batch.number, accepted_count, rejected_count)
 
     return start_batches(clean(feed.stream(spark, pace.batch_cap)), handle, feed.topic, run, pace)
 

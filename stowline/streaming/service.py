@@ -12,17 +12,18 @@ from stowline.sources.feeds import Feed
 from stowline.sources.files import Location
 from stowline.sources.sinks import Sink
 from stowline.sources.tables import Table
-from stowline.streaming.loading import VolumeReader, start_enrichment, start_self_match
+from stowline.streaming.loading import Cleaning, Completion, start_loading
 from stowline.streaming.monitoring import ProgressRecorder
 from stowline.streaming.runner import Pace, Run, finish
 
 
 @dataclass(frozen=True)
 class Job:
-    """One ingestion job with everything it reads and writes. Only the main job has `read_volumes`."""
+    """One ingestion job with its rules and everything it reads and writes."""
 
     feed: Feed
-    read_volumes: VolumeReader | None
+    clean: Cleaning
+    complete: Completion
     destination: Sink
     rejects: Table | None
     report: Table | None
@@ -37,9 +38,9 @@ class Job:
     def start(self, spark: SparkSession, catch_up: bool = False) -> StreamingQuery:
         """Start the job, without end or until it has caught up."""
         pace = replace(self.pace, interval_seconds=None) if catch_up else self.pace
-        if self.read_volumes:
-            return start_enrichment(spark, self.feed, self.read_volumes, self.destination, self.rejects, self.run, pace)
-        return start_self_match(spark, self.feed, self.destination, self.rejects, self.run, pace)
+        return start_loading(
+            spark, self.feed, self.clean, self.complete, self.destination, self.rejects, self.run, pace
+        )
 
 
 def refuse_shared_places(spark: SparkSession, jobs: Sequence[Job]) -> None:

@@ -3,11 +3,15 @@
 import json
 import os
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stowline import schemas
+from stowline.jobs.maintenance import EVENT_KEY
+from stowline.plans.items import clean_messages, enrich
+from stowline.plans.pairs import clean_pairs, self_match
 from stowline.sources.catalog import CatalogTable
 from stowline.sources.database import Database, DatabaseTable
 from stowline.sources.datasets import read_declared
@@ -15,22 +19,34 @@ from stowline.sources.feeds import BrokerFeed, Feed, FolderFeed, Login
 from stowline.sources.files import Location
 from stowline.sources.sinks import Sink
 from stowline.sources.tables import Table
-from stowline.streaming.loading import VolumeReader
+from stowline.streaming.loading import Cleaning, Completion
 from stowline.streaming.monitoring import BATCH_REPORT
 from stowline.streaming.runner import ITEM_PACE, PAIR_PACE, Pace, Run
 from stowline.streaming.service import Job, refuse_shared_places
 
 ENRICH, SELF_MATCH = "enrich", "self_match"
 
-_PACES = {ENRICH: ITEM_PACE, SELF_MATCH: PAIR_PACE}
-_COLUMNS = {ENRICH: schemas.ITEM_LOAD, SELF_MATCH: schemas.PAIR_LOAD}
-_TRACED_COLUMNS = {ENRICH: schemas.TRACED_ITEM_LOAD, SELF_MATCH: schemas.TRACED_PAIR_LOAD}
-
 _REQUIRED = ("name", "kind", "source", "destination", "rejects", "checkpoint_root")
 _OPTIONAL = ("version", "batch_cap", "interval_seconds", "traced", "report")
 _LOGIN = ("user", "password_variable")
 
 
+class _Kind(NamedTuple):
+    """What a kind of job brings with it."""
+
+    clean: Cleaning
+    columns: StructType
+    traced_columns: StructType
+    key: Sequence[str]
+    pace: Pace
+
+
+_KINDS = {
+    ENRICH: _Kind(clean_messages, schemas.ITEM_LOAD, schemas.TRACED_ITEM_LOAD, EVENT_KEY, ITEM_PACE),
+    SELF_MATCH: _Kind(clean_pairs, schemas.PAIR_LOAD, schemas.TRACED_PAIR_LOAD, ["shk_id"], PAIR_PACE),
+}
+
+
 def read_jobs(spark: SparkSession, path: str) -> list[Job]:
     """The jobs of a settings file. Raises if a setting is missing or unknown, or if two jobs share a place."""
     settings = json.loads(Location(spark, path).read_text())
@@ -53,23 +69,25 @@ def _check_names(owner: str, settings: dict, required: Collection[str], optional
 
 
 def _job(spark: SparkSession, settings: dict) -> Job:
-    owner, kind = f"Job {settings.get('name')}", settings.get("kind")
-    if kind not in (ENRICH, SELF_MATCH):
+    owner, kind = f"Job {settings.get('name')}", _KINDS.get(settings.get("kind"))
+    if kind is None:
         raise ValueError(f"{owner}: kind must be {ENRICH} or {SELF_MATCH}")
-    _check_names(owner, settings, (*_REQUIRED, "volumes") if kind == ENRICH else _REQUIRED, _OPTIONAL)
+    enriches = settings["kind"] == ENRICH
+    _check_names(owner, settings, (*_REQUIRED, "volumes") if enriches else _REQUIRED, _OPTIONAL)
 
     def side_table(role: str, schema: StructType) -> Table | None:
         return Table(spark, settings[role], schema) if settings.get(role) else None
 
-    columns = _TRACED_COLUMNS[kind] if settings.get("traced") else _COLUMNS[kind]
+    columns = kind.traced_columns if settings.get("traced") else kind.columns
     return Job(
         feed=_feed(settings["source"]),
-        read_volumes=_volume_reader(spark, settings["volumes"]) if kind == ENRICH else None,
-        destination=_table(spark, settings["destination"], columns, split_by="shk_id"),
+        clean=kind.clean,
+        complete=_enrichment(spark, settings["volumes"]) if enriches else self_match,
+        destination=_table(spark, settings["destination"], columns, kind.key),
         rejects=side_table("rejects", schemas.REJECTED_MESSAGE),
         report=side_table("report", BATCH_REPORT),
         run=Run(settings["name"], settings["checkpoint_root"], settings.get("version", Run.version)),
-        pace=_pace(owner, settings, _PACES[kind]),
+        pace=_pace(owner, settings, kind.pace),
     )
 
 
@@ -101,21 +119,30 @@ def _login(settings: dict) -> Login | None:
     return Login(settings["user"], password)
 
 
-def _table(spark: SparkSession, place: str | dict, schema: StructType, split_by: str) -> Sink:
+def _table(spark: SparkSession, place: str | dict, schema: StructType, key: Sequence[str]) -> Sink:
+    """`key` is what upserts into the table go by. Its first column also spreads the reads from a database."""
     if isinstance(place, str):
-        return Table(spark, place, schema)
+        return Table(spark, place, schema, key)
     if "url" not in place:
         _check_names("A catalog table", place, ["table"], ["path"])
         return CatalogTable(spark, place["table"], schema, place.get("path"))
     _check_names("A database table", place, ["url", "table"], [*_LOGIN, "connections", "column_types", "options"])
     connections = place.get("connections", Database.connections)
     database = Database(place["url"], _login(place), connections, extra_options=place.get("options", {}))
-    return DatabaseTable(spark, database, place["table"], schema, [split_by], place.get("column_types"))
+    return DatabaseTable(spark, database, place["table"], schema, key[:1], place.get("column_types"))
+
+
+def _enrichment(spark: SparkSession, place: str | dict) -> Completion:
+    """The main job's last step, with the volumes at `place` as they are when a batch is processed."""
+    scratch_schema = place.pop("scratch_schema", None) if isinstance(place, dict) and "url" in place else None
+    table = _table(spark, place, schemas.VOLUME_VERSION, key=["nm_id"])
 
+    def read_volumes(rows: DataFrame) -> DataFrame:
+        if scratch_schema:
+            return table.read_matching(rows, "nm_id", scratch_schema)
+        # A path holds either a table that one of this library's jobs keeps, or plain Parquet files from elsewhere.
+        if isinstance(table, Table) and not table.commits():
+            return read_declared(spark, place, table.schema)
+        return table.read()
 
-def _volume_reader(spark: SparkSession, place: str | dict) -> VolumeReader:
-    if isinstance(place, dict):
-        return _table(spark, place, schemas.VOLUME_VERSION, split_by="nm_id").read
-    # The path holds either a table that one of these jobs keeps, or plain Parquet files from elsewhere.
-    table = Table(spark, place, schemas.VOLUME_VERSION, key=["nm_id"])
-    return lambda: table.read() if table.commits() else read_declared(spark, place, schemas.VOLUME_VERSION)
+    return lambda rows, row_count: enrich(rows, read_volumes(rows), row_count)

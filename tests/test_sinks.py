@@ -95,6 +95,14 @@ def test_a_database_table_made_by_others_is_filled_and_no_staging_table_stays(sp
     assert [found.lower() for found in stored if found.lower().startswith(name)] == [name, f"{name}_ledger"]
 
 
+def test_a_database_sends_only_the_matching_rows_and_keeps_no_keys(spark, database, name):
+    table = DatabaseTable(spark, database, name, NUMBERS, split_by=["id"])
+    table.append(frame(spark, [(1,), (1,), (2,), (None,)], NUMBERS), "load")
+    wanted = frame(spark, [(1,), (1,), (3,), (None,)], NUMBERS)
+    assert values(table.read_matching(wanted, "id", "scratch"), "id") == [1, 1]
+    assert spark.read.jdbc(database.url, "sys.systables").where("tablename LIKE 'KEYS%'").isEmpty()
+
+
 def test_a_database_gets_its_login_but_doesnt_show_the_password():
     # The address and login are made up for the test.
     database = Database("jdbc:postgresql://db.example/warehouse", Login("loader", "made-up-secret"))
