@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from stowline.schemas import TEXT, columns
 from stowline.scratch import materialize, new_folder
+from stowline.session import runs_in_one_process
 from stowline.sources.feeds import Login
 from stowline.sources.files import Location
 from stowline.sources.sinks import check_columns, no_rows
@@ -21,6 +22,12 @@ from stowline.sources.sinks import check_columns, no_rows
 _LEDGER = columns(load_name=TEXT)
 _UPLOAD_ATTEMPTS = 3
 
+# Keep Derby from leaving a log file in the working folder, and from waiting for the disk every few rows.
+_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.logBufferSize": str(1024 * 1024),
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -73,9 +80,10 @@ def embedded_database(spark: SparkSession) -> Database:
     No other process can open it, so it serves single-process sessions only.
     """
     folder = urlparse(Location(spark, new_folder(spark)).qualified())
-    if folder.scheme != "file":
-        raise RuntimeError("An embedded database needs a local file system; pass a Database of your own")
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    if folder.scheme != "file" or not runs_in_one_process(spark):
+        raise RuntimeError("An embedded database needs a local master and disk; pass a Database that executors reach")
+    for name, value in _DERBY_PROPERTIES.items():
+        spark._jvm.System.getProperties().putIfAbsent(name, value)
     return Database(f"jdbc:derby:{folder.path};create=true")
 
 

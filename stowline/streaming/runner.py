@@ -88,7 +88,7 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter, topic: str, run:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(pace.interval_seconds * 1000)} milliseconds")
-    with preferring(spark, _stream_settings(spark)):
+    with preferring(spark, _stream_settings(spark, checkpoint)):
         name = f"{run.job}-{run.version}-{zlib.crc32(checkpoint.encode()):08x}"
         return writer.start(queryName=name, checkpointLocation=checkpoint)
 
@@ -129,9 +129,11 @@ def finish(*queries: StreamingQuery, meanwhile: Sequence[Callable[[], None]] = (
             query.stop()
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    if not runs_in_one_process(spark):
-        return _STATE_ON_DISK
-    # Each shuffle partition has a state store of its own, and one machine gains nothing from the default 200.
-    one_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return _STATE_ON_DISK | _LOCAL_CHECKPOINTS | one_store_per_core
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = dict(_STATE_ON_DISK)
+    if Location(spark, checkpoint).qualified().startswith("file:"):
+        settings |= _LOCAL_CHECKPOINTS
+    if runs_in_one_process(spark):
+        # Each shuffle partition has a state store of its own, and one machine gains nothing from the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

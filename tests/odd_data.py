@@ -30,6 +30,8 @@ EVENT_TIMES = [
     "1969-12-31T20:59:59.5Z",
     "1969-12-31T21:00:00Z",
     "0001-01-01T00:00Z",
+    "1582-10-10T10:00:00Z",
+    "9999-12-31T23:59:59-18:00",
 ]
 BAD_TIMES = ["", "2024-02-30T10:00:00Z", "2024-03-01T24:00:00", "10:00:00", "2024-03-01T10:00:00+18:01", "2024-03-01Z"]
 EXPIRIES = ["2270-01-01T00:00:00Z", "2024-03-20", "2025-06-30T23:59:59-05:00", "9999-12-31", None]
@@ -58,6 +60,8 @@ MISTYPED = [
     '"is_stock":"false"',
     '"is_surplus":"TRUE"',
     '"is_podsort":1.0',
+    '"is_stock":""',
+    '"wh_id":"99999999999999999999"',
 ]
 UNDECLARED = [
     {"NM_ID": 1},
