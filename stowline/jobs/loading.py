@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.times import floor_time
-from stowline.operators.conform import accepted, is_rejected, rejected, waive
+from stowline.operators.conform import accepted, is_rejected, keep_rejected_payloads, rejected, waive
 from stowline.operators.lookup import lookup
 from stowline.plans.items import STAGED_COLUMNS, clean_events, clean_messages, enrich
 from stowline.plans.pairs import clean_pairs, self_match
@@ -25,7 +25,7 @@ def backfill_items(records: DataFrame, versions: DataFrame, destination: Table,
 
     The destination may have an `event_date` column, the date of dt, to be partitioned by.
     """
-    with staged(clean_messages(records)) as cleaned:
+    with staged(keep_rejected_payloads(clean_messages(records))) as cleaned:
         rows = enrich(accepted(cleaned), versions, cleaned.count()).withColumn("event_date", F.to_date("dt"))
         rejects.replace(fit_to(rejects, rejected(cleaned)))
         destination.replace(fit_to(destination, rows))
@@ -33,7 +33,7 @@ def backfill_items(records: DataFrame, versions: DataFrame, destination: Table,
 
 def backfill_pairs(records: DataFrame, destination: Table, rejects: Table) -> None:
     """Self-match a whole stored two-field topic as one batch, replacing what both tables held."""
-    with staged(clean_pairs(records)) as cleaned:
+    with staged(keep_rejected_payloads(clean_pairs(records))) as cleaned:
         rows = self_match(accepted(cleaned), cleaned.count())
         rejects.replace(fit_to(rejects, rejected(cleaned)))
         destination.replace(fit_to(destination, rows))
@@ -76,7 +76,7 @@ def load_sound_batches(
     """
     batch = ["msg_partition", "batch_start"]
     records = records.withColumn("batch_start", floor_time(F.col("msg_time"), interval_seconds))
-    with staged(clean_messages(records)) as cleaned:
+    with staged(keep_rejected_payloads(clean_messages(records))) as cleaned:
         bad_offset = F.when(is_rejected(), F.col("msg_offset"))
         verdicts = materialize(
             cleaned.groupBy(*batch).agg(

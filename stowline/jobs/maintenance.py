@@ -7,10 +7,10 @@ such a column.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.conform import accepted, rejected
+from stowline.operators.conform import accepted, keep_rejected_payloads, refuse, rejected
 from stowline.operators.lookup import prefilter
 from stowline.operators.ranking import last_per_key
-from stowline.plans.items import STAGED_COLUMNS, clean_keyed_messages, enrich
+from stowline.plans.items import STAGED_COLUMNS, clean_messages, enrich, is_dated
 from stowline.plans.volumes import is_complete, winning_updates, with_repaired_volumes
 from stowline.schemas import ITEM_LOAD, MESSAGE_ID
 from stowline.scratch import staged, store
@@ -28,7 +28,8 @@ def merge_messages(records: DataFrame, versions: DataFrame, target: Table, rejec
     that are rejected, or that name no item or no time, go to `rejects`.
     """
     arrival = ["msg_time", *MESSAGE_ID.names]
-    with staged(clean_keyed_messages(records)) as cleaned:
+    keyed = refuse(clean_messages(records), {"shk_id": F.col("shk_id") == 0, "dt": ~is_dated()})
+    with staged(keep_rejected_payloads(keyed)) as cleaned:
         rejects.append(fit_to(rejects, rejected(cleaned)), load)
         winners = store(last_per_key(accepted(cleaned).select(*STAGED_COLUMNS, *arrival), EVENT_KEY, arrival))
 

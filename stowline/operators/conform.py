@@ -1,6 +1,6 @@
 """Fitting rows to a table whose columns are typed, ranged and never null."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +76,12 @@ def unfit_field_names() -> Column:
     return F.split("unfit_fields", ",")
 
 
+def refuse(conformed: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Also reject the so far accepted rows in which a column meets its condition."""
+    newly_unfit = F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])
+    return conformed.withColumn("unfit_fields", F.when(is_rejected(), F.col("unfit_fields")).otherwise(newly_unfit))
+
+
 def waive(conformed: DataFrame, names: Sequence[str]) -> DataFrame:
     """Stop holding unfit values in the named columns against their rows, which keep the default there."""
     return conformed.withColumn("unfit_fields", F.concat_ws(",", F.array_except(unfit_field_names(), F.lit([*names]))))
@@ -95,3 +101,9 @@ def rejected(conformed: DataFrame) -> DataFrame:
     """The other rows of `conform`, with the reason in `rejection`."""
     reason = F.concat(F.lit("invalid "), "unfit_fields")
     return conformed.where(is_rejected()).withColumn("rejection", reason).drop("unfit_fields")
+
+
+def keep_rejected_payloads(conformed: DataFrame) -> DataFrame:
+    """Conformed topic records without the raw bytes of accepted ones, which would be most of what is staged."""
+    payload = F.when(is_rejected(), F.col("msg_value"))
+    return conformed.withColumn("msg_value", payload).drop("topic", "msg_time_type", "msg_key", "mistyped")

@@ -8,7 +8,7 @@ from stowline.operators.conform import accepted, conform
 from stowline.operators.lookup import any_self_join
 from stowline.operators.parsing import parse_messages
 from stowline.operators.sequences import with_position
-from stowline.plans.items import STAGED_COLUMNS, keep_rejected_payloads, with_entry
+from stowline.plans.items import STAGED_COLUMNS, with_entry
 from stowline.schemas import MESSAGE_ID, PAIR_EVENT, PAIR_LOAD
 
 _PARTNER_COLUMNS = {"shk_id": "shk_id_new", "chrt_id": "chrt_id_new"}
@@ -17,7 +17,7 @@ _PARTNER_COLUMNS = {"shk_id": "shk_id_new", "chrt_id": "chrt_id_new"}
 def clean_pairs(records: DataFrame) -> DataFrame:
     """Parse and conform two-field records. Missing ids become 0 and a negative one rejects the message."""
     targets = [STAGED_COLUMNS[name] for name in PAIR_EVENT.names]
-    return keep_rejected_payloads(conform(parse_messages(records, PAIR_EVENT), targets))
+    return conform(parse_messages(records, PAIR_EVENT), targets)
 
 
 def known_pairs(records: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stowline.schemas import TEXT, columns
-from stowline.sources.sinks import check_columns, check_load_name, fit_to, no_rows
+from stowline.sources.sinks import Sink, check_columns, check_load_name, fit_to, no_rows
 
 LOAD_COLUMN = "load_name"
 
 
-class CatalogTable:
+class CatalogTable(Sink):
     """A catalog table with the columns of `schema`.
 
     Any such table or view can be read. One that jobs append to is partitioned by a further column,

@@ -9,15 +9,16 @@ from functools import cached_property
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stowline.schemas import TEXT, columns
+from stowline.schemas import TEXT, TIME, columns
 from stowline.scratch import materialize, new_folder
 from stowline.session import runs_in_one_process
 from stowline.sources.feeds import Login
 from stowline.sources.files import Location
-from stowline.sources.sinks import check_columns, no_rows
+from stowline.sources.sinks import Sink, check_columns, no_rows
 
 _LEDGER = columns(load_name=TEXT)
 _UPLOAD_ATTEMPTS = 3
@@ -87,7 +88,7 @@ def embedded_database(spark: SparkSession) -> Database:
     return Database(f"jdbc:derby:{folder.path};create=true")
 
 
-class DatabaseTable:
+class DatabaseTable(Sink):
     """A database table with a declared schema.
 
     Reads are spread over the connections by the whole-number columns `split_by`. `column_types` gives
@@ -127,6 +128,11 @@ class DatabaseTable:
         self._create_if_absent(self._ledger, _LEDGER, {"load_name": "VARCHAR(255)"})
         self._prepared = True
 
+    def refusals(self, rows: DataFrame) -> dict[str, Column]:
+        """SQL's timestamps have the years 1 to 9999. A single time beyond them would fail its load on every try."""
+        times = [column.name for column in self.schema if column.dataType == TIME and column.name in rows.columns]
+        return {name: ~F.year(name).between(1, 9999) for name in times}
+
     def read(self) -> DataFrame:
         """The table's rows."""
         return self._read_in_parts(self.name)

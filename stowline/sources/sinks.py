@@ -1,15 +1,15 @@
 """What Parquet, catalog and database tables have in common as the destinations of jobs."""
 
 import re
-from typing import Protocol
+from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _LOAD_NAME = re.compile(r"[\w.-]+", re.ASCII)
 
 
-class Sink(Protocol):
+class Sink(ABC):
     """A table that a job can append to.
 
     The job names each write, its `load`. A load that is already there is skipped, so a job can repeat
@@ -18,18 +18,26 @@ class Sink(Protocol):
 
     schema: StructType
 
+    @abstractmethod
     def address(self) -> str:
         """What tells this table from all others."""
 
+    @abstractmethod
     def prepare(self) -> None:
         """Create the table if it is absent, and raise if it has other columns than `schema`."""
 
+    @abstractmethod
     def append(self, rows: DataFrame, load: str) -> None:
         """Add `rows`, all or none of them, unless a load of this name was already added."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The stored rows."""
 
+    def refusals(self, rows: DataFrame) -> dict[str, Column]:
+        """For the columns of `rows` whose values this table can't all store, the condition for such a value."""
+        return {}
+
 
 def check_columns(found: StructType, expected: StructType, place: str) -> None:
     """Raise unless both schemas have the same names and types in the same order."""

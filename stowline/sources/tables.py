@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from stowline.operators.lookup import lookup
 from stowline.schemas import BOOLEAN, TEXT, columns
 from stowline.sources.files import Location
-from stowline.sources.sinks import check_columns, check_load_name, fit_to, no_rows
+from stowline.sources.sinks import Sink, check_columns, check_load_name, fit_to, no_rows
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
@@ -75,7 +75,7 @@ class Markers:
         return self._folder / f"{number:08d}"
 
 
-class Table:
+class Table(Sink):
     """A Parquet table at `path`.
 
     `key` is needed only for upserts. With `partition_by`, which must be the schema's last column, each

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.operators.conform import accepted, rejected
+from stowline.operators.conform import accepted, keep_rejected_payloads, refuse, rejected
 from stowline.plans.items import clean_messages, enrich
 from stowline.plans.pairs import clean_pairs, self_match
 from stowline.schemas import MESSAGE_ID
@@ -80,7 +80,9 @@ def start_loading(
             destination.append(fit_to(destination, complete(accepted(rows), accepted_count)), batch.load)
         _log.info("%s: batch %d has %d loaded and %d rejected", run.job, batch.number, accepted_count, rejected_count)
 
-    return start_batches(clean(feed.stream(spark, pace.batch_cap)), handle, feed.topic, run, pace)
+    cleaned = clean(feed.stream(spark, pace.batch_cap))
+    storable = refuse(cleaned, destination.refusals(cleaned))
+    return start_batches(keep_rejected_payloads(storable), handle, feed.topic, run, pace)
 
 
 def _set_aside(messages: DataFrame, rejects: Sink | None, load: str) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.operators.conform import accepted, rejected
+from stowline.operators.conform import accepted, keep_rejected_payloads, rejected
 from stowline.operators.lookup import lookup
 from stowline.plans.items import STAGED_COLUMNS, clean_messages, enrich
 from stowline.schemas import ITEM_LOAD, MESSAGE_ID, columns, pick
@@ -36,7 +36,8 @@ def start_measured_enrichment(
             left = _load_measured(accepted(batch.rows), batch.size, read_volumes(), destination, batch.load, "at_once")
             waiting.append(fit_to(waiting, left), batch.load)
 
-    return start_batches(clean_messages(feed.stream(spark, pace.batch_cap)), handle, feed.topic, run, pace)
+    cleaned = clean_messages(feed.stream(spark, pace.batch_cap))
+    return start_batches(keep_rejected_payloads(cleaned), handle, feed.topic, run, pace)
 
 
 def retry_waiting(versions: DataFrame, destination: Table, waiting: Table) -> None:

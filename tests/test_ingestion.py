@@ -20,6 +20,7 @@ from stowline.schemas import (
     VOLUME_VERSION,
     columns,
 )
+from stowline.sources.database import DatabaseTable, embedded_database
 from stowline.streaming.drills import crash_after_batch
 from stowline.streaming.loading import start_enrichment, start_loading, start_self_match
 from stowline.streaming.monitoring import BATCH_REPORT, ProgressRecorder
@@ -112,6 +113,14 @@ def test_a_strict_job_stops_at_a_bad_message_before_writing_its_batch(spark, inb
     assert values(destination.read(), "shk_id") == [1]
 
 
+def test_a_time_that_a_database_cant_store_is_rejected_and_blocks_nothing(spark, inbox, volumes, rejects, run):
+    inbox.send({"shk_id": 1, "dt": "9999-12-31T20:59:59Z"}, {"dt": "9999-12-31T21:00:00Z"})
+    loads = DatabaseTable(spark, embedded_database(spark), "loads", ITEM_LOAD, split_by=["shk_id"])
+    finish(start_enrichment(spark, inbox.feed, volumes.read, loads, rejects, run, CATCH_UP))
+    assert values(loads.read(), "shk_id") == [1]
+    assert tuples(rejects.read(), "msg_value", "rejection") == [(b'{"dt": "9999-12-31T21:00:00Z"}', "invalid dt")]
+
+
 def test_the_self_match_remembers_nothing_across_batches(spark, inbox, table, rejects, run):
     inbox.send(*[{"shk_id": 1, "chrt_id": variant} for variant in (-5, 100, 200)], {"shk_id": 2})
     inbox.send({"shk_id": 1, "chrt_id": 300})
