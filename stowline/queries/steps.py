@@ -11,7 +11,7 @@ from stowline.plans import items, pairs, volumes
 from stowline.plans.feed_health import trigger_loads
 from stowline.queries.workspace import Workspace, read_for_parsing
 from stowline.schemas import ITEM_EVENT, ITEM_LOAD, MESSAGE_ID, PAIR_EVENT, PAIR_LOAD, TOPIC_RECORD, columns, pick
-from stowline.scratch import materialize, staged
+from stowline.scratch import staged, store
 from stowline.sources.database import DatabaseTable, embedded_database
 from stowline.sources.datasets import read_dataset
 from stowline.sources.sinks import fit_to
@@ -102,7 +102,7 @@ def batch_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted message's current volume, null for a miss, from a batch that is parsed once and read twice."""
     messages = items.accepted_messages(read_for_parsing(spark, data_dir), ["nm_id"], keep=MESSAGE_ID.names)
     with staged(messages) as batch:
-        return materialize(items.with_current_volume(batch, _versions(spark, data_dir), batch.count()))
+        return store(items.with_current_volume(batch, _versions(spark, data_dir), batch.count()))
 
 
 def batch_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def stream_resume(spark: SparkSession, data_dir: str, stop_at: str = "2024-03-04
 
 def enrich_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the main job makes of the whole item feed, without writing a destination."""
-    rows = materialize(items.accepted_messages(read_for_parsing(spark, data_dir), list(items.STAGED_COLUMNS)))
+    rows = store(items.accepted_messages(read_for_parsing(spark, data_dir), list(items.STAGED_COLUMNS)))
     return items.enrich(rows, _versions(spark, data_dir), rows.count())
 
 
@@ -203,7 +203,7 @@ def enrich_pipeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_match_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the second job makes of its whole feed as one batch, without writing a destination."""
     cleaned = pairs.clean_pairs(read_dataset(spark, data_dir, "pair_topic"))
-    rows = materialize(accepted(cleaned).select(*MESSAGE_ID.names, *PAIR_EVENT.names))
+    rows = store(accepted(cleaned).select(*MESSAGE_ID.names, *PAIR_EVENT.names))
     return pairs.self_match(rows, rows.count()).select(*PAIR_LOAD.names)
 
 

@@ -190,7 +190,7 @@ def _load(dice: random.Random) -> dict:
         invdet_id=dice.choice([0, 2**53, 2**53 + 1]),
         dt=dice.choices([_moment(dice).replace(microsecond=0), datetime(1970, 1, 1)], [9, 1])[0],
         expire_dt=dice.choice([datetime(1970, 1, 1), datetime(2260, 1, 1), datetime(2024, 3, 9), datetime(2024, 4, 9)]),
-        barcode=dice.choice(["", " ", "007", "\t007\r\n", "7", " 007", f"only-{item}"]),
+        barcode=dice.choice(["", " ", "007", "\t007\r\n", "7", "\u00a0007", f"only-{item}"]),
         state_id=dice.choice(STATES),
         tare_type=dice.choice(["", "", "BOX", "box", "КОР"]),
         has_excise=dice.randrange(2),

@@ -90,6 +90,11 @@ def frame(spark: SparkSession, rows: Iterable[dict | Sequence], schema: StructTy
     return spark.createDataFrame(as_arrow(rows, schema), schema)
 
 
+def messages(spark: SparkSession, payloads: Iterable[dict | str | bytes | None]) -> DataFrame:
+    """Topic records with these payloads at the offsets from 0."""
+    return frame(spark, [record(offset, payload) for offset, payload in enumerate(payloads)], TOPIC_RECORD)
+
+
 def write_file(path: Path | str, rows: Iterable[dict | Sequence], schema: StructType) -> None:
     """Write `rows` as one Parquet file."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

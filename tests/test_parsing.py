@@ -12,19 +12,15 @@ from stowline.functions import payloads
 from stowline.operators.conform import TargetColumn, accepted, conform, fill_defaults, rejected, waive
 from stowline.operators.parsing import parse_messages
 from stowline.plans.items import STAGED_COLUMNS, clean_messages
-from stowline.schemas import BOOLEAN, LONG, TEXT, TOPIC_RECORD, columns
-from tests.support import frame, load_row, record, tuples, values
+from stowline.schemas import BOOLEAN, LONG, TEXT, columns
+from tests.support import frame, load_row, messages, tuples, values
 
 FIELDS = columns(a=LONG, b=BOOLEAN, c=TEXT)
 
 
-def records(spark, sent):
-    return frame(spark, [record(offset, payload) for offset, payload in enumerate(sent)], TOPIC_RECORD)
-
-
 def parsed(spark, sent):
     """Each payload's readable, mistyped and three fields."""
-    rows = parse_messages(records(spark, sent), FIELDS)
+    rows = parse_messages(messages(spark, sent), FIELDS)
     return [row[1:] for row in tuples(rows, "msg_offset", "readable", "mistyped", *FIELDS.names)]
 
 
@@ -73,7 +69,7 @@ def test_tagged_members_keep_names_types_and_exact_values(spark, sent):
 
 def test_absent_values_become_defaults_and_flags_numbers(spark):
     sent = [None, {"has_excise": True, "is_surplus": False, "barcode": " 007", "dt": "2024-03-01", "wbsticker_id": 5}]
-    rows = accepted(clean_messages(records(spark, sent))).orderBy("msg_offset").select(*STAGED_COLUMNS)
+    rows = accepted(clean_messages(messages(spark, sent))).orderBy("msg_offset").select(*STAGED_COLUMNS)
     expected = [load_row(), load_row(has_excise=1, barcode=" 007", dt=datetime(2024, 3, 1, 3))]
     assert rows.collect() == [tuple(row[name] for name in STAGED_COLUMNS) for row in expected]
 
@@ -84,7 +80,7 @@ def test_values_at_the_limits_fit_and_those_beyond_are_rejected(spark):
         {"supplier_id": 2**32},
         {"shk_id": -1, "dt": "soon", "expire_dt": ""},
     ]
-    cleaned = clean_messages(records(spark, sent))
+    cleaned = clean_messages(messages(spark, sent))
     assert values(accepted(cleaned), "msg_offset") == [0]
     assert values(rejected(cleaned), "rejection") == ["invalid shk_id,dt,expire_dt", "invalid supplier_id"]
 

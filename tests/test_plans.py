@@ -31,7 +31,7 @@ def test_a_payload_is_parsed_once_however_many_fields_are_checked(spark, data_di
 
 @pytest.mark.parametrize("name", ["enrich_pipeline", "self_match_pipeline"])
 def test_the_rows_of_a_batch_reach_their_lookup_without_a_shuffle(plan_of, name):
-    down_to_the_batch = plan_of(name).split("Scan ExistingRDD")[0]
+    down_to_the_batch = plan_of(name).split("FileScan")[0]
     assert "BroadcastHashJoin" in down_to_the_batch
     assert "Exchange" not in down_to_the_batch
 
