@@ -18,6 +18,7 @@ from stowline.schemas import ITEM_EVENT, ITEM_LOAD, pick
 # The tag that both feeds write to the destination's entry column.
 FEED_ENTRY = "shkCreate_kafka"
 
+# Messages carry signed 64-bit integers, so no greater id can arrive.
 UNSIGNED_64 = (0, 2**63 - 1)
 UNSIGNED_32 = (0, 2**32 - 1)
 

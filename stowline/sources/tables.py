@@ -102,6 +102,7 @@ class Table(Sink):
         self.compact_every = compact_every
         self._markers = Markers(self.location / "_commits")
         self._written: list[Commit] = []
+        self._read_up_to: int | None = None
 
     def address(self) -> str:
         """What tells this table from all others."""
@@ -133,7 +134,10 @@ class Table(Sink):
         self._commit(rows, APPEND, load)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
-        """Make `rows`, which may derive from this table, its whole content."""
+        """Make `rows`, which may derive from this table, its whole content.
+
+        Raises if another writer has committed since the last `read`, as those rows would be lost.
+        """
         check_columns(rows.schema, self.schema, self.location.path)
         self._commit(rows, REPLACE, load or uuid.uuid4().hex)
         self._remove_own_outdated_folders()
@@ -164,6 +168,7 @@ class Table(Sink):
         a few keys shuffles only those.
         """
         live = self._live_commits()
+        self._read_up_to = live[-1].number if live else 0
         if not live:
             return no_rows(self.spark, self.schema)
         rows = narrow(self._scan(live))
@@ -204,17 +209,25 @@ class Table(Sink):
             return
         self.prepare()
         commit = Commit(len(self.commits()) + 1, kind, uuid.uuid4().hex[:12], load)
+        follows_last_read = self._read_up_to == commit.number - 1
+        if kind == REPLACE and self._read_up_to is not None and not follows_last_read:
+            raise RuntimeError(f"Another writer changed {self.location.path} since it was read; it was not replaced")
+        self._write_new_folder(rows, self._folder(commit))
+        self._markers.add(commit)
+        self._written.append(commit)
+        if follows_last_read:
+            self._read_up_to = commit.number
+
+    def _write_new_folder(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write
         if self.partition_by:
             # Rebalancing gives few files per value, yet splits a value that holds many rows.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         try:
-            writer.parquet(self._folder(commit))
+            writer.parquet(folder)
         except Exception:
-            Location(self.spark, self._folder(commit)).remove()
+            Location(self.spark, folder).remove()
             raise
-        self._markers.add(commit)
-        self._written.append(commit)
 
     def _changes_have_outgrown_rest(self) -> bool:
         live = self._live_commits()

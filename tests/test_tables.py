@@ -37,6 +37,17 @@ def test_a_table_is_replaced_from_itself_while_a_reader_keeps_the_state_before(s
     assert (tuples(before), tuples(stored.read())) == ([(1, "a")], [(2, "a")])
 
 
+def test_a_rewrite_doesnt_drop_what_another_writer_added_since_the_read(spark, table):
+    stored = table("t", SCHEMA)
+    stored.append(frame(spark, [(1, "a")], SCHEMA), "first")
+    outdated = stored.read()
+    table("t", SCHEMA).append(frame(spark, [(2, "b")], SCHEMA), "meanwhile")
+    with pytest.raises(RuntimeError, match="Another writer"):
+        stored.replace(outdated)
+    stored.compact()
+    assert tuples(stored.read()) == [(1, "a"), (2, "b")]
+
+
 def test_a_run_removes_its_own_outdated_folders_and_never_those_of_another(spark, table):
     rows = frame(spark, [(1, "a")], SCHEMA)
     table("t", SCHEMA).replace(rows, "earlier_run")
