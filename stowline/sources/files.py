@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +10,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -35,7 +36,10 @@ class Location:
         """The sorted names in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        # The paths come over as one text, as a call to the JVM for each takes minutes in a large folder.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
+        return sorted(line.rpartition("/")[2] for line in lines)
 
     def make_folder(self) -> None:
         """Create this folder and its parents if they are absent."""
@@ -65,3 +69,6 @@ class Location:
     def remove(self) -> None:
         """Delete this folder. Only for folders that the caller has itself written."""
         self._files.delete(self._path, True)
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
