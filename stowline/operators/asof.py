@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.times import HOUR, time_slot
-from stowline.operators.ranking import last_per_key
-from stowline.operators.skew import SALT, salt_hot_keys
+from stowline.operators.lookup import lookup
+from stowline.operators.sequences import PERIOD, fill_forward, with_even_periods
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: Column, since: str) -> DataFrame:
@@ -15,33 +14,18 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: Co
 
     They are null if there is none. Versions of the same time rank by their other columns.
 
-    No row is paired with each of its key's versions. Rows and versions are sorted together, by key and
-    hour, and each row takes the last version before it. An hour starts with the version carried over from
-    earlier hours, and an hour with very many rows is salted.
+    No row is paired with each of its key's versions. The times of rows and versions are put in one order,
+    each version is carried forward to the times after it, and the rows then look up their own time.
     """
-    values = [name for name in versions.columns if name not in keys and name != since]
-    cell = [*keys, "_hour"]
-    probes = rows.withColumns({"_at": at, "_hour": time_slot(at, HOUR)})
-    changes = last_per_key(versions.dropna(subset=[*keys, since]), [*keys, since], values).select(
-        *keys, time_slot(F.col(since), HOUR).alias("_hour"), F.struct(since, *values).alias("_version")
-    )
-
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried_over = (
-        changes.unionByName(probes.select(*cell), allowMissingColumns=True)
-        .groupBy(*cell)
-        .agg(F.max("_version").alias("_closing"), F.bool_or(F.isnull("_version")).alias("_has_rows"))
-        .withColumn("_version", F.last("_closing", ignorenulls=True).over(earlier_hours))
-        .where("_has_rows AND _version IS NOT NULL")
-        .select(*cell, "_version")
-    )
-
-    probes, candidates = salt_hot_keys(probes, changes.unionByName(carried_over), cell)
-    timeline = probes.unionByName(candidates.withColumn("_at", F.col(f"_version.{since}")), allowMissingColumns=True)
-    so_far = Window.partitionBy(*cell, SALT).orderBy("_at", "_is_row").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        timeline.withColumn("_is_row", F.isnull("_version"))
-        .withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
-        .where("_is_row")
-        .select(*rows.columns, *[f"_in_force.{name}" for name in versions.columns if name not in keys])
+    found = [name for name in versions.columns if name not in keys]
+    moment = [*keys, "_at"]
+    probes = rows.withColumn("_at", at)
+    timeline = (
+        versions.select(*keys, F.col(since).alias("_at"), F.struct(*found).alias("_version"))
+        .unionByName(probes.select(*moment), allowMissingColumns=True)
+        .dropna(subset=moment)
     )
+    moments = with_even_periods(timeline, "_at").groupBy(*moment, PERIOD).agg(F.max("_version").alias("_version"))
+    filled = fill_forward(moments, keys, "_at", "_version", F.col(PERIOD))
+    in_force = filled.where(F.isnotnull("_version")).select(*moment, "_version.*")
+    return lookup(probes, in_force, moment).drop("_at")

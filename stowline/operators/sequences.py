@@ -3,19 +3,40 @@
 A plain window by key would. Here a key's rows are cut into chunks along their order. The work within
 each chunk runs in parallel, and a second, small window over the edges of the chunks joins them up.
 
-`chunk` arguments are expressions that never decrease along the order, such as the date of a time or
-the block of an offset.
+`chunk` arguments are expressions that never decrease along the order. They must bound a chunk's rows
+by nature, as a block of offsets does, or come from `with_even_periods`.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.functions.times import shift_seconds, time_slot
+from stowline.functions.times import seconds_between, shift_seconds, time_slot, unknown_time
 from stowline.operators.lookup import lookup
 from stowline.scratch import materialize, staged
 
+PERIOD = "_period"
+
+# With several periods per task, it matters little which of them hashing puts together.
+_PERIODS_PER_TASK = 4
+# Bounds the sketch that finds the cuts.
+_MAX_PERIODS = 10_000
+
+
+def with_even_periods(rows: DataFrame, time: str) -> DataFrame:
+    """Add `PERIOD`, which cuts the non-null `time` into stretches of about equally many rows. Reads `rows` twice.
+
+    Unlike hours or days, these also split a burst.
+    """
+    count = min(_PERIODS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_PERIODS)
+    timed = rows.withColumn("_seconds", seconds_between(unknown_time(), F.col(time)))
+    cuts = timed.approxQuantile("_seconds", [step / count for step in range(1, count)], 0.25 / count) or [0.0]
+    periods = Bucketizer(splits=sorted({-math.inf, *cuts, math.inf}), inputCol="_seconds", outputCol=PERIOD)
+    return periods.transform(timed).select(*rows.columns, F.col(PERIOD).cast("int"))
+
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column) -> DataFrame:
     """Add `previous`, a struct of the non-key columns of the key's preceding row; null for its first.
@@ -56,6 +77,27 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
     return lookup(numbered, shifts, [*keys, "_chunk"]).select(*rows.columns, F.expr("_row + _shift").alias(name))
 
 
+def fill_forward(rows: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column) -> DataFrame:
+    """Replace each null in `value` by the key's last earlier value. The non-null `order` must tell its rows apart."""
+    chunked = rows.withColumn("_chunk", chunk)
+    last_known = F.last(value, ignorenulls=True)
+    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # A chunk gets an extra row with the value that it starts from. Having no order, that row sorts first.
+    openings = (
+        chunked.groupBy(*keys, "_chunk")
+        .agg(F.max_by(value, F.when(F.isnotnull(value), F.col(order))).alias(value))
+        .withColumn(value, last_known.over(earlier_chunks))
+        .where(F.isnotnull(value))
+    )
+    so_far = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        chunked.unionByName(openings, allowMissingColumns=True)
+        .withColumn(value, last_known.over(so_far))
+        .where(F.isnotnull(order))
+        .drop("_chunk")
+    )
+
+
 def collapse_runs(rows: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column) -> DataFrame:
     """One row per run of consecutive rows with the same `value`, null being equal to null.
 

@@ -7,17 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.functions.payloads import decode, is_object
-from stowline.functions.times import DAY, HOUR, MINUTE, parse_utc, seconds_between, time_slot
+from stowline.functions.times import DAY, HOUR, MINUTE, parse_utc, seconds_between
 from stowline.operators.lookup import lookup
 from stowline.operators.parsing import with_costly_column
 from stowline.operators.ranking import most_frequent, top_per_key
-from stowline.operators.sequences import with_previous
+from stowline.operators.sequences import PERIOD, with_even_periods, with_previous
 from stowline.plans.items import accepted_messages
 from stowline.schemas import MESSAGE_ID
 
 # Ordered work on a partition runs in blocks of 2**16 offsets, which hold at most that many messages.
 _OFFSET_BLOCK_BITS = 16
-_SILENCE_CHUNK_SECONDS = 10 * MINUTE
 
 
 def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -142,9 +141,9 @@ def arrival_delays(archive: DataFrame) -> DataFrame:
 
 def longest_silences(archive: DataFrame, count: int = 10) -> DataFrame:
     """Each warehouse's `count` longest stretches between two messages."""
-    moments = archive.where(F.isnotnull("wh_id")).select("wh_id", "msg_time").distinct()
+    moments = with_even_periods(archive.where(F.isnotnull("wh_id")).select("wh_id", "msg_time"), "msg_time").distinct()
     silences = (
-        with_previous(moments, ["wh_id"], ["msg_time"], time_slot(F.col("msg_time"), _SILENCE_CHUNK_SECONDS))
+        with_previous(moments, ["wh_id"], ["msg_time"], F.col(PERIOD))
         .where(F.isnotnull("previous"))
         .selectExpr("wh_id", "previous.msg_time AS silent_from", "msg_time AS silent_until")
         .withColumn("silent_seconds", seconds_between(F.col("silent_from"), F.col("silent_until")))

@@ -182,6 +182,7 @@ def shelf_lives(loads: DataFrame) -> DataFrame:
 def transitions(loads: DataFrame) -> DataFrame:
     """How often items go from one state to the next, with the exact mean and median wait."""
     steps = loads.where(is_identified_event()).select("shk_id", "dt", "state_id").distinct()
+    # Stored times are whole seconds, which bounds the different steps that an item can have in a day.
     moves = materialize(
         with_previous(steps, ["shk_id"], ["dt", "state_id"], F.to_date("dt"))
         .where(F.isnotnull("previous"))

@@ -6,14 +6,14 @@ A product's rows rank by version_ts and then by vol, null lowest; the highest is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.times import HOUR, from_destination_clock, time_slot
+from stowline.functions.times import from_destination_clock
 from stowline.operators.asof import as_of_join
 from stowline.operators.conform import fill_defaults
 from stowline.operators.lookup import any_join, lookup
 from stowline.operators.medians import median_per_key
 from stowline.operators.parsing import parse_messages
 from stowline.operators.ranking import last_per_key
-from stowline.operators.sequences import collapse_runs
+from stowline.operators.sequences import PERIOD, collapse_runs, with_even_periods
 from stowline.schemas import BOOLEAN, DOUBLE, ITEM_EVENT, LONG, MESSAGE_ID, TIME, VOLUME_VERSION, columns, pick
 from stowline.scratch import materialize
 
@@ -81,8 +81,9 @@ def winning_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def validity_periods(versions: DataFrame) -> DataFrame:
     """Each product's periods of unchanged volume; valid_to is exclusive, and null for the current one."""
-    kept = versions.where(is_complete()).groupBy("nm_id", "version_ts").agg(F.max("vol").alias("vol"))
-    return collapse_runs(kept, ["nm_id"], "version_ts", "vol", chunk=time_slot(F.col("version_ts"), HOUR)).selectExpr(
+    complete = with_even_periods(versions.where(is_complete()), "version_ts")
+    kept = complete.groupBy("nm_id", "version_ts", PERIOD).agg(F.max("vol").alias("vol"))
+    return collapse_runs(kept, ["nm_id"], "version_ts", "vol", F.col(PERIOD)).selectExpr(
         "nm_id",
         "run_start AS valid_from",
         "run_end AS valid_to",

@@ -1,12 +1,20 @@
 """The chunked operators on ordered rows, against the same work done on whole lists."""
 
+from collections import Counter
 from itertools import groupby
 
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stowline.operators.sequences import collapse_runs, merge_spans, with_position, with_previous
+from stowline.operators.sequences import (
+    collapse_runs,
+    fill_forward,
+    merge_spans,
+    with_even_periods,
+    with_position,
+    with_previous,
+)
 from tests.support import at, frame, in_order, tuples
 
 SCHEMA = "k int, place int, v int"
@@ -33,6 +41,25 @@ def test_previous_rows_are_found_across_chunks(spark, rows, size):
     assert tuples(found) == expected
 
 
+@given(ROWS, CHUNK_SIZES)
+def test_values_are_filled_forward_across_chunks(spark, rows, size):
+    expected = []
+    for group in by_key(rows):
+        known = None
+        for key, place, value in group:
+            known = known if value is None else value
+            expected.append((key, place, known))
+    found = fill_forward(frame(spark, rows, SCHEMA), ["k"], "place", "v", F.floor(F.col("place") / size))
+    assert tuples(found) == expected
+
+
+def test_even_periods_follow_time_and_split_a_burst_within_one_second(spark):
+    times = [(at(step / 1000),) for step in range(1000)] + [(at(step * 86400),) for step in range(-1000, 1000)]
+    periods = [period for _, period in tuples(with_even_periods(frame(spark, times, "time timestamp_ntz"), "time"))]
+    assert periods == sorted(periods)
+    assert max(Counter(periods).values()) < len(times) / 10
+
+
 @given(ROWS)
 def test_positions_run_on_across_chunks(spark, either_size, rows):
     expected = [(*row, index) for group in by_key(rows) for index, row in enumerate(group)]
