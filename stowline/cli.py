@@ -3,60 +3,97 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from stowline.jobs.loading import DATED_ITEM_LOAD, backfill_items, backfill_pairs
 from stowline.queries.registry import all_queries
+from stowline.schemas import PAIR_LOAD, REJECTED_MESSAGE, TOPIC_RECORD, VOLUME_VERSION
 from stowline.session import build_session
+from stowline.sources.datasets import read_declared
+from stowline.sources.tables import Table
 from stowline.streaming.service import compact_outputs, run_jobs
 from stowline.streaming.settings import read_jobs
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("stowline").setLevel(logging.INFO)
+    arguments = vars(_parser().parse_args(argv))
+    arguments.pop("command")(**arguments)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stowline", description="Load, enrich and audit warehouse item events.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    commands.add_parser("list", help="list the queries").set_defaults(act=_list)
+    def command(name: str, function: Callable[..., None]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subparser.set_defaults(command=function)
+        return subparser
 
-    query = commands.add_parser("query", help="run a query over a data folder")
+    command("list", _list)
+
+    query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder that holds the input tables")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, a few rows are shown")
     query.add_argument("--options", type=json.loads, default={}, help="the query's further arguments as a JSON object")
-    query.set_defaults(act=_query)
 
-    run = commands.add_parser("run", help="run the ingestion jobs of a settings file")
+    run = command("run", _run)
     run.add_argument("settings", help="the JSON settings file")
     run.add_argument("--catch-up", action="store_true", help="stop once the messages that have arrived are loaded")
-    run.set_defaults(act=_run)
 
-    compact = commands.add_parser("compact", help="merge the small files in the Parquet tables of stopped jobs")
-    compact.add_argument("settings", help="the JSON settings file")
-    compact.set_defaults(act=_compact)
+    command("compact", _compact).add_argument("settings", help="the JSON settings file")
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("stowline").setLevel(logging.INFO)
-    arguments = parser.parse_args(argv)
-    arguments.act(arguments)
+    items, pairs = command("backfill-items", _backfill_items), command("backfill-pairs", _backfill_pairs)
+    items.add_argument("--volumes", required=True, help="the Parquet files of the volume versions")
+    for backfill in (items, pairs):
+        backfill.add_argument("--topic", required=True, help="the Parquet files of the stored topic")
+        backfill.add_argument("--destination", required=True, help="the path of the table for the loaded rows")
+        backfill.add_argument("--rejects", required=True, help="the path of the table for the rejected messages")
+    return parser
 
 
-def _list(_: argparse.Namespace) -> None:
+def _list() -> None:
+    """List the queries."""
     for name, query in all_queries().items():
         print(f"{name:33}{query.__doc__.splitlines()[0]}")
 
 
-def _query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](build_session(), arguments.data_dir, **arguments.options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+def _query(name: str, data_dir: str, output: str | None, options: dict) -> None:
+    """Run a query over a data folder."""
+    result = all_queries()[name](build_session(), data_dir, **options)
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
 
-def _run(arguments: argparse.Namespace) -> None:
+def _run(settings: str, catch_up: bool) -> None:
+    """Run the ingestion jobs of a settings file."""
     spark = build_session()
-    run_jobs(spark, read_jobs(spark, arguments.settings), arguments.catch_up)
+    run_jobs(spark, read_jobs(spark, settings), catch_up)
 
 
-def _compact(arguments: argparse.Namespace) -> None:
-    compact_outputs(read_jobs(build_session(), arguments.settings))
+def _compact(settings: str) -> None:
+    """Merge the small files in the Parquet tables of stopped jobs."""
+    compact_outputs(read_jobs(build_session(), settings))
+
+
+def _backfill_items(topic: str, volumes: str, destination: str, rejects: str) -> None:
+    """Clean and enrich a stored item topic, replacing what both tables held."""
+    spark = build_session()
+    backfill_items(
+        read_declared(spark, topic, TOPIC_RECORD),
+        read_declared(spark, volumes, VOLUME_VERSION),
+        Table(spark, destination, DATED_ITEM_LOAD, partition_by="event_date"),
+        Table(spark, rejects, REJECTED_MESSAGE),
+    )
+
+
+def _backfill_pairs(topic: str, destination: str, rejects: str) -> None:
+    """Self-match a stored two-field topic as one batch, replacing what both tables held."""
+    spark = build_session()
+    records = read_declared(spark, topic, TOPIC_RECORD)
+    backfill_pairs(records, Table(spark, destination, PAIR_LOAD), Table(spark, rejects, REJECTED_MESSAGE))
