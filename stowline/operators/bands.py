@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stowline.functions.times import shift_seconds, time_slot
 from stowline.operators.skew import SALT, salt_hot_keys
 
-# In a burst every row has many matches, so it is far more work than a row of a lookup.
-_BURST_ROW_COST = 500
+# A task pairs up its share of both sides of a burst, so one side must be split far finer than for a lookup.
+_BURST_ROW_COST = 100
 
 
 def nearby_slots(time: Column, seconds: int) -> Column:
@@ -21,20 +21,20 @@ def nearby_slots(time: Column, seconds: int) -> Column:
 def band_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, seconds: int
 ) -> DataFrame:
-    """The pairs of rows with equal keys whose times are at most `seconds` apart. Reads `left` twice.
+    """The pairs of rows with equal keys whose times are at most `seconds` apart. Reads both sides twice.
 
     Rows meet only within neighbouring time slots, so the work follows the number of matches and not
-    the square of a key's rows. A slot with a burst of left rows is salted.
+    the square of a key's rows. A slot with a burst on either side is cut into a grid of salts.
     """
     cell = [*keys, "_slot"]
-    left, right = salt_hot_keys(
-        left.withColumn("_slot", time_slot(F.col(left_time), seconds)),
-        right.withColumn("_slot", nearby_slots(F.col(right_time), seconds)),
-        cell,
-        _BURST_ROW_COST,
-    )
+    left = left.withColumn("_slot", time_slot(F.col(left_time), seconds))
+    right = right.withColumn("_slot", nearby_slots(F.col(right_time), seconds))
+    left, right = (side.withColumnRenamed(SALT, "_strip") for side in salt_hot_keys(left, right, cell, _BURST_ROW_COST))
+    right, left = salt_hot_keys(right, left, [*cell, "_strip"])
+
+    tile = [*cell, "_strip", SALT]
     # A fixed number of tasks keeps Spark from merging those whose input is small but whose output is not.
-    left = left.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell, SALT)
+    left = left.repartition(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
     centre = F.col(right_time)
     near = F.col(left_time).between(shift_seconds(centre, -seconds), shift_seconds(centre, seconds))
-    return left.join(right, [*cell, SALT]).where(near).drop("_slot", SALT)
+    return left.join(right, tile).where(near).drop("_slot", "_strip", SALT)

@@ -82,8 +82,11 @@ def _seen_nearby(seen: DataFrame, batch: Batch, seconds: int) -> DataFrame:
 
 
 def _new_matches(messages: DataFrame, seconds: int) -> DataFrame:
-    near = band_join(_side(messages, "pair"), _side(messages, "item"), ["shk_id"], "pair_time", "item_time", seconds)
-    return near.where("pair_is_new OR item_is_new").withColumn("same_variant", F.expr("pair_chrt_id = item_chrt_id"))
+    """A new two-field message meets all item messages, and an earlier one only the new ones."""
+    meets = F.when(F.col("item_is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    items = _side(messages, "item").withColumn("pair_is_new", F.explode(meets))
+    near = band_join(_side(messages, "pair"), items, ["shk_id", "pair_is_new"], "pair_time", "item_time", seconds)
+    return near.withColumn("same_variant", F.expr("pair_chrt_id = item_chrt_id"))
 
 
 def _side(messages: DataFrame, feed: str) -> DataFrame:

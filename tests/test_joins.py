@@ -129,3 +129,14 @@ def test_band_join_finds_each_near_pair_once(spark, either_size, lefts, rights):
     left = frame(spark, lefts, "k int, time timestamp_ntz, a int")
     right = frame(spark, rights, "k int, other_time timestamp_ntz, b int")
     assert tuples(band_join(left, right, ["k"], "time", "other_time", 600)) == in_order(expected)
+
+
+@pytest.mark.parametrize(("lefts", "rights"), [(1, 6000), (6000, 1)])
+def test_a_burst_on_either_side_of_a_band_join_is_spread_over_the_tasks(spark, lefts, rights):
+    left = spark.range(lefts).selectExpr("1 AS k", "TIMESTAMP_NTZ '2024-03-01' AS time", "id AS a")
+    right = spark.range(rights).selectExpr("1 AS k", "TIMESTAMP_NTZ '2024-03-01' AS other_time", "id AS b")
+    with settings(spark, AS_IF_LARGE | {ROWS_PER_SALT_SETTING: "100"}):
+        pairs = band_join(left, right, ["k"], "time", "other_time", 600)
+        per_task = Counter(values(pairs.select(F.spark_partition_id().alias("task")), "task"))
+    assert per_task.total() == 6000
+    assert max(per_task.values()) < 3000
