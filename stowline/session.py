@@ -4,7 +4,7 @@ import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -25,7 +25,10 @@ def build_session(
     name: str = "stowline", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """The running session, or a new one. What spark-submit and `settings` say goes before `DEFAULTS`."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # A SparkConf shows what spark-submit was given only once it is connected to the JVM.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     builder = SparkSession.builder.appName(name).config(conf=conf)

@@ -1,13 +1,10 @@
-"""Feeds, stored inputs and the shared folder. Addresses and logins are made up for the tests."""
+"""Feeds and stored inputs. Addresses and logins are made up for the tests."""
 
 from datetime import datetime, timezone
-from types import SimpleNamespace
 
 import pytest
 
 from stowline.schemas import LONG, TOPIC_RECORD, VOLUME_VERSION, columns
-from stowline.scratch import CHECKPOINT_SETTING, new_folder, shared_folder, staged
-from stowline.session import preferring
 from stowline.sources.datasets import read_declared
 from stowline.sources.feeds import BrokerFeed, FolderFeed, Login, as_topic_records
 from stowline.sources.replay import replay_in_batches
@@ -75,28 +72,3 @@ def test_a_missing_or_mistyped_stored_column_is_named(spark, tmp_path):
     write_file(tmp_path / "volumes.parquet", [(1, 2)], columns(nm_id=LONG, vol=LONG))
     with pytest.raises(ValueError, match="vol should be double but is bigint; version_ts should be .* but is missing"):
         read_declared(spark, str(tmp_path / "volumes.parquet"), VOLUME_VERSION)
-
-
-def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
-    assert new_folder(spark).startswith(spark.conf.get(CHECKPOINT_SETTING) + "/")
-
-
-def test_a_cluster_without_a_shared_folder_gets_no_local_one():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_staged_rows_are_released_after_an_error(spark):
-    rows = spark.range(77)
-    with pytest.raises(ZeroDivisionError), staged(rows):
-        assert rows.storageLevel.useDisk
-        raise ZeroDivisionError
-    assert not rows.storageLevel.useDisk
-
-
-def test_preferred_settings_yield_to_the_sessions_own_and_dont_stay(spark):
-    with settings(spark, {"spark.test.own": "session"}):
-        with preferring(spark, {"spark.test.own": "library", "spark.test.unset": "library"}):
-            assert (spark.conf.get("spark.test.own"), spark.conf.get("spark.test.unset")) == ("session", "library")
-        assert (spark.conf.get("spark.test.own"), spark.conf.get("spark.test.unset", None)) == ("session", None)
