@@ -65,7 +65,9 @@ def salt_hot_keys(
         marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
         return marked.select(*side.columns, salt.alias(SALT))
 
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_salts")
+    # Spark refuses to hash maps, so columns that hold any count by their text.
+    content = [F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes]
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *content), "_salts")
     all_salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
     return salted(rows, F.coalesce(own_salt, F.lit(0))), salted(partners, F.explode(all_salts))
 
