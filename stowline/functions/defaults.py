@@ -10,8 +10,13 @@ from stowline.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME
 _DEFAULTS = {BOOLEAN: "false", DOUBLE: "0D", INT: "0", LONG: "0L", TEXT: "''", TIME: f"TIMESTAMP_NTZ '{UNKNOWN_DATE}'"}
 
 
-def or_default(name: str, kind: DataType) -> Column:
-    """The named column as `kind`, with 0, false, the empty text or the start of 1970 in place of a null."""
+def default_literal(name: str, kind: DataType) -> str:
+    """The SQL for a column's default: 0, false, the empty text or the start of 1970."""
     if kind not in _DEFAULTS:
         raise TypeError(f"There is no default for {name} of type {kind.simpleString()}")
-    return F.expr(f"coalesce(CAST(`{name}` AS {kind.simpleString()}), {_DEFAULTS[kind]})")
+    return _DEFAULTS[kind]
+
+
+def or_default(name: str, kind: DataType) -> Column:
+    """The named column as `kind`, with the default of that type in place of a null."""
+    return F.expr(f"coalesce(CAST(`{name}` AS {kind.simpleString()}), {default_literal(name, kind)})")

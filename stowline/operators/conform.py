@@ -1,6 +1,7 @@
 """Fitting rows to a table whose columns are typed, ranged and never null."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql.types import DataType
 
 from stowline.functions.defaults import or_default
 from stowline.operators.parsing import with_costly_column
+from stowline.scratch import staged_in_files
 
 
 @dataclass(frozen=True)
@@ -107,3 +109,11 @@ def keep_rejected_payloads(conformed: DataFrame) -> DataFrame:
     """Conformed topic records without the raw bytes of accepted ones, which would be most of what is staged."""
     payload = F.when(is_rejected(), F.col("msg_value"))
     return conformed.withColumn("msg_value", payload).drop("topic", "msg_time_type", "msg_key", "mistyped")
+
+
+@contextmanager
+def sorted_out(conformed: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The `accepted` and the `rejected` rows of a whole table, computed once and staged in separate files."""
+    with staged_in_files(conformed.withColumn("is_rejected", is_rejected()), "is_rejected") as rows:
+        sound, faulty = (rows.where(F.col("is_rejected") == side).drop("is_rejected") for side in (False, True))
+        yield sound.drop("unfit_fields"), rejected(faulty)

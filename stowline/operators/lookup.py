@@ -17,6 +17,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _FIXED_WIDTH_TYPES = (BOOLEAN, DATE, DOUBLE, INT, LONG, TIME)
 _WORD_BYTES = 8
 
+MAX_LISTED_KEYS = 20_000
+_KEY_RANGES = 64
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", at_most: int | None = None
@@ -30,12 +33,15 @@ def lookup(
     table is computed now and measured.
     """
     table, is_small = _sized(table, at_most)
-    if is_small:
-        joined = rows.join(F.broadcast(table), list(keys), how)
-    else:
-        salted_rows, salted_table = salt_hot_keys(rows, table, keys)
-        joined = salted_rows.join(salted_table, [*keys, SALT], how).drop(SALT)
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    if not is_small:
+        return salted_lookup(rows, table, keys, how)
+    return _own_columns_first(rows, rows.join(F.broadcast(table), list(keys), how))
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """`lookup` for a table that is about as large as `rows`, which is never broadcast and so needn't be measured."""
+    salted_rows, salted_table = salt_hot_keys(rows, table, keys)
+    return _own_columns_first(rows, salted_rows.join(salted_table, [*keys, SALT], how).drop(SALT))
 
 
 def keep_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
@@ -52,6 +58,21 @@ def prefilter(table: DataFrame, rows: DataFrame, keys: Sequence[str], at_most: i
     return table.join(F.broadcast(wanted), list(keys), "left_semi").select(*table.columns) if is_small else table
 
 
+def key_condition(rows: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> Column:
+    """A filter that Parquet and databases apply themselves, and that every whole-number `key` of `rows` passes.
+
+    It lists the keys, or if there are more than `max_listed`, a few ranges that cover them. `rows` should be staged.
+    """
+    keys = rows.select(key).dropna().distinct()
+    listed = keys.limit(max_listed + 1).toArrow()[key].to_pylist()
+    if len(listed) <= max_listed:
+        return F.expr(f"`{key}` IN ({', '.join(f'{value}L' for value in listed)})" if listed else "false")
+    smallest, greatest = keys.agg(F.min(key), F.max(key)).first()
+    width = (greatest - smallest) // _KEY_RANGES + 1
+    ranges = keys.groupBy(F.expr(f"`{key}` DIV {width}")).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"`{key}` >= {low}L AND `{key}` <= {high}L" for _, low, high in ranges))
+
+
 def any_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], prefer: Sequence[str], at_most: int | None = None
 ) -> DataFrame:
@@ -75,6 +96,10 @@ def is_proven_small(table: DataFrame, at_most: int | None) -> bool:
     return at_most * _fixed_row_bytes(table) <= _broadcast_limit(table.sparkSession)
 
 
+def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
 def _sized(table: DataFrame, at_most: int | None) -> tuple[DataFrame, bool]:
     """The table, computed now if its size had to be measured, and whether it is small enough to broadcast."""
     if is_proven_small(table, at_most):

@@ -127,4 +127,5 @@ TRACED_PAIR_LOAD = columns(MESSAGE_ID, columns(batch_id=LONG), PAIR_LOAD)
 REJECTED_MESSAGE = columns(MESSAGE_ID, msg_time=TIME, msg_value=BINARY, rejection=TEXT)
 
 # One measurement of a product's volume, in cubic centimetres.
-VOLUME_VERSION = columns(nm_id=LONG, vol=DOUBLE, version_ts=TIME)
+PRODUCT_VOLUME = columns(nm_id=LONG, vol=DOUBLE)
+VOLUME_VERSION = columns(PRODUCT_VOLUME, version_ts=TIME)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.session import preferring, runs_in_one_process
+from stowline.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -63,3 +64,15 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def staged_in_files(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like `staged`, for rows of any size: as Parquet in the shared folder, where they fill no executor's disk."""
+    spark = rows.sparkSession
+    folder = Location(spark, new_folder(spark))
+    try:
+        rows.write.parquet(folder.path, partitionBy=partition_by or None)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()

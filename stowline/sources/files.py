@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaClass
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -72,3 +74,15 @@ class Location:
 
     def _java(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
+
+
+def file_state(rows: DataFrame) -> tuple | None:
+    """A value that changes with the plan of `rows` and with any of their files. None if they read anything else."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for source in (sources.apply(index) for index in range(sources.size())):
+        if source.nodeName() != "LogicalRelation" or source.relation().getClass().getSimpleName() != "HadoopFsRelation":
+            return None
+    if not (paths := [unquote(address) for address in rows.inputFiles()]):
+        return None
+    files = rows.sparkSession.read.format("binaryFile").load(paths)
+    return rows.semanticHash(), *files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
