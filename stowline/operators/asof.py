@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.lookup import lookup
 from stowline.operators.sequences import PERIOD, fill_forward, with_even_periods
+from stowline.operators.skew import SALT, salt_hot_keys
+
+# Bounds how often the versions of a key are repeated, should those be many as well.
+_MAX_LANES = 64
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: Column, since: str) -> DataFrame:
@@ -14,18 +17,19 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: Co
 
     They are null if there is none. Versions of the same time rank by their other columns.
 
-    No row is paired with each of its key's versions. The times of rows and versions are put in one order,
-    each version is carried forward to the times after it, and the rows then look up their own time.
+    No row is paired with each of its key's versions, and there is no join. Rows and versions are put in one
+    order, and each version is carried forward to the rows after it.
     """
     found = [name for name in versions.columns if name not in keys]
-    moment = [*keys, "_at"]
-    probes = rows.withColumn("_at", at)
-    timeline = (
-        versions.select(*keys, F.col(since).alias("_at"), F.struct(*found).alias("_version"))
-        .unionByName(probes.select(*moment), allowMissingColumns=True)
-        .dropna(subset=moment)
+    changes = versions.dropna(subset=[*keys, since]).select(
+        *keys, F.col(since).alias("_at"), F.struct(*found).alias("_version")
     )
-    moments = with_even_periods(timeline, "_at").groupBy(*moment, PERIOD).agg(F.max("_version").alias("_version"))
-    filled = fill_forward(moments, keys, "_at", "_version", F.col(PERIOD))
-    in_force = filled.where(F.isnotnull("_version")).select(*moment, "_version.*")
-    return lookup(probes, in_force, moment).drop("_at")
+    probes = rows.withColumn("_at", at)
+    # Periods can't cut rows that share one time, such as those with nothing but defaults. So a hot key's rows
+    # are also dealt into lanes, each of which gets all its versions.
+    timed, changes = salt_hot_keys(probes.where(F.isnotnull("_at")), changes, keys, max_salts=_MAX_LANES)
+    timeline = with_even_periods(timed.unionByName(changes, allowMissingColumns=True), "_at")
+    ordered = timeline.withColumn("_order", F.struct("_at", F.isnull("_version").alias("is_row"), "_version"))
+    filled = fill_forward(ordered, [*keys, SALT], "_order", "_version", F.col(PERIOD)).where("_order.is_row")
+    answered = filled.unionByName(probes.where(F.isnull("_at")), allowMissingColumns=True)
+    return answered.select(*rows.columns, "_version.*")

@@ -78,7 +78,10 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], na
 
 
 def fill_forward(rows: DataFrame, keys: Sequence[str], order: str, value: str, chunk: Column) -> DataFrame:
-    """Replace each null in `value` by the key's last earlier value. The non-null `order` must tell its rows apart."""
+    """Replace each null in `value` by the key's last earlier value.
+
+    The non-null `order` may repeat only among rows with the same value.
+    """
     chunked = rows.withColumn("_chunk", chunk)
     last_known = F.last(value, ignorenulls=True)
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

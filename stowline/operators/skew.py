@@ -46,7 +46,7 @@ def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
 
 
 def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_cost: int = 1
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_cost: int = 1, max_salts: int = MAX_SALTS
 ) -> tuple[DataFrame, DataFrame]:
     """Add `SALT` to both sides, so that a frequent key of `rows`, null included, spreads over many tasks.
 
@@ -59,7 +59,7 @@ def salt_hot_keys(
     """
     setting = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot_keys = _hot_keys(rows.select(key_hash.alias("_key")), rows_per_salt=max(setting // row_cost, 1))
+    hot_keys = _hot_keys(rows.select(key_hash.alias("_key")), max(setting // row_cost, 1), max_salts)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(F.broadcast(hot_keys), "_key", "left")
@@ -72,9 +72,9 @@ def salt_hot_keys(
     return salted(rows, F.coalesce(own_salt, F.lit(0))), salted(partners, F.explode(all_salts))
 
 
-def _hot_keys(key_hashes: DataFrame, rows_per_salt: int) -> DataFrame:
+def _hot_keys(key_hashes: DataFrame, rows_per_salt: int, max_salts: int) -> DataFrame:
     """The `_salts` of each `_key` that needs several. Sizes are estimated, as they only steer the layout of a join."""
     share = min(_COUNTED_PER_SALT / rows_per_salt, 1.0)
-    salts = F.least(F.ceil(F.count("*") / (share * rows_per_salt)), F.lit(MAX_SALTS)).cast("int")
+    salts = F.least(F.ceil(F.count("*") / (share * rows_per_salt)), F.lit(max_salts)).cast("int")
     sizes = key_hashes.sample(share, seed=0).groupBy("_key").agg(salts.alias("_salts"))
     return materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
