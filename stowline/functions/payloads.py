@@ -18,6 +18,10 @@ _STRICT_JSON = {
 
 # A JSON string, whose content is group 1, or a JSON number, which is group 2.
 _SCALAR_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+_STRING_OR_HUGE_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(?<![\d.eE+-])(-?\d[\d.eE+-]{999,}+)'
+# A tagged string, whose quote and rest are groups 1 and 2, or a tagged number, which is group 3.
+_TAGGED_TOKEN = r'("):((?:[^"\\]++|\\.)*+")|"([^":]++):"'
+_LOSSY_FRACTION = r"\.\d++E|[\d.]{17}"
 
 
 def decode(payload: Column) -> Column:
@@ -38,8 +42,23 @@ def is_object(text: Column) -> Column:
 
 def is_only_an_object(text: Column) -> Column:
     """Like `is_object`, but false if more follows the object, which Spark's parser would never look at."""
-    followed_by_more = F.concat(F.lit('{"text":'), text, F.lit(',"_end":true}'))
-    return is_object(text) & parse_object(followed_by_more, columns(_end=BOOLEAN))["_end"].eqNullSafe(True)
+
+    def parses_between(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit('{"text":' + before), text, F.lit(after + ',"_end":true}'))
+        return parse_object(wrapped, columns(_end=BOOLEAN))["_end"].eqNullSafe(True)
+
+    # What follows could pass for further members of an object, or for further elements of an array, but not for both.
+    return is_object(text) & parses_between("", "") & parses_between("[", "]")
+
+
+def with_huge_numbers_quoted(text: Column) -> Column:
+    """`text` with the numbers that are too long for Spark's parser, which would give up on all of it, as strings."""
+    return F.regexp_replace(text, _STRING_OR_HUGE_NUMBER, '"$1$2"')
+
+
+def may_be_rounded(value: Column) -> Column:
+    """Whether a parsed text may be, or hold, a JSON fraction whose digits were changed by passing through a double."""
+    return value.contains(".") & value.rlike(_LOSSY_FRACTION) | value.contains("Infinity")
 
 
 def members(text: Column) -> Column:
@@ -83,3 +102,9 @@ def string_value(tagged: Column) -> Column:
 def number_literal(tagged: Column) -> Column:
     """A JSON number exactly as it was written; null for other types."""
     return F.when(json_type(tagged) == "number", F.substring_index(tagged, ":", 1))
+
+
+def untagged(tagged: Column) -> Column:
+    """The content of a JSON string, or any other value as compact JSON with its numbers exactly as written."""
+    nested = F.regexp_replace(tagged, _TAGGED_TOKEN, "$1$2$3")
+    return F.coalesce(string_value(tagged), number_literal(tagged), nested)

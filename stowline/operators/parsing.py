@@ -1,10 +1,15 @@
 """From raw records to one column per declared field."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stowline.functions import payloads
 from stowline.functions.payloads import FLAWED_TEXT, decode, is_object, parse_object
+from stowline.schemas import TEXT
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -23,11 +28,22 @@ def parse_messages(records: DataFrame, fields: StructType) -> DataFrame:
     true if a member has the wrong type, which nulls that field alone. Pass only the fields you need:
     the parser skips the others.
     """
-    parsed = records.withColumn("_parsed", parse_object(decode(F.col("msg_value")), fields))
+    text, text_fields = F.col("_text"), [field.name for field in fields if field.dataType == TEXT]
+    parsed = records.withColumn("_text", decode(F.col("msg_value"))).withColumn("_parsed", parse_object(text, fields))
     # Spark flags mistyped and broken payloads alike, so only flagged ones get a second look.
     flawed_text = F.col(f"_parsed.{FLAWED_TEXT}")
+    tamed = payloads.with_huge_numbers_quoted(text)
     event = F.when(flawed_text.isNull() | is_object(flawed_text), F.col("_parsed"))
-    return with_costly_column(parsed, "_event", event).selectExpr(
+    judged = parsed.withColumn("_read", event.when(is_object(tamed), parse_object(tamed, fields)))
+    # Likewise, only a payload with a text that may have lost digits is read again, in a way that keeps them.
+    is_doubtful = reduce(or_, [payloads.may_be_rounded(F.col("_read")[name]) for name in text_fields], F.lit(False))
+    exact = F.transform_values(payloads.tagged_members(text), lambda _, value: payloads.untagged(value))
+
+    def with_exact_texts(members: Column) -> Column:
+        return reduce(lambda read, name: read.withField(name, members[f":{name}"]), text_fields, F.col("_read"))
+
+    mended = F.when(is_doubtful, F.transform(F.array(exact), with_exact_texts)[0]).otherwise(F.col("_read"))
+    return with_costly_column(judged, "_event", mended).selectExpr(
         *records.columns,
         "_event IS NOT NULL AS readable",
         f"_event.{FLAWED_TEXT} IS NOT NULL AS mistyped",

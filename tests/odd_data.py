@@ -84,6 +84,7 @@ NOTES = [
     '{"prev_shk":-1}',
     '{"prev_shk":2} and more',
     '{"prev_shk":2}}',
+    '{"order":"A","prev_shk":9},"x":1',
     ' {"prev\\u005fshk":2000} ',
 ]
 STATES = ["NEW", "new", " NEW", "", "РUT", "PUT"]

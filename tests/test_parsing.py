@@ -38,6 +38,20 @@ def test_members_are_matched_by_their_exact_top_level_name(spark):
     assert parsed(spark, cases) == [(True, False, *fields) for fields in cases.values()]
 
 
+def test_numbers_in_a_text_field_keep_their_digits(spark):
+    literals = ["4607001234567.0", "1e400", '{"x:":[9007199254740993.5,"1.5:","a\\"b"],"":null}']
+    sent = [f'{{"a":1,"c": {literal}}}' for literal in literals] + ['{"c":"1.0E5 Infinity"}']
+    expected = [(True, False, 1, None, literal) for literal in literals] + [(True, False, None, None, "1.0E5 Infinity")]
+    assert parsed(spark, sent) == expected
+
+
+def test_a_number_of_over_a_thousand_digits_nulls_its_field_alone(spark):
+    digits = "7" * 1200
+    sent = [f'{{"a":{digits},"b":true,"c":"k"}}', f'{{"a":1,"c":{digits}}}', f'{{"a":{digits},']
+    expected = [(True, True, None, True, "k"), (True, False, 1, None, digits), (False, False, None, None, None)]
+    assert parsed(spark, sent) == expected
+
+
 def test_a_mistyped_member_nulls_its_field_alone(spark):
     members = ['"a":"12"', '"a":""', '"a":12.0', '"a":9223372036854775808', '"a":{"c":"x"}', '"a":[1]', '"b":1']
     sent = [text for member in members for text in (f'{{{member},"c":"k"}}', f'{{"c":"k",{member}}}')]
