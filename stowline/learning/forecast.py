@@ -2,17 +2,18 @@
 
 A forecast is the product of the warehouse's level, a factor for the weekday and the growth of all
 warehouses together. Deliveries make single days very noisy, so a warehouse's own weekday pattern and
-the growth count only as far as the history bears them out.
+the growth count only as far as the history bears them out. All history is used, and older days weigh less.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stowline.scratch import materialize
 
-HISTORY_WEEKS = 6
+# The age at which a day weighs half as much as the last week. Whole weeks weigh alike, so no weekday is favoured.
+HALF_LIFE_WEEKS = 8
 
 # How far, as a share, a warehouse's weekday is expected to lie from the common pattern, and a week's growth from none.
 _WEEKDAY_SPREAD = 0.1
@@ -60,27 +61,40 @@ def _days(first: Column, last: Column) -> Column:
 
 
 def _history(daily: DataFrame, first_day: date) -> DataFrame:
-    """Each warehouse's recent days since its first message, silent ones as 0, with their mean as `level`."""
+    """Each warehouse's days since its first message, silent ones as 0, with a `weight` and their mean as `level`."""
     past = daily.where(F.col("day") < first_day)
-    earliest = F.greatest(F.min("day"), F.lit(first_day - timedelta(weeks=HISTORY_WEEKS)))
+    weeks_old = F.floor((F.datediff(F.lit(first_day), "day") - 1) / 7)
     return (
         past.groupBy("wh_id")
-        .agg(earliest.alias("since"))
+        .agg(F.min("day").alias("since"))
         .select("wh_id", _days(F.col("since"), F.lit(first_day - timedelta(1))).alias("day"))
         .join(past, ["wh_id", "day"], "left")
         .fillna({"messages": 0})
-        .withColumns({"weekday": F.weekday("day"), "level": F.avg("messages").over(Window.partitionBy("wh_id"))})
+        .withColumns({"weekday": F.weekday("day"), "weight": F.pow(0.5, weeks_old / HALF_LIFE_WEEKS)})
+        .withColumn("level", _mean("messages", Window.partitionBy("wh_id")))
     )
 
 
+def _mean(value: str, window: WindowSpec | None = None) -> Column:
+    """The weighted mean of an expression, as an aggregate or over a window."""
+    sums = [F.sum(F.expr(f"weight * ({value})")), F.sum("weight")]
+    return F.try_divide(*[total.over(window) if window else total for total in sums])
+
+
+def _effective_count() -> Column:
+    """Aggregate: how many rows of equal weight would tell as much as the weighted ones."""
+    return F.expr("try_divide(pow(sum(weight), 2), sum(weight * weight))")
+
+
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """Each warehouse's own factor per weekday, shrunk towards the common one by how noisy its days are."""
-    common = history.groupBy("weekday").agg(F.expr("try_divide(sum(messages), sum(level)) AS common"))
+    common = history.groupBy("weekday").agg(F.try_divide(_mean("messages"), _mean("level")).alias("common"))
     warehouse = Window.partitionBy("wh_id")
     cells = (
         history.withColumn("ratio", F.try_divide("messages", "level"))
         .groupBy("wh_id", "weekday")
-        .agg(F.avg("ratio").alias("own"), F.var_samp("ratio").alias("variance"), F.count("*").alias("weeks"))
+        .agg(_mean("ratio").alias("own"), _mean("ratio * ratio").alias("square"), _effective_count().alias("weeks"))
+        .withColumn("variance", F.expr("try_divide(greatest(square - own * own, 0) * weeks, weeks - 1)"))
         .withColumn("dispersion", F.try_divide(F.sum("variance").over(warehouse), F.sum("own").over(warehouse)))
     )
     signal = F.pow(F.col("common") * _WEEKDAY_SPREAD, 2)
@@ -93,18 +107,16 @@ def _daily_growth(history: DataFrame) -> DataFrame:
     """One row: the relative `growth` per day of all warehouses together, and the day (`centre`) that it starts from."""
     same_weekday = Window.partitionBy("weekday")
     fit = (
-        history.groupBy("day", "weekday")
+        history.groupBy(F.unix_date("day").alias("x"), "weekday", "weight")
         .agg(F.expr("try_divide(sum(messages), sum(level)) AS busy"))
-        .select(
-            F.unix_date("day").alias("x"),
-            (F.unix_date("day") - F.avg(F.unix_date("day")).over(same_weekday)).alias("dx"),
-            (F.col("busy") - F.avg("busy").over(same_weekday)).alias("dy"),
-        )
-        .selectExpr(
-            "avg(x) AS centre",
-            "regr_slope(dy, dx) AS slope",
-            "try_divide(var_samp(dy) * (1 - regr_r2(dy, dx)), regr_sxx(dy, dx)) AS slope_variance",
+        .withColumns({"dx": F.col("x") - _mean("x", same_weekday), "dy": F.col("busy") - _mean("busy", same_weekday)})
+        .agg(
+            _mean("x").alias("centre"),
+            *[_mean(f"d{first} * d{second}").alias(first + second) for first, second in ("xx", "xy", "yy")],
+            _effective_count().alias("days"),
         )
+        .withColumn("slope", F.expr("if(xx > 1, xy / xx, NULL)"))
+        .withColumn("slope_variance", F.expr("try_divide(greatest(yy - slope * xy, 0), xx * (days - 1))"))
     )
     signal = (_WEEKLY_GROWTH_SPREAD / 7) ** 2
     return fit.select("centre", (F.col("slope") * signal / (F.col("slope_variance") + signal)).alias("growth"))
