@@ -1,20 +1,25 @@
 """Tables of a relational database, read and written by the executors over JDBC."""
 
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from stowline.schemas import TEXT, TIME, columns
-from stowline.scratch import materialize, new_folder
+from stowline.operators.conform import fill_defaults
+from stowline.operators.lookup import key_condition
+from stowline.schemas import DOUBLE, INT, LONG, TEXT, TIME, columns
+from stowline.scratch import materialize, new_folder, staged_in_files
 from stowline.session import runs_in_one_process
 from stowline.sources.feeds import Login
 from stowline.sources.files import Location
@@ -22,6 +27,14 @@ from stowline.sources.sinks import Sink, check_columns, no_rows
 
 _LEDGER = columns(load_name=TEXT)
 _UPLOAD_ATTEMPTS = 3
+# The longest list of values that every common database accepts.
+_MAX_LISTED_KEYS = 1000
+
+_SHORT_TEXT = "VARCHAR(32)"
+# JDBC's codes for CHAR, VARCHAR, LONGVARCHAR and CLOB, and for their national variants.
+_TEXT_TYPES = (1, 12, -1, 2005, -15, -9, -16, 2011)
+# Databases whose doubles can be NaN and infinite.
+_HOLDING_NAN = ("jdbc:postgresql:", "jdbc:clickhouse:", "jdbc:ch:", "jdbc:h2:")
 
 # Keep Derby from leaving a log file in the working folder, and from waiting for the disk every few rows.
 _DERBY_PROPERTIES = {
@@ -30,6 +43,16 @@ _DERBY_PROPERTIES = {
 }
 
 
+class _StoredColumn(NamedTuple):
+    name: str
+    sql_type: str
+    jdbc_type: int
+
+    @property
+    def is_text(self) -> bool:
+        return self.jdbc_type in _TEXT_TYPES
+
+
 @dataclass(frozen=True)
 class Database:
     """A database's JDBC address and login.
@@ -43,6 +66,8 @@ class Database:
     connections: int = 8
     rows_per_request: int = 10_000
     extra_options: dict[str, str] = field(default_factory=dict, repr=False)
+    rows_per_read: int = 250_000
+    rows_per_transaction: int = 1_000_000
 
     def options(self) -> dict[str, str]:
         """The options of Spark's JDBC reader and writer."""
@@ -91,8 +116,13 @@ def embedded_database(spark: SparkSession) -> Database:
 class DatabaseTable(Sink):
     """A database table with a declared schema.
 
-    Reads are spread over the connections by the whole-number columns `split_by`. `column_types` gives
-    SQL types, such as VARCHAR(16), for columns that shouldn't get Spark's default.
+    Times cross the connection as text and the database converts them, so no time zone can shift them. A table
+    that a job creates keeps them as text, since SQL's timestamps end with the year 9999, and also doubles if the
+    database's can't be NaN. `column_types` gives other SQL types, such as TIMESTAMP or VARCHAR(16). With
+    `refuse_far_years`, for tables with SQL timestamps, jobs reject a message with a year beyond 1 to 9999.
+
+    Reads are cut into ranges of the whole-number columns `split_by`, and a new table gets an index on them.
+    `scratch_schema` is where `read_matching` may create a table.
     """
 
     def __init__(
@@ -103,6 +133,8 @@ class DatabaseTable(Sink):
         schema: StructType,
         split_by: Sequence[str],
         column_types: Mapping[str, str] | None = None,
+        scratch_schema: str | None = None,
+        refuse_far_years: bool = False,
     ):
         self.spark = spark
         self.database = database
@@ -110,6 +142,8 @@ class DatabaseTable(Sink):
         self.schema = schema
         self.split_by = split_by
         self.column_types = column_types or {}
+        self.scratch_schema = scratch_schema
+        self.refuse_far_years = refuse_far_years
         self._ledger = f"{name}_ledger"
         self._prepared = False
 
@@ -121,70 +155,132 @@ class DatabaseTable(Sink):
         """Create the table and its ledger of loads if they are absent, and raise if it has other columns."""
         if self._prepared:
             return
-        self._create_if_absent(self.name, self.schema, self.column_types)
-        stored = self._open(self.name).columns
-        if [name.lower() for name in stored] != [name.lower() for name in self.schema.names]:
-            raise ValueError(f"{self.name} has the columns {stored}, not {self.schema.names}")
+        if not self._exists():
+            self._create()
+        if list(self._stored) != [name.lower() for name in self.schema.names]:
+            raise ValueError(f"{self.name} has the columns {list(self._stored)}, not {self.schema.names}")
         self._create_if_absent(self._ledger, _LEDGER, {"load_name": "VARCHAR(255)"})
         self._prepared = True
 
     def refusals(self, rows: DataFrame) -> dict[str, Column]:
-        """SQL's timestamps have the years 1 to 9999. A single time beyond them would fail its load on every try."""
+        """If asked for, the times beyond SQL's years, a single one of which would fail its load on every try."""
         times = [column.name for column in self.schema if column.dataType == TIME and column.name in rows.columns]
-        return {name: ~F.year(name).between(1, 9999) for name in times}
+        return {name: ~F.year(name).between(1, 9999) for name in times if self.refuse_far_years}
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._read_in_parts(self.name)
+        return self._fetch("1 = 1")
 
-    def read_matching(self, rows: DataFrame, key: str, scratch_schema: str) -> DataFrame:
-        """The table's rows whose `key` occurs in `rows`, found by the database so that no others are sent.
+    def read_matching(self, rows: DataFrame, key: str) -> DataFrame:
+        """At least the table's rows whose `key` occurs in the staged `rows`, picked by the database.
 
-        The keys are uploaded to a table in `scratch_schema`, which is dropped once the matches are fetched.
+        With a `scratch_schema` the keys are uploaded to a table there, which is dropped afterwards, and no other
+        row is sent. Without one they are named in the query, as ranges if they are many.
         """
-        wanted = f"{scratch_schema}.keys_{uuid.uuid4().hex}"
+        if not self.scratch_schema:
+            return self._fetch("1 = 1", in_parts=False).where(key_condition(rows, key, _MAX_LISTED_KEYS))
+        wanted = f"{self.scratch_schema}.keys_{uuid.uuid4().hex}"
         keys = rows.select(key).distinct()
-        (own_key,) = self._sql_names(self.name, [key])
         self._create_if_absent(wanted, keys.schema, {})
         try:
             self._writer(keys, wanted, {}).mode("append").save()
-            matching = f"(SELECT * FROM {self.name} WHERE {own_key} IN (SELECT {self._quoted(key)} FROM {wanted})) m"
-            return materialize(self._read_in_parts(matching))
+            matches = f"{self._sql_name(key)} IN (SELECT {self._quoted(key)} FROM {wanted})"
+            return materialize(self._fetch(matches, in_parts=keys.count() > self.database.rows_per_read))
         finally:
-            with self.database.transaction(self.spark) as connection:
-                _execute(connection, f"DROP TABLE {wanted}")
+            self._run(f"DROP TABLE {wanted}")
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add `rows` exactly once, creating the table if it is absent.
 
         Each task commits on its own, so a failed or retried upload would leave rows missing or doubled.
         Tasks therefore fill a staging table. Once its count is right, one transaction moves the rows to
-        the table and enters `load` in a ledger beside it.
+        the table and enters `load` in a ledger beside it. Rows beyond what one transaction should take are
+        dealt into parts by their content, and each part is such a load.
         """
         check_columns(rows.schema, self.schema, self.name)
         self.prepare()
         if self._has(load):
             return
+        count = rows.count()
+        parts = math.ceil(count / self.database.rows_per_transaction)
+        if parts <= 1:
+            self._load(rows, count, load)
+            return
+        # Doubles are left out, as a volume may have changed before a replay, which must deal the same parts.
+        content = F.xxhash64(*[column.name for column in self.schema if column.dataType != DOUBLE])
+        with staged_in_files(rows.withColumn("load_part", F.pmod(content, parts)), "load_part") as dealt:
+            for part in range(parts):
+                own, name = dealt.where(F.col("load_part") == part).drop("load_part"), f"{load}-{part}-of-{parts}"
+                if not self._has(name):
+                    self._load(own, own.count(), name)
+
+    def _load(self, rows: DataFrame, count: int, load: str) -> None:
         staging = f"{self.name}_{hashlib.sha256(load.encode()).hexdigest()[:12]}"
-        self._upload(rows, staging)
+        as_text = [column.name for column in self.schema if self._travels_as_text(column)]
+        # A null travels as the empty text, since Spark can't write a null to a VARCHAR in every database.
+        texts = fill_defaults(rows.withColumns({name: F.col(name).cast(TEXT) for name in as_text}), as_text)
+        self._upload(texts, count, staging, {**self.column_types, **dict.fromkeys(as_text, _SHORT_TEXT)})
+
+        def converted(name: str) -> str:
+            stored, text = self._stored[name.lower()], f"NULLIF({self._quoted(name)}, '')"
+            return text if stored.is_text else f"CAST({text} AS {stored.sql_type})"
+
+        values = [converted(name) if name in as_text else self._quoted(name) for name in self.schema.names]
         with self.database.transaction(self.spark) as connection:
-            _execute(connection, f"INSERT INTO {self.name} SELECT * FROM {staging}")
+            _execute(connection, f"INSERT INTO {self.name} SELECT {', '.join(values)} FROM {staging}")
             _execute(connection, f"INSERT INTO {self._ledger} VALUES (?)", load)
             _execute(connection, f"DROP TABLE {staging}")
 
-    def _read_in_parts(self, table: str) -> DataFrame:
-        """Each connection fetches one remainder class of `split_by`, and together they fetch every row."""
-        parts, keys = self.database.connections, self._sql_names(table, self.split_by)
-        remainders = " + ".join(f"ABS(MOD(COALESCE({key}, 0), {parts}))" for key in keys)
-        predicates = [f"MOD({remainders}, {parts}) = {part}" for part in range(parts)]
-        return self._open(table, predicates).selectExpr(
+    def _travels_as_text(self, column: StructField) -> bool:
+        return column.dataType == TIME or column.dataType == DOUBLE and self._stored[column.name.lower()].is_text
+
+    def _fetch(self, condition: str, in_parts: bool = True) -> DataFrame:
+        def selected(column: StructField) -> str:
+            name = self._sql_name(column.name)
+            return f"CAST({name} AS CHAR(32)) AS {name}" if column.dataType == TIME else name
+
+        whole_numbers = [column.name for column in self.schema if column.dataType in (INT, LONG)]
+        keys = [self._sql_name(name) for name in dict.fromkeys([*self.split_by, *whole_numbers])]
+        query = f"(SELECT {', '.join(map(selected, self.schema))} FROM {self.name} WHERE {condition}) fetched"
+        fetched = self._open(query, self._ranges(condition, "1 = 1", keys) if in_parts else None)
+        return fetched.coalesce(self.database.connections).selectExpr(
             *[f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema]
         )
 
-    def _sql_names(self, table: str, names: Sequence[str]) -> list[str]:
-        """Columns as SQL must name them: quoted, and in the case in which the database keeps them."""
-        stored = {name.lower(): name for name in self._open(table).columns}
-        return [self._quoted(stored[name.lower()]) for name in names]
+    def _ranges(self, condition: str, within: str, keys: Sequence[str]) -> list[str]:
+        """Predicates that cut the rows `within` into reads of bounded size, by halving ranges of the first key.
+
+        Rows that share one value of it, such as a hot item or the default 0, are cut by the following keys.
+        """
+        if not keys:
+            return [within]
+        key, *others = keys
+        measures = f"COUNT(*), COUNT({key}), MIN({key}), MAX({key})"
+        count, filled, low, high = self._run(f"SELECT {measures} FROM {self.name} WHERE {condition} AND {within}")
+        if count <= self.database.rows_per_read:
+            return [within]
+        if 0 < filled < count:
+            halves = f"{key} IS NULL", f"{key} IS NOT NULL"
+        elif low < high:
+            halves = f"{key} <= {(low + high) // 2}", f"{key} > {(low + high) // 2}"
+        else:
+            return self._ranges(condition, within, others)
+        return [part for half in halves for part in self._ranges(condition, f"{within} AND {half}", keys)]
+
+    @cached_property
+    def _stored(self) -> dict[str, _StoredColumn]:
+        """The table's columns as the database has them, by their names in lower case."""
+        with self.database.transaction(self.spark) as connection, closing(connection.createStatement()) as statement:
+            found = statement.executeQuery(f"SELECT * FROM {self.name} WHERE 1 = 0").getMetaData()
+            stored = [
+                _StoredColumn(found.getColumnName(at), found.getColumnTypeName(at), found.getColumnType(at))
+                for at in range(1, found.getColumnCount() + 1)
+            ]
+        return {column.name.lower(): column for column in stored}
+
+    def _sql_name(self, name: str) -> str:
+        """A column as SQL must name it: quoted, and in the case in which the database keeps it."""
+        return self._quoted(self._stored[name.lower()].name)
 
     def _quoted(self, name: str) -> str:
         return f"{self._quote}{name}{self._quote}"
@@ -194,22 +290,41 @@ class DatabaseTable(Sink):
         with self.database.transaction(self.spark) as connection:
             return connection.getMetaData().getIdentifierQuoteString()
 
+    def _exists(self) -> bool:
+        # JDBC has no portable way to ask. Any other fault shows again when the table is then created.
+        try:
+            self._run(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _create(self) -> None:
+        lossy = (TIME,) if self.database.url.startswith(_HOLDING_NAN) else (TIME, DOUBLE)
+        lossless = {column.name: _SHORT_TEXT for column in self.schema if column.dataType in lossy}
+        self._create_if_absent(self.name, self.schema, lossless | dict(self.column_types))
+        keys = ", ".join(map(self._sql_name, self.split_by))
+        with self.database.transaction(self.spark) as connection:
+            # Analytical stores, which have no transactions, are sorted by a table option instead.
+            if connection.getMetaData().supportsTransactions():
+                _execute(connection, f"CREATE INDEX {self.name.rpartition('.')[2]}_reads ON {self.name} ({keys})")
+
     def _create_if_absent(self, table: str, schema: StructType, column_types: Mapping[str, str]) -> None:
         self._writer(no_rows(self.spark, schema), table, column_types).mode("ignore").save()
 
     def _has(self, load: str) -> bool:
-        query = f"SELECT 1 FROM {self._ledger} WHERE {self._quoted('load_name')} = ?"
-        with self.database.transaction(self.spark) as connection:
-            return _execute(connection, query, load)
+        return bool(self._run(f"SELECT 1 FROM {self._ledger} WHERE {self._quoted('load_name')} = ?", load))
 
-    def _upload(self, rows: DataFrame, staging: str) -> None:
-        expected = rows.count()
+    def _upload(self, rows: DataFrame, expected: int, staging: str, column_types: Mapping[str, str]) -> None:
         for _ in range(_UPLOAD_ATTEMPTS):
-            self._writer(rows, staging, self.column_types).mode("overwrite").save()
-            if self._open(f"(SELECT COUNT(*) AS uploaded FROM {staging}) counted").first()[0] == expected:
+            self._writer(rows, staging, column_types).mode("overwrite").save()
+            if self._run(f"SELECT COUNT(*) FROM {staging}") == [expected]:
                 return
         raise RuntimeError(f"{staging} didn't hold exactly {expected} rows after {_UPLOAD_ATTEMPTS} uploads")
 
+    def _run(self, sql: str, *texts: str) -> list[int]:
+        with self.database.transaction(self.spark) as connection:
+            return _execute(connection, sql, *texts)
+
     def _open(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self.database.url, table, predicates=predicates, properties=self.database.options())
 
@@ -219,9 +334,11 @@ class DatabaseTable(Sink):
         return writer.option("createTableColumnTypes", declared) if declared else writer
 
 
-def _execute(connection: JavaObject, sql: str, *texts: str) -> bool:
-    """Run one statement and tell whether it returned a row."""
+def _execute(connection: JavaObject, sql: str, *texts: str) -> list[int]:
+    """Run one statement, and return the whole numbers in its first row if it has one."""
     with closing(connection.prepareStatement(sql)) as statement:
         for position, text in enumerate(texts, start=1):
             statement.setString(position, text)
-        return statement.execute() and statement.getResultSet().next()
+        if not (statement.execute() and (result := statement.getResultSet()).next()):
+            return []
+        return [result.getLong(at) for at in range(1, result.getMetaData().getColumnCount() + 1)]
