@@ -4,13 +4,15 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from stowline.jobs.loading import DATED_ITEM_LOAD, backfill_items, backfill_pairs
+from stowline.jobs.loading import BACKFILLED_ITEM, backfill_items, backfill_pairs, dated_folder
+from stowline.jobs.maintenance import ROWS_PER_FILE, compact_closed_dates
 from stowline.queries.registry import all_queries
 from stowline.schemas import PAIR_LOAD, REJECTED_MESSAGE, TOPIC_RECORD, VOLUME_VERSION
 from stowline.session import build_session
 from stowline.sources.datasets import read_declared
-from stowline.sources.tables import Table
+from stowline.sources.folders import Folder
 from stowline.streaming.service import compact_outputs, run_jobs
 from stowline.streaming.settings import read_jobs
 
@@ -46,12 +48,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command("compact", _compact).add_argument("settings", help="the JSON settings file")
 
+    compact_dates = command("compact-dates", _compact_dates)
+    compact_dates.add_argument("folder", help="a folder of loaded items that is divided by event_date")
+    compact_dates.add_argument("--before", required=True, type=date.fromisoformat, help="the first date to leave alone")
+    compact_dates.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
     items, pairs = command("backfill-items", _backfill_items), command("backfill-pairs", _backfill_pairs)
     items.add_argument("--volumes", required=True, help="the Parquet files of the volume versions")
     for backfill in (items, pairs):
         backfill.add_argument("--topic", required=True, help="the Parquet files of the stored topic")
-        backfill.add_argument("--destination", required=True, help="the path of the table for the loaded rows")
-        backfill.add_argument("--rejects", required=True, help="the path of the table for the rejected messages")
+        backfill.add_argument("--destination", required=True, help="the folder for the loaded rows")
+        backfill.add_argument("--rejects", required=True, help="the folder for the rejected messages")
     return parser
 
 
@@ -81,14 +88,21 @@ def _compact(settings: str) -> None:
     compact_outputs(read_jobs(build_session(), settings))
 
 
+def _compact_dates(folder: str, before: date, rows_per_file: int) -> None:
+    """Merge the small files of a destination's closed event dates."""
+    spark = build_session()
+    stored_columns = spark.read.parquet(folder).drop("event_date").schema
+    print(*compact_closed_dates(dated_folder(spark, folder, stored_columns), before, rows_per_file), sep="\n")
+
+
 def _backfill_items(topic: str, volumes: str, destination: str, rejects: str) -> None:
     """Clean and enrich a stored item topic, replacing what both tables held."""
     spark = build_session()
     backfill_items(
         read_declared(spark, topic, TOPIC_RECORD),
         read_declared(spark, volumes, VOLUME_VERSION),
-        Table(spark, destination, DATED_ITEM_LOAD, partition_by="event_date"),
-        Table(spark, rejects, REJECTED_MESSAGE),
+        dated_folder(spark, destination, BACKFILLED_ITEM),
+        Folder(spark, rejects, REJECTED_MESSAGE),
     )
 
 
@@ -96,4 +110,4 @@ def _backfill_pairs(topic: str, destination: str, rejects: str) -> None:
     """Self-match a stored two-field topic as one batch, replacing what both tables held."""
     spark = build_session()
     records = read_declared(spark, topic, TOPIC_RECORD)
-    backfill_pairs(records, Table(spark, destination, PAIR_LOAD), Table(spark, rejects, REJECTED_MESSAGE))
+    backfill_pairs(records, Folder(spark, destination, PAIR_LOAD), Folder(spark, rejects, REJECTED_MESSAGE))

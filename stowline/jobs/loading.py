@@ -2,41 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stowline.functions.times import floor_time
-from stowline.operators.conform import accepted, is_rejected, keep_rejected_payloads, rejected, waive
+from stowline.operators.conform import keep_rejected_payloads, rejected, sorted_out, waive
 from stowline.operators.lookup import lookup
 from stowline.plans.items import STAGED_COLUMNS, clean_events, clean_messages, enrich
 from stowline.plans.pairs import clean_pairs, self_match
-from stowline.schemas import ARCHIVED_EVENT, DATE, ITEM_LOAD, MESSAGE_ID, TEXT, TIME, columns
-from stowline.scratch import materialize, staged
+from stowline.schemas import ARCHIVED_EVENT, ITEM_LOAD, MESSAGE_ID, TEXT, TIME, columns
+from stowline.scratch import materialize
+from stowline.sources.folders import Folder
 from stowline.sources.sinks import Sink, fit_to
 from stowline.sources.tables import Table
 
-DATED_ITEM_LOAD = columns(MESSAGE_ID, ITEM_LOAD, event_date=DATE)
+BACKFILLED_ITEM = columns(MESSAGE_ID, ITEM_LOAD)
 BATCHED_ITEM_LOAD = columns(MESSAGE_ID, ITEM_LOAD, batch_start=TIME)
 REJECTED_EVENT = columns(ARCHIVED_EVENT, rejection=TEXT)
 
 
-def backfill_items(records: DataFrame, versions: DataFrame, destination: Table, rejects: Table) -> None:
-    """Clean and enrich a whole stored topic, replacing what both tables held.
+def dated_folder(spark: SparkSession, path: str, schema: StructType) -> Folder:
+    """A folder of loaded items that is divided by `event_date`, the date of dt."""
+    return Folder(spark, path, schema, event_date=F.to_date("dt"))
 
-    The destination may have an `event_date` column, the date of dt, to be partitioned by.
-    """
-    with staged(keep_rejected_payloads(clean_messages(records))) as cleaned:
-        rows = enrich(accepted(cleaned), versions, cleaned.count()).withColumn("event_date", F.to_date("dt"))
-        rejects.replace(fit_to(rejects, rejected(cleaned)))
-        destination.replace(fit_to(destination, rows))
+
+def backfill_items(
+    records: DataFrame, versions: DataFrame, destination: Folder | Table, rejects: Folder | Table
+) -> None:
+    """Clean and enrich a whole stored topic, replacing what both tables held."""
+    with sorted_out(keep_rejected_payloads(clean_messages(records))) as (sound, faulty):
+        rejects.replace(fit_to(rejects, faulty))
+        destination.replace(fit_to(destination, enrich(sound, versions, sound.count())))
 
 
-def backfill_pairs(records: DataFrame, destination: Table, rejects: Table) -> None:
+def backfill_pairs(records: DataFrame, destination: Folder | Table, rejects: Folder | Table) -> None:
     """Self-match a whole stored two-field topic as one batch, replacing what both tables held."""
-    with staged(keep_rejected_payloads(clean_pairs(records))) as cleaned:
-        rows = self_match(accepted(cleaned), cleaned.count())
-        rejects.replace(fit_to(rejects, rejected(cleaned)))
-        destination.replace(fit_to(destination, rows))
+    with sorted_out(keep_rejected_payloads(clean_pairs(records))) as (sound, faulty):
+        rejects.replace(fit_to(rejects, faulty))
+        destination.replace(fit_to(destination, self_match(sound, sound.count())))
 
 
 def load_archive(archive: DataFrame, versions: DataFrame, destination: Sink, rejects: Sink, load: str) -> None:
@@ -46,23 +50,25 @@ def load_archive(archive: DataFrame, versions: DataFrame, destination: Sink, rej
     again adds nothing.
     """
     messages = archive.select(*MESSAGE_ID.names, *STAGED_COLUMNS).distinct()
-    with staged(clean_events(messages)) as cleaned:
-        rows = enrich(accepted(cleaned), versions, cleaned.count())
-        destination.append(fit_to(destination, rows), load)
+    with sorted_out(clean_events(messages)) as (sound, _):
+        destination.append(fit_to(destination, enrich(sound, versions, sound.count())), load)
     # Judging the archive again is cheaper than carrying all its fields through the shuffle above.
     refused = rejected(clean_events(archive.withColumn("archived", F.struct(*archive.columns))))
     rejects.append(fit_to(rejects, refused.select("archived.*", "rejection")).distinct(), load)
 
 
-def reload_rejects(rejects: Table, versions: DataFrame, destination: Sink, waived: Sequence[str], load: str) -> None:
+def reload_rejects(
+    rejects: Folder | Table, versions: DataFrame, destination: Sink, waived: Sequence[str], load: str
+) -> None:
     """Load the rejected item messages whose only unfit fields are `waived`, with defaults in those fields.
 
     The other messages stay in `rejects`. The ingestion job must be stopped until this has succeeded;
     if it breaks off, run it again under the same `load`.
     """
-    with staged(waive(clean_messages(rejects.read()), waived)) as cleaned:
-        destination.append(fit_to(destination, enrich(accepted(cleaned), versions, cleaned.count())), load)
-        rejects.replace(fit_to(rejects, rejected(cleaned)), load)
+    rejects.prepare()
+    with sorted_out(waive(clean_messages(rejects.read()), waived)) as (sound, faulty):
+        destination.append(fit_to(destination, enrich(sound, versions, sound.count())), load)
+        rejects.replace(fit_to(rejects, faulty), load)
 
 
 def load_sound_batches(
@@ -76,18 +82,20 @@ def load_sound_batches(
     """
     batch = ["msg_partition", "batch_start"]
     records = records.withColumn("batch_start", floor_time(F.col("msg_time"), interval_seconds))
-    with staged(keep_rejected_payloads(clean_messages(records))) as cleaned:
-        bad_offset = F.when(is_rejected(), F.col("msg_offset"))
+    with sorted_out(keep_rejected_payloads(clean_messages(records))) as (fitting, faulty):
+        offsets = faulty.selectExpr(*batch, "msg_offset AS bad_offset")
         verdicts = materialize(
-            cleaned.groupBy(*batch).agg(
+            offsets.unionByName(fitting.select(*batch), allowMissingColumns=True)
+            .groupBy(*batch)
+            .agg(
                 F.count("*").alias("messages"),
-                F.count(bad_offset).alias("bad_messages"),
-                F.min(bad_offset).alias("first_bad_offset"),
+                F.count("bad_offset").alias("bad_messages"),
+                F.min("bad_offset").alias("first_bad_offset"),
             )
         )
         message_count, blocked_count = verdicts.agg(F.sum("messages"), F.count("first_bad_offset")).first()
         blocked = verdicts.where("bad_messages > 0").select(*batch)
-        sound = lookup(accepted(cleaned), blocked, batch, "left_anti", at_most=blocked_count)
+        sound = lookup(fitting, blocked, batch, "left_anti", at_most=blocked_count)
         held.append(fit_to(held, lookup(records, blocked, batch, "left_semi", at_most=blocked_count)), load)
         destination.append(fit_to(destination, enrich(sound, versions, message_count)), load)
 

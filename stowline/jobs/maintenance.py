@@ -1,25 +1,30 @@
-"""Correcting stored tables: upserts, repairs and the removal of repeats.
+"""Correcting stored tables: upserts, repairs, the removal of repeats and compaction.
 
 Each job also says what it did to a row (`outcome`, `repaired`, `copies`); a table keeps that if it has
 such a column.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.operators.conform import accepted, keep_rejected_payloads, refuse, rejected
+from stowline.operators.conform import keep_rejected_payloads, refuse, sorted_out
 from stowline.operators.lookup import prefilter
 from stowline.operators.ranking import last_per_key
 from stowline.plans.items import STAGED_COLUMNS, clean_messages, enrich, is_dated
 from stowline.plans.volumes import is_complete, winning_updates, with_repaired_volumes
 from stowline.schemas import ITEM_LOAD, MESSAGE_ID
-from stowline.scratch import staged, store
+from stowline.scratch import store
+from stowline.sources.folders import Folder
 from stowline.sources.sinks import Sink, fit_to
 from stowline.sources.tables import Table
 
 # What makes two rows the same event.
 EVENT_KEY = ("shk_id", "dt")
 
+ROWS_PER_FILE = 500_000
+
 
 def merge_messages(records: DataFrame, versions: DataFrame, target: Table, rejects: Sink, load: str) -> None:
     """Upsert cleaned and enriched messages into a destination keyed by `EVENT_KEY`.
@@ -29,9 +34,9 @@ def merge_messages(records: DataFrame, versions: DataFrame, target: Table, rejec
     """
     arrival = ["msg_time", *MESSAGE_ID.names]
     keyed = refuse(clean_messages(records), {"shk_id": F.col("shk_id") == 0, "dt": ~is_dated()})
-    with staged(keep_rejected_payloads(keyed)) as cleaned:
-        rejects.append(fit_to(rejects, rejected(cleaned)), load)
-        winners = store(last_per_key(accepted(cleaned).select(*STAGED_COLUMNS, *arrival), EVENT_KEY, arrival))
+    with sorted_out(keep_rejected_payloads(keyed)) as (sound, faulty):
+        rejects.append(fit_to(rejects, faulty), load)
+        winners = store(last_per_key(sound.select(*STAGED_COLUMNS, *arrival), EVENT_KEY, arrival))
 
     count = winners.count()
     stored = target.read(lambda rows: prefilter(rows, winners, EVENT_KEY, at_most=count))
@@ -46,11 +51,39 @@ def merge_volumes(updates: DataFrame, current: Table, set_aside: Sink, load: str
     current.upsert(fit_to(current, winning_updates(current.read(), updates)), load)
 
 
-def repair_volumes(destination: Table, versions: DataFrame) -> None:
+def repair_volumes(destination: Folder | Table, versions: DataFrame) -> None:
     """Give rows that were loaded without a volume the one that their product has now."""
+    destination.prepare()
     destination.replace(fit_to(destination, with_repaired_volumes(destination.read(), versions)))
 
 
-def remove_repeats(loads: DataFrame, destination: Table) -> None:
+def remove_repeats(loads: DataFrame, destination: Folder | Table) -> None:
     """Replace the destination's content by the different rows of `loads`, which may be its own."""
     destination.replace(fit_to(destination, loads.groupBy(*ITEM_LOAD.names).agg(F.count("*").alias("copies"))))
+
+
+def compact_closed_dates(destination: Folder, open_from: date, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    """Merge the small files of the event dates before `open_from`, and return the dates that were rewritten.
+
+    Later dates, which jobs still append to, and dates whose files are already few and not too large keep
+    their files. The new rows are compared with the old ones before any is replaced.
+    """
+    destination.prepare()
+    day = F.to_date("dt")
+    closed = destination.read().where(day < open_from)
+    files = closed.groupBy(day.cast("string").alias("day"), F.input_file_name().alias("file")).count()
+    untidy = F.expr(f"count(*) > ceil(sum(count) / {rows_per_file}) OR max(count) > {2 * rows_per_file} AS untidy")
+    dates = sorted(row.day for row in files.groupBy("day").agg(untidy).where("untidy").collect())
+    if dates:
+        rows = destination.read(dates)
+        destination.rewrite(rows, dates, rows_per_file=rows_per_file, check=lambda new: _check_same_rows(rows, new))
+    return dates
+
+
+def _check_same_rows(old: DataFrame, new: DataFrame) -> None:
+    def checksums(rows: DataFrame) -> set:
+        summed = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+        return set(rows.groupBy(F.to_date("dt").cast("string")).agg(F.count("*"), summed).collect())
+
+    if differing := checksums(old) ^ checksums(new):
+        raise RuntimeError(f"The rewritten rows of {min(differing)[0]} differ from the stored ones, which stay")

@@ -2,13 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.operators.lookup import keep_matching
 from stowline.schemas import DATE, DOUBLE, LONG, TIME, columns
 from stowline.scratch import staged
-from stowline.sources.tables import Table
+from stowline.sources.folders import Folder
 
 SUPPLIER_DAY_KEY = ("supplier_id", "event_date")
 SUPPLIER_DAY = columns(
@@ -22,23 +21,25 @@ SUPPLIER_DAY = columns(
 )
 
 
-def merge_increment(totals: Table, increment: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str) -> None:
-    """Merge rows of the shape of `totals` into it, once per `load`, rewriting only the keys they touch.
+def merge_increment(totals: Folder, increment: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str) -> None:
+    """Merge rows of the shape of `totals` into it, once per `load`, reading and writing only the partitions they touch.
 
     `combine` reduces such rows to one per group, and must give the same whether applied at once or in parts.
+    A group must lie in one partition.
     """
-    if totals.has(load):
-        return
-    if not totals.commits():
-        totals.upsert(combine(increment), load)
-        return
-    with staged(combine(increment)) as partial:
-        count = partial.count()
-        stored = totals.read(lambda rows: keep_matching(rows, partial, totals.key, at_most=count))
-        totals.upsert(combine(stored.unionByName(partial)), load)
-
-
-def add_to_supplier_days(summary: Table, loaded: DataFrame, load: str) -> None:
+    totals.prepare()
+    if not totals.has(load):
+        with staged(combine(increment)) as partial:
+            touched = totals.partitions_of(partial)
+            totals.rewrite(combine(totals.read(touched).unionByName(partial)), touched, load)
+
+
+def supplier_days_folder(spark: SparkSession, path: str) -> Folder:
+    """The summary per supplier and day, divided by week."""
+    return Folder(spark, path, SUPPLIER_DAY, week=F.trunc("event_date", "week"))
+
+
+def add_to_supplier_days(summary: Folder, loaded: DataFrame, load: str) -> None:
     """Count newly loaded rows into the summary per supplier and event date; a late row goes to its own date."""
     increment = loaded.selectExpr(
         "supplier_id",

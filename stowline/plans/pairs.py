@@ -26,8 +26,9 @@ def known_pairs(records: DataFrame) -> DataFrame:
 
 
 def self_match(pairs: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Complete one staged batch of at most `row_count` accepted pairs for the destination."""
-    return with_entry(any_self_join(pairs, ["shk_id"], MESSAGE_ID.names, _PARTNER_COLUMNS, at_most=row_count))
+    """Complete at most `row_count` staged, accepted pairs for the destination. With no `batch_id`, as one batch."""
+    keys = [name for name in ("batch_id", "shk_id") if name in pairs.columns]
+    return with_entry(any_self_join(pairs, keys, MESSAGE_ID.names, _PARTNER_COLUMNS, at_most=row_count))
 
 
 def self_match_per_trigger(records: DataFrame, interval_seconds: int, batch_cap: int) -> DataFrame:

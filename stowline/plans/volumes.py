@@ -40,8 +40,8 @@ def with_updates(versions: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def current_versions(versions: DataFrame, **totals: Column) -> DataFrame:
-    """Each product's current row, plus any named aggregates over its rows."""
-    return last_per_key(versions, ["nm_id"], VERSION_ORDER, **totals)
+    """Each product's current row, plus any named aggregates over its rows. The table needn't have version_ts."""
+    return last_per_key(versions, ["nm_id"], [name for name in VERSION_ORDER if name in versions.columns], **totals)
 
 
 def volume_lookup_table(versions: DataFrame) -> DataFrame:

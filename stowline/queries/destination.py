@@ -9,7 +9,7 @@ from stowline.plans.items import accepted_messages, enrich
 from stowline.plans.volumes import with_updates
 from stowline.queries.workspace import Workspace, read_for_parsing
 from stowline.schemas import BOOLEAN, ITEM_LOAD, LONG, TEXT, columns
-from stowline.scratch import staged
+from stowline.scratch import staged_in_files
 from stowline.sources.datasets import read_dataset
 
 
@@ -25,7 +25,7 @@ def repair_missing_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_replayed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the destination without the exact repeats that replayed batches left in it."""
     work = Workspace(spark, data_dir)
-    cleaned = work.table("loads", columns(ITEM_LOAD, copies=LONG))
+    cleaned = work.folder("loads", columns(ITEM_LOAD, copies=LONG))
     maintenance.remove_repeats(work.read("item_loads"), cleaned)
     return cleaned.read()
 
@@ -43,10 +43,10 @@ def merge_topic_into_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_supplier_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the destination's summary per supplier and day, then merge in the feed without rebuilding it."""
     work = Workspace(spark, data_dir)
-    summary = work.table("supplier_days", totals.SUPPLIER_DAY, key=totals.SUPPLIER_DAY_KEY)
+    summary = totals.supplier_days_folder(spark, work.path("supplier_days"))
     totals.add_to_supplier_days(summary, work.read("item_loads"), "item_loads")
     fields = ["supplier_id", "dt", "nm_id", "is_surplus", "has_excise"]
-    with staged(accepted_messages(read_for_parsing(spark, data_dir), fields)) as events:
+    with staged_in_files(accepted_messages(read_for_parsing(spark, data_dir), fields)) as events:
         totals.add_to_supplier_days(summary, enrich(events, work.read_volumes(), events.count()), "item_topic")
     return summary.read()
 

@@ -4,9 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowline.functions.times import DAY
+from stowline.jobs.republishing import republish
 from stowline.operators.parsing import parse_messages
 from stowline.queries.workspace import Workspace
-from stowline.schemas import ITEM_EVENT, MESSAGE_ID, VOLUME_VERSION, pick
+from stowline.schemas import ITEM_EVENT, MESSAGE_ID, TOPIC_RECORD, VOLUME_VERSION, pick
 from stowline.sources.datasets import TOPICS
 from stowline.streaming import archive, live_tables, matching, sessions
 from stowline.streaming.drills import catch_up_across_crash
@@ -31,10 +33,24 @@ def archive_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def republish_archive(spark: SparkSession, data_dir: str, topic: str = "item_archive") -> DataFrame:
+    """Turn the parsed archive back into keyed JSON messages, which any job that is written for the feed can read."""
+    work = Workspace(spark, data_dir)
+    records = work.folder("records", TOPIC_RECORD)
+    republish(work.read("item_archive"), topic, records)
+    return records.read().selectExpr(
+        *MESSAGE_ID.names,
+        "msg_time",
+        "string(msg_key) AS key_text",
+        "string(msg_value) AS payload",
+        "size(json_object_keys(string(msg_value))) AS members",
+    )
+
+
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each payload on only once, however late it is resent, through a crash and restart."""
     work = Workspace(spark, data_dir)
-    feed, unique = work.feed("item_topic"), work.table("unique", archive.UNIQUE_RECORD)
+    feed, unique = work.feed("item_topic"), work.folder("unique", archive.UNIQUE_RECORD)
     catch_up_across_crash(partial(archive.start_deduplication, spark, feed, unique), work.run("unique"))
     kept = parse_messages(unique.read(), pick(ITEM_EVENT, ["shk_id", "nm_id"]))
     return kept.select("payload_sha256", "shk_id", "nm_id", *MESSAGE_ID.names)
@@ -43,7 +59,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals per hour of event time and state, revising old hours when late events come."""
     work = Workspace(spark, data_dir)
-    feed, totals = work.feed("item_topic"), work.table("hours", live_tables.HOURLY_INTAKE, key=["hour_start"])
+    feed, totals = work.feed("item_topic"), live_tables.hourly_intake_folder(spark, work.path("hours"))
     finish(live_tables.start_hourly_intake(spark, feed, work.read_volumes, totals, work.run("hours"), CATCH_UP))
     return totals.read()
 
@@ -59,7 +75,7 @@ def stream_sliding_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_employee_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each employee's scans into work sessions, joining sessions that a late scan bridges."""
     work = Workspace(spark, data_dir)
-    stored = work.table("sessions", sessions.SESSION, key=sessions.SESSION_KEY)
+    stored = sessions.sessions_folder(spark, work.path("sessions"))
     finish(sessions.start_sessions(spark, work.feed("item_loads"), stored, work.run("sessions"), CATCH_UP))
     return stored.read()
 
@@ -75,17 +91,17 @@ def stream_item_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm each two-field message against its item's full events within ten minutes, and keep those without any."""
     work = Workspace(spark, data_dir)
-    matches, seen = work.table("matches", matching.MATCH), work.table("seen", matching.SEEN_MESSAGE)
+    matches, seen = work.folder("matches", matching.MATCH), matching.seen_folder(spark, work.path("seen"), DAY)
     pairs, items = work.feed("pair_topic"), work.feed("item_topic")
     finish(matching.start_matching(spark, pairs, items, matches, seen, work.run("matching"), CATCH_UP))
     return matching.read_confirmations(matches, seen)
 
 
-def stream_volume_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_volume_upserts(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Keep the table of current volumes up to date from the stream of updates, through a crash and restart."""
     work = Workspace(spark, data_dir)
-    current = work.table("volumes", live_tables.CURRENT_VOLUME, key=["nm_id"])
-    feed, set_aside = work.feed("volume_updates"), work.table("set_aside", VOLUME_VERSION)
+    current = live_tables.current_volumes_folder(spark, work.path("volumes"), buckets)
+    feed, set_aside = work.feed("volume_updates"), work.folder("set_aside", VOLUME_VERSION)
     live_tables.seed_current_volumes(work.read_volumes(), current)
     start = partial(live_tables.start_volume_upserts, spark, feed, current, set_aside)
     catch_up_across_crash(start, work.run("volumes"))

@@ -12,23 +12,26 @@ from stowline.schemas import MESSAGE_ID, PAIR_LOAD, TRACED_PAIR_LOAD
 from stowline.sources.datasets import read_dataset
 from stowline.streaming.drills import replay_across_crash
 from stowline.streaming.loading import start_self_match
-from stowline.streaming.runner import CATCH_UP, PAIR_PACE, finish
+from stowline.streaming.runner import PAIR_PACE, Pace, finish
 from stowline.streaming.service import run_jobs
 from stowline.streaming.settings import ENRICH, SELF_MATCH
 
 
-def self_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream two-field messages, pair each with its item's first message in the batch, and append the pairs."""
+def self_match_stream(spark: SparkSession, data_dir: str, batch_cap: int | None = None) -> DataFrame:
+    """Stream two-field messages, pair each with its item's first message in the batch, and append the pairs.
+
+    The stored topic is one batch, or is cut by `batch_cap` in order of arrival. Its files and the cluster play no part.
+    """
     work = Workspace(spark, data_dir)
-    feed, destination = work.feed("pair_topic", batches=1), work.table("pairs", TRACED_PAIR_LOAD)
-    finish(start_self_match(spark, feed, destination, work.rejects(), work.run("self_match"), CATCH_UP))
+    feed, destination = work.feed("pair_topic", batches=1), work.folder("pairs", TRACED_PAIR_LOAD)
+    finish(start_self_match(spark, feed, destination, work.rejects(), work.run("self_match"), Pace(batch_cap)))
     return destination.read()
 
 
 def self_match_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the second job over the stored topic as one batch, so that each item has a single partner variant."""
     work = Workspace(spark, data_dir)
-    destination = work.table("pairs", PAIR_LOAD)
+    destination = work.folder("pairs", PAIR_LOAD)
     backfill_pairs(work.read("pair_topic"), destination, work.rejects())
     return destination.read()
 
@@ -38,7 +41,7 @@ def self_match_restart(
 ) -> DataFrame:
     """Crash the second job after it has written the middle of three batches; the replay keeps that batch's matches."""
     work = Workspace(spark, data_dir)
-    replay, destination = work.replay("pair_topic", cuts), work.table("pairs", TRACED_PAIR_LOAD)
+    replay, destination = work.replay("pair_topic", cuts), work.folder("pairs", TRACED_PAIR_LOAD)
     start = partial(start_self_match, spark, replay.feed, destination, work.rejects())
     replay_across_crash(replay, start, work.run("self_match"))
     return destination.read().selectExpr(*MESSAGE_ID.names, "int(batch_id) AS batch_no", *PAIR_LOAD.names)

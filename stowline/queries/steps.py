@@ -12,7 +12,7 @@ from stowline.plans.feed_health import trigger_loads
 from stowline.queries.workspace import Workspace, read_for_parsing
 from stowline.schemas import ITEM_EVENT, ITEM_LOAD, MESSAGE_ID, PAIR_EVENT, PAIR_LOAD, TOPIC_RECORD, columns, pick
 from stowline.scratch import staged, store
-from stowline.sources.database import DatabaseTable, embedded_database
+from stowline.sources.database import Database, DatabaseTable, embedded_database
 from stowline.sources.datasets import read_dataset
 from stowline.sources.sinks import fit_to
 from stowline.streaming.loading import start_enrichment, start_self_match
@@ -22,7 +22,7 @@ from stowline.streaming.runner import CATCH_UP, PAIR_PACE, Batch, finish, start_
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-field records as a stream delivers them from its earliest message, with key and payload in hex."""
     work = Workspace(spark, data_dir)
-    feed, landed = work.feed("pair_topic", batches=1), work.table("records", TOPIC_RECORD)
+    feed, landed = work.feed("pair_topic", batches=1), work.folder("records", TOPIC_RECORD)
 
     def land(batch: Batch) -> None:
         landed.append(batch.rows, batch.load)
@@ -150,16 +150,18 @@ def lineage_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded rows after being appended to a Parquet table and read back."""
+    """The loaded rows after being appended to a plain Parquet folder and read back."""
     work = Workspace(spark, data_dir)
-    table = work.table("loads", ITEM_LOAD)
+    table = work.folder("loads", ITEM_LOAD)
     table.append(work.read("item_loads"), "item_loads")
     return table.read()
 
 
-def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded rows after being appended to a table of an embedded database and read back."""
-    table = DatabaseTable(spark, embedded_database(spark), "item_loads", ITEM_LOAD, split_by=["shk_id"])
+def jdbc_sink(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table_name: str = "item_loads"
+) -> DataFrame:
+    """The loaded rows after being appended to a table of a database, by default an embedded one, and read back."""
+    table = DatabaseTable(spark, database or embedded_database(spark), table_name, ITEM_LOAD, split_by=["shk_id"])
     table.append(read_dataset(spark, data_dir, "item_loads"), "item_loads")
     return table.read()
 
@@ -167,7 +169,7 @@ def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted two-field messages, staged and appended one batch after another."""
     work = Workspace(spark, data_dir)
-    feed, loaded = work.feed("pair_topic"), work.table("pairs", columns(MESSAGE_ID, PAIR_EVENT))
+    feed, loaded = work.feed("pair_topic"), work.folder("pairs", columns(MESSAGE_ID, PAIR_EVENT))
 
     def load(batch: Batch) -> None:
         loaded.append(fit_to(loaded, accepted(batch.rows)), batch.load)
@@ -179,7 +181,7 @@ def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resume(spark: SparkSession, data_dir: str, stop_at: str = "2024-03-04") -> DataFrame:
     """The second job's output when it is stopped after the messages before `stop_at`, and later resumed."""
     work = Workspace(spark, data_dir)
-    replay, destination = work.replay("pair_topic", [stop_at]), work.table("pairs", PAIR_LOAD)
+    replay, destination = work.replay("pair_topic", [stop_at]), work.folder("pairs", PAIR_LOAD)
     for _ in ("first run", "resumed run"):
         replay.deliver_next()
         finish(start_self_match(spark, replay.feed, destination, work.rejects(), work.run("self_match"), CATCH_UP))
@@ -195,7 +197,7 @@ def enrich_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_pipeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's output when the feed comes in several batches, each row naming its message."""
     work = Workspace(spark, data_dir)
-    feed, destination = work.feed("item_topic"), work.table("loads", columns(MESSAGE_ID, ITEM_LOAD))
+    feed, destination = work.feed("item_topic"), work.folder("loads", columns(MESSAGE_ID, ITEM_LOAD))
     finish(start_enrichment(spark, feed, work.read_volumes, destination, work.rejects(), work.run("enrich"), CATCH_UP))
     return destination.read()
 
@@ -210,7 +212,7 @@ def self_match_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_match_pipeline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second job's five-column destination after it has caught up with its feed in one batch."""
     work = Workspace(spark, data_dir)
-    feed, destination = work.feed_at_once("pair_topic"), work.table("pairs", PAIR_LOAD)
+    feed, destination = work.feed("pair_topic", batches=1), work.folder("pairs", PAIR_LOAD)
     finish(start_self_match(spark, feed, destination, work.rejects(), work.run("self_match"), CATCH_UP))
     return destination.read()
 

@@ -13,7 +13,7 @@ from stowline.sources.datasets import read_dataset
 def current_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the versioned volume table to each product's current row."""
     work = Workspace(spark, data_dir)
-    compacted = work.table("volumes", columns(nm_id=LONG, volume_sm=DOUBLE, version_ts=TIME, stored_rows=LONG))
+    compacted = work.folder("volumes", columns(nm_id=LONG, volume_sm=DOUBLE, version_ts=TIME, stored_rows=LONG))
     current = volumes.current_versions(work.read_volumes(), stored_rows=F.count("*"))
     compacted.replace(current.withColumnRenamed("vol", "volume_sm"))
     return compacted.read()
@@ -34,14 +34,14 @@ def merge_volume_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     current = work.table("volumes", columns(VOLUME_VERSION, outcome=TEXT), key=["nm_id"])
     current.replace(volumes.current_versions(work.read_volumes()).withColumn("outcome", F.lit("unchanged")))
-    merge_volumes(work.read("volume_updates"), current, work.table("set_aside", VOLUME_VERSION), "volume_updates")
+    merge_volumes(work.read("volume_updates"), current, work.folder("set_aside", VOLUME_VERSION), "volume_updates")
     return current.read()
 
 
 def volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored versions and updates into a table of each product's periods of unchanged volume."""
     work = Workspace(spark, data_dir)
-    history = work.table("history", volumes.VOLUME_PERIOD)
+    history = work.folder("history", volumes.VOLUME_PERIOD)
     history.replace(volumes.validity_periods(volumes.with_updates(work.read_volumes(), work.read("volume_updates"))))
     return history.read()
 

@@ -1,5 +1,6 @@
 """The inputs and the fresh output folder of one query."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from stowline.schemas import MESSAGE_ID, REJECTED_MESSAGE
 from stowline.scratch import new_folder
 from stowline.sources.datasets import DATASETS, dataset_path, read_dataset
 from stowline.sources.feeds import FolderFeed
+from stowline.sources.folders import Folder
 from stowline.sources.replay import TimedReplay, replay_in_batches
 from stowline.sources.tables import Table
-from stowline.streaming.runner import ITEM_PACE, Run
+from stowline.streaming.runner import Run
 from stowline.streaming.service import Job
 from stowline.streaming.settings import read_jobs, write_settings
 
@@ -32,7 +34,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.folder = new_folder(spark)
+        self._output = new_folder(spark)
 
     def input_path(self, name: str) -> str:
         """Where the data folder keeps a table."""
@@ -47,28 +49,34 @@ class Workspace:
         return self.read("product_volumes")
 
     def feed(self, name: str, batches: int = SEVERAL_BATCHES) -> FolderFeed:
-        """A table of the data folder as a feed of about so many batches, or of more if it is large."""
+        """A table of the data folder as a feed that Spark reads in at most so many triggers."""
         return replay_in_batches(self.spark, self.input_path(name), name, DATASETS[name], batches)
 
-    def feed_at_once(self, name: str) -> FolderFeed:
-        """A table of the data folder as a feed of exactly one batch."""
-        return FolderFeed(self.input_path(name), name, DATASETS[name])
-
     def replay(self, name: str, cuts: Sequence[str]) -> TimedReplay:
         """A topic of the data folder as a feed that is delivered period by period."""
         return TimedReplay(read_for_parsing(self.spark, self.data_dir, name), name, cuts)
 
     def path(self, name: str) -> str:
         """A place in the output folder."""
-        return f"{self.folder}/{name}"
+        return f"{self._output}/{name}"
+
+    def folder(self, name: str, schema: StructType) -> Folder:
+        """A plain Parquet folder in the output folder."""
+        return Folder(self.spark, self.path(name), schema)
+
+    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
+        """A table for upserts and atomic writes in the output folder."""
+        return Table(self.spark, self.path(name), schema, key)
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = (), partition_by: str | None = None) -> Table:
-        """A table in the output folder."""
-        return Table(self.spark, self.path(name), schema, key, partition_by)
+    def catalog_copy(self, name: str) -> str:
+        """Store a table of the data folder as an ordinary table of Spark's catalog, and return its name there."""
+        table = f"{name}_{uuid.uuid4().hex}"
+        self.read(name).write.option("path", self.path(name)).saveAsTable(table, "parquet")
+        return table
 
-    def rejects(self) -> Table:
+    def rejects(self) -> Folder:
         """The table of rejected messages."""
-        return self.table("rejects", REJECTED_MESSAGE)
+        return self.folder("rejects", REJECTED_MESSAGE)
 
     def run(self, job: str, version: str = "v1") -> Run:
         """A job's progress in the output folder."""
@@ -77,7 +85,7 @@ class Workspace:
     def job_settings(self, kind: str, topic: str) -> dict:
         """The settings of an ingestion job that reads a topic of the data folder and writes to the output folder.
 
-        A stored topic is all backlog, so each core gets as many messages as the live main job takes in all.
+        A stored topic is all backlog, so it is taken as one batch.
         """
         return {
             "name": kind,
@@ -86,7 +94,7 @@ class Workspace:
             "destination": self.path(f"{kind}/loads"),
             "rejects": self.path(f"{kind}/rejects"),
             "checkpoint_root": self.path("checkpoints"),
-            "batch_cap": ITEM_PACE.batch_cap * self.spark.sparkContext.defaultParallelism,
+            "batch_cap": None,
         }
 
     def jobs(self, *settings: dict) -> list[Job]:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stowline.schemas import TEXT, columns
-from stowline.sources.sinks import Sink, check_columns, check_load_name, fit_to, no_rows
-
-LOAD_COLUMN = "load_name"
+from stowline.functions.defaults import default_literal
+from stowline.sources.files import Location
+from stowline.sources.folders import add_files
+from stowline.sources.sinks import Sink, check_columns, fit_to, no_rows
 
 
 class CatalogTable(Sink):
-    """A catalog table with the columns of `schema`.
+    """A catalog table with the columns of `schema` and no bookkeeping columns.
 
-    Any such table or view can be read. One that jobs append to is partitioned by a further column,
-    `LOAD_COLUMN`; it is created at `path`, or without one in Spark's warehouse folder.
+    Any such table or view can be read. Jobs append to a Parquet table, partitioned or not, whoever made it, by
+    adding files to its folder. An absent one is created at `path`, or without one in Spark's warehouse folder.
     """
 
     def __init__(self, spark: SparkSession, name: str, schema: StructType, path: str | None = None):
@@ -21,7 +21,8 @@ class CatalogTable(Sink):
         self.name = name
         self.schema = schema
         self.path = path
-        self._prepared = False
+        self._folder: Location | None = None
+        self._partition_by: list[str] = []
 
     def address(self) -> str:
         """What tells this table from all others."""
@@ -29,22 +30,39 @@ class CatalogTable(Sink):
         return ".".join([*defaults[: 2 - self.name.count(".")], self.name]).lower()
 
     def prepare(self) -> None:
-        """Create the table if it is absent, and raise if it has other columns than `schema`."""
-        if self._prepared:
+        """Create the table if it is absent, and raise if it has other columns than `schema` or takes no plain files."""
+        if self._folder:
             return
-        stored = columns(self.schema, **{LOAD_COLUMN: TEXT})
-        writer = no_rows(self.spark, stored).write.format("parquet").partitionBy(LOAD_COLUMN).mode("ignore")
+        writer = no_rows(self.spark, self.schema).write.format("parquet").mode("ignore")
         (writer.option("path", self.path) if self.path else writer).saveAsTable(self.name)
-        check_columns(stored, self.spark.table(self.name).schema, self.name)
-        self._prepared = True
+        check_columns(self.schema, self.spark.table(self.name).schema, self.name)
+        stored = self.spark.catalog.listColumns(self.name)
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        storage = details.get("Serde Library" if details.get("Provider") == "hive" else "Provider", "")
+        if "parquet" not in storage.lower() or any(column.isBucket for column in stored):
+            raise ValueError(f"{self.name} must be a Parquet table without buckets to be appended to")
+        self._partition_by = [column.name for column in stored if column.isPartition]
+        self._folder = Location(self.spark, details["Location"])
 
     def append(self, rows: DataFrame, load: str) -> None:
-        """Add `rows` as the partition `load`, which the catalog lists only once all its files are written."""
+        """Add `rows` as further files. Stored rows are neither read nor rewritten."""
         check_columns(rows.schema, self.schema, self.name)
-        check_load_name(load)
         self.prepare()
-        partition = f"{self.name} PARTITION ({LOAD_COLUMN} = '{load}')"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {partition} IF NOT EXISTS SELECT * FROM {{rows}}", rows=rows)
+        add_files(self._folder, rows, self._partition_by, load)
+        if self._partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
+    def add_missing_columns(self) -> None:
+        """Give the stored table the columns that `schema` has at its end. Stored rows read as defaults there."""
+        stored = self.spark.table(self.name).schema
+        check_columns(self.schema[: len(stored)], stored, self.name)
+        added = [
+            f"`{field.name}` {field.dataType.simpleString()} DEFAULT {default_literal(field.name, field.dataType)}"
+            for field in self.schema[len(stored) :]
+        ]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(added)})")
 
     def read(self) -> DataFrame:
         """The rows as they are now, including those that other sessions have added."""

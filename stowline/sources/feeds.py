@@ -14,6 +14,9 @@ from stowline.operators.skew import leaves_cores_idle, spread_over_cores
 from stowline.schemas import MESSAGE_ID, TOPIC_RECORD
 from stowline.sources.files import Location
 
+# A generous size for a message in Parquet, which holds a typical one in a quarter of this.
+_STORED_MESSAGE_BYTES = 256
+
 
 class Feed(Protocol):
     """A source that streaming jobs read from its earliest message."""
@@ -21,7 +24,7 @@ class Feed(Protocol):
     topic: str
 
     def stream(self, spark: SparkSession, batch_cap: int | None) -> DataFrame:
-        """The messages, about `batch_cap` at most in a batch. The cap delays messages and drops none."""
+        """The messages, about `batch_cap` at most in a trigger. The cap delays messages and drops none."""
 
     def backlog(self, spark: SparkSession, checkpoint: str, progress: dict) -> int:
         """How many messages were left after a batch, given Spark's `progress` of this source for it."""
@@ -101,8 +104,9 @@ def as_topic_records(broker_rows: DataFrame) -> DataFrame:
 class FolderFeed:
     """A Parquet file, or the Parquet files that appear in a folder or below it.
 
-    A batch is made of whole files: `files_per_batch` if that is given, else as many files like the
-    largest present as stay within the batch cap, and at least one.
+    A trigger takes whole files, and at least one: `files_per_batch` if that is given, else as many files like the
+    largest present as stay within the batch cap. If none is present yet, it goes by their bytes. The ingestion
+    jobs cut a trigger that still exceeds the cap into several batches.
     """
 
     path: str
@@ -119,8 +123,10 @@ class FolderFeed:
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if Location(spark, self.path).is_file():
             return self._stream_file(spark, reader)
-        if self.files_per_batch or batch_cap:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch or self._files_within(spark, batch_cap))
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif batch_cap:
+            reader = reader.options(**self._limit_for(spark, batch_cap))
         # By default Spark ignores a file dated a week before the newest one, however late it arrives.
         return reader.option("maxFileAge", "36500d").parquet(self.path)
 
@@ -145,9 +151,11 @@ class FolderFeed:
             return spread_over_cores(records, MESSAGE_ID.names)
         return records
 
-    def _files_within(self, spark: SparkSession, batch_cap: int) -> int:
+    def _limit_for(self, spark: SparkSession, batch_cap: int) -> dict[str, int]:
         largest = self.stored(spark).groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
-        return max(1, batch_cap // (largest or batch_cap))
+        if largest:
+            return {"maxFilesPerTrigger": max(1, batch_cap // largest)}
+        return {"maxBytesPerTrigger": batch_cap * _STORED_MESSAGE_BYTES}
 
 
 def _file_address(name: str) -> Column:

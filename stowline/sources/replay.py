@@ -13,26 +13,25 @@ from stowline.sources.datasets import read_declared
 from stowline.sources.feeds import FolderFeed
 from stowline.sources.files import Location
 
-# Smaller files cost more to open than reading them in parallel saves.
-_MIN_ROWS_PER_FILE = 5000
-# Bounds a batch by what the cluster can stage, so that progress through a large table is saved as it is made.
-_MAX_FILES_PER_CORE = 4
+# Small enough for a batch of a copied table to have a file for each of many tasks.
+_ROWS_PER_FILE = 5000
+_MAX_FILES_PER_BATCH = 1000
 
 
 def replay_in_batches(spark: SparkSession, path: str, topic: str, schema: StructType, batches: int) -> FolderFeed:
-    """A feed that delivers all rows at `path` in about `batches` batches, or in more if they would be too large.
+    """A feed that delivers all rows at `path` in at most `batches` batches, whatever the size of table and cluster.
 
     A table of enough files is read where it lies. One of fewer is first copied into smaller files.
     """
     rows = read_declared(spark, path, schema)
-    cores, file_count = spark.sparkContext.defaultParallelism, len(rows.inputFiles())
+    file_count = len(rows.inputFiles())
     if file_count < batches:
         batch_rows = max(1, math.ceil(rows.count() / batches))
-        file_rows = math.ceil(batch_rows / min(cores, math.ceil(batch_rows / _MIN_ROWS_PER_FILE)))
+        file_rows = math.ceil(batch_rows / min(_MAX_FILES_PER_BATCH, math.ceil(batch_rows / _ROWS_PER_FILE)))
         path = new_folder(spark)
         rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
         file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return FolderFeed(path, topic, schema, min(math.ceil(file_count / batches), cores * _MAX_FILES_PER_CORE))
+    return FolderFeed(path, topic, schema, math.ceil(file_count / batches))
 
 
 class TimedReplay:

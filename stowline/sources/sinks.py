@@ -1,4 +1,4 @@
-"""What Parquet, catalog and database tables have in common as the destinations of jobs."""
+"""What folders and Parquet, catalog and database tables have in common as the destinations of jobs."""
 
 import re
 from abc import ABC, abstractmethod
@@ -16,6 +16,7 @@ class Sink(ABC):
     whatever a crash left in doubt.
     """
 
+    spark: SparkSession
     schema: StructType
 
     @abstractmethod
@@ -28,7 +29,7 @@ class Sink(ABC):
 
     @abstractmethod
     def append(self, rows: DataFrame, load: str) -> None:
-        """Add `rows`, all or none of them, unless a load of this name was already added."""
+        """Add `rows` unless a load of this name was already added. Repeating one that broke off completes it."""
 
     @abstractmethod
     def read(self) -> DataFrame:

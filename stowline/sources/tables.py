@@ -1,14 +1,11 @@
-"""Parquet tables whose writes are atomic and safe to repeat.
+"""Parquet tables for the jobs that upsert or need a write to appear all at once. Others use a plain `Folder`.
 
-A plain Parquet folder can't tell whether a batch was already appended, and overwriting it destroys
-the old rows before the new ones are safe. So Spark writes every load to a new folder, which counts only
-once an empty marker file names it:
+Spark writes every load to a folder of its own, which counts only once an empty marker file names it:
 
-    <path>/commit=00000007-append-<attempt>-<load>/...parquet
-    <path>/_commits/00000007-append-<attempt>-<load>
+    <path>/commit=00000007-append-<load>/...parquet
+    <path>/_commits/00000007-append-<load>
 
-A write that fails removes its folder again. That of a killed process stays, but is never read. A table
-has one writer at a time.
+A replayed load overwrites whatever a killed process left in its folder. A table has one writer at a time.
 """
 
 import uuid
@@ -20,85 +17,95 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.operators.lookup import lookup
-from stowline.schemas import BOOLEAN, TEXT, columns
+from stowline.schemas import TEXT, columns
 from stowline.sources.files import Location
 from stowline.sources.sinks import Sink, check_columns, check_load_name, fit_to, no_rows
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
-_REMOVED = "_removed"
 # Beyond this many folders, listing them slows every read of a table however small the changes are.
 _MAX_CHANGE_FOLDERS = 1000
 
 
 class Commit(NamedTuple):
-    """A write. `attempt` tells it from any other try at the same load."""
+    """A write."""
 
     number: int
     kind: str
-    attempt: str
     load: str
 
     def __str__(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.attempt}-{self.load}"
+        return f"{self.number:08d}-{self.kind}-{self.load}"
+
+    @classmethod
+    def parse(cls, name: str) -> "Commit":
+        """The commit that a marker is named after."""
+        number, kind, load = name.split("-", 2)
+        return cls(int(number), kind, load)
 
 
 class Markers:
     """The marker files of a table.
 
-    An endless job leaves too many to list for every batch. So each marker is announced by a file named
-    by its number alone, and the folder is listed again only when an unknown number shows up.
+    An endless job leaves too many to list for every batch. So each marker is announced under its number and
+    under its load, and the folder is listed again only when an unknown number shows up.
     """
 
     def __init__(self, folder: Location):
         self._folder = folder
-        self._known: list[Commit] = []
-
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        if self._announcement(len(self._known) + 1).exists():
-            markers = [name.split("-", 3) for name in self._folder.names() if "-" in name]
-            self._known = [Commit(int(number), *rest) for number, *rest in markers]
-        return list(self._known)
+        self._live: list[Commit] = []
+
+    def commits(self) -> Sequence[Commit]:
+        """The last replacement and the writes since, oldest first."""
+        if (self._folder / f"{self._next_number():08d}").exists():
+            self._live = []
+            for name in self._folder.names():
+                if "-" in name:
+                    self._remember(Commit.parse(name))
+        return self._live
+
+    def following(self, kind: str, load: str) -> Commit:
+        """The commit that would come next."""
+        self.commits()
+        return Commit(self._next_number(), kind, load)
+
+    def find(self, load: str) -> list[Commit]:
+        """The finished write of this name, however old, if there is one."""
+        tries = (self._folder / f"loads/{load}").names()
+        return [Commit.parse(name) for name in tries if (self._folder / name).exists()]
 
     def add(self, commit: Commit) -> None:
         """Mark the next write as finished."""
-        if len(self.commits()) >= commit.number:
+        if commit != self.following(commit.kind, commit.load):
             raise RuntimeError(f"Another writer changed {self._folder.path}; the load {commit.load} was not committed")
-        announcement = self._announcement(commit.number)
-        if not announcement.exists():
-            announcement.create()
-        (self._folder / str(commit)).create()
-        self._known.append(commit)
+        for name in (f"{commit.number:08d}", f"loads/{commit.load}/{commit}", str(commit)):
+            if not (self._folder / name).exists():
+                (self._folder / name).create()
+        self._remember(commit)
+
+    def _next_number(self) -> int:
+        return self._live[-1].number + 1 if self._live else 1
 
-    def _announcement(self, number: int) -> Location:
-        return self._folder / f"{number:08d}"
+    def _remember(self, commit: Commit) -> None:
+        if commit.kind == REPLACE:
+            self._live = []
+        self._live.append(commit)
 
 
 class Table(Sink):
     """A Parquet table at `path`.
 
-    `key` is needed only for upserts. With `partition_by`, which must be the schema's last column, each
-    write is divided into one folder per value. Every `compact_every` writes, an upsert checks whether
-    the changes have outgrown the rest of the table, and if so rewrites it in one piece.
+    `key` is needed only for upserts. Every `compact_every` writes, an upsert checks whether the changes have
+    outgrown the rest of the table, and if so rewrites it in one piece.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str] = (),
-        partition_by: str | None = None,
-        compact_every: int = 32,
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = (), compact_every: int = 32
     ):
-        if partition_by not in (None, schema.names[-1]):
-            raise ValueError(f"The partition column {partition_by} must be the last one")
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = schema
         self.key = list(key)
-        self.partition_by = partition_by
         self.compact_every = compact_every
         self._markers = Markers(self.location / "_commits")
         self._written: list[Commit] = []
@@ -108,29 +115,22 @@ class Table(Sink):
         """What tells this table from all others."""
         return self.location.qualified()
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
+    def commits(self) -> Sequence[Commit]:
+        """The last replacement and the writes since, oldest first."""
         return self._markers.commits()
 
     def has(self, load: str) -> bool:
         """Whether a write of this name has finished."""
-        return any(commit.load == load for commit in self.commits())
+        return bool(self._markers.find(load))
 
     def prepare(self) -> None:
         """Raise if the stored files have other columns than `schema`. An empty table needs no creating."""
         latest = self.commits()[-1:]
-        if not latest or latest == self._written[-1:] or not self._scan(latest).inputFiles():
-            return
-
-        def in_files(schema: StructType) -> StructType:
-            return StructType([field for field in schema if field.name not in (_REMOVED, self.partition_by)])
-
-        stored = self.spark.read.parquet(self._folder(*latest)).schema
-        check_columns(in_files(self.schema), in_files(stored), self.location.path)
+        if latest and latest != self._written[-1:]:
+            check_columns(self.schema, self.spark.read.parquet(self._folder(*latest)).schema, self.location.path)
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add `rows`. Stored rows are neither read nor rewritten."""
-        check_columns(rows.schema, self.schema, self.location.path)
         self._commit(rows, APPEND, load)
 
     def replace(self, rows: DataFrame, load: str | None = None) -> None:
@@ -138,28 +138,23 @@ class Table(Sink):
 
         Raises if another writer has committed since the last `read`, as those rows would be lost.
         """
-        check_columns(rows.schema, self.schema, self.location.path)
         self._commit(rows, REPLACE, load or uuid.uuid4().hex)
         self._remove_own_outdated_folders()
 
-    def upsert(self, rows: DataFrame, load: str, removed: DataFrame | None = None) -> None:
-        """Put `rows` in place of all stored rows that share a key with them or with `removed`.
+    def upsert(self, rows: DataFrame, load: str) -> None:
+        """Put `rows` in place of all stored rows that share a key with them.
 
         Only the changes are written, so the cost doesn't grow with the table. Keys must not be null.
         """
         if not self.key:
             raise ValueError(f"{self.location.path} has no key to upsert by")
-        check_columns(rows.schema, self.schema, self.location.path)
-        if removed is not None:
-            rows = rows.unionByName(removed.select(*self.key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         self._commit(rows, UPSERT, load)
         if self._changes_have_outgrown_rest():
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one folder of evenly sized files."""
-        rows = self.read()
-        self.replace(rows if self.partition_by else rows.hint("rebalance"))
+        self.replace(self.read().hint("rebalance"))
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows as they are now; later writes don't show in the result.
@@ -167,70 +162,58 @@ class Table(Sink):
         `narrow` may filter by key columns. It is applied before upserts are resolved, so that reading
         a few keys shuffles only those.
         """
-        live = self._live_commits()
+        live = self.commits()
         self._read_up_to = live[-1].number if live else 0
         if not live:
             return no_rows(self.spark, self.schema)
         rows = narrow(self._scan(live))
-        upserts = [commit for commit in live[1:] if commit.kind == UPSERT]
-        if upserts:
+        if upserts := [commit for commit in live[1:] if commit.kind == UPSERT]:
             if not self.key:
                 raise ValueError(f"{self.location.path} holds upserts and can't be read without its key")
             changes = self._scan(upserts)
             newest = narrow(changes).groupBy(*self.key).agg(F.max("_number").alias("_newest"))
             rows = lookup(rows, newest, self.key, at_most=changes.count()).where("_number >= coalesce(_newest, 0)")
-        return fit_to(self, rows.where(F.isnull(_REMOVED)))
+        return fit_to(self, rows)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one append added; none if it never finished."""
-        appends = [commit for commit in self.commits() if commit.load == load]
+        appends = self._markers.find(load)
         return fit_to(self, self._scan(appends)) if appends else no_rows(self.spark, self.schema)
 
-    def _live_commits(self) -> list[Commit]:
-        """The last replacement and the writes since."""
-        commits = self.commits()
-        return commits[max((index for index, commit in enumerate(commits) if commit.kind == REPLACE), default=0) :]
-
     def _folder(self, commit: Commit) -> str:
         return f"{self.location.path}/commit={commit}"
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows that `commits` wrote, each with its commit's `_number`."""
         return (
-            self.spark.read.schema(columns(self.schema, **{_REMOVED: BOOLEAN}, commit=TEXT))
+            self.spark.read.schema(columns(self.schema, commit=TEXT))
             .option("basePath", self.location.path)
             .parquet(*[self._folder(commit) for commit in commits])
             .withColumn("_number", F.expr("int(substring_index(`commit`, '-', 1))"))
         )
 
     def _commit(self, rows: DataFrame, kind: str, load: str) -> None:
+        check_columns(rows.schema, self.schema, self.location.path)
         check_load_name(load)
         if self.has(load):
             return
         self.prepare()
-        commit = Commit(len(self.commits()) + 1, kind, uuid.uuid4().hex[:12], load)
+        commit = self._markers.following(kind, load)
         follows_last_read = self._read_up_to == commit.number - 1
         if kind == REPLACE and self._read_up_to is not None and not follows_last_read:
             raise RuntimeError(f"Another writer changed {self.location.path} since it was read; it was not replaced")
-        self._write_new_folder(rows, self._folder(commit))
+        try:
+            rows.write.mode("overwrite").parquet(self._folder(commit))
+        except Exception:
+            Location(self.spark, self._folder(commit)).remove()
+            raise
         self._markers.add(commit)
         self._written.append(commit)
         if follows_last_read:
             self._read_up_to = commit.number
 
-    def _write_new_folder(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write
-        if self.partition_by:
-            # Rebalancing gives few files per value, yet splits a value that holds many rows.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        try:
-            writer.parquet(folder)
-        except Exception:
-            Location(self.spark, folder).remove()
-            raise
-
     def _changes_have_outgrown_rest(self) -> bool:
-        live = self._live_commits()
+        live = self.commits()
         if len(live) % self.compact_every:
             return False
         rest, *changes = [Location(self.spark, self._folder(commit)).size() for commit in live]

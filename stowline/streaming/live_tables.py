@@ -1,6 +1,8 @@
 """Tables that follow a feed as it runs.
 
-None uses a watermark: a message counts however late it comes, and revises the rows it belongs to.
+None uses a watermark: a message counts however late it comes, and revises the rows it belongs to. A batch costs
+the same however long a job has run: it either rewrites the partitions of a `Folder` that it touches, or takes
+its rows from Spark's state and only writes them to a `Table`, which is keyed by its first column.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +17,12 @@ from stowline.plans.items import accepted_messages, clean_messages, enrich, is_d
 from stowline.plans.volumes import current_versions, is_complete
 from stowline.schemas import DOUBLE, ITEM_EVENT, LONG, MESSAGE_ID, TEXT, TIME, VOLUME_VERSION, columns, pick
 from stowline.sources.feeds import Feed
+from stowline.sources.folders import Folder
 from stowline.sources.sinks import Sink, append_any, fit_to
 from stowline.sources.tables import Table
-from stowline.streaming.loading import VolumeReader
 from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, start_batches
+from stowline.streaming.volumes import VolumeLookup, VolumeSource
 
-# Each table is keyed by its first column.
 HOURLY_INTAKE = columns(hour_start=TIME, state_id=TEXT, row_count=LONG, total_volume=DOUBLE, surplus_rows=LONG)
 ERROR_WINDOW = columns(
     window_start=TIME,
@@ -40,17 +42,23 @@ HOT_PRODUCT = columns(nm_id=LONG, est_messages=LONG, total_messages=LONG)
 _HOT_PRODUCT_COUNTERS = 10_000
 
 
+def hourly_intake_folder(spark: SparkSession, path: str) -> Folder:
+    """The totals per hour and state, divided by month."""
+    return Folder(spark, path, HOURLY_INTAKE, month=F.trunc(F.to_date("hour_start"), "month"))
+
+
 def start_hourly_intake(
-    spark: SparkSession, feed: Feed, read_volumes: VolumeReader, totals: Table, run: Run, pace: Pace = ITEM_PACE
+    spark: SparkSession, feed: Feed, volumes: VolumeSource, totals: Folder, run: Run, pace: Pace = ITEM_PACE
 ) -> StreamingQuery:
     """Keep the rows, volume and surplus of accepted messages per hour of event time and state."""
+    volume_lookup = VolumeLookup(volumes)
 
     def combine(rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("row_count", "total_volume", "surplus_rows")]
         return rows.groupBy("hour_start", "state_id").agg(*sums)
 
     def handle(batch: Batch) -> None:
-        increment = enrich(batch.rows, read_volumes(), batch.size).selectExpr(
+        increment = enrich(batch.rows, volume_lookup.versions_for(batch.rows), batch.size).selectExpr(
             "hour_start", "state_id", "1 AS row_count", "volume_sm AS total_volume", "is_surplus AS surplus_rows"
         )
         merge_increment(totals, increment, combine, batch.load)
@@ -100,13 +108,18 @@ def start_item_state(spark: SparkSession, feed: Feed, items: Table, run: Run, pa
     return _start_upserts(latest.withColumnRenamed("dt", "last_dt"), items, feed, run, pace)
 
 
-def seed_current_volumes(versions: DataFrame, current: Table) -> None:
+def current_volumes_folder(spark: SparkSession, path: str, buckets: int = 16) -> Folder:
+    """The current volumes, divided into `buckets` by a hash of the product. A stored table must keep its number."""
+    return Folder(spark, path, CURRENT_VOLUME, **{f"bucket_of_{buckets}": F.pmod(F.xxhash64("nm_id"), buckets)})
+
+
+def seed_current_volumes(versions: DataFrame, current: Folder) -> None:
     """Fill a new table of current volumes from the versioned one. A table that was seeded before stays as it is."""
     current.replace(current_versions(versions).withColumn("updates_seen", F.lit(0).cast("long")), "seed")
 
 
 def start_volume_upserts(
-    spark: SparkSession, feed: Feed, current: Table, set_aside: Sink, run: Run, pace: Pace = ITEM_PACE
+    spark: SparkSession, feed: Feed, current: Folder, set_aside: Sink, run: Run, pace: Pace = ITEM_PACE
 ) -> StreamingQuery:
     """Keep the table of current volumes up to date from changes that come late, twice and out of order."""
 

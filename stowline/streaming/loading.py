@@ -1,27 +1,30 @@
 """The two ingestion jobs, and the frame in which further feeds can be loaded the same way."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.operators.conform import accepted, keep_rejected_payloads, refuse, rejected
-from stowline.plans.items import clean_messages, enrich
+from stowline.operators.conform import accepted, fill_defaults, keep_rejected_payloads, refuse, rejected
+from stowline.operators.sequences import with_position
+from stowline.plans.items import STAGED_COLUMNS, clean_messages, enrich
 from stowline.plans.pairs import clean_pairs, self_match
-from stowline.schemas import MESSAGE_ID
+from stowline.schemas import ITEM_EVENT, MESSAGE_ID
+from stowline.scratch import staged, staged_in_files
 from stowline.sources.feeds import Feed
 from stowline.sources.sinks import Sink, append_any, fit_to
 from stowline.streaming.runner import ITEM_PACE, PAIR_PACE, Batch, Pace, Run, start_batches
+from stowline.streaming.volumes import VolumeLookup, VolumeSource
 
-# Returns the volume table as it is now. A DataFrame would keep showing the files that it first listed.
-VolumeReader = Callable[[], DataFrame]
 # Turns topic records into the rows of `conform`.
 Cleaning = Callable[[DataFrame], DataFrame]
 # Gets a batch's accepted rows, staged, and a bound on their number, and adds the destination's other columns.
 Completion = Callable[[DataFrame, int], DataFrame]
 
+_ARRIVAL = ("msg_time", *MESSAGE_ID.names)
+
 _log = logging.getLogger(__name__)
 
 
@@ -32,22 +35,31 @@ class RejectedMessageError(ValueError):
 def start_enrichment(
     spark: SparkSession,
     feed: Feed,
-    read_volumes: VolumeReader,
+    volumes: VolumeSource,
     destination: Sink,
     rejects: Sink | None,
     run: Run,
     pace: Pace = ITEM_PACE,
+    *,
+    fields: Sequence[str] = tuple(STAGED_COLUMNS),
 ) -> StreamingQuery:
     """The main job: clean item messages, add each product's current volume and append them.
 
-    The volumes are read afresh for every batch. Besides its 20 columns, the destination may have
-    msg_partition, msg_offset, msg_time and batch_id.
+    Every batch sees the volumes as they then are. `fields` are the message fields that are loaded, and must be
+    those that the destination has; one beyond the usual 18 takes its default for a null and rejects nothing.
+    The destination may also have msg_partition, msg_offset, msg_time and batch_id.
     """
+    if unmatched := set(fields) ^ (set(destination.schema.names) & set(ITEM_EVENT.names)):
+        raise ValueError(f"The loaded fields and the destination's columns differ in {sorted(unmatched)}")
+    volume_lookup = VolumeLookup(volumes)
+
+    def clean(records: DataFrame) -> DataFrame:
+        return fill_defaults(clean_messages(records, fields), set(fields) - STAGED_COLUMNS.keys())
 
     def add_volumes(rows: DataFrame, row_count: int) -> DataFrame:
-        return enrich(rows, read_volumes(), row_count)
+        return enrich(rows, volume_lookup.versions_for(rows), row_count)
 
-    return start_loading(spark, feed, clean_messages, add_volumes, destination, rejects, run, pace)
+    return start_loading(spark, feed, clean, add_volumes, destination, rejects, run, pace)
 
 
 def start_self_match(
@@ -70,11 +82,12 @@ def start_loading(
     """Load a feed batch by batch, each message exactly once.
 
     Without `rejects` the job is strict: a rejected message stops it before any of its batch is written.
+    No `batch_id` has more messages than the cap, whatever files they came in; see `_with_batch_ids`.
     """
     destination.prepare()
 
     def handle(batch: Batch) -> None:
-        rows = batch.rows.withColumn("batch_id", F.lit(batch.number).cast("long"))
+        rows = _with_batch_ids(batch, pace.batch_cap)
         rejected_count = _set_aside(rejected(rows), rejects, batch.load)
         if accepted_count := batch.size - rejected_count:
             destination.append(fit_to(destination, complete(accepted(rows), accepted_count)), batch.load)
@@ -82,7 +95,21 @@ def start_loading(
 
     cleaned = clean(feed.stream(spark, pace.batch_cap))
     storable = refuse(cleaned, destination.refusals(cleaned))
-    return start_batches(keep_rejected_payloads(storable), handle, feed.topic, run, pace)
+    stage = staged if pace.batch_cap else staged_in_files
+    return start_batches(keep_rejected_payloads(storable), handle, feed.topic, run, pace, stage=stage)
+
+
+def _with_batch_ids(trigger: Batch, cap: int | None) -> DataFrame:
+    """The rows with the trigger's number as `batch_id`.
+
+    A trigger beyond the cap is cut, in one pass and in order of arrival, into batches of that size. The ids of
+    the second and later ones are each 2^32 higher, so that they are no other trigger's.
+    """
+    number = F.lit(trigger.number).cast("long")
+    if not cap or trigger.size <= cap:
+        return trigger.rows.withColumn("batch_id", number)
+    numbered = with_position(trigger.rows.withColumn("batch_id", number), ["batch_id"], _ARRIVAL, "position")
+    return numbered.withColumn("batch_id", number + F.shiftleft(F.expr(f"position DIV {cap}"), 32)).drop("position")
 
 
 def _set_aside(messages: DataFrame, rejects: Sink | None, load: str) -> int:

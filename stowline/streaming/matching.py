@@ -1,7 +1,7 @@
 """Confirming the two-field feed against the full feed while both run.
 
 Spark's outer join of two streams needs watermarks, and would lose matches when one feed runs further
-ahead than they allow. Here the ids seen so far are kept in a table, and each batch looks up only those
+ahead than they allow. Here the ids seen so far are kept in a folder by period, and each batch reads only the periods
 near its own messages.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.functions.times import shift_seconds, time_literal, time_slot
+from stowline.functions.times import HOUR, shift_seconds, time_slot
 from stowline.operators.bands import band_join, nearby_slots
 from stowline.operators.lookup import keep_matching
 from stowline.operators.parsing import parse_messages
@@ -17,8 +17,8 @@ from stowline.plans.feed_health import union_feeds
 from stowline.schemas import BOOLEAN, INT, LONG, MESSAGE_ID, PAIR_EVENT, TEXT, TIME, columns
 from stowline.scratch import staged
 from stowline.sources.feeds import Feed
+from stowline.sources.folders import Folder
 from stowline.sources.sinks import fit_to
-from stowline.sources.tables import Table
 from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, start_batches
 
 SEEN_MESSAGE = columns(MESSAGE_ID, PAIR_EVENT, msg_time=TIME, feed=TEXT)
@@ -34,12 +34,18 @@ MATCH = columns(
 )
 
 
+def seen_folder(spark: SparkSession, path: str, period_seconds: int = HOUR) -> Folder:
+    """The ids seen so far, divided into periods of msg_time. A stored table must keep their length."""
+    period = time_slot(F.col("msg_time"), period_seconds)
+    return Folder(spark, path, SEEN_MESSAGE, **{f"period_of_{period_seconds}s": period})
+
+
 def start_matching(
     spark: SparkSession,
     pairs: Feed,
     items: Feed,
-    matches: Table,
-    seen: Table,
+    matches: Folder,
+    seen: Folder,
     run: Run,
     pace: Pace = ITEM_PACE,
     within_seconds: int = 600,
@@ -52,7 +58,7 @@ def start_matching(
     def handle(batch: Batch) -> None:
         # The batch enters `seen` only after its matches are committed, so it never meets itself there.
         if not matches.has(batch.load):
-            earlier = _seen_nearby(seen.read(), batch, within_seconds).withColumn("is_new", F.lit(False))
+            earlier = _seen_nearby(seen, batch, within_seconds).withColumn("is_new", F.lit(False))
             with staged(batch.rows.withColumn("is_new", F.lit(True)).unionByName(earlier)) as messages:
                 matches.append(fit_to(matches, _new_matches(messages, within_seconds)), batch.load)
         seen.append(batch.rows, batch.load)
@@ -62,7 +68,7 @@ def start_matching(
     return start_batches(ids, handle, f"{pairs.topic}+{items.topic}", run, pace)
 
 
-def read_confirmations(matches: Table, seen: Table) -> DataFrame:
+def read_confirmations(matches: Folder, seen: Folder) -> DataFrame:
     """All matches, and one row without item columns for each two-field message that has none so far."""
     pair_id = ["pair_partition", "pair_offset"]
     pairs = _side(seen.read(), "pair").select(*pair_id, "shk_id", "pair_chrt_id")
@@ -71,13 +77,15 @@ def read_confirmations(matches: Table, seen: Table) -> DataFrame:
     return found.unionByName(unconfirmed, allowMissingColumns=True)
 
 
-def _seen_nearby(seen: DataFrame, batch: Batch, seconds: int) -> DataFrame:
-    """The earlier messages that the batch can match. The time range lets Parquet skip all older files."""
+def _seen_nearby(seen: Folder, batch: Batch, seconds: int) -> DataFrame:
+    """The earlier messages that the batch can match."""
     sent = F.col("msg_time")
-    first, last = map(time_literal, batch.rows.agg(F.min(sent).cast(TEXT), F.max(sent).cast(TEXT)).first())
-    in_range = seen.where(sent.between(shift_seconds(first, -seconds), shift_seconds(last, seconds)))
+    earliest = seen.with_partition(batch.rows.select(shift_seconds(sent, -seconds).alias("msg_time")), "first")
+    reach = seen.with_partition(earliest.withColumn("msg_time", shift_seconds(sent, 2 * seconds)), "last")
+    spans = reach.select("first", "last").distinct().collect()
+    periods = {str(period) for first, last in spans for period in range(int(first), int(last) + 1)}
     wanted = batch.rows.select("shk_id", nearby_slots(sent, seconds).alias("slot"))
-    slotted = in_range.withColumn("slot", time_slot(sent, seconds))
+    slotted = seen.read(periods).withColumn("slot", time_slot(sent, seconds))
     return keep_matching(slotted, wanted, ["shk_id", "slot"], at_most=3 * batch.size).drop("slot")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME, columns
 from stowline.sources.feeds import Feed
-from stowline.sources.tables import Table
+from stowline.sources.sinks import Sink
 from stowline.streaming.runner import Run
 
 BATCH_REPORT = columns(
@@ -34,7 +34,7 @@ class ProgressRecorder:
     The last batches before a process is killed may go without a line.
     """
 
-    def __init__(self, query: StreamingQuery, feed: Feed, run: Run, report: Table, interval_seconds: float):
+    def __init__(self, query: StreamingQuery, feed: Feed, run: Run, report: Sink, interval_seconds: float):
         self.query = query
         self.feed = feed
         self.checkpoint = run.checkpoint(feed.topic)

@@ -3,6 +3,7 @@
 import json
 import zlib
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cache
 
@@ -94,16 +95,22 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter, topic: str, run:
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[Batch], None], topic: str, run: Run, pace: Pace, output_mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[Batch], None],
+    topic: str,
+    run: Run,
+    pace: Pace,
+    output_mode: str = "append",
+    stage: Callable[[DataFrame], AbstractContextManager[DataFrame]] = staged,
 ) -> StreamingQuery:
-    """Start passing each batch of `stream` to `handle`, computed once and released afterwards."""
+    """Start passing each batch of `stream` to `handle`, computed once by `stage` and released afterwards."""
 
     @cache
     def stream_id() -> str:
         return json.loads(Location(stream.sparkSession, f"{run.checkpoint(topic)}/metadata").read_text())["id"]
 
-    def stage_and_handle(rows: DataFrame, number: int) -> None:
-        with staged(rows):
+    def stage_and_handle(arrived: DataFrame, number: int) -> None:
+        with stage(arrived) as rows:
             if size := rows.count():
                 handle(Batch(rows, size, number, f"{stream_id()}-{number}"))
         if run.after_batch:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.sources.feeds import Feed
 from stowline.sources.files import Location
+from stowline.sources.folders import Folder
 from stowline.sources.sinks import Sink
 from stowline.sources.tables import Table
 from stowline.streaming.loading import Cleaning, Completion, start_loading
@@ -25,8 +26,8 @@ class Job:
     clean: Cleaning
     complete: Completion
     destination: Sink
-    rejects: Table | None
-    report: Table | None
+    rejects: Sink | None
+    report: Sink | None
     run: Run
     pace: Pace
 
@@ -69,8 +70,11 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job], catch_up: bool = False) -
 
 
 def compact_outputs(jobs: Sequence[Job]) -> None:
-    """Merge the small files that batches leave in the Parquet tables of stopped jobs."""
+    """Merge the small files that batches leave in the folders and Parquet tables of stopped jobs."""
     for job in jobs:
         for table in job.outputs().values():
             if isinstance(table, Table):
                 table.compact()
+            elif isinstance(table, Folder) and table.location.exists():
+                table.prepare()
+                table.replace(table.read().hint("rebalance"))

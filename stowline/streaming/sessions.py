@@ -4,27 +4,29 @@ Spark's session windows emit a session only once a watermark has closed it, and
 Here the stored sessions are the state, so a scan of any age can still extend or join them.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.functions.times import shift_seconds
-from stowline.operators.lookup import lookup
+from stowline.functions.times import DAY, shift_seconds, time_slot
 from stowline.operators.sequences import merge_spans
 from stowline.plans.items import is_dated
 from stowline.schemas import DOUBLE, LONG, TIME, columns
-from stowline.scratch import staged
 from stowline.sources.feeds import Feed
+from stowline.sources.folders import Folder
 from stowline.sources.sinks import fit_to
-from stowline.sources.tables import Table
 from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, start_batches
 
-SESSION_KEY = ("employee_id", "first_dt")
 SESSION = columns(employee_id=LONG, first_dt=TIME, last_dt=TIME, scans=LONG, total_volume=DOUBLE)
 
 
+def sessions_folder(spark: SparkSession, path: str) -> Folder:
+    """The sessions, divided by the numbers of their first and last day, as in `days=19783_19784`."""
+    return Folder(spark, path, SESSION, days=F.concat_ws("_", _day("first_dt"), _day("last_dt")))
+
+
 def start_sessions(
-    spark: SparkSession, loads: Feed, sessions: Table, run: Run, pace: Pace = ITEM_PACE, gap_seconds: int = 600
+    spark: SparkSession, loads: Feed, sessions: Folder, run: Run, pace: Pace = ITEM_PACE, gap_seconds: int = 600
 ) -> StreamingQuery:
     """Group each employee's scans into sessions, which end at a pause of more than `gap_seconds`."""
     scans = (
@@ -35,17 +37,18 @@ def start_sessions(
     return start_batches(scans, lambda batch: _add_scans(batch, sessions, gap_seconds), loads.topic, run, pace)
 
 
-def _add_scans(batch: Batch, sessions: Table, gap_seconds: int) -> None:
-    reach = batch.rows.groupBy("employee_id").agg(
-        shift_seconds(F.min("first_dt"), -gap_seconds).alias("reach_from"),
-        shift_seconds(F.max("last_dt"), gap_seconds).alias("reach_to"),
-    )
-    of_active_employees = sessions.read(lambda rows: lookup(rows, reach, ["employee_id"], "inner", at_most=batch.size))
-    nearby = lookup(of_active_employees, reach, ["employee_id"], "inner", at_most=batch.size).where(
-        "last_dt >= reach_from AND first_dt <= reach_to"
-    )
-    with staged(fit_to(sessions, nearby)) as stored:
-        pieces = batch.rows.withColumn("new_scans", F.lit(1)).unionByName(stored.withColumn("new_scans", F.lit(0)))
-        with staged(merge_spans(pieces, ["employee_id"], "first_dt", "last_dt", gap_seconds)) as merged:
-            absorbed = stored.join(merged, list(SESSION_KEY), "left_anti")
-            sessions.upsert(fit_to(sessions, merged.where("new_scans > 0")), batch.load, removed=absorbed)
+def _add_scans(batch: Batch, sessions: Folder, gap_seconds: int) -> None:
+    """Rewrite the partitions whose days a scan of the batch reaches. A session that holds it spans such a day too."""
+    sessions.prepare()
+    if sessions.has(batch.load):
+        return
+    reached = batch.rows.select(_day("first_dt", -gap_seconds), _day("last_dt", gap_seconds)).distinct().collect()
+    spans = {name: [int(day) for day in name.split("_")] for name in sessions.partitions()}
+    near = [name for name, (first, last) in spans.items() if any(first <= b and a <= last for a, b in reached)]
+    pieces = batch.rows.unionByName(sessions.read(near))
+    merged = merge_spans(pieces, ["employee_id"], "first_dt", "last_dt", gap_seconds)
+    sessions.rewrite(fit_to(sessions, merged), near, batch.load)
+
+
+def _day(time: str, shift: int = 0) -> Column:
+    return time_slot(shift_seconds(F.col(time), shift), DAY)

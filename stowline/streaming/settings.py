@@ -5,10 +5,11 @@ import os
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from stowline import schemas
+from stowline.jobs.loading import dated_folder
 from stowline.jobs.maintenance import EVENT_KEY
 from stowline.plans.items import clean_messages, enrich
 from stowline.plans.pairs import clean_pairs, self_match
@@ -17,18 +18,21 @@ from stowline.sources.database import Database, DatabaseTable
 from stowline.sources.datasets import read_declared
 from stowline.sources.feeds import BrokerFeed, Feed, FolderFeed, Login
 from stowline.sources.files import Location
+from stowline.sources.folders import Folder
 from stowline.sources.sinks import Sink
 from stowline.sources.tables import Table
 from stowline.streaming.loading import Cleaning, Completion
 from stowline.streaming.monitoring import BATCH_REPORT
 from stowline.streaming.runner import ITEM_PACE, PAIR_PACE, Pace, Run
 from stowline.streaming.service import Job, refuse_shared_places
+from stowline.streaming.volumes import VolumeLookup
 
 ENRICH, SELF_MATCH = "enrich", "self_match"
 
 _REQUIRED = ("name", "kind", "source", "destination", "rejects", "checkpoint_root")
-_OPTIONAL = ("version", "batch_cap", "interval_seconds", "traced", "report")
+_OPTIONAL = ("version", "batch_cap", "interval_seconds", "traced", "report", "versioned_volumes")
 _LOGIN = ("user", "password_variable")
+_DATABASE_TABLE = ("column_types", "scratch_schema", "refuse_far_years")
 
 
 class _Kind(NamedTuple):
@@ -75,14 +79,15 @@ def _job(spark: SparkSession, settings: dict) -> Job:
     enriches = settings["kind"] == ENRICH
     _check_names(owner, settings, (*_REQUIRED, "volumes") if enriches else _REQUIRED, _OPTIONAL)
 
-    def side_table(role: str, schema: StructType) -> Table | None:
-        return Table(spark, settings[role], schema) if settings.get(role) else None
+    def side_table(role: str, schema: StructType) -> Sink | None:
+        return _table(spark, settings[role], schema, key=[]) if settings.get(role) else None
 
     columns = kind.traced_columns if settings.get("traced") else kind.columns
+    is_versioned = settings.get("versioned_volumes", True)
     return Job(
         feed=_feed(settings["source"]),
         clean=kind.clean,
-        complete=_enrichment(spark, settings["volumes"]) if enriches else self_match,
+        complete=_enrichment(spark, settings["volumes"], is_versioned) if enriches else self_match,
         destination=_table(spark, settings["destination"], columns, kind.key),
         rejects=side_table("rejects", schemas.REJECTED_MESSAGE),
         report=side_table("report", BATCH_REPORT),
@@ -120,29 +125,28 @@ def _login(settings: dict) -> Login | None:
 
 
 def _table(spark: SparkSession, place: str | dict, schema: StructType, key: Sequence[str]) -> Sink:
-    """`key` is what upserts into the table go by. Its first column also spreads the reads from a database."""
+    """`key` is what upserts into the table go by. Its first column also cuts the reads from a database."""
     if isinstance(place, str):
-        return Table(spark, place, schema, key)
+        table = Table(spark, place, schema, key)
+        return table if table.commits() else Folder(spark, place, schema)
+    if "dated_folder" in place:
+        _check_names("A folder by event date", place, ["dated_folder"])
+        return dated_folder(spark, place["dated_folder"], schema)
     if "url" not in place:
         _check_names("A catalog table", place, ["table"], ["path"])
         return CatalogTable(spark, place["table"], schema, place.get("path"))
-    _check_names("A database table", place, ["url", "table"], [*_LOGIN, "connections", "column_types", "options"])
+    _check_names("A database table", place, ["url", "table"], [*_LOGIN, "connections", "options", *_DATABASE_TABLE])
     connections = place.get("connections", Database.connections)
     database = Database(place["url"], _login(place), connections, extra_options=place.get("options", {}))
-    return DatabaseTable(spark, database, place["table"], schema, key[:1], place.get("column_types"))
+    particulars = {name: place[name] for name in _DATABASE_TABLE if name in place}
+    return DatabaseTable(spark, database, place["table"], schema, key[:1], **particulars)
 
 
-def _enrichment(spark: SparkSession, place: str | dict) -> Completion:
+def _enrichment(spark: SparkSession, place: str | dict, is_versioned: bool) -> Completion:
     """The main job's last step, with the volumes at `place` as they are when a batch is processed."""
-    scratch_schema = place.pop("scratch_schema", None) if isinstance(place, dict) and "url" in place else None
-    table = _table(spark, place, schemas.VOLUME_VERSION, key=["nm_id"])
-
-    def read_volumes(rows: DataFrame) -> DataFrame:
-        if scratch_schema:
-            return table.read_matching(rows, "nm_id", scratch_schema)
-        # A path holds either a table that one of this library's jobs keeps, or plain Parquet files from elsewhere.
-        if isinstance(table, Table) and not table.commits():
-            return read_declared(spark, place, table.schema)
-        return table.read()
-
-    return lambda rows, row_count: enrich(rows, read_volumes(rows), row_count)
+    table = _table(spark, place, schemas.VOLUME_VERSION if is_versioned else schemas.PRODUCT_VOLUME, key=["nm_id"])
+    if isinstance(table, Folder):
+        volumes = VolumeLookup(lambda: read_declared(spark, table.location.path, table.schema))
+    else:
+        volumes = VolumeLookup(table if isinstance(table, DatabaseTable) else table.read)
+    return lambda rows, row_count: enrich(rows, volumes.versions_for(rows), row_count)

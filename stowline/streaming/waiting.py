@@ -1,5 +1,7 @@
 """A variant of the main job that holds events back until their product has been measured."""
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,9 +11,9 @@ from stowline.plans.items import STAGED_COLUMNS, clean_messages, enrich
 from stowline.schemas import ITEM_LOAD, MESSAGE_ID, columns, pick
 from stowline.sources.feeds import Feed
 from stowline.sources.sinks import Sink, append_any, fit_to
-from stowline.sources.tables import REPLACE, Table
-from stowline.streaming.loading import VolumeReader
+from stowline.sources.tables import Table
 from stowline.streaming.runner import ITEM_PACE, Batch, Pace, Run, start_batches
+from stowline.streaming.volumes import VolumeLookup, VolumeSource
 
 WAITING_ITEM = columns(MESSAGE_ID, pick(ITEM_LOAD, STAGED_COLUMNS))
 
@@ -19,7 +21,7 @@ WAITING_ITEM = columns(MESSAGE_ID, pick(ITEM_LOAD, STAGED_COLUMNS))
 def start_measured_enrichment(
     spark: SparkSession,
     feed: Feed,
-    read_volumes: VolumeReader,
+    volumes: VolumeSource,
     destination: Table,
     waiting: Table,
     rejects: Sink,
@@ -30,10 +32,13 @@ def start_measured_enrichment(
 
     The destination needs the columns msg_partition and msg_offset, and may have `outcome`.
     """
+    volume_lookup = VolumeLookup(volumes)
 
     def handle(batch: Batch) -> None:
         if append_any(rejects, rejected(batch.rows), batch.load) < batch.size:
-            left = _load_measured(accepted(batch.rows), batch.size, read_volumes(), destination, batch.load, "at_once")
+            rows = accepted(batch.rows)
+            versions = volume_lookup.versions_for(rows)
+            left = _load_measured(rows, batch.size, versions, destination, batch.load, "at_once")
             waiting.append(fit_to(waiting, left), batch.load)
 
     cleaned = clean_messages(feed.stream(spark, pace.batch_cap))
@@ -46,7 +51,8 @@ def retry_waiting(versions: DataFrame, destination: Table, waiting: Table) -> No
     Call it between batches, for instance from `Run.after_batch`, or while the job is stopped. A retry
     is named by the number of finished ones, so one that broke off half-way is completed, not repeated.
     """
-    load = f"retry-{sum(commit.kind == REPLACE and commit.load.startswith('retry-') for commit in waiting.commits())}"
+    finished = bisect_left(range(2**31), True, key=lambda number: not waiting.has(f"retry-{number}"))
+    load = f"retry-{finished}"
     rows = waiting.read()
     waiting.replace(_load_measured(rows, rows.count(), versions, destination, load, "on_retry"), load)
 

@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from stowline.session import build_session
+from stowline.sources.folders import Folder
 from stowline.sources.tables import Table
 from stowline.streaming.runner import Run
 from tests.odd_data import write_odd_folder
-from tests.support import AS_IF_LARGE, Inbox, settings, write_data_folder
+from tests.support import AS_IF_LARGE, Inbox, settings, split_data_folder, write_data_folder
 
 # Every example runs Spark jobs, so there are few of them, each with many rows.
 hypothesis_settings.register_profile(
@@ -67,6 +68,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_folder(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def many_files_dir(odd_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The edge cases again, each table as a folder of twenty files."""
+    return split_data_folder(odd_dir, tmp_path_factory.mktemp("many_files"), files=20)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
@@ -74,10 +81,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dirs(data_root: Path, odd_dir: str, empty_dir: str) -> dict[str, str]:
+def data_dirs(data_root: Path, odd_dir: str, many_files_dir: str, empty_dir: str) -> dict[str, str]:
     """All data folders by a short name."""
     samples = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
-    return {name: str(data_root / folder) for name, folder in samples.items()} | {"odd": odd_dir, "empty": empty_dir}
+    built = {"odd": odd_dir, "many_files": many_files_dir, "empty": empty_dir}
+    return {name: str(data_root / folder) for name, folder in samples.items()} | built
 
 
 @pytest.fixture
@@ -91,6 +99,17 @@ def table(spark: SparkSession, tmp_path: Path) -> Callable[..., Table]:
     return open_table
 
 
+@pytest.fixture
+def folder(spark: SparkSession, tmp_path: Path) -> Callable[..., Folder]:
+    """Opens a plain Parquet folder by name in the test's own folder."""
+
+    def open_folder(name: str, schema: StructType | str, **divided_by) -> Folder:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return Folder(spark, str(tmp_path / name), declared, **divided_by)
+
+    return open_folder
+
+
 @pytest.fixture
 def inbox(tmp_path: Path) -> Inbox:
     """An empty feed of topic records."""

@@ -108,6 +108,15 @@ def write_data_folder(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def split_data_folder(data_dir: str, folder: Path, files: int) -> str:
+    """A copy of a data folder in which each table's rows are dealt over so many files."""
+    for name, schema in DATASETS.items():
+        rows = pq.read_table(dataset_path(data_dir, name)).to_pylist()
+        for number in range(files):
+            write_file(f"{dataset_path(str(folder), name)}/{number}.parquet", rows[number::files], schema)
+    return str(folder)
+
+
 class Inbox:
     """A folder feed to which a test delivers files; each becomes a batch of its own."""
 
@@ -148,11 +157,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """Compute `rows`, which take no shuffle, and tell how many rows their one scan had to read."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a data folder."""
     with duckdb.connect(config={"threads": 1}) as connection:
         for name in DATASETS:
-            connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
+            path = dataset_path(data_dir, name)
+            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

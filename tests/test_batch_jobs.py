@@ -3,8 +3,9 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from stowline.jobs import loading, maintenance, totals
+from stowline.jobs import loading, maintenance, republishing, totals
 from stowline.jobs.quarantine import QUARANTINED_MESSAGE, check_split, quarantine_faulty
 from stowline.schemas import ARCHIVED_EVENT, ITEM_LOAD, PAIR_LOAD, REJECTED_MESSAGE, TOPIC_RECORD, VOLUME_VERSION
 from tests.support import at, frame, load_row, record, tuples, values
@@ -30,29 +31,28 @@ def versions(spark):
 
 
 @pytest.fixture
-def rejects(table):
-    return table("rejects", REJECTED_MESSAGE)
+def rejects(folder):
+    return folder("rejects", REJECTED_MESSAGE)
 
 
 def payloads_at(*offsets):
     return [(offset, SENT[offset]["msg_value"]) for offset in offsets]
 
 
-def test_an_item_backfill_is_divided_by_date_and_keeps_rejected_payloads(table, records, versions, rejects):
-    destination = table("loads", loading.DATED_ITEM_LOAD, partition_by="event_date")
+def test_an_item_backfill_is_divided_by_date_and_keeps_rejected_payloads(spark, tmp_path, records, versions, rejects):
+    path = str(tmp_path / "loads")
     for _ in range(2):
-        loading.backfill_items(records, versions, destination, rejects)
-    loaded = destination.read()
+        loading.backfill_items(records, versions, loading.dated_folder(spark, path, loading.BACKFILLED_ITEM), rejects)
+    loaded = spark.read.parquet(path)
     assert tuples(loaded, "shk_id", "volume_sm") == [(0, 0.0), (1, 2.5)]
     assert {path.split("/")[-2] for path in loaded.inputFiles()} == {"event_date=1970-01-01", "event_date=2024-03-02"}
     assert tuples(rejects.read(), "msg_offset", "msg_value") == payloads_at(1, 3)
 
 
-def test_a_pair_backfill_doubles_nothing(table, records, rejects):
-    destination = table("pairs", PAIR_LOAD)
+def test_a_pair_backfill_doubles_nothing_for_any_reader(spark, tmp_path, folder, records, rejects):
     for _ in range(2):
-        loading.backfill_pairs(records, destination, rejects)
-    assert values(destination.read(), "shk_id_new") == [0, 1, 3]
+        loading.backfill_pairs(records, folder("pairs", PAIR_LOAD), rejects)
+    assert values(spark.read.parquet(str(tmp_path / "pairs")), "shk_id_new") == [0, 1, 3]
     assert tuples(rejects.read(), "msg_offset", "msg_value") == payloads_at(1)
 
 
@@ -65,7 +65,7 @@ def test_waived_rejects_move_to_the_destination_and_others_stay(table, records,
     assert tuples(rejects.read(), "msg_offset", "msg_value") == payloads_at(1)
 
 
-def test_an_archive_is_appended_once_without_rewriting_earlier_rows(spark, table, versions):
+def test_an_archive_is_appended_once_without_rewriting_earlier_rows(spark, table, versions, no_caching):
     fields = [{"shk_id": 1}, {"shk_id": 1}, {"dt": "x", "wh_id": 5}]
     events = [record(offset, None) | event for offset, event in enumerate(fields)]
     destination, rejects = table("loads", ITEM_LOAD), table("rejects", loading.REJECTED_EVENT)
@@ -118,8 +118,8 @@ def test_a_destination_is_repaired_and_rid_of_repeats_in_place(spark, table, ver
         assert tuples(destination.read(), "nm_id", "volume_sm") == [(10, 1.0), (10, 2.5), (11, 0.0)]
 
 
-def test_an_increment_counts_once_and_a_late_row_on_its_own_date(spark, table):
-    summary = table("summary", totals.SUPPLIER_DAY, key=totals.SUPPLIER_DAY_KEY)
+def test_an_increment_counts_once_and_a_late_row_on_its_own_date(spark, tmp_path):
+    summary = totals.supplier_days_folder(spark, str(tmp_path / "summary"))
     totals.add_to_supplier_days(summary, frame(spark, [load_row(dt=at(5))], ITEM_LOAD), "base")
     increment = frame(spark, [load_row(dt=at(0)), load_row(dt=at(86400))], ITEM_LOAD)
     for _ in range(2):
@@ -142,3 +142,69 @@ def test_a_lost_or_doubled_message_is_reported(records):
         check_split(records, records.where("msg_offset > 0"))
     with pytest.raises(RuntimeError, match="offset 3 of partition 0 was written once too often"):
         check_split(records, records, records.where("msg_offset = 3"))
+
+
+WHOLE_TABLE_JOBS = {
+    "items": lambda records, versions, table, rejects: loading.backfill_items(
+        records, versions, table("loads", ITEM_LOAD), rejects
+    ),
+    "pairs": lambda records, _, table, rejects: loading.backfill_pairs(records, table("pairs", PAIR_LOAD), rejects),
+    "sound_batches": lambda records, versions, table, _: loading.load_sound_batches(
+        records.where("msg_offset = 0"),
+        versions,
+        table("loads", loading.BATCHED_ITEM_LOAD),
+        table("held", TOPIC_RECORD),
+        50,
+        "a",
+    ),
+    "merge": lambda records, versions, table, rejects: maintenance.merge_messages(
+        records, versions, table("loads", ITEM_LOAD, key=maintenance.EVENT_KEY), rejects, "a"
+    ),
+}
+
+
+@pytest.fixture
+def no_caching(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("A table was cached"))
+
+
+@pytest.mark.parametrize("job", WHOLE_TABLE_JOBS)
+def test_a_whole_topic_is_parsed_once_and_never_cached(spark, table, records, versions, rejects, no_caching, job):
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(payload):
+        passed.add(payload == first_payload)
+        return payload
+
+    first_payload = SENT[0]["msg_value"]
+    WHOLE_TABLE_JOBS[job](records.withColumn("msg_value", counted("msg_value")), versions, table, rejects)
+    assert passed.value == 1
+
+
+def test_republishing_twice_doubles_nothing_and_a_changed_payload_is_noticed(spark, folder):
+    events = [record(0, None) | {"shk_id": 2**53 + 1, "ext_ids": "{}"}, record(1, None)]
+    archive = frame(spark, events * 2, ARCHIVED_EVENT)
+    records = folder("records", TOPIC_RECORD)
+    for _ in range(2):
+        republishing.republish(archive, "history", records)
+    payloads = [b'{"shk_id":9007199254740993,"ext_ids":"{}"}', b"{}"]
+    assert tuples(records.read(), "topic", "msg_time_type", "msg_value") == [("history", 0, text) for text in payloads]
+    with pytest.raises(RuntimeError, match="offset 0 of partition 0 didn't come back"):
+        republishing.check_round_trip(archive, records.read().withColumn("msg_value", F.lit(b"{}")))
+
+
+def test_only_closed_dates_with_too_many_files_are_compacted(spark, tmp_path):
+    def files(day):
+        return sorted(tmp_path.glob(f"loads/event_date=2024-03-0{day}/*.parquet"))
+
+    destination = loading.dated_folder(spark, str(tmp_path / "loads"), ITEM_LOAD)
+    destination.append(frame(spark, [load_row(dt=at(86400))], ITEM_LOAD), "already_compact")
+    for load in "abcde":
+        destination.append(frame(spark, [load_row(dt=at(0)), load_row(dt=at(2 * 86400))] * 2, ITEM_LOAD), load)
+    rows, spared = tuples(destination.read()), files(2) + files(3)
+    rewritten = [maintenance.compact_closed_dates(destination, date(2024, 3, 3), rows_per_file=4) for _ in range(2)]
+    assert rewritten == [["2024-03-01"], []]
+    assert 2 <= len(files(1)) <= 3 and files(2) + files(3) == spared
+    assert tuples(spark.read.parquet(str(tmp_path / "loads")).drop("event_date")) == rows
+    assert [path.name for path in tmp_path.iterdir()] == ["loads"]

@@ -1,6 +1,7 @@
 """The two ingestion jobs as streams: batches, restarts, fresh volumes, versions and monitoring."""
 
 import os
+from collections import Counter
 from dataclasses import replace
 from functools import partial
 
@@ -9,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from stowline.operators.conform import TargetColumn, conform
 from stowline.operators.parsing import parse_messages
+from stowline.plans.items import STAGED_COLUMNS
+from stowline.queries.self_match import self_match_stream
 from stowline.schemas import (
     ITEM_LOAD,
     LONG,
@@ -20,6 +23,7 @@ from stowline.schemas import (
     VOLUME_VERSION,
     columns,
 )
+from stowline.sources.catalog import CatalogTable
 from stowline.sources.database import DatabaseTable, embedded_database
 from stowline.streaming.drills import crash_after_batch
 from stowline.streaming.loading import start_enrichment, start_loading, start_self_match
@@ -27,7 +31,7 @@ from stowline.streaming.monitoring import BATCH_REPORT, ProgressRecorder
 from stowline.streaming.releases import Releases
 from stowline.streaming.runner import CATCH_UP, ITEM_PACE, PAIR_PACE, Pace, finish
 from stowline.streaming.waiting import WAITING_ITEM, retry_waiting, start_measured_enrichment
-from tests.support import at, frame, tuples, values
+from tests.support import at, frame, split_data_folder, tuples, values
 
 
 @pytest.fixture
@@ -38,13 +42,13 @@ def volumes(spark, table):
 
 
 @pytest.fixture
-def destination(table):
-    return table("loads", TRACED_ITEM_LOAD)
+def destination(folder):
+    return folder("loads", TRACED_ITEM_LOAD)
 
 
 @pytest.fixture
-def rejects(table):
-    return table("rejects", REJECTED_MESSAGE)
+def rejects(folder):
+    return folder("rejects", REJECTED_MESSAGE)
 
 
 @pytest.fixture
@@ -113,9 +117,10 @@ def test_a_strict_job_stops_at_a_bad_message_before_writing_its_batch(spark, inb
     assert values(destination.read(), "shk_id") == [1]
 
 
-def test_a_time_that_a_database_cant_store_is_rejected_and_blocks_nothing(spark, inbox, volumes, rejects, run):
+def test_a_time_beyond_sql_timestamps_is_rejected_on_request(spark, inbox, volumes, rejects, run):
     inbox.send({"shk_id": 1, "dt": "9999-12-31T20:59:59Z"}, {"dt": "9999-12-31T21:00:00Z"})
-    loads = DatabaseTable(spark, embedded_database(spark), "loads", ITEM_LOAD, split_by=["shk_id"])
+    database = embedded_database(spark)
+    loads = DatabaseTable(spark, database, "loads", ITEM_LOAD, ["shk_id"], {"dt": "TIMESTAMP"}, refuse_far_years=True)
     finish(start_enrichment(spark, inbox.feed, volumes.read, loads, rejects, run, CATCH_UP))
     assert values(loads.read(), "shk_id") == [1]
     assert tuples(rejects.read(), "msg_value", "rejection") == [(b'{"dt": "9999-12-31T21:00:00Z"}', "invalid dt")]
@@ -130,6 +135,47 @@ def test_the_self_match_remembers_nothing_across_batches(spark, inbox, table, re
     assert values(rejects.read(), "msg_offset") == [0]
 
 
+def test_a_file_beyond_the_cap_is_cut_into_batches_that_a_replay_keeps(spark, inbox, folder, rejects, run):
+    inbox.send(*[{"shk_id": 1, "chrt_id": variant} for variant in (-5, 100, 200, 300, 400)])
+    inbox.send({"shk_id": 1, "chrt_id": 500})
+    pairs = folder("pairs", TRACED_PAIR_LOAD)
+    start = partial(start_self_match, spark, inbox.feed, pairs, rejects)
+    assert crash_after_batch(0, start, run, Pace(batch_cap=2))
+    finish(start(run, Pace(batch_cap=2)))
+    matches = [(100, 0, 100), (200, 2**32, 200), (300, 2**32, 200), (400, 2**33, 400), (500, 1, 500)]
+    assert tuples(pairs.read(), "chrt_id", "batch_id", "chrt_id_new") == matches
+
+
+@pytest.mark.parametrize("batch_cap", [None, 50])
+def test_the_self_match_of_a_stored_topic_doesnt_depend_on_its_files(spark, data_dirs, tmp_path, batch_cap):
+    copies = [split_data_folder(data_dirs["small"], tmp_path / str(files), files) for files in (16, 40)]
+    one, sixteen, forty = (tuples(self_match_stream(spark, path, batch_cap)) for path in [data_dirs["small"], *copies])
+    assert one == sixteen == forty
+    sizes = Counter(batch_id for _, _, batch_id, *_ in one)
+    assert max(sizes.values()) == (batch_cap or len(one))
+
+
+def test_fields_must_match_the_columns_which_can_be_added_twice(spark, inbox, volumes, rejects, run, tmp_path):
+    narrow = CatalogTable(spark, "widened", ITEM_LOAD, str(tmp_path / "loads"))
+    wide = CatalogTable(spark, "widened", columns(ITEM_LOAD, wh_id=LONG))
+    start = partial(start_enrichment, spark, inbox.feed, volumes.read, rejects=rejects, run=run, pace=CATCH_UP)
+    fields = [*STAGED_COLUMNS, "wh_id"]
+    inbox.send({"shk_id": 1, "wh_id": 7})
+    finish(start(narrow))
+    with pytest.raises(ValueError, match=r"differ in \['wh_id'\]"):
+        start(narrow, fields=fields)
+    with pytest.raises(ValueError, match="has the columns"):
+        start(wide, fields=fields)
+
+    earlier_files = set(narrow.read().inputFiles())
+    wide.add_missing_columns()
+    wide.add_missing_columns()
+    inbox.send({"shk_id": 2, "wh_id": -7}, {"shk_id": 3})
+    finish(start(wide, fields=fields))
+    assert tuples(wide.read(), "shk_id", "wh_id") == [(1, 0), (2, -7), (3, 0)]
+    assert earlier_files < set(wide.read().inputFiles())
+
+
 def test_a_further_feed_is_loaded_with_its_own_fields_and_sql(spark, inbox, table, rejects, run):
     def clean(records):
         return conform(parse_messages(records, columns(grams=LONG)), [TargetColumn("grams", LONG, limits=(0, 9999))])

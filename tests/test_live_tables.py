@@ -6,12 +6,15 @@ from functools import partial
 import pytest
 
 from stowline.schemas import ITEM_LOAD, TOPIC_RECORD, VOLUME_VERSION
+from stowline.sources.folders import Folder
 from stowline.streaming import archive, live_tables, matching, sessions
 from stowline.streaming.drills import catch_up_across_crash
 from stowline.streaming.runner import CATCH_UP, finish, start_batches
-from tests.support import Inbox, at, frame, load_row, tuples, values
+from tests.support import Inbox, at, frame, load_row, tuples, values, write_file
 
 YEAR = 365 * 86400
+# The numbers since 1970 of the day and the hour that `at(0)` lies in.
+FIRST_DAY, FIRST_HOUR = 19_783, 474_804
 
 
 def test_an_archive_keeps_every_byte_once_and_can_be_replayed(spark, inbox, run, table, tmp_path):
@@ -38,7 +41,7 @@ def test_a_payload_resent_a_year_later_and_after_a_restart_is_dropped(spark, inb
     assert values(unique.read(), "msg_value") == [b'{"a": 1}', b'{"a":1}', b'{"a":2}']
 
 
-def test_a_late_event_revises_its_hour_and_leaves_the_hours_other_states(spark, inbox, run, table):
+def test_a_late_event_revises_its_hour_and_leaves_the_hours_other_states(spark, inbox, run, tmp_path):
     def event(time, state):
         return {"dt": time, "state_id": state, "nm_id": 10}
 
@@ -48,7 +51,7 @@ def test_a_late_event_revises_its_hour_and_leaves_the_hours_other_states(spark,
     inbox.send(event("2020-01-01T09:00", "NEW"), event("2020-01-01T09:30", "PUT"))
     inbox.send(event("2024-03-01T09:00", "NEW"), event(None, "NEW"))
     inbox.send(event("2020-01-01T09:59:59", "NEW"))
-    totals = table("hours", live_tables.HOURLY_INTAKE, key=["hour_start"])
+    totals = live_tables.hourly_intake_folder(spark, str(tmp_path / "hours"))
     catch_up_across_crash(partial(live_tables.start_hourly_intake, spark, inbox.feed, read_volumes, totals), run)
     old = datetime(2020, 1, 1, 12)
     assert tuples(totals.read()) == [(old, "NEW", 2, 5.0, 0), (old, "PUT", 1, 2.5, 0), (at(0), "NEW", 1, 2.5, 0)]
@@ -76,7 +79,8 @@ def test_stale_volume_updates_are_counted_but_change_nothing(spark, run, table,
     updates.deliver((1, 5.0, at(10)))
     updates.deliver((1, 9.0, at(5)), (3, None, at(0)), (None, 1.0, at(0)))
     updates.deliver((2, 1.0, None))
-    current, set_aside = table("volumes", live_tables.CURRENT_VOLUME, key=["nm_id"]), table("aside", VOLUME_VERSION)
+    current = live_tables.current_volumes_folder(spark, str(tmp_path / "volumes"))
+    set_aside = table("aside", VOLUME_VERSION)
     for _ in range(2):
         live_tables.seed_current_volumes(frame(spark, [(1, 1.0, at(0)), (2, 2.0, at(0))], VOLUME_VERSION), current)
         catch_up_across_crash(partial(live_tables.start_volume_upserts, spark, updates.feed, current, set_aside), run)
@@ -93,22 +97,85 @@ def test_hot_products_are_found_among_more_products_than_there_are_counters(spar
     assert tuples(hot.read()) == [(1, pytest.approx(150, abs=60), 59_900 + 195)]
 
 
-def test_a_late_scan_bridges_two_sessions(spark, run, table, tmp_path):
+def test_a_late_scan_bridges_two_sessions(spark, run, tmp_path):
     loads = Inbox(tmp_path / "loads", ITEM_LOAD)
     for seconds in ([0, 1801], [1200, 1200], [600], [-600]):
         loads.deliver(*[load_row(employee_id=1, dt=at(second), volume_sm=1.0) for second in seconds])
-    stored = table("sessions", sessions.SESSION, key=sessions.SESSION_KEY)
+    stored = sessions.sessions_folder(spark, str(tmp_path / "sessions"))
     catch_up_across_crash(partial(sessions.start_sessions, spark, loads.feed, stored), run)
     assert tuples(stored.read()) == [(1, at(-600), at(1200), 5, 5.0), (1, at(1801), at(1801), 1, 1.0)]
 
 
 @pytest.mark.parametrize("order", [("pairs", "items"), ("items", "pairs")])
-def test_feeds_are_matched_whichever_runs_a_year_ahead(spark, run, table, tmp_path, order):
+def test_feeds_are_matched_whichever_runs_a_year_ahead(spark, run, folder, tmp_path, order):
     feeds = {name: Inbox(tmp_path / name) for name in order}
-    matches, seen = table("matches", matching.MATCH), table("seen", matching.SEEN_MESSAGE)
+    matches, seen = folder("matches", matching.MATCH), matching.seen_folder(spark, str(tmp_path / "seen"))
     for name, seconds in zip(order, (0, 600)):
         feeds[name].send({"shk_id": 1, "chrt_id": 5}, time=at(seconds))
         feeds[name].send({"shk_id": 1}, time=at(YEAR + 2 * seconds))
         finish(matching.start_matching(spark, feeds["pairs"].feed, feeds["items"].feed, matches, seen, run, CATCH_UP))
     confirmations = matching.read_confirmations(matches, seen)
     assert tuples(confirmations, "pair_offset", "item_offset", "same_variant") == [(0, 0, True), (1, None, None)]
+
+
+def test_a_session_that_grows_past_midnight_leaves_no_piece_behind(spark, run, tmp_path):
+    loads, midnight = Inbox(tmp_path / "loads", ITEM_LOAD), 12 * 3600
+    for scans in ([(1, -300), (2, 5000)], [(1, 900)], [(1, 300)]):
+        loads.deliver(*[load_row(employee_id=employee, dt=at(midnight + second)) for employee, second in scans])
+    stored = sessions.sessions_folder(spark, str(tmp_path / "sessions"))
+    finish(sessions.start_sessions(spark, loads.feed, stored, run, CATCH_UP))
+    assert tuples(spark.read.parquet(stored.location.path), "employee_id", "scans") == [(1, 3), (2, 1)]
+
+
+@pytest.fixture
+def files_read(monkeypatch):
+    """The number of files in each read of a folder from now on."""
+    counts, read = [], Folder.read
+
+    def counting_read(*arguments):
+        rows = read(*arguments)
+        counts.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(Folder, "read", counting_read)
+    return counts
+
+
+@pytest.mark.parametrize("earlier_batches", [10, 1000])
+def test_a_batch_of_scans_reads_one_file_however_many_came_before(spark, run, tmp_path, files_read, earlier_batches):
+    for age in range(earlier_batches):
+        session = (1, at(-86400 * age), at(-86400 * age), 1, 0.0)
+        day = FIRST_DAY - age
+        write_file(tmp_path / f"sessions/days={day}_{day}/0.parquet", [session], sessions.SESSION)
+    loads, stored = Inbox(tmp_path / "loads", ITEM_LOAD), sessions.sessions_folder(spark, str(tmp_path / "sessions"))
+    loads.deliver(load_row(employee_id=1, dt=at(60)))
+    finish(sessions.start_sessions(spark, loads.feed, stored, run, CATCH_UP))
+    assert files_read == [1]
+    assert values(stored.read([f"{FIRST_DAY}_{FIRST_DAY}"]), "scans") == [2]
+
+
+@pytest.mark.parametrize("earlier_batches", [10, 1000])
+def test_a_batch_to_match_reads_two_files_however_many_came_before(
+    spark, run, folder, tmp_path, files_read, earlier_batches
+):
+    for age in range(earlier_batches):
+        message = (0, age, 1, 5, at(-3600 * age), "item")
+        write_file(tmp_path / f"seen/period_of_3600s={FIRST_HOUR - age}/0.parquet", [message], matching.SEEN_MESSAGE)
+    pairs, items = Inbox(tmp_path / "pairs"), Inbox(tmp_path / "items")
+    matches, seen = folder("matches", matching.MATCH), matching.seen_folder(spark, str(tmp_path / "seen"))
+    pairs.send({"shk_id": 1})
+    finish(matching.start_matching(spark, pairs.feed, items.feed, matches, seen, run, CATCH_UP))
+    assert files_read == [2]
+    assert values(matches.read(), "item_offset") == [0]
+
+
+def test_every_volume_update_reads_only_the_one_file_of_its_bucket(spark, run, folder, tmp_path, files_read):
+    updates, set_aside = Inbox(tmp_path / "updates", VOLUME_VERSION), folder("aside", VOLUME_VERSION)
+    current = live_tables.current_volumes_folder(spark, f"{tmp_path}/volumes")
+    versions = frame(spark, [(product, 1.0, at(0)) for product in range(99)], VOLUME_VERSION)
+    live_tables.seed_current_volumes(versions, current)
+    for version in range(1, 5):
+        updates.deliver((7, 2.0, at(version)))
+    finish(live_tables.start_volume_upserts(spark, updates.feed, current, set_aside, run, CATCH_UP))
+    assert files_read == [1] * 4
+    assert len(current.read().inputFiles()) == 16

@@ -1,6 +1,7 @@
 """What every kind of destination guarantees, and the particulars of catalog and database tables."""
 
 import uuid
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -11,8 +12,9 @@ from stowline.schemas import DOUBLE, LONG, TEXT, TIME, columns
 from stowline.sources.catalog import CatalogTable
 from stowline.sources.database import Database, DatabaseTable, embedded_database
 from stowline.sources.feeds import Login
+from stowline.sources.folders import Folder
 from stowline.sources.tables import Table
-from tests.support import failing_once, frame, settings, tuples, values
+from tests.support import failing_once, frame, scanned_rows, settings, tuples, values
 
 NUMBERS = columns(id=LONG)
 
@@ -27,10 +29,11 @@ def name():
     return f"table_{uuid.uuid4().hex}"
 
 
-@pytest.fixture(params=["parquet", "catalog", "database"])
+@pytest.fixture(params=["folder", "parquet", "catalog", "database"])
 def open_sink(request, spark, database, name, tmp_path):
     """Opens the same table anew each time, as a restarted job would."""
     return {
+        "folder": lambda schema: Folder(spark, str(tmp_path / name), schema),
         "parquet": lambda schema: Table(spark, str(tmp_path / name), schema),
         "catalog": lambda schema: CatalogTable(spark, name, schema, str(tmp_path / name)),
         "database": lambda schema: DatabaseTable(spark, database, name, schema, split_by=["id"]),
@@ -68,6 +71,70 @@ def test_awkward_values_come_back_unchanged(spark, open_sink):
         assert tuples(open_sink(schema).read()) == rows
 
 
+def test_far_years_and_non_finite_volumes_come_back_unchanged(spark, open_sink):
+    rows = spark.sql("""
+        SELECT id, CAST(moment AS TIMESTAMP_NTZ), double(volume) AS volume
+        FROM VALUES (1L, '0000-12-31 09:00:00', 'NaN'), (2L, '+10000-01-01 20:59:59', '-Infinity')
+            AS awkward(id, moment, volume)
+    """)
+    open_sink(rows.schema).append(rows, "load")
+    back = open_sink(rows.schema).read().selectExpr("string(moment)", "string(volume)")
+    assert tuples(back) == [("+10000-01-01 20:59:59", "-Infinity"), ("0000-12-31 09:00:00", "NaN")]
+
+
+@pytest.fixture
+def jvm_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+@pytest.mark.parametrize("column_types", [{}, {"moment": "TIMESTAMP"}])
+def test_a_database_stores_times_unshifted_whatever_the_jvms_zone(spark, database, name, jvm_in_new_york, column_types):
+    schema = columns(id=LONG, moment=TIME)
+    texts = ["2024-03-01 12:00:00", *[f"2023-11-05 0{hour}:30:00" for hour in (1, 5, 6)]]
+    if not column_types:
+        # Derby's own TIMESTAMP can't show an hour that the zone it runs in skips, whoever asks.
+        texts.append("2024-03-10 02:30:00")
+    rows = [(number, datetime.fromisoformat(text)) for number, text in enumerate(texts)]
+    table = DatabaseTable(spark, database, name, schema, ["id"], column_types)
+    table.append(frame(spark, rows, schema), "load")
+    stored = spark.read.jdbc(database.url, f'(SELECT "id", CAST("moment" AS VARCHAR(32)) AS kept FROM {name}) texts')
+    assert [text[:19] for _, text in tuples(stored)] == texts
+    assert tuples(table.read()) == rows
+
+
+def test_a_database_is_loaded_and_read_in_bounded_parts_even_with_a_hot_id(spark, database, name):
+    rows = spark.range(300).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id * 1000000 END AS id", "id AS other")
+    small = replace(database, rows_per_read=40, rows_per_transaction=100, connections=99)
+    for _ in range(2):
+        DatabaseTable(spark, small, name, rows.schema, split_by=["id"]).append(rows, "load")
+    back = DatabaseTable(spark, small, name, rows.schema, split_by=["id"]).read()
+    assert tuples(back) == tuples(rows)
+    assert max(values(back.selectExpr("spark_partition_id() AS part").groupBy("part").count(), "count")) <= 40
+    assert spark.read.jdbc(database.url, f"{name}_ledger").count() == 3
+
+
+@pytest.mark.parametrize("partition_by", [[], ["kind"]])
+def test_a_catalog_table_made_by_others_is_appended_to_in_place(spark, name, partition_by):
+    rows = spark.range(4).selectExpr("id", "string(id % 2) AS kind")
+    rows.where("id = 0").write.saveAsTable(name, "parquet", partitionBy=partition_by or None)
+    files = f"SELECT DISTINCT input_file_name() FROM {name}"
+    earlier_files = set(spark.sql(files).collect())
+    for _ in range(2):
+        CatalogTable(spark, name, rows.schema).append(rows.where("id > 0"), "load")
+    assert tuples(spark.table(name)) == tuples(rows)
+    assert earlier_files < set(spark.sql(files).collect())
+
+
+def test_a_catalog_table_of_another_format_is_refused(spark, name):
+    spark.range(1).write.saveAsTable(name, "json")
+    with pytest.raises(ValueError, match="must be a Parquet table"):
+        CatalogTable(spark, name, NUMBERS).prepare()
+
+
 def test_other_columns_are_refused_before_anything_is_written(spark, open_sink):
     open_sink(NUMBERS).append(spark.range(1), "first")
     wider = spark.range(1).selectExpr("id", "id AS other")
@@ -80,7 +147,7 @@ def test_other_columns_are_refused_before_anything_is_written(spark, open_sink):
 
 def test_a_catalog_table_can_be_queried_by_name_and_has_one_address(spark, name):
     CatalogTable(spark, name, NUMBERS).append(spark.range(3), "load")
-    assert tuples(spark.sql(f"SELECT load_name, sum(id) FROM {name} GROUP BY 1")) == [("load", 3)]
+    assert tuples(spark.sql(f"SELECT * FROM {name}")) == [(0,), (1,), (2,)]
     spellings = [name, f"DEFAULT.{name}", f"spark_catalog.default.{name}"]
     assert len({CatalogTable(spark, spelling, NUMBERS).address() for spelling in spellings}) == 1
 
@@ -95,11 +162,13 @@ def test_a_database_table_made_by_others_is_filled_and_no_staging_table_stays(sp
     assert [found.lower() for found in stored if found.lower().startswith(name)] == [name, f"{name}_ledger"]
 
 
-def test_a_database_sends_only_the_matching_rows_and_keeps_no_keys(spark, database, name):
-    table = DatabaseTable(spark, database, name, NUMBERS, split_by=["id"])
+@pytest.mark.parametrize("scratch_schema", ["scratch", None])
+def test_a_database_sends_only_the_matching_rows_and_keeps_no_keys(spark, database, name, scratch_schema):
+    table = DatabaseTable(spark, database, name, NUMBERS, split_by=["id"], scratch_schema=scratch_schema)
     table.append(frame(spark, [(1,), (1,), (2,), (None,)], NUMBERS), "load")
     wanted = frame(spark, [(1,), (1,), (3,), (None,)], NUMBERS)
-    assert values(table.read_matching(wanted, "id", "scratch"), "id") == [1, 1]
+    assert values(table.read_matching(wanted, "id"), "id") == [1, 1]
+    assert scanned_rows(table.read_matching(wanted, "id")) == 2
     assert spark.read.jdbc(database.url, "sys.systables").where("tablename LIKE 'KEYS%'").isEmpty()
 
 

@@ -62,6 +62,14 @@ def test_a_folders_batch_cap_delays_messages_and_drops_none(spark, inbox, run, b
     assert batch_sizes(spark, FolderFeed(inbox.feed.path, "items"), run, batch_cap) == sizes
 
 
+def test_a_job_started_on_an_empty_folder_takes_several_files_at_once(spark, inbox, run):
+    sizes, stream = [], FolderFeed(inbox.feed.path, "items").stream(spark, batch_cap=500_000)
+    for _ in range(3):
+        inbox.send({}, {}, {})
+    finish(start_batches(stream, lambda batch: sizes.append(batch.size), "items", run, CATCH_UP))
+    assert sizes == [9]
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, tmp_path, run):
     write_file(tmp_path / "topic.parquet", [record(offset, {}) for offset in range(10)], TOPIC_RECORD)
     feed = replay_in_batches(spark, str(tmp_path / "topic.parquet"), "items", TOPIC_RECORD, batches=3)

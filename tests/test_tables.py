@@ -16,15 +16,15 @@ def folders(table):
     return sorted(path.name for path in Path(table.location.path).glob("commit=*"))
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_and_removes_those_named(spark, table, either_size):
+def test_an_upsert_replaces_all_rows_of_its_keys(spark, table, either_size):
     stored = table("t", SCHEMA, key=["k"])
     stored.append(frame(spark, [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, "d")], SCHEMA), "base")
-    stored.upsert(frame(spark, [(1, "new"), (4, "e")], SCHEMA), "first", removed=frame(spark, [(3,)], "k long"))
+    stored.upsert(frame(spark, [(1, "new"), (4, "e")], SCHEMA), "first")
     stored.upsert(frame(spark, [(4, "f")], SCHEMA), "second")
     stored.upsert(frame(spark, [(4, "replayed")], SCHEMA), "first")
     stored.append(frame(spark, [(1, "later")], SCHEMA), "more")
-    assert tuples(stored.read()) == [(1, "later"), (1, "new"), (2, "c"), (2, "c"), (4, "f")]
-    assert tuples(stored.read(lambda rows: rows.where("k >= 3"))) == [(4, "f")]
+    assert tuples(stored.read()) == [(1, "later"), (1, "new"), (2, "c"), (2, "c"), (3, "d"), (4, "f")]
+    assert tuples(stored.read(lambda rows: rows.where("k >= 3"))) == [(3, "d"), (4, "f")]
     with pytest.raises(ValueError, match="without its key"):
         table("t", SCHEMA).read()
 
@@ -65,13 +65,14 @@ def test_a_failed_write_clears_its_folder(spark, table):
     assert folders(stored) == stored.commits() == []
 
 
-def test_the_remains_of_a_killed_writer_are_never_read(spark, table, tmp_path):
+def test_the_remains_of_a_killed_writer_are_never_read_and_go_with_the_replay(spark, table, tmp_path):
     stored = table("t", SCHEMA)
-    remains = tmp_path / "t" / f"commit={Commit(1, APPEND, 'killed', 'load')}" / "half.parquet"
+    remains = tmp_path / "t" / f"commit={Commit(1, APPEND, 'load')}" / "half.parquet"
     write_file(remains, [(9, "half")], stored.schema)
     assert stored.read().isEmpty()
     stored.append(frame(spark, [(1, "a")], SCHEMA), "load")
     assert tuples(stored.read()) == [(1, "a")]
+    assert not remains.exists()
 
 
 def test_upserts_are_compacted_only_once_they_outgrow_the_rest(spark, table):
@@ -93,14 +94,7 @@ def test_compacting_merges_files_and_still_remembers_the_loads(spark, table):
     stored.append(rows, "c")
     assert len(stored.read().inputFiles()) == 1
     assert stored.read().count() == 6
-
-
-def test_a_partitioned_table_has_a_folder_per_value(spark, table, tmp_path):
-    rows = frame(spark, [(1, "a"), (2, "b"), (3, "a")], SCHEMA)
-    table("t", SCHEMA, partition_by="v").replace(rows.limit(0))
-    table("t", SCHEMA, partition_by="v").replace(rows)
-    assert sorted(path.name for path in tmp_path.glob("t/commit=*/v=*")) == ["v=a", "v=b"]
-    assert tuples(table("t", SCHEMA, partition_by="v").read()) == tuples(rows)
+    assert [commit.kind for commit in table("t", SCHEMA).commits()] == [REPLACE]
 
 
 @pytest.mark.parametrize("load", ["", "../elsewhere", "it's"])
@@ -112,15 +106,15 @@ def test_unsafe_load_names_are_refused(spark, table, load):
 def test_a_second_writer_is_noticed(spark, tmp_path):
     first, second = (Markers(Location(spark, str(tmp_path))) for _ in range(2))
     assert second.commits() == []
-    first.add(Commit(1, APPEND, "first", "a"))
+    first.add(Commit(1, APPEND, "a"))
     with pytest.raises(RuntimeError, match="Another writer"):
-        second.add(Commit(1, APPEND, "first", "b"))
-    assert second.commits() == [Commit(1, APPEND, "first", "a")]
+        second.add(Commit(1, APPEND, "b"))
+    assert second.commits() == [Commit(1, APPEND, "a")]
 
 
 def test_a_writer_doesnt_list_its_earlier_commits_again(spark, tmp_path, monkeypatch):
     markers = Markers(Location(spark, str(tmp_path)))
     monkeypatch.setattr(Location, "names", lambda _: pytest.fail("The markers were listed"))
     for number in range(1, 4):
-        markers.add(Commit(number, APPEND, "first", f"batch-{number}"))
+        markers.add(Commit(number, APPEND, f"batch-{number}"))
     assert len(markers.commits()) == 3
