@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowline.plans import intake
+from stowline.plans import intake, stock
 from stowline.queries.workspace import read_for_parsing
 from stowline.sources.datasets import read_dataset
 
@@ -27,6 +27,11 @@ def place_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.occupancy(read_dataset(spark, data_dir, "item_loads"))
 
 
+def place_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each storage place's daily ledger: the items that came and left, and the closing stock with its volume."""
+    return stock.ledger(read_dataset(spark, data_dir, "item_loads"))
+
+
 def top_products_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each week's ten most handled products."""
     return intake.weekly_top_products(read_dataset(spark, data_dir, "item_loads"))
