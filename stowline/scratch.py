@@ -67,12 +67,15 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def staged_in_files(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """Like `staged`, for rows of any size: as Parquet in the shared folder, where they fill no executor's disk."""
+def staged_in_files(rows: DataFrame, *partition_by: str, below: str | None = None) -> Iterator[DataFrame]:
+    """Like `staged`, for rows of any size: as Parquet in the shared folder, where they fill no executor's disk.
+
+    A job that always stages `below` a folder of its own thereby overwrites what a killed run left there.
+    """
     spark = rows.sparkSession
-    folder = Location(spark, new_folder(spark))
+    folder = Location(spark, f"{below}/staged" if below else new_folder(spark))
     try:
-        rows.write.parquet(folder.path, partitionBy=partition_by or None)
+        rows.write.parquet(folder.path, "overwrite", partitionBy=partition_by or None)
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()

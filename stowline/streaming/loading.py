@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def start_loading(
 
     cleaned = clean(feed.stream(spark, pace.batch_cap))
     storable = refuse(cleaned, destination.refusals(cleaned))
-    stage = staged if pace.batch_cap else staged_in_files
+    stage = staged if pace.batch_cap else partial(staged_in_files, below=run.checkpoint(feed.topic))
     return start_batches(keep_rejected_payloads(storable), handle, feed.topic, run, pace, stage=stage)
 
 

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -31,7 +32,7 @@ from stowline.streaming.monitoring import BATCH_REPORT, ProgressRecorder
 from stowline.streaming.releases import Releases
 from stowline.streaming.runner import CATCH_UP, ITEM_PACE, PAIR_PACE, Pace, finish
 from stowline.streaming.waiting import WAITING_ITEM, retry_waiting, start_measured_enrichment
-from tests.support import at, frame, split_data_folder, tuples, values
+from tests.support import at, frame, split_data_folder, tuples, values, write_file
 
 
 @pytest.fixture
@@ -79,6 +80,15 @@ def test_a_crash_between_write_and_checkpoint_loses_and_doubles_nothing(inbox, s
     assert tuples(rejects.read(), "msg_value", "rejection") == [(b'{"shk_id": -1}', "invalid shk_id")]
 
 
+def test_a_restart_clears_the_batch_that_a_killed_run_had_staged(inbox, start, run, destination):
+    inbox.send({"shk_id": 1})
+    crash_after_batch(0, start, run)
+    leftover = Path(run.checkpoint(inbox.feed.topic)) / "staged" / "half.parquet"
+    write_file(leftover, [(9,)], columns(shk_id=LONG))
+    finish(start(run, CATCH_UP))
+    assert values(destination.read(), "shk_id") == [1] and not leftover.parent.exists()
+
+
 def test_a_job_with_new_progress_isnt_taken_for_a_replay_of_the_old(inbox, start, run, destination):
     inbox.send({"shk_id": 1})
     for version in ("v1", "v2"):
