@@ -25,10 +25,11 @@ from stowline.llm.words import REMEMBERED_WORDS, WordNumbers, WordTokens
 # The split pattern that goes with GPT-2's vocabulary and those derived from it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# While a word is folded, each of its parts is one integer: the rank of its merge with the next part, then its start.
-_START_BITS = 8
-_LONGEST_FOLDED_WORD = (1 << _START_BITS) - 1
-_NO_MERGE = 1 << 22
+# While a word is folded, each pair of neighbouring parts is one long: the rank of their merge, and then in a byte
+# each where the pair starts, where it ends and where it is cut. The smallest long is thus the merge that comes next.
+_LONGEST_FOLDED_WORD = 255
+_RANK, _START, _END, _CUT = 24, 16, 8, 0
+_NO_MERGE = 2**31 - 1
 
 _WORDS_PER_CHUNK = 400_000
 
@@ -57,7 +58,7 @@ def encode(
         lambda batches: _number_words(batches, pattern, lambda: shared_ranks.value, remembered_words),
         "doc_id long, words array<int>, first_new int, new array<binary>",
     )
-    merged = _let(_rank_map(ranks), lambda rank_map: F.transform("new", lambda word: _word_ids(word, rank_map)))
+    merged = _with_rank_map(ranks, lambda rank: F.transform("new", lambda word: _word_ids(word, rank)))
     return numbered.withColumn("new", merged).mapInArrow(_spell_out, "doc_id long, ids array<int>")
 
 
@@ -70,53 +71,61 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
     return F.array_join(F.transform(ids, lambda token: F.get(raw_pieces, token)), "", "�").cast("binary")
 
 
-def _rank_map(ranks: Ranks) -> Column:
-    """One literal: maps from a piece in hex to its rank, in buckets by CRC, as Spark searches a map key by key."""
-    buckets: list[dict[str, int]] = [{} for _ in range(len(ranks) // 2)]
+def _with_rank_map(ranks: Ranks, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """`body` of a function that looks a piece up in one literal.
+
+    The literal maps pieces in hex to their ranks, in small buckets by CRC, as Spark searches a map key by key.
+    """
+    buckets: list[dict[str, int]] = [{} for _ in ranks]
     for piece, rank in ranks.items():
         buckets[zlib.crc32(piece) % len(buckets)][piece.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>")
+    literal = F.from_json(F.lit(json.dumps([bucket or None for bucket in buckets])), "array<map<string,int>>")
+    return _let(literal, lambda maps: body(lambda piece: maps[F.crc32(piece) % len(buckets)][F.hex(piece)]))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    """`body(value)`, with the value computed once however often the body uses it.
 
+    A fold over nothing allocates no array, and spares Spark from deriving the body's type at every evaluation.
+    """
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
 
-def _word_ids(word: Column, rank_map: Column) -> Column:
-    """The ids of one word of at most `_LONGEST_FOLDED_WORD` bytes."""
 
-    def rank(piece: Column) -> Column:
-        return rank_map[(F.crc32(piece) % F.size(rank_map)).cast("int")][F.hex(piece)]
+def _word_ids(word: Column, rank: Callable[[Column], Column]) -> Column:
+    """The ids of one word of at most `_LONGEST_FOLDED_WORD` bytes. `rank` gives that of a piece, or null."""
 
     def rank_between(start: Column, end: Column) -> Column:
         return _let(F.substring(word, start + 1, end - start), rank)
 
-    def part(start: Column, end_of_next: Column) -> Column:
-        return F.shiftleft(F.coalesce(rank_between(start, end_of_next), F.lit(_NO_MERGE)), _START_BITS) + start
+    def pair(start: Column, cut: Column, end: Column) -> Column:
+        merge_rank = F.coalesce(rank_between(start, end), F.lit(_NO_MERGE)).cast("long")
+        return F.shiftleft(merge_rank, _RANK) + (F.shiftleft(start, _START) + F.shiftleft(end, _END) + cut)
+
+    def position(of_pair: Column, which: int) -> Column:
+        return (F.shiftright(of_pair, which) if which else of_pair).bitwiseAND(_LONGEST_FOLDED_WORD).cast("int")
+
+    def merged(pairs: Column, best: Column, start: Column, end: Column) -> Column:
+        def updated(other: Column) -> Column:
+            cut = position(other, _CUT)
+            before, after = pair(position(other, _START), start, end), pair(start, end, position(other, _END))
+            return F.when(cut == start, before).when(cut == end, after).otherwise(other)
 
-    def start_of(parts: Column, index: Column) -> Column:
-        return F.get(parts, index).bitwiseAND(_LONGEST_FOLDED_WORD)
+        return F.transform(F.filter(pairs, lambda other: other != best), updated)
 
-    def without_cut(parts: Column, cut: Column) -> Column:
-        before = part(start_of(parts, cut - 2), start_of(parts, cut + 1))
-        merged = part(start_of(parts, cut - 1), start_of(parts, cut + 2))
-        rest = F.slice(parts, cut + 2, _LONGEST_FOLDED_WORD)
-        return F.concat(F.slice(parts, 1, cut - 2), F.array(before, merged), rest)
+    def merge_best(pairs: Column, _: Column) -> Column:
+        def merge(best: Column) -> Column:
+            start, end = position(best, _START), position(best, _END)
+            after = _let(start, lambda start: _let(end, lambda end: merged(pairs, best, start, end)))
+            return F.when(best < _NO_MERGE << _RANK, after).otherwise(pairs)
 
-    def merge_best(parts: Column, _: Column) -> Column:
-        best = F.array_min(parts)
-        cut = F.array_position(parts, best).cast("int")
-        return F.when(best < unmergeable, _let(cut, lambda cut: without_cut(parts, cut))).otherwise(parts)
+        return _let(F.array_min(pairs), merge)
 
-    def ids_of(parts: Column) -> Column:
-        indexes = F.sequence(F.lit(1), F.size(parts) - 2)
-        return F.transform(indexes, lambda index: rank_between(start_of(parts, index), start_of(parts, index + 1)))
+    def ids_of(pairs: Column) -> Column:
+        lefts = F.transform(pairs, lambda left: rank_between(position(left, _START), position(left, _CUT)))
+        return F.array_append(lefts, rank_between(position(F.element_at(pairs, -1), _CUT), size))
 
-    size, unmergeable = F.octet_length(word), F.lit(_NO_MERGE << _START_BITS)
-    pairs = F.transform(F.sequence(F.lit(0), size - 2), lambda start: part(start, start + 2))
-    # A null before the first part, and an empty part after the last, give every part two neighbours.
-    single_bytes = F.concat(F.array(F.lit(None).cast("int")), pairs, F.array(unmergeable + size - 1, unmergeable + size))
+    size = F.octet_length(word)
+    single_bytes = F.transform(F.array_repeat(F.lit(0), size - 1), lambda _, start: pair(start, start + 1, start + 2))
     folded = F.aggregate(F.array_repeat(F.lit(0), size - 2), single_bytes, merge_best, ids_of)
     return F.when(F.isnull(rank(word)), folded).otherwise(F.array(rank(word)))
 

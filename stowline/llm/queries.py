@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stowline.llm import bpe, exact_dedup, packing, pii, simhash, toxicity, warc
 from stowline.llm.language_model import InterpolatedModel
 from stowline.llm.neighbours import nearest_neighbours
-from stowline.llm.tables import in_fold, read_table, read_texts
+from stowline.llm.tables import in_fold, in_long_tasks, read_table, read_texts
 from stowline.llm.tokenizing import TextEncoder, vocabulary_path
 from stowline.operators.lookup import lookup
 from stowline.scratch import materialize, new_folder
@@ -33,7 +33,7 @@ FROM texts WINDOW copies AS (PARTITION BY content)
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode it again."""
     ranks = bpe.read_ranks(vocabulary_path(BYTE_RANKS, tokenizer_dir))
-    return bpe.encode(read_texts(spark, data_dir), ranks).select(
+    return bpe.encode(in_long_tasks(read_texts(spark, data_dir), data_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -1,5 +1,7 @@
 """The tables of a corpus folder, read with their declared schemas."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -7,6 +9,7 @@ from pyspark.sql.types import ArrayType, FloatType
 from stowline.operators.skew import leaves_cores_idle, spread_over_cores
 from stowline.schemas import INT, LONG, TEXT, columns
 from stowline.sources.datasets import dataset_path, read_declared
+from stowline.sources.files import Location
 
 TABLES = {
     "documents": columns(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG),
@@ -15,6 +18,8 @@ TABLES = {
     "embeddings": columns(vec_id=LONG, embedding=ArrayType(FloatType())),
 }
 
+_LONG_TASK_BYTES = 128 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `TABLES`."""
@@ -27,6 +32,16 @@ def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(docs, ["doc_id"]) if leaves_cores_idle(docs) else docs
 
 
+def in_long_tasks(docs: DataFrame, data_dir: str) -> DataFrame:
+    """The folder's `docs`, for an operator that does its costly work once per task and distinct word.
+
+    Splits below Spark's default size are merged up to it, as far as every core still gets a task.
+    """
+    spark = docs.sparkSession
+    stored_bytes = Location(spark, dataset_path(data_dir, "documents")).size()
+    return docs.coalesce(max(math.ceil(stored_bytes / _LONG_TASK_BYTES), spark.sparkContext.defaultParallelism))
+
+
 def in_fold(fold: int, of: int) -> Column:
     """Whether a row is in one of so many folds, which the CRC-32 of its `doc_id` as text decides on any system."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == fold
