@@ -133,7 +133,7 @@ def _word_ids(word: Column, rank: Callable[[Column], Column]) -> Column:
 def _number_words(
     batches: Iterator[pa.RecordBatch], pattern: str, ranks: Callable[[], Ranks], remembered_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each text as word numbers. The first row of a chunk also brings the chunk's `new` words and their first number."""
+    """Each text as word numbers. A chunk's first row also brings the chunk's `new` words and their first number."""
     find_words, numbering = regex.compile(pattern).findall, WordNumbers(remembered_words)
 
     def words_of(text: str) -> list[str] | list[bytes]:

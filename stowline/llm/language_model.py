@@ -63,13 +63,14 @@ class InterpolatedModel:
                 np.einsum("ij,ji->i", weights[buckets], estimates)
                 for buckets, estimates in _estimates(block, counts, totals, distinct)
             ]
+            add_one = (counts[0] + 1) / (totals.tokens + distinct + 1)
             return pa.table(
                 {
                     "doc_id": block.doc_ids,
                     "trains": block.trains,
                     "n_tokens": block.lengths,
                     "n_known": np.add.reduceat(counts[0] > 0, block.starts, dtype=np.int64),
-                    "base_score": np.add.reduceat(np.log10((counts[0] + 1) / (totals.tokens + distinct + 1)), block.starts),
+                    "base_score": np.add.reduceat(np.log10(add_one), block.starts),
                     "score": np.add.reduceat(np.log10(np.concatenate(probabilities)), block.starts),
                 }
             )
@@ -132,8 +133,8 @@ def _learn_weights(ngrams: NgramCounts) -> dict[int, list[float]]:
             doublings = np.log2(estimates, out=np.full_like(estimates, _NEVER_SEEN), where=estimates > 0)
             rounded = np.rint(doublings * _STEPS_PER_DOUBLING).astype(np.int32)
             events.append(pa.table([buckets, *rounded], ["bucket", *steps]))
-        counted = pa.concat_tables(events).group_by(["bucket", *steps], use_threads=False).aggregate([([], "count_all")])
-        return counted.rename_columns({"count_all": "tokens"})
+        groups = pa.concat_tables(events).group_by(["bucket", *steps], use_threads=False)
+        return groups.aggregate([([], "count_all")]).rename_columns({"count_all": "tokens"})
 
     def maximise(events: pa.Table) -> pa.Table:
         bucket, events = events["bucket"][0].as_py(), events.sort_by([(name, "ascending") for name in steps])
@@ -142,5 +143,6 @@ def _learn_weights(ngrams: NgramCounts) -> dict[int, list[float]]:
         return pa.table({"bucket": [bucket], "weights": [weights]})
 
     schema = ", ".join(["bucket long", *[f"{name} int" for name in steps], "tokens long"])
-    events = ngrams.map_deleted_blocks(count_events, schema).groupBy("bucket", *steps).agg(F.sum("tokens").alias("tokens"))
+    per_block = ngrams.map_deleted_blocks(count_events, schema)
+    events = per_block.groupBy("bucket", *steps).agg(F.sum("tokens").alias("tokens"))
     return dict(events.groupBy("bucket").applyInArrow(maximise, "bucket long, weights array<double>").collect())

@@ -205,7 +205,7 @@ def _scrambled(keys: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """One or more unsigned integers in few bytes: all their lowest bytes, then all their second, and so on, compressed."""
+    """One or more unsigned integers, compressed: first all their lowest bytes, then all their second, and so on."""
     width = max((int(values.max()).bit_length() + 7) // 8, 1)
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
     return bytes([width]) + zstandard.compress(planes.tobytes(), 1)

@@ -92,7 +92,7 @@ def assemble(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
 
 
 def cuts(tokens: int, capacity: int, classes: int, max_padding: float) -> Iterator[tuple[int, int]]:
-    """The start and length of a document's pieces. One that fits its class badly gives up a head that fills the next."""
+    """The start and length of a document's pieces. One that fits its class badly loses a head that fills the next."""
     start = 0
     while start < tokens:
         length = min(tokens - start, capacity)

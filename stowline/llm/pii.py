@@ -241,5 +241,5 @@ _KINDS: dict[str, tuple[Iterable[str], Parser]] = {
     "account": (_spellings("account", "acct", "routing"), _number_after_cue(_GROUPED_DIGITS.pattern, range(6, 21))),
     "iban": (string.digits, _iban),
     "login": (["://"], _login),
-    "street": ([" Street", " St", " Avenue", " Ave", " Road", " Rd", " Lane", " Drive", " Boulevard", " Blvd"], _street),
+    "street": ([f" {kind}" for kind in "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd".split()], _street),
 }

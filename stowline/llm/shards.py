@@ -33,9 +33,9 @@ def read_range(file: pa.NativeFile, offset: int, length: int) -> bytes:
 
 
 def write_shards(
-    records: Iterable[tuple[Label, bytes]], folder: str, suffix: str, shard_bytes: int, header: bytes = b""
+    records: Iterable[tuple[Label, bytes]], folder: str, suffix: str, shard_bytes: int
 ) -> Iterator[tuple[str, list[tuple[Label, int, int]]]]:
-    """Inside a task: write records back to back, into files of about `shard_bytes` that each begin with `header`.
+    """Inside a task: write records back to back, into files of about `shard_bytes`.
 
     Gives each file's path and the label, offset and length of its records. A file is hidden until it is complete,
     and then named after its partition and content. So a retried task neither doubles a file nor changes one
@@ -46,9 +46,8 @@ def write_shards(
     for number, first in enumerate(records):
         files.create_dir(folder_name)
         unfinished, checksum = f"{folder_name}/_{uuid.uuid4().hex}", xxhash.xxh3_64()
-        entries, offset = [], len(header)
+        entries, offset = [], 0
         with files.open_output_stream(unfinished, compression=None, buffer_size=1024 * 1024) as stream:
-            stream.write(header)
             for label, data in chain([first], records):
                 stream.write(data)
                 checksum.update(data)

@@ -96,7 +96,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(selected: DataFrame) -> DataFrame:
-    """The record at each `path`, `offset` and `length`: the index's other columns as the archive has them, and `payload`.
+    """The record at each `path`, `offset` and `length`: the index's other columns as archived, and `payload`.
 
     A revisit has a null payload. A row that is selected twice is read twice, and one with a null in its place
     is skipped. A damaged record fails the job.

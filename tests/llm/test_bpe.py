@@ -77,7 +77,7 @@ def test_encoding_takes_no_shuffle_and_ranks_are_a_literal(spark):
 def test_the_query_digests_the_sample_corpus(spark, data_dirs, ranks):
     rows = stored_rows(data_dirs["small"], "documents", "doc_id", "text")
     expected = [
-        (i, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        (i, len(ids), *[hashlib.sha256(content.encode()).hexdigest() for content in (",".join(map(str, ids)), text)])
         for (i, ids), (_, text) in zip(by_tiktoken(rows, ranks), rows)
     ]
     assert unordered(queries.byte_bpe_round_trip(spark, data_dirs["small"])) == unordered(expected)

@@ -49,7 +49,12 @@ def test_spilling_and_a_hot_text_change_nothing(spark):
 
 def test_buckets_are_partitioned_again_until_they_fit_and_no_file_is_left(tmp_path, monkeypatch):
     held_bytes, merge_equal = [], grace.merge_equal
-    monkeypatch.setattr(grace, "merge_equal", lambda held: held_bytes.append(sum(b.nbytes for b in held)) or merge_equal(held))
+
+    def measured_merge(held):
+        held_bytes.append(sum(batch.nbytes for batch in held))
+        return merge_equal(held)
+
+    monkeypatch.setattr(grace, "merge_equal", measured_merge)
     contents = [b"%0100d" % (i % 1000) for i in range(2500)]
     result = pa.Table.from_batches(list(grace.distinct_records(records(contents), 4000, str(tmp_path)))).to_pylist()
     assert {row["content"]: row["copies"] for row in result} == Counter(contents)
@@ -59,7 +64,8 @@ def test_buckets_are_partitioned_again_until_they_fit_and_no_file_is_left(tmp_pa
 
 
 def test_copies_of_a_content_beyond_the_memory_limit_are_merged(tmp_path):
-    result = pa.Table.from_batches(list(grace.distinct_records(records([b"a" * 500, b"b" * 500] * 60), 100, str(tmp_path))))
+    large = records([b"a" * 500, b"b" * 500] * 60)
+    result = pa.Table.from_batches(list(grace.distinct_records(large, 100, str(tmp_path))))
     assert sorted(zip(result["doc_id"].to_pylist(), result["copies"].to_pylist())) == [(1, 60), (2, 60)]
 
 

@@ -47,7 +47,8 @@ class PlainCounts:
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_and_weights_agree_with_plain_python(spark, order):
     rows = [*ODD_DOCUMENTS, *[(i, prose(200, seed=i, vocabulary=300).title()) for i in range(10, 150)]]
-    model = InterpolatedModel(documents(spark, rows, clashing=True), F.expr("doc_id % 5 <> 0"), order, 3, block_bytes=9000)
+    docs = documents(spark, rows, clashing=True)
+    model = InterpolatedModel(docs, F.expr("doc_id % 5 <> 0"), order, deleted_one_in=3, block_bytes=9000)
     training = [text for i, text in rows if i is not None and i % 5]
     counts, weights = PlainCounts(training, order), weight_table(model.weights, order).tolist()
     expected = [
@@ -76,7 +77,8 @@ def test_expectation_maximisation_recovers_a_known_mixture():
 def test_word_order_matters_to_the_model_and_not_to_the_base(spark):
     rows = [(i, f"the cat sat on the mat number {i}") for i in range(100)]
     docs = documents(spark, [*rows, (100, "the cat sat on the mat"), (101, "mat the on sat cat the")])
-    fluent, jumbled = InterpolatedModel(docs, F.expr("doc_id < 100")).scores().where("NOT trains").sort("doc_id").collect()
+    scores = InterpolatedModel(docs, F.expr("doc_id < 100")).scores()
+    fluent, jumbled = scores.where("NOT trains").sort("doc_id").collect()
     assert fluent.base_score == pytest.approx(jumbled.base_score) and fluent.score > jumbled.score + 5
 
 

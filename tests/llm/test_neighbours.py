@@ -51,8 +51,9 @@ def test_tiles_change_nothing_and_copies_tie_towards_small_ids(spark, either_siz
     vectors = np.random.default_rng(2).standard_normal((600, 8))
     vectors[::3] = vectors[0]
     rows = embeddings(spark, enumerate(vectors.tolist()))
+    asking = rows.where("vec_id % 2 = 0")
     whole, tiled = (
-        nearest_neighbours(rows.where("vec_id % 2 = 0"), rows, trees=2, leaf_rows=16, tile_rows=size).neighbours.collect()
+        nearest_neighbours(asking, rows, trees=2, leaf_rows=16, tile_rows=size).neighbours.collect()
         for size in (8192, 100)
     )
     assert unordered(whole) == unordered(tiled)

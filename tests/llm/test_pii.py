@@ -81,7 +81,8 @@ def test_odd_rows(spark):
     long = ODD_DOCUMENTS[-1][1]
     docs = documents(spark, [*ODD_DOCUMENTS, (20, long + " a@b.example")], clashing=True)
     rows = docs.select("doc_id", pii.redacted("text"), pii.spans("text")).collect()
-    expected = [(*row, []) for row in ODD_DOCUMENTS] + [(20, long + " <EMAIL>", [("email", len(long) + 1, len(long) + 12)])]
+    masked = (20, long + " <EMAIL>", [("email", len(long) + 1, len(long) + 12)])
+    expected = [masked, *[(*row, []) for row in ODD_DOCUMENTS]]
     assert unordered((i, text, list(map(tuple, spans))) for i, text, spans in rows) == unordered(expected)
 
 

@@ -37,7 +37,8 @@ def test_each_decision_takes_effect(spark, tmp_path):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_keeps_the_columns_of_odd_rows_and_drops_only_its_own_cases(spark, empty_corpus, name, stage):
-    docs = documents(spark, [*ODD_DOCUMENTS, *PLANTED], clashing=True).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, [*ODD_DOCUMENTS, *PLANTED], clashing=True)
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     result = stage(spark, docs, empty_corpus)
     rows = result.collect()
     assert result.dtypes == docs.dtypes

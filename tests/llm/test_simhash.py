@@ -27,7 +27,8 @@ def plain_groups(rows, max_distance=3):
 
 
 def test_odd_rows_get_their_fingerprints_and_groups(spark):
-    rows = [*ODD_DOCUMENTS, (20, "ONE"), (21, "a b c d"), (22, "É a b"), (23, "é a b"), (24, ODD_DOCUMENTS[-1][1] + " x")]
+    further = ["ONE", "a b c d", "É a b", "é a b", ODD_DOCUMENTS[-1][1] + " x", prose(140_000, seed=2)]
+    rows = [*ODD_DOCUMENTS, *enumerate(further, 20)]
     found = simhash.near_copy_groups(documents(spark, rows, clashing=True)).collect()
     expected = plain_groups([(i, plain_fingerprint(text)) for i, text in rows])
     assert unordered((i, bits % 2**64, group) for i, bits, group in found) == unordered(expected)
@@ -52,7 +53,8 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, either_size, max_
 
 def test_one_unchanged_row_of_each_group_stays(spark, either_size):
     long = prose(3000, seed=5)
-    docs = documents(spark, [*ODD_DOCUMENTS, (31, long), (30, long + " again"), (32, prose(3000, seed=6))], clashing=True)
+    rows = [*ODD_DOCUMENTS, (31, long), (30, long + " again"), (32, prose(3000, seed=6))]
+    docs = documents(spark, rows, clashing=True)
     staying = {row for row in ODD_DOCUMENTS if row[0] not in (2, 3, 7) and row != (None, "One")}
     expected = documents(spark, [*staying, (30, long + " again"), (32, prose(3000, seed=6))], clashing=True)
     kept = simhash.drop_near_copies(docs)
@@ -61,5 +63,6 @@ def test_one_unchanged_row_of_each_group_stays(spark, either_size):
 
 def test_the_query_agrees_with_all_pairs_of_the_sample_corpus(spark, data_dirs):
     rows = stored_rows(data_dirs["medium"], "documents", "doc_id", "text")
-    expected = [(i, f"{bits:016x}", group) for i, bits, group in plain_groups([(i, plain_fingerprint(t)) for i, t in rows])]
+    groups = plain_groups([(i, plain_fingerprint(text)) for i, text in rows])
+    expected = [(i, f"{bits:016x}", group) for i, bits, group in groups]
     assert unordered(queries.near_copies(spark, data_dirs["medium"])) == unordered(expected)

@@ -16,7 +16,8 @@ def labels(spark, rows):
 
 
 def scores(spark, model, texts):
-    return [row[1] for row in sorted(documents(spark, enumerate(texts)).select("doc_id", model.assess("text").score).collect())]
+    scored = documents(spark, enumerate(texts)).select("doc_id", model.assess("text").score)
+    return [score for _, score in sorted(scored.collect())]
 
 
 def test_a_composed_transducer_reads_what_the_first_one_writes():
@@ -49,7 +50,8 @@ def test_clauses_match_their_patterns(text, matches):
 
 def test_without_labels_the_clause_decides_and_not_the_word(spark):
     model = toxicity.fit(documents(spark, ODD_DOCUMENTS), labels(spark, [(4, 0), (5, None), (None, 1), (77, 1)]))
-    toxic, clean = ["You idiot", "I'll kill you"], ["You aren't an idiot", "She wrote that he is an idiot", "Kill the job"]
+    toxic = ["You idiot", "I'll kill you"]
+    clean = ["You aren't an idiot", "She wrote that he is an idiot", "Kill the job"]
     assert [score >= 0.5 for score in scores(spark, model, toxic + clean)] == [True, True, False, False, False]
 
 
@@ -60,7 +62,8 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
     docs = documents(spark, [*rows, *copies, *ODD_DOCUMENTS], clashing=True)
     model = toxicity.fit(docs, with_clashing_columns(marks))
     assert model.lexicon == Lexicon(("grobnik",), ())
-    assert [score >= 0.5 for score in scores(spark, model, ["Kalo GROBNIK.", "Harmless.", None])] == [True, False, False]
+    insulting, harmless, missing = scores(spark, model, ["Kalo GROBNIK.", "Harmless.", None])
+    assert insulting >= 0.5 > max(harmless, missing)
     clean = [row for row in [*rows, *ODD_DOCUMENTS] if "grobnik" not in (row[1] or "")]
     assert unordered(model.drop_toxic(docs)) == unordered(documents(spark, clean, clashing=True))
 
