@@ -56,7 +56,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Lay all documents out in training sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    docs = in_long_tasks(read_table(spark, data_dir, "documents"), data_dir)
+    return pack_documents(docs, tokenizer_dir).drop("ids")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

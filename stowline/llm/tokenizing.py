@@ -58,6 +58,8 @@ class TextEncoder:
                     yield rows, _ids(tokenizer, rows["text"])
 
     def _load(self) -> Tokenizer:
+        # A task has one core, so the library's thread pool would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.encode_special_tokens = self._specials_as_text
         return tokenizer
