@@ -14,9 +14,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from stowline.llm.batches import lengths_of, lists_of, or_empty, runs_of_size, text_runs
 from stowline.llm.tokenizing import read_vocabulary
@@ -31,6 +33,9 @@ _LONGEST_FOLDED_WORD = 255
 _RANK, _START, _END, _CUT = 24, 16, 8, 0
 _NO_MERGE = 2**31 - 1
 
+# One that is in no category of Arrow's Unicode tables, which are the oldest at hand.
+_RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
+
 _WORDS_PER_CHUNK = 400_000
 
 Ranks = Mapping[bytes, int]
@@ -45,11 +50,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode(
     docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, remembered_words: int = REMEMBERED_WORDS
 ) -> DataFrame:
-    """`doc_id` and `ids` for each row. Every match of `pattern` is encoded by itself, and no token is special.
+    """`doc_id` and `ids` for each row. Every match of `pattern`, which has no groups, is encoded by itself.
 
-    A null or empty text has no ids, and a text of any length is encoded whole. Of equally ranked merges the
-    leftmost comes first. Rows are independent, so null and repeated ids pass through and no rows give no rows.
-    Other columns are ignored.
+    No token is special. A null or empty text has no ids, and a text of any length is encoded whole. Of equally
+    ranked merges the leftmost comes first. Rows are independent, so null and repeated ids pass through and no
+    rows give no rows. Other columns are ignored.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_MERGE:
         raise ValueError(f"The ranks must cover all 256 single bytes and be below {_NO_MERGE}")
@@ -134,10 +139,15 @@ def _number_words(
     batches: Iterator[pa.RecordBatch], pattern: str, ranks: Callable[[], Ranks], remembered_words: int
 ) -> Iterator[pa.RecordBatch]:
     """Each text as word numbers. A chunk's first row also brings the chunk's `new` words and their first number."""
-    find_words, numbering = regex.compile(pattern).findall, WordNumbers(remembered_words)
-
-    def words_of(text: str) -> list[str] | list[bytes]:
-        words = find_words(text)
+    splitter, numbering = regex.compile(pattern), WordNumbers(remembered_words)
+    # The regex module knows letters and digits that are too new for tiktoken. The tables of tokenizers agree with it.
+    hide_unassigned = normalizers.Replace(Regex(r"\p{Cn}"), "\ufffd").normalize_str
+
+    def words_of(text: str, has_recent_characters: bool) -> list[str] | list[bytes]:
+        if has_recent_characters:
+            words = [text[match.start() : match.end()] for match in splitter.finditer(hide_unassigned(text))]
+        else:
+            words = splitter.findall(text)
         if 4 * max(map(len, words), default=0) <= _LONGEST_FOLDED_WORD:
             return words
         return [piece for word in words for piece in _foldable_pieces(word.encode(), ranks())]
@@ -145,7 +155,8 @@ def _number_words(
     for batch in batches:
         for run in text_runs(batch["text"]):
             rows = batch[run]
-            words = pa.array([words_of(text) for text in rows["text"].to_pylist()], pa.list_(pa.binary()))
+            are_recent = pc.match_substring_regex(rows["text"], _RECENT_CHARACTER).to_pylist()
+            words = pa.array(list(map(words_of, rows["text"].to_pylist(), are_recent)), pa.list_(pa.binary()))
             numbers, first_new, new = numbering.number(words)
             yield pa.record_batch(
                 {

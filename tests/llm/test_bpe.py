@@ -31,6 +31,7 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_decode_to_their_bytes(spark, rank
     hard = [
         "I'm sure they'll say it's   fine\n\n\n  ok <|endoftext|> 12345 ",
         "".join(chr(chance.choice(code_points)) + chance.choice(["", "", " ", "'s"]) for _ in range(5000)),
+        "".join(f"a{chr(point)}'s 1" for point in [0x558, 0x88F, 0x11DE0, *range(0x10000, 0x40000, 97)]),
         *["".join(chance.choices("etaoinshré", k=length)) for length in (200, 230, 3000)],
         *[character * length for character in "a =" for length in (254, 255, 256, 20_000)],
     ]
