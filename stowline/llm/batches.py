@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +46,6 @@ def lists_of(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def first_id_of_task() -> int:
-    """The first of 2^32 numbers that only this partition gives out, in every attempt the same."""
-    return TaskContext.get().partitionId() << 32
+def across_partitions(number: str) -> Column:
+    """A column that counts from 0 in each partition, made unique. A retried task gives the same values."""
+    return F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col(number)

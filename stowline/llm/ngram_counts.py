@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stowline.llm.batches import first_id_of_task, lengths_of, offsets_of, text_runs
+from stowline.llm.batches import across_partitions, lengths_of, offsets_of, text_runs
 from stowline.llm.words import split_words
 from stowline.scratch import materialize
 
@@ -94,7 +94,7 @@ class NgramCounts:
     def __init__(self, docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES):
         self.order = order
         blocks = docs.mapInArrow(lambda batches: _into_blocks(batches, block_bytes), from_arrow_schema(_BLOCKS))
-        self._blocks = materialize(blocks)
+        self._blocks = materialize(blocks.withColumn("block", across_partitions("block")))
         retained = [F.when(~F.col("is_deleted"), F.col(name)) for name in ("train_tokens", "train_documents")]
         sums = self._blocks.agg(*map(F.sum, ["tokens", "train_tokens", "train_documents", *retained])).first()
         tokens, *counted = [value or 0 for value in sums]
@@ -117,7 +117,7 @@ class NgramCounts:
 
 
 def _into_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    numbers = count(first_id_of_task())
+    numbers = count()
     for batch in batches:
         for is_deleted in (False, True):
             part = batch.filter(pc.equal(batch["is_deleted"], is_deleted))

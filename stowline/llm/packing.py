@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stowline.llm.batches import first_id_of_task, or_empty
+from stowline.llm.batches import across_partitions, or_empty
 from stowline.llm.tokenizing import TextEncoder
 
 ID_TYPE = np.dtype("<u4")
@@ -78,7 +78,8 @@ def pack(
             yield pa.record_batch(list(zip(*rows)), _PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    return texts.mapInArrow(pack_partition, from_arrow_schema(_PIECES))
+    pieces = texts.mapInArrow(pack_partition, from_arrow_schema(_PIECES))
+    return pieces.withColumn("sequence_id", across_partitions("sequence_id"))
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -134,7 +135,7 @@ def _first_fit_decreasing(pieces: list[Piece], capacity: int) -> list[list[Piece
 
 
 def _placed(bins: Iterable[list[Piece]]) -> Iterator[tuple]:
-    for sequence_id, pieces in enumerate(bins, first_id_of_task()):
+    for sequence_id, pieces in enumerate(bins):
         offset = 0
         for piece in pieces:
             yield *piece, sequence_id, offset

@@ -55,9 +55,10 @@ def test_the_encoder_gives_the_ids_of_whole_texts(spark, vocabulary, by_word):
     assert [ids for _, some in encoder.encode(batches) for ids in some.to_pylist()] == ids_of(texts, vocabulary)
 
 
-def test_odd_rows_are_packed_whole(spark):
+def test_odd_rows_are_packed_whole_also_where_one_task_runs_several_partitions(spark):
     encoder = TextEncoder(spark, vocabulary_path(queries.WORD_VOCABULARY), by_word=True)
-    pieces = packing.pack(documents(spark, ODD_DOCUMENTS, clashing=True), encoder, end_id=2).collect()
+    docs = documents(spark, ODD_DOCUMENTS, clashing=True).repartition(3)
+    pieces = packing.pack(docs, encoder, end_id=2).coalesce(1).collect()
     assert_gapless(pieces, 4096)
     long = b"".join(piece.ids for piece in sorted(pieces, key=lambda piece: piece.start) if piece.doc_id == -5)
     found = [(piece.doc_id, piece.ids) for piece in pieces if piece.doc_id != -5] + [(-5, long)]
