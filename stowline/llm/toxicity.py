@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -97,10 +97,12 @@ def _without_copies(examples: DataFrame, at_most: int) -> DataFrame:
     """
     hashes = F.transform(F.split("text", r"[.,!?;\n]\s*"), lambda sentence: F.xxhash64(sentence))
     sketch = F.slice(F.array_sort(F.array_distinct(hashes)), 1, _SKETCHED_SENTENCES)
-    sentences = examples.select("doc_id", "toxic", F.explode(sketch).alias("sentence"))
-    is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("toxic", "sentence"))
-    owned = sentences.withColumn("is_first", is_first.cast("int")).groupBy("doc_id").agg(F.avg("is_first").alias("share"))
-    return lookup(examples, materialize(owned.where("share >= 0.5").select("doc_id")), ["doc_id"], "left_semi", at_most)
+    sketches = examples.select("doc_id", "toxic", sketch.alias("sketch"))
+    owner = F.struct("doc_id", F.size("sketch").alias("size"))
+    sentences = sketches.select("toxic", owner.alias("owner"), F.explode_outer("sketch").alias("sentence"))
+    firsts = sentences.groupBy("toxic", "sentence").agg(F.min("owner").alias("owner"))
+    originals = firsts.groupBy("owner").count().where("2 * count >= owner.size").select("owner.doc_id")
+    return lookup(examples, materialize(originals), ["doc_id"], "left_semi", at_most)
 
 
 def _learn_lexicon(examples: DataFrame) -> Lexicon | None:
