@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stowline.llm.batches import or_empty
 from stowline.llm.grace import distinct_records
-from stowline.operators.lookup import lookup
+from stowline.operators.lookup import salted_lookup
 from stowline.scratch import materialize, new_folder
 
 MEMORY_BYTES = 96 * 1024 * 1024
@@ -46,7 +46,7 @@ def copy_groups(docs: DataFrame, memory_bytes: int = MEMORY_BYTES) -> DataFrame:
         F.col("copies").alias("group_size"),
     )
     members = materialize(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256")))
-    return lookup(members, groups, ["text_sha256"], "inner").selectExpr(
+    return salted_lookup(members, groups, ["text_sha256"], "inner").selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
     )
 
