@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stowline.llm.batches import lengths_of, or_empty, runs_of_size
 from stowline.operators.graphs import connected_components
-from stowline.operators.lookup import lookup
+from stowline.operators.lookup import lookup, salted_lookup
 from stowline.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -88,14 +88,13 @@ def drop_near_copies(
 def with_group_minimum(prints: DataFrame, column: str, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """`prints`, which are read several times, with the `minimum` of a column over all rows linked by `fingerprint`."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(column).alias("minimum")))
-    count = distinct.count()
     links = spanning_links(distinct.select("fingerprint"), max_distance, bucket_size)
     components = connected_components(links).selectExpr("node AS fingerprint", "component")
     linked = materialize(distinct.join(components, "fingerprint"))
     minima = linked.groupBy("component").agg(F.min("minimum").alias("minimum"))
-    relabelled = lookup(linked.drop("minimum"), minima, ["component"], "inner", at_most=count).drop("component")
+    relabelled = salted_lookup(linked.drop("minimum"), minima, ["component"], "inner").drop("component")
     labels = distinct.join(linked, "fingerprint", "left_anti").unionByName(relabelled)
-    return lookup(prints, labels, ["fingerprint"], "inner", at_most=count)
+    return salted_lookup(prints, labels, ["fingerprint"], "inner")
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
