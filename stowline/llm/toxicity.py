@@ -27,7 +27,7 @@ MAX_LEXICON_ENTRIES = 20_000
 _PRIORS = {"bias": -3.0, "length": 0.0} | PRIOR_WEIGHTS
 _PRIOR_VARIANCE = 4.0
 
-# An insult is a word whose counts are at least e^10 times likelier if 95% of its uses are in toxic texts than by chance.
+# An insult is a word whose counts are e^10 times likelier if 95% of its uses are in toxic texts than by chance.
 _INSULT_SHARE = 0.95
 _MIN_EVIDENCE = 10.0
 _STEM_LENGTHS = range(4, 9)
@@ -68,7 +68,8 @@ class ToxicityModel:
 
     def _assessment(self, words: int, clauses: list[tuple[int, list[str]]]) -> tuple:
         matches = [(clause, patterns, sum(self.weights[name] for name in patterns)) for clause, patterns in clauses]
-        log_odds = self.weights["bias"] + self.weights["length"] * math.log1p(words) + sum(match[2] for match in matches)
+        baseline = self.weights["bias"] + self.weights["length"] * math.log1p(words)
+        log_odds = baseline + sum(weight for _, _, weight in matches)
         return float(_sigmoid(log_odds)), words, matches
 
 
@@ -106,7 +107,7 @@ def _without_copies(examples: DataFrame, at_most: int) -> DataFrame:
 
 
 def _learn_lexicon(examples: DataFrame) -> Lexicon | None:
-    """The words, and the stems of the other words, that occur in toxic texts far too often. None without both labels."""
+    """The words, and the stems of other words, that are far too frequent in toxic texts. None without both labels."""
 
     @F.arrow_udf("array<string>")
     def words_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -119,7 +120,7 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon | None:
     counts = materialize(
         uses.where(F.length("cue").between(1, _LONGEST_INSULT))
         .groupBy("cue")
-        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"), F.min("doc_id").alias("first"))
+        .agg(*map(F.expr, ["count_if(toxic) AS toxic", "count_if(NOT toxic) AS clean", "min(doc_id) AS first"]))
     )
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
@@ -165,7 +166,11 @@ def _learn_weights(examples: DataFrame, lexicon: Lexicon) -> dict[str, float]:
 
     rows = sorted(examples.select(features_of("text"), "toxic").collect())
     features, toxic = (np.array(column, float) for column in zip(*rows))
-    return dict(zip(_PRIORS, _most_probable_weights(features, toxic, np.array(list(_PRIORS.values()))).tolist()))
+    # Uncentred, the length would serve as a second bias, and padding a text would hide its insults.
+    usual_length = float(features[:, 1].mean())
+    features[:, 1] -= usual_length
+    weights = dict(zip(_PRIORS, _most_probable_weights(features, toxic, np.array(list(_PRIORS.values()))).tolist()))
+    return weights | {"bias": weights["bias"] - weights["length"] * usual_length}
 
 
 def _features(words: int, clauses: list[tuple[int, list[str]]]) -> list[float]:
