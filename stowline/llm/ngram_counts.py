@@ -91,7 +91,7 @@ class NgramCounts:
     The training rows that aren't deleted are called retained, and are counted apart as well.
     """
 
-    def __init__(self, docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, order: int, block_bytes: int, tokens_per_range: int):
         self.order = order
         blocks = docs.mapInArrow(lambda batches: _into_blocks(batches, block_bytes), from_arrow_schema(_BLOCKS))
         self._blocks = materialize(blocks.withColumn("block", across_partitions("block")))
@@ -100,9 +100,12 @@ class NgramCounts:
         tokens, *counted = [value or 0 for value in sums]
         self.totals, self.retained_totals = Totals(*counted[:2]), Totals(*counted[2:])
 
-        ranges = max(tokens // TOKENS_PER_RANGE + 1, docs.sparkSession.sparkContext.defaultParallelism)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        ranges = max(tokens // tokens_per_range + 1, cores)
+        # A task answers its ranges one after another, so its memory doesn't depend on how many it gets.
+        tasks = min(ranges, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), cores))
         questions = self._blocks.mapInArrow(lambda batches: _ask(batches, order, ranges), from_arrow_schema(_QUESTIONS))
-        by_range = questions.repartitionById(ranges, "range").sortWithinPartitions("range", "order")
+        by_range = questions.repartitionById(tasks, "range").sortWithinPartitions("range", "order")
         self._answers = materialize(by_range.mapInArrow(_answer, from_arrow_schema(_ANSWERS)))
         self.distinct_tokens = self._answers.where("`order` = 1").agg(F.sum("distinct")).first()[0] or 0
 

@@ -48,7 +48,8 @@ class PlainCounts:
 def test_scores_and_weights_agree_with_plain_python(spark, order):
     rows = [*ODD_DOCUMENTS, *[(i, prose(200, seed=i, vocabulary=300).title()) for i in range(10, 150)]]
     docs = documents(spark, rows, clashing=True)
-    model = InterpolatedModel(docs, F.expr("doc_id % 5 <> 0"), order, deleted_one_in=3, block_bytes=9000)
+    many_parts = {"block_bytes": 9000, "tokens_per_range": 8000}
+    model = InterpolatedModel(docs, F.expr("doc_id % 5 <> 0"), order, deleted_one_in=3, **many_parts)
     training = [text for i, text in rows if i is not None and i % 5]
     counts, weights = PlainCounts(training, order), weight_table(model.weights, order).tolist()
     expected = [
