@@ -69,12 +69,10 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, each payload once, and report what reading the archives back gives."""
     index = warc.write_archives(read_table(spark, data_dir, "pages"), new_folder(spark))
-    size, digest = F.octet_length("payload").cast("long"), warc.sha1_base32("payload")
-    records = materialize(
-        warc.read_records(index).select(
-            "page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "record_id", "refers_to"
-        )
-    )
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    digest = warc.sha1_base32("payload").alias("payload_digest")
+    read_back = warc.read_records(index)
+    records = materialize(read_back.select("page_id", size, digest, "record_type", "record_id", "refers_to"))
     responses = records.where("record_type = 'response'").drop("refers_to")
     revisits = records.where("record_type = 'revisit'").selectExpr("page_id", "record_type", "refers_to AS record_id")
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
@@ -103,7 +101,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *map(span.getField, pii.Span._fields))), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return (
         read_texts(spark, data_dir)
@@ -125,7 +124,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity."""
-    assessed = read_texts(spark, data_dir).select("doc_id", toxicity_model(spark, data_dir).assess("text").alias("found"))
+    model = toxicity_model(spark, data_dir)
+    assessed = read_texts(spark, data_dir).select("doc_id", model.assess("text").alias("found"))
     return assessed.select(
         "doc_id",
         in_fold(0, of=5).alias("held_out"),

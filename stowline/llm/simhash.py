@@ -7,7 +7,7 @@ split again by blocks of those bits, until all are small. No link is lost, and n
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 def near_copy_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """For every row: `doc_id`, `fingerprint`, and the smallest id that links of close fingerprints reach (`component_id`).
+    """For every row: `doc_id`, `fingerprint`, and the smallest id that close fingerprints lead to (`component_id`).
 
     Texts of any length count whole, and those without words are linked like any others. Repeated rows get the
     same result. A null id names no group, unless all its ids are null. No rows give no rows, and other columns
@@ -114,9 +114,8 @@ def spanning_links(distinct: DataFrame, max_distance: int, bucket_size: int = BU
         if count:
             pending = materialize(lookup(members, crowded, bucket, "left_semi", at_most=count).drop("shared_bits"))
     buckets = reduce(DataFrame.unionByName, settled).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("held"))
-    return buckets.where("size(held) > 1").select("held").mapInArrow(
-        lambda batches: _verify(batches, max_distance), "a long, b long"
-    )
+    shared = buckets.where("size(held) > 1").select("held")
+    return shared.mapInArrow(lambda batches: _verify(batches, max_distance), "a long, b long")
 
 
 def _simhash(words: list[bytes], shingle_words: int) -> int:
@@ -133,7 +132,8 @@ def _simhash(words: list[bytes], shingle_words: int) -> int:
 def _finer_masks(mask: int, blocks: int) -> list[int]:
     """`mask` plus each of so many blocks of the bits that it leaves free, as signed longs."""
     free = [1 << bit if bit < _BITS - 1 else -(1 << bit) for bit in range(_BITS) if not mask >> bit & 1]
-    return [mask + sum(free[block * len(free) // blocks : (block + 1) * len(free) // blocks]) for block in range(blocks)]
+    bounds = [block * len(free) // blocks for block in range(blocks + 1)]
+    return [mask + sum(free[start:stop]) for start, stop in pairwise(bounds)]
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

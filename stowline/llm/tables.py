@@ -1,4 +1,4 @@
-"""The tables of a corpus folder, read with their declared schemas."""
+"""The tables of a corpus folder."""
 
 import math
 
@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from stowline.operators.conform import require_columns
 from stowline.operators.skew import leaves_cores_idle, spread_over_cores
 from stowline.schemas import INT, LONG, TEXT, columns
-from stowline.sources.datasets import dataset_path, read_declared
+from stowline.sources.datasets import dataset_path
 from stowline.sources.files import Location
 
+# The columns that the operators need.
 TABLES = {
-    "documents": columns(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG),
+    "documents": columns(doc_id=LONG, text=TEXT),
     "labels": columns(doc_id=LONG, toxic=INT),
     "pages": columns(page_id=LONG, url=TEXT, html=TEXT),
     "embeddings": columns(vec_id=LONG, embedding=ArrayType(FloatType())),
@@ -22,8 +24,10 @@ _LONG_TASK_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `TABLES`."""
-    return read_declared(spark, dataset_path(data_dir, name), TABLES[name])
+    """One of `TABLES`, with whatever further columns it has."""
+    rows = spark.read.parquet(dataset_path(data_dir, name))
+    require_columns(rows, TABLES[name].names)
+    return rows
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
