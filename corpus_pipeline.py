@@ -4,10 +4,12 @@ Toxic documents go, then exact copies, then near copies. Personal data is masked
 are packed into sequences. Each stage's result is written as Parquet in the shared folder before the next one
 reads it, so a lost executor never repeats an earlier stage.
 
-A null text counts as empty and stays null. Rows with null or repeated ids, long texts, further columns and
-empty tables are treated as each stage's operator says.
+In every stage a null text counts as empty, a text of any length counts whole, and no rows give no rows. Until
+the last stage, rows keep all their columns, whatever their names and nulls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,32 +17,33 @@ from stowline.llm import exact_dedup, pii, simhash
 from stowline.llm.queries import TOXICITY_THRESHOLD, pack_documents, toxicity_model
 from stowline.llm.tables import read_table
 from stowline.scratch import store
+from stowline.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the corpus folder's labels doesn't find toxic."""
+    """The documents that a model of the corpus folder's labels doesn't find toxic. Repeated rows share their fate."""
     return toxicity_model(spark, sf_dir).drop_toxic(docs, TOXICITY_THRESHOLD)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id for each text."""
+    """The document with the smallest id for each text. A null id is the largest, and of tied rows one stays."""
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id in each group of close fingerprints."""
+    """The document with the smallest id in each group of close fingerprints, with ties as in `drop_copies`."""
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with marks in place of personal data. Where a text changes, `n_chars` is its new length."""
+    """All rows, with marks in place of personal data. Where a text changes, any `n_chars` is its new length."""
     masked = pii.redacted("text")
     length = F.when(masked != F.col("text"), F.length(masked)).otherwise(F.col("n_chars"))
-    return docs.withColumns({"text": masked, "n_chars": length})
+    return docs.withColumns({"text": masked} | ({"n_chars": length} if "n_chars" in docs.columns else {}))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its token ids and its place in a sequence of 4096."""
+    """Each piece of each document, with its token ids and its place in a sequence of 4096. Every row is packed."""
     return pack_documents(docs)
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
