@@ -74,9 +74,13 @@ def compact_closed_dates(destination: Folder, open_from: date, rows_per_file: in
     files = closed.groupBy(day.cast("string").alias("day"), F.input_file_name().alias("file")).count()
     untidy = F.expr(f"count(*) > ceil(sum(count) / {rows_per_file}) OR max(count) > {2 * rows_per_file} AS untidy")
     dates = sorted(row.day for row in files.groupBy("day").agg(untidy).where("untidy").collect())
+
+    def check(new: DataFrame) -> None:
+        # The dates are listed again, so that rows which another job has added since aren't overwritten.
+        _check_same_rows(destination.read(dates), new)
+
     if dates:
-        rows = destination.read(dates)
-        destination.rewrite(rows, dates, rows_per_file=rows_per_file, check=lambda new: _check_same_rows(rows, new))
+        destination.rewrite(destination.read(dates), dates, rows_per_file=rows_per_file, check=check)
     return dates
 
 

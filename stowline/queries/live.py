@@ -97,9 +97,10 @@ def stream_match_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.read_confirmations(matches, seen)
 
 
-def stream_volume_upserts(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def stream_volume_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of current volumes up to date from the stream of updates, through a crash and restart."""
     work = Workspace(spark, data_dir)
+    buckets = live_tables.buckets_for(work.read_volumes().count())
     current = live_tables.current_volumes_folder(spark, work.path("volumes"), buckets)
     feed, set_aside = work.feed("volume_updates"), work.folder("set_aside", VOLUME_VERSION)
     live_tables.seed_current_volumes(work.read_volumes(), current)

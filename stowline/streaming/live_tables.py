@@ -38,6 +38,8 @@ ITEM_STATE = columns(
 CURRENT_VOLUME = columns(VOLUME_VERSION, updates_seen=LONG)
 HOT_PRODUCT = columns(nm_id=LONG, est_messages=LONG, total_messages=LONG)
 
+_PRODUCTS_PER_BUCKET, _FEWEST_BUCKETS = 250_000, 16
+
 # With this many counters, the frequent-items sketch is off by less than 0.03% of all messages.
 _HOT_PRODUCT_COUNTERS = 10_000
 
@@ -108,7 +110,12 @@ def start_item_state(spark: SparkSession, feed: Feed, items: Table, run: Run, pa
     return _start_upserts(latest.withColumnRenamed("dt", "last_dt"), items, feed, run, pace)
 
 
-def current_volumes_folder(spark: SparkSession, path: str, buckets: int = 16) -> Folder:
+def buckets_for(products: int) -> int:
+    """How many buckets keep what one update rewrites small, in a table of at most so many products."""
+    return max(products // _PRODUCTS_PER_BUCKET, _FEWEST_BUCKETS)
+
+
+def current_volumes_folder(spark: SparkSession, path: str, buckets: int = _FEWEST_BUCKETS) -> Folder:
     """The current volumes, divided into `buckets` by a hash of the product. A stored table must keep its number."""
     return Folder(spark, path, CURRENT_VOLUME, **{f"bucket_of_{buckets}": F.pmod(F.xxhash64("nm_id"), buckets)})
 

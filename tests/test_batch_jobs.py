@@ -208,3 +208,19 @@ def test_only_closed_dates_with_too_many_files_are_compacted(spark, tmp_path):
     assert 2 <= len(files(1)) <= 3 and files(2) + files(3) == spared
     assert tuples(spark.read.parquet(str(tmp_path / "loads")).drop("event_date")) == rows
     assert [path.name for path in tmp_path.iterdir()] == ["loads"]
+
+
+def test_compaction_stops_if_a_late_row_reaches_a_closed_date_meanwhile(spark, tmp_path, monkeypatch):
+    destination, row = loading.dated_folder(spark, str(tmp_path), ITEM_LOAD), frame(spark, [load_row()], ITEM_LOAD)
+    rewrite = destination.rewrite
+
+    def rewrite_after_late_row(*arguments, **options):
+        destination.append(row, "late")
+        rewrite(*arguments, **options)
+
+    for load in "ab":
+        destination.append(row, load)
+    monkeypatch.setattr(destination, "rewrite", rewrite_after_late_row)
+    with pytest.raises(RuntimeError, match="rows of 1970-01-01 differ"):
+        maintenance.compact_closed_dates(destination, date(2024, 1, 1))
+    assert destination.read().count() == 3
