@@ -1,6 +1,5 @@
 """Token ids by a vocabulary file of the `tokenizers` library."""
 
-import json
 import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -38,8 +37,11 @@ class TextEncoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, by_word: bool = False, specials_as_text: bool = False):
-        definition = json.loads(read_vocabulary(path)) | {"truncation": None, "padding": None}
-        self._definition = spark.sparkContext.broadcast(json.dumps(definition))
+        tokenizer = Tokenizer.from_str(read_vocabulary(path))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        # All tasks of a Python worker share this one instance, as the library never frees an instance's word cache.
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._by_word = by_word
         self._specials_as_text = specials_as_text
 
@@ -60,7 +62,7 @@ class TextEncoder:
     def _load(self) -> Tokenizer:
         # A task has one core, so the library's thread pool would only spin.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition.value)
+        tokenizer = self._tokenizer.value
         tokenizer.encode_special_tokens = self._specials_as_text
         return tokenizer
 
