@@ -4,17 +4,19 @@ import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from stowline.llm.batches import text_runs
+from stowline.llm.batches import lists_of, text_runs
 from stowline.llm.words import WordNumbers, WordTokens, split_words
 
 # Vocabularies are sent to every executor. The largest public ones have about half this size.
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
-_BYTES_PER_CALL = 16 * 1024
+_BYTES_PER_CALL = 2048
+_DIVIDER = "`"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -54,7 +56,7 @@ class TextEncoder:
                 rows = batch[run]
                 if self._by_word:
                     numbers, first_new, new_words = numbering.number(split_words(rows["text"]))
-                    known.learn(first_new, _ids(tokenizer, new_words))
+                    known.learn(first_new, _word_ids(tokenizer, new_words))
                     yield rows, known.spell_out(numbers)
                 else:
                     yield rows, _ids(tokenizer, rows["text"])
@@ -71,3 +73,17 @@ def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     calls = (texts[run].to_pylist() for run in text_runs(texts, _BYTES_PER_CALL))
     encoded = (tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
     return pa.array([text.ids for call in encoded for text in call], pa.list_(pa.int32()))
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """`_ids` for words, encoded as one text with dividers, as the library takes longer over a call than over a word."""
+    divider, parts = _ids(tokenizer, pa.array([_DIVIDER]))[0].as_py(), [_ids(tokenizer, words[:0])]
+    for run in text_runs(words, _BYTES_PER_CALL):
+        text = f" {_DIVIDER} ".join([*words[run].to_pylist(), ""])
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(ids == divider) if len(divider) == 1 else []
+        if len(ends) == run.stop - run.start:
+            parts.append(lists_of(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))))
+        else:
+            parts.append(_ids(tokenizer, words[run]))
+    return pa.concat_arrays(parts)

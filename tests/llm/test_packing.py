@@ -49,7 +49,8 @@ def test_a_document_is_cut_only_where_it_would_waste_room(tokens, max_padding, l
 
 @pytest.mark.parametrize("vocabulary, by_word", [(queries.WORD_VOCABULARY, True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_ids_of_whole_texts(spark, vocabulary, by_word):
-    texts = [text or "" for _, text in ODD_DOCUMENTS] + ["ΟΔΟΣ e ́ İ it 's x<|endoftext|>y <|startoftext|>"]
+    texts = [text or "" for _, text in ODD_DOCUMENTS]
+    texts += ["ΟΔΟΣ e ́ İ it 's x<|endoftext|>y <|startoftext|>", "a ` b`"]
     encoder = TextEncoder(spark, vocabulary_path(vocabulary), by_word)
     batches = pa.table({"text": texts}).to_batches(max_chunksize=4)
     assert [ids for _, some in encoder.encode(batches) for ids in some.to_pylist()] == ids_of(texts, vocabulary)
