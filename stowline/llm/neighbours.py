@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stowline.llm.batches import lengths_of, lists_of
 from stowline.llm.forest import Forest
+from stowline.llm.sampling import first_by_hash
 from stowline.operators.lookup import lookup
 from stowline.operators.ranking import last_per_key, top_per_key
 from stowline.scratch import materialize
@@ -75,7 +76,8 @@ def nearest_neighbours(
         return Search(_ranked(rows.sparkSession.createDataFrame([], _PAIRS), k), 0, 1.0)
     width = max(row_width, query_width)
     depth = ((row_count - 1) // max(leaf_rows, 2 * k)).bit_length()
-    forest = Forest.grow(_sample(rows, sample_rows, width, seed)[1], trees if depth else 1, depth, seed)
+    _, sample = _sample(rows, row_count, sample_rows, width, seed)
+    forest = Forest.grow(sample, trees if depth else 1, depth, seed)
 
     @F.arrow_udf("array<long>")
     def leaves_of(vectors: pa.Array) -> pa.Array:
@@ -83,7 +85,8 @@ def nearest_neighbours(
         return lists_of(leaves.ravel(), np.arange(len(leaves) + 1) * leaves.shape[1])
 
     index = materialize(rows.withColumn("leaves", leaves_of("vector")))
-    probes, recall = _calibrate(forest, index, *_sample(queries, sample_queries, width, seed), k, target_recall)
+    trial_ids, trial_queries = _sample(queries, query_count, sample_queries, width, seed)
+    probes, recall = _calibrate(forest, index, trial_ids, trial_queries, k, target_recall)
     pairs = _meet_in_cells(index, _with_visits(queries, forest, probes), width, k, tile_rows)
     return Search(_ranked(pairs, k), probes, recall)
 
@@ -95,11 +98,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return last_per_key(usable, ["id"], ["vector"])
 
 
-def _sample(rows: DataFrame, at_most: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and unit vectors of a few rows, picked by a hash of the id."""
+def _sample(rows: DataFrame, row_count: int, at_most: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and unit vectors of a few rows."""
     count = max(min(at_most, _MAX_SAMPLE_VALUES // width), 1)
-    picked = rows.select("id").orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(count)
-    sample = lookup(rows, picked, ["id"], "left_semi", at_most=count).toArrow().sort_by("id")
+    sample = first_by_hash(rows, "id", row_count, count, seed).toArrow().sort_by("id")
     return sample["id"].to_numpy(), _unit_vectors(sample["vector"].combine_chunks(), width)
 
 
@@ -194,6 +196,16 @@ def _nearest(
     k: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query positions, row positions and scores of each query's `k` best among the rows that it meets."""
+
+    def best_of(asking: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        runs = np.array_split(np.arange(len(asking)), 1 + len(asking) * queries.shape[1] // _SCORES_AT_ONCE)
+        scores = np.concatenate([(queries[asking[run]] * vectors[found[run]]).sum(axis=1) for run in runs])
+        order = np.lexsort((ids[found], -scores, asking))
+        # In a shallow forest one cell spans several trees, and a query meets a row in each of them.
+        order = np.delete(order, 1 + np.flatnonzero((np.diff(asking[order]) == 0) & (np.diff(ids[found[order]]) == 0)))
+        best = order[np.arange(len(order)) - np.searchsorted(asking[order], asking[order]) < k]
+        return asking[best], found[best], scores[best]
+
     floor, shortlist = np.full(len(queries), -2.0), [np.empty((2, 0), np.int64)]
     for all_asking, met in meetings:
         for asking in np.array_split(all_asking, 1 + len(all_asking) * len(met) // _SCORES_AT_ONCE):
@@ -202,15 +214,10 @@ def _nearest(
             if len(met) >= k:
                 floor[asking] = np.maximum(floor[asking], np.partition(scores, -k, axis=1)[:, -k] - _ROUNDING)
             query, row = np.nonzero(scores >= floor[asking, None])
-            shortlist.append(np.stack([asking[query], met[row]]))
-    asking, found = np.concatenate(shortlist, axis=1)
-    runs = np.array_split(np.arange(len(asking)), 1 + len(asking) * queries.shape[1] // _SCORES_AT_ONCE)
-    scores = np.concatenate([(queries[asking[run]] * vectors[found[run]]).sum(axis=1) for run in runs])
-    order = np.lexsort((ids[found], -scores, asking))
-    # In a shallow forest one cell spans several trees, and a query meets a row in each of them.
-    order = np.delete(order, 1 + np.flatnonzero((np.diff(asking[order]) == 0) & (np.diff(ids[found[order]]) == 0)))
-    best = order[np.arange(len(order)) - np.searchsorted(asking[order], asking[order]) < k]
-    return asking[best], found[best], scores[best]
+            pairs = asking[query], met[row]
+            has_ties = len(query) > k * len(asking)
+            shortlist.append(np.stack(best_of(*pairs)[:2] if has_ties else pairs))
+    return best_of(*np.concatenate(shortlist, axis=1))
 
 
 def _unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:

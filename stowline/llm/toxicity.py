@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from stowline.llm.abuse_grammar import PRIOR_WEIGHTS, Grammar, Lexicon, split_clauses
 from stowline.llm.batches import lists_of, or_empty, text_runs
+from stowline.llm.sampling import first_by_hash
 from stowline.operators.lookup import lookup
 from stowline.scratch import materialize
 
@@ -80,8 +81,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     with one id, one is used. Copies and near copies count as one example. With no examples, or examples of one
     label only, the result is the untrained model. Other columns are ignored.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
-    picked = known.agg(F.bool_or("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    known = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
+    picked = first_by_hash(known, "doc_id", known.count(), max_examples)
     labelled = lookup(docs.select("doc_id", or_empty("text").alias("text")), picked, ["doc_id"], "inner", max_examples)
     one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = _without_copies(materialize(one_per_id), max_examples)

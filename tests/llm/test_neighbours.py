@@ -6,6 +6,7 @@ import pytest
 from stowline.llm import queries
 from stowline.llm.forest import Forest
 from stowline.llm.neighbours import nearest_neighbours
+from stowline.llm.sampling import first_by_hash
 from tests.llm.corpus import stored_rows, unordered, with_clashing_columns
 
 NAN, INF = float("nan"), float("inf")
@@ -69,6 +70,17 @@ def test_odd_vectors(spark):
     assert sorted(found.collect()) == [(0, 1, 1, pytest.approx(0.5**0.5)), (0, 2, 3, 0), (0, 3, 4, 0), (0, 4, 2, -1)]
 
 
+def test_vectors_of_one_direction_and_many_lengths_tie_towards_small_ids(spark):
+    rows = embeddings(spark, [(i, [2.0**-i, 2.0 ** (1 - i)]) for i in range(400)])
+    found = nearest_neighbours(rows.where("vec_id IN (1, 399)"), rows, k=2, leaf_rows=16).neighbours
+    assert [row[:3] for row in sorted(found.collect())] == [(1, 1, 0), (1, 2, 2), (399, 1, 0), (399, 2, 1)]
+
+
+def test_a_sample_is_bounded_and_independent_of_the_partitions(spark):
+    one, many = (unordered(first_by_hash(spark.range(0, 9000, 1, parts), "id", 9000, 50)) for parts in (1, 7))
+    assert one == many and len(one) == 50
+
+
 def test_a_lone_vector_has_no_neighbours(spark):
     rows = embeddings(spark, [(0, [1.0, 2.0])])
     assert nearest_neighbours(rows, rows).neighbours.collect() == []
