@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.times import seconds_between, shift_seconds, time_slot, unknown_time
 from stowline.operators.lookup import lookup
-from stowline.scratch import materialize, staged
+from stowline.scratch import materialize
 
 PERIOD = "_period"
 
@@ -59,14 +59,13 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ch
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null key from 0 by `order`, which must tell them apart.
 
-    The chunks are ranges of equal size that Spark finds, so this suits any distribution of `order`.
+    The chunks are ranges of equal size that Spark finds, so this suits any distribution of `order`. Finding
+    them reads the rows twice: stage them if they are costly.
     """
-    # Finding the ranges reads the rows twice. They differ between runs, so the chunks are stored for the steps below.
-    with staged(rows):
-        chunks = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        numbered = materialize(
-            chunks.withColumns({"_chunk": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-        )
+    # The ranges differ between runs, so the chunks are stored for the steps below.
+    chunks = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = {"_chunk": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    numbered = materialize(chunks.withColumns(places))
     earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.zeroifnull(F.sum("_rows").over(earlier_chunks))
     shifts = (

@@ -10,6 +10,7 @@ from stowline.operators.parsing import parse_messages
 from stowline.operators.sequences import with_position
 from stowline.plans.items import STAGED_COLUMNS, with_entry
 from stowline.schemas import MESSAGE_ID, PAIR_EVENT, PAIR_LOAD
+from stowline.scratch import staged_in_files
 
 _PARTNER_COLUMNS = {"shk_id": "shk_id_new", "chrt_id": "chrt_id_new"}
 
@@ -44,7 +45,8 @@ def self_match_per_trigger(records: DataFrame, interval_seconds: int, batch_cap:
         "unfit_fields",
         floor_time(F.col("msg_time"), interval_seconds).alias("batch_start"),
     )
-    numbered = with_position(messages, ["batch_start"], ["msg_time", *MESSAGE_ID.names], "position")
+    with staged_in_files(messages) as parsed:
+        numbered = with_position(parsed, ["batch_start"], ["msg_time", *MESSAGE_ID.names], "position")
     batched = accepted(numbered).withColumn("batch_no", F.expr(f"int(position DIV {batch_cap})"))
     # The cap bounds each of these windows, so no item can overload a task.
     same_item = Window.partitionBy("batch_start", "batch_no", "shk_id").orderBy(*MESSAGE_ID.names)

@@ -26,6 +26,9 @@ class Feed(Protocol):
     def stream(self, spark: SparkSession, batch_cap: int | None) -> DataFrame:
         """The messages, about `batch_cap` at most in a trigger. The cap delays messages and drops none."""
 
+    def heeds_cap(self, spark: SparkSession) -> bool:
+        """Whether the cap has any say in how much a trigger takes."""
+
     def backlog(self, spark: SparkSession, checkpoint: str, progress: dict) -> int:
         """How many messages were left after a batch, given Spark's `progress` of this source for it."""
 
@@ -76,6 +79,10 @@ class BrokerFeed:
         options = self.options(batch_cap, spark.sparkContext.defaultParallelism)
         return as_topic_records(spark.readStream.format("kafka").options(**options).load())
 
+    def heeds_cap(self, spark: SparkSession) -> bool:
+        """A broker always does."""
+        return True
+
     def backlog(self, spark: SparkSession, checkpoint: str, progress: dict) -> int:
         """How many offsets the broker held beyond the end of the batch."""
         read = progress["endOffset"].get(self.topic, {})
@@ -130,6 +137,10 @@ class FolderFeed:
         # By default Spark ignores a file dated a week before the newest one, however late it arrives.
         return reader.option("maxFileAge", "36500d").parquet(self.path)
 
+    def heeds_cap(self, spark: SparkSession) -> bool:
+        """Not for a single file, or a fixed number of files."""
+        return not self.files_per_batch and not Location(spark, self.path).is_file()
+
     def backlog(self, spark: SparkSession, checkpoint: str, progress: dict) -> int:
         """The rows in the files that come after the batch. Files older than those it read aren't opened."""
         read = (

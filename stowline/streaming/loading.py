@@ -96,7 +96,8 @@ def start_loading(
 
     cleaned = clean(feed.stream(spark, pace.batch_cap))
     storable = refuse(cleaned, destination.refusals(cleaned))
-    stage = staged if pace.batch_cap else partial(staged_in_files, below=run.checkpoint(feed.topic))
+    fits_a_cache = pace.batch_cap and feed.heeds_cap(spark)
+    stage = staged if fits_a_cache else partial(staged_in_files, below=run.checkpoint(feed.topic))
     return start_batches(keep_rejected_payloads(storable), handle, feed.topic, run, pace, stage=stage)
 
 
