@@ -45,7 +45,7 @@ class Folder(Sink):
     def prepare(self) -> None:
         """Finish a rewrite that broke off, and raise if the folder holds anything but files with the right columns."""
         self._finish_rewrite()
-        if self._checked or not _visible(self.location):
+        if self._checked or not _holds_files(self.location):
             return
         try:
             stored = self.spark.read.parquet(self.location.path)
@@ -53,8 +53,9 @@ class Folder(Sink):
             raise ValueError(f"{self.location.path} holds something other than one table") from error
         expected = no_rows(self.spark, self.schema).drop(*self._division).schema
         check_columns(expected, stored.drop(*self._division).schema, self.location.path)
-        if self._division and not self.partitions():
-            raise ValueError(f"{self.location.path} isn't divided by {self._partition_column()}")
+        divided_by = {name.partition("=")[0] for name in _visible(self.location) if "=" in name}
+        if divided_by != self._division.keys():
+            raise ValueError(f"{self.location.path} is divided by {sorted(divided_by)}, not {list(self._division)}")
         self._checked = True
 
     def has(self, load: str) -> bool:
@@ -198,6 +199,10 @@ def _visible(folder: Location) -> list[str]:
     return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
+def _holds_files(folder: Location) -> bool:
+    return any((folder / name).is_file() or _holds_files(folder / name) for name in _visible(folder))
+
+
 def _record_of(folder: Location, load: str) -> Location:
     check_load_name(load)
     return folder / f"_loads/{load}"
