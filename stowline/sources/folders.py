@@ -161,7 +161,7 @@ def add_files(folder: Location, rows: DataFrame, partition_by: Sequence[str], lo
     They are staged under the load's name, so a replay overwrites what a killed write left there. Once all are
     staged their files are moved in, and a replay only moves the rest.
     """
-    record, stage = _record_of(folder, load), folder / f"_staging/{load}"
+    record, stage = _record_of(folder, load), folder / f"_loads/{load}+staged"
     if record.exists():
         return
     if is_own := not (stage / "_complete").exists():
