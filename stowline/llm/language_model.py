@@ -44,7 +44,7 @@ class InterpolatedModel:
         self,
         docs: DataFrame,
         trains: Column,
-        order: int = 2,
+        order: int = 3,
         deleted_one_in: int = 10,
         block_bytes: int = BLOCK_BYTES,
         tokens_per_range: int = TOKENS_PER_RANGE,

@@ -9,6 +9,7 @@ Words and n-grams are known by hashes of 64 bits.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import count, groupby
 from typing import NamedTuple
 
@@ -72,13 +73,12 @@ class Block:
         shifted[self.starts] = at_start
         return shifted
 
-    def ngrams(self, highest_order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order: the sorted keys of the distinct n-grams, and which of them ends at each token."""
+    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of the distinct n-grams of one order, and which of them ends at each token."""
         keys = self._tokens
-        for order in range(1, highest_order + 1):
-            if order > 1:
-                keys = _scrambled(self.shifted(keys, _BEFORE_START)) ^ self._tokens
-            yield np.unique(keys, return_inverse=True)
+        for _ in range(order - 1):
+            keys = _scrambled(self.shifted(keys, _BEFORE_START)) ^ self._tokens
+        return np.unique(keys, return_inverse=True)
 
 
 # Takes a block and, order by order, the training count of the n-gram that ends at each of its tokens.
@@ -100,14 +100,10 @@ class NgramCounts:
         tokens, *counted = [value or 0 for value in sums]
         self.totals, self.retained_totals = Totals(*counted[:2]), Totals(*counted[2:])
 
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        ranges = max(tokens // tokens_per_range + 1, cores)
-        # A task answers its ranges one after another, so its memory doesn't depend on how many it gets.
-        tasks = min(ranges, max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), cores))
-        questions = self._blocks.mapInArrow(lambda batches: _ask(batches, order, ranges), from_arrow_schema(_QUESTIONS))
-        by_range = questions.repartitionById(tasks, "range").sortWithinPartitions("range", "order")
-        self._answers = materialize(by_range.mapInArrow(_answer, from_arrow_schema(_ANSWERS)))
-        self.distinct_tokens = self._answers.where("`order` = 1").agg(F.sum("distinct")).first()[0] or 0
+        ranges = max(tokens // tokens_per_range + 1, docs.sparkSession.sparkContext.defaultParallelism)
+        answers = [_count(self._blocks, length, ranges) for length in range(1, order + 1)]
+        self._answers = reduce(DataFrame.union, answers)
+        self.distinct_tokens = answers[0].agg(F.sum("distinct")).first()[0] or 0
 
     def map_blocks(self, function: BlockFunction, schema: str) -> DataFrame:
         """Apply `function` to every block, with the counts in all training rows."""
@@ -147,24 +143,37 @@ def _tokenized(rows: pa.RecordBatch) -> dict:
     }
 
 
-def _ask(batches: Iterator[pa.RecordBatch], highest_order: int, ranges: int) -> Iterator[pa.RecordBatch]:
+def _count(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
+    """The answers to all blocks' questions about the n-grams of one order."""
+    spark = blocks.sparkSession
+    # A task answers its ranges one after another, so its memory doesn't depend on how many it gets.
+    tasks = min(ranges, max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
+    questions = blocks.mapInArrow(lambda batches: _ask(batches, order, ranges), from_arrow_schema(_QUESTIONS))
+    by_range = questions.repartitionById(tasks, "range").sortWithinPartitions("range")
+    answers = by_range.mapInArrow(_answer, from_arrow_schema(_ANSWERS))
+    kept = materialize(answers)
+    # The questions are many times the size of the answers, and would otherwise stay on disk beside the next order's.
+    answers.rdd.cleanShuffleDependencies()
+    return kept
+
+
+def _ask(batches: Iterator[pa.RecordBatch], order: int, ranges: int) -> Iterator[pa.RecordBatch]:
     lowest_keys = np.array([(index << 64) // ranges for index in range(ranges)], np.uint64)
     for row in _rows(batches):
         block = Block(row)
-        is_counted = np.repeat(block.trains, block.lengths)
-        for order, (keys, places) in enumerate(block.ngrams(highest_order), 1):
-            counts = np.bincount(places[is_counted], minlength=len(keys))
-            bounds = np.append(np.searchsorted(keys, lowest_keys), len(keys))
-            address, questions = {"block": row["block"], "is_deleted": row["is_deleted"], "order": order}, []
-            for index in np.flatnonzero(np.diff(bounds)):
-                own = slice(bounds[index], bounds[index + 1])
-                gaps = np.diff(keys[own], prepend=lowest_keys[index])
-                questions.append(address | {"range": index, "keys": _pack(gaps), "counts": _pack(counts[own])})
-            yield pa.RecordBatch.from_pylist(questions, _QUESTIONS)
+        keys, places = block.ngrams(order)
+        counts = np.bincount(places[np.repeat(block.trains, block.lengths)], minlength=len(keys))
+        bounds = np.append(np.searchsorted(keys, lowest_keys), len(keys))
+        address, questions = {"block": row["block"], "is_deleted": row["is_deleted"], "order": order}, []
+        for index in np.flatnonzero(np.diff(bounds)):
+            own = slice(bounds[index], bounds[index + 1])
+            gaps = np.diff(keys[own], prepend=lowest_keys[index])
+            questions.append(address | {"range": index, "keys": _pack(gaps), "counts": _pack(counts[own])})
+        yield pa.RecordBatch.from_pylist(questions, _QUESTIONS)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, group in groupby(_rows(batches), lambda row: (row["range"], row["order"])):
+    for _, group in groupby(_rows(batches), lambda row: row["range"]):
         questions = list(group)
         keys = [np.cumsum(_unpack(question.pop("keys"))) for question in questions]
         bounds = offsets_of([len(own) for own in keys])[1:-1]
@@ -185,7 +194,8 @@ def _with_counts(blocks: DataFrame, answers: DataFrame, order: int, function: Bl
     def apply(own_block: pa.Table, own_answers: pa.Table) -> pa.Table:
         block, in_order = Block(own_block.to_pylist()[0]), own_answers.sort_by("range")
         counts = []
-        for length, (_, places) in enumerate(block.ngrams(order), 1):
+        for length in range(1, order + 1):
+            _, places = block.ngrams(length)
             packed = in_order.filter(pc.equal(in_order["order"], length))["counts"].to_pylist()
             counts.append(np.concatenate([_unpack(part) for part in packed]).astype(float)[places])
         return function(block, counts)

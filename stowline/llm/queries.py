@@ -80,8 +80,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.unionByName(lookup(revisits, revisited, ["record_id"]), allowMissingColumns=True).drop("record_id")
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
-    """Score every document with an interpolated n-gram model of six sevenths of the corpus."""
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
+    """Score every document with an interpolated model, by default of trigrams, of six sevenths of the corpus."""
     model = InterpolatedModel(read_texts(spark, data_dir), trains=~in_fold(2, of=7), order=order)
     return model.scores().select(
         "doc_id",
