@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.lookup import lookup
-from stowline.scratch import store
+from stowline.scratch import fewest_files, store
 
 
 def link_by_shared_values(marks: DataFrame, node: str) -> DataFrame:
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, **totals: Column) -> DataFrame:
         renamings.append((names, node_bound))
         for end in ("a", "b"):
             edges = _renamed(edges, end, names, node_bound)
-        edges = store(_simplified(edges))
+        edges = store(fewest_files(_simplified(edges), node_bound))
 
     final_names, bound = renamings.pop() if renamings else (edges.toDF("node", "name"), 0)
     for names, node_bound in reversed(renamings):
@@ -66,7 +66,7 @@ def _new_names(edges: DataFrame, step: int, node_bound: int) -> DataFrame:
 
     lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("name"))
-    moves = store(offers.groupBy("node").agg(F.min_by("name", rank("name")).alias("name")))
+    moves = store(fewest_files(offers.groupBy("node").agg(F.min_by("name", rank("name")).alias("name")), node_bound))
     return store(_renamed(moves, "name", moves, node_bound))
 
 

@@ -35,6 +35,11 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/stowline-{uuid.uuid4().hex}"
 
 
+def fewest_files(rows: DataFrame, at_most: int, rows_per_file: int = 500_000) -> DataFrame:
+    """The result of a shuffle, which has `at_most` rows, in no more partitions than it needs when it is stored."""
+    return rows.coalesce(at_most // rows_per_file + 1)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
