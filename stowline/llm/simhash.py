@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stowline.llm.batches import lengths_of, or_empty, runs_of_size
 from stowline.operators.graphs import connected_components
 from stowline.operators.lookup import lookup, salted_lookup
-from stowline.scratch import materialize
+from stowline.scratch import fewest_files, materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -27,6 +27,7 @@ SEED = 42
 
 _BITS = 64
 _HASHES_AT_ONCE = 1 << 16
+_PRINTS_PER_FILE = 250_000
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -87,10 +88,12 @@ def drop_near_copies(
 
 def with_group_minimum(prints: DataFrame, column: str, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """`prints`, which are read several times, with the `minimum` of a column over all rows linked by `fingerprint`."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(column).alias("minimum")))
+    count = prints.count()
+    distinct = prints.groupBy("fingerprint").agg(F.min(column).alias("minimum"))
+    distinct = materialize(fewest_files(distinct, count, _PRINTS_PER_FILE))
     links = spanning_links(distinct.select("fingerprint"), max_distance, bucket_size)
     components = connected_components(links).selectExpr("node AS fingerprint", "component")
-    linked = materialize(distinct.join(components, "fingerprint"))
+    linked = materialize(fewest_files(distinct.join(components, "fingerprint"), count, _PRINTS_PER_FILE))
     minima = linked.groupBy("component").agg(F.min("minimum").alias("minimum"))
     relabelled = salted_lookup(linked.drop("minimum"), minima, ["component"], "inner").drop("component")
     labels = distinct.join(linked, "fingerprint", "left_anti").unionByName(relabelled)
@@ -108,7 +111,8 @@ def spanning_links(distinct: DataFrame, max_distance: int, bucket_size: int = BU
         choices = F.create_map(*[F.lit(part) for mask, more in finer.items() for part in (mask, more)])
         members = pending.withColumn("mask", F.explode(choices.cast("map<long,array<long>>")[F.col("mask")]))
         members = members.withColumn("shared_bits", F.expr("fingerprint & mask"))
-        crowded = materialize(members.groupBy(*bucket).count().where(F.col("count") > bucket_size).drop("count"))
+        sizes = fewest_files(members.groupBy(*bucket).count(), pending.count(), _PRINTS_PER_FILE)
+        crowded = materialize(sizes.where(F.col("count") > bucket_size).drop("count"))
         count, masks = crowded.agg(F.count("*"), F.collect_set("mask")).first()
         settled.append(lookup(members, crowded, bucket, "left_anti", at_most=count) if count else members)
         if count:

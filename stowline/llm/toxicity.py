@@ -19,7 +19,7 @@ from stowline.llm.abuse_grammar import PRIOR_WEIGHTS, Grammar, Lexicon, split_cl
 from stowline.llm.batches import lists_of, or_empty, text_runs
 from stowline.llm.sampling import first_by_hash
 from stowline.operators.lookup import lookup
-from stowline.scratch import materialize
+from stowline.scratch import fewest_files, materialize
 
 MAX_EXAMPLES = 30_000
 MAX_LEXICON_ENTRIES = 20_000
@@ -35,6 +35,7 @@ _STEM_LENGTHS = range(4, 9)
 _LONGEST_INSULT = 40
 
 _SKETCHED_SENTENCES = 15
+_EXAMPLES_PER_FILE = 2000
 
 _MATCH = pa.struct({"clause": pa.int64(), "patterns": pa.list_(pa.string()), "weight": pa.float64()})
 _ASSESSMENT = pa.struct({"score": pa.float64(), "words": pa.int64(), "matches": pa.list_(_MATCH)})
@@ -86,13 +87,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     picked = first_by_hash(known, "doc_id", known.count(), max_examples)
     labelled = lookup(docs.select("doc_id", or_empty("text").alias("text")), picked, ["doc_id"], "inner", max_examples)
     one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    examples = _without_copies(materialize(one_per_id), max_examples)
-    lexicon = _learn_lexicon(examples)
+    examples = _without_copies(_stored(one_per_id, max_examples), max_examples)
+    lexicon = _learn_lexicon(examples, max_examples)
     if lexicon is None:
         return ToxicityModel()
     return ToxicityModel(lexicon, _learn_weights(examples, lexicon))
 
 
+def _stored(rows: DataFrame, examples: int) -> DataFrame:
+    """What a shuffle made of at most so many examples, in a number of files that goes by them and not by the corpus."""
+    return materialize(fewest_files(rows, examples, _EXAMPLES_PER_FILE))
+
+
 def _without_copies(examples: DataFrame, at_most: int) -> DataFrame:
     """The examples that are the first of their label to have most of a few sentences, which are picked by hash.
 
@@ -105,10 +111,10 @@ def _without_copies(examples: DataFrame, at_most: int) -> DataFrame:
     sentences = sketches.select("toxic", owner.alias("owner"), F.explode_outer("sketch").alias("sentence"))
     firsts = sentences.groupBy("toxic", "sentence").agg(F.min("owner").alias("owner"))
     originals = firsts.groupBy("owner").count().where("2 * count >= owner.size").select("owner.doc_id")
-    return lookup(examples, materialize(originals), ["doc_id"], "left_semi", at_most)
+    return lookup(examples, _stored(originals, at_most), ["doc_id"], "left_semi", at_most)
 
 
-def _learn_lexicon(examples: DataFrame) -> Lexicon | None:
+def _learn_lexicon(examples: DataFrame, at_most: int) -> Lexicon | None:
     """The words, and the stems of other words, that are far too frequent in toxic texts. None without both labels."""
 
     @F.arrow_udf("array<string>")
@@ -119,11 +125,8 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon | None:
                 yield lists_of(words.dictionary_decode(), clause_offsets[text_offsets])
 
     uses = examples.select("doc_id", "toxic", F.explode_outer(F.array_distinct(words_of("text"))).alias("cue"))
-    counts = materialize(
-        uses.where(F.length("cue").between(1, _LONGEST_INSULT))
-        .groupBy("cue")
-        .agg(*map(F.expr, ["count_if(toxic) AS toxic", "count_if(NOT toxic) AS clean", "min(doc_id) AS first"]))
-    )
+    totals = map(F.expr, ["count_if(toxic) AS toxic", "count_if(NOT toxic) AS clean", "min(doc_id) AS first"])
+    counts = _stored(uses.where(F.length("cue").between(1, _LONGEST_INSULT)).groupBy("cue").agg(*totals), at_most)
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return None
