@@ -1,6 +1,6 @@
 """Counting the n-grams of a corpus, and bringing each count back to the tokens that need it.
 
-A row per token would shuffle many times the corpus. So documents are kept in blocks of a few million tokens.
+A row per token would shuffle many times the corpus. So documents are kept in blocks of a million or so tokens.
 A block sends each of its distinct n-grams once, in one packed array per range of hashes; the task that owns
 the range adds up the counts and answers in the same order. However frequent an n-gram is, it is one entry
 per block, and no table of counts is ever broadcast or collected.
@@ -26,8 +26,8 @@ from stowline.llm.batches import across_partitions, lengths_of, offsets_of, text
 from stowline.llm.words import split_words
 from stowline.scratch import materialize
 
-BLOCK_BYTES = 12 * 1024 * 1024
-TOKENS_PER_RANGE = 3_000_000
+BLOCK_BYTES = 8 * 1024 * 1024
+TOKENS_PER_RANGE = 2_000_000
 
 _BLOCKS = pa.schema(
     {
