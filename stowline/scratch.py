@@ -46,6 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """`materialize`, and free the disk of the shuffles behind `rows` now rather than whenever garbage is collected."""
+    kept = materialize(rows)
+    rows.rdd.cleanShuffleDependencies()
+    return kept
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Like `materialize`, as Parquet files, which Spark doesn't clear away but can read a few columns of.
 
