@@ -9,14 +9,16 @@ a null or non-finite component, take no part. Of several vectors with one id the
 vector is padded with zeros. Other columns are ignored, and no rows give no rows.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stowline.llm.batches import lengths_of, lists_of
@@ -24,11 +26,13 @@ from stowline.llm.forest import Forest
 from stowline.llm.sampling import first_by_hash
 from stowline.operators.lookup import lookup
 from stowline.operators.ranking import last_per_key, top_per_key
-from stowline.scratch import materialize
+from stowline.scratch import materialize, materialize_and_release
 
 # A cell is a subtree of 2^5 leaves. One that holds more than a tile's rows or queries is split into several tiles.
 _CELL_LEVELS = 5
 TILE_ROWS = 8192
+# Every tree shuffles a copy of the vectors. Only so many copies are on disk at a time.
+_TREES_PER_PASS = 2
 
 # Bounds the sample on the submitting machine, whatever the vectors' length.
 _MAX_SAMPLE_VALUES = 8_000_000
@@ -87,7 +91,8 @@ def nearest_neighbours(
     index = materialize(rows.withColumn("leaves", leaves_of("vector")))
     trial_ids, trial_queries = _sample(queries, query_count, sample_queries, width, seed)
     probes, recall = _calibrate(forest, index, trial_ids, trial_queries, k, target_recall)
-    pairs = _meet_in_cells(index, _with_visits(queries, forest, probes), width, k, tile_rows)
+    passes = math.ceil(len(forest.directions) / _TREES_PER_PASS)
+    pairs = _meet_in_cells(index, _with_visits(queries, forest, probes), width, k, tile_rows, passes)
     return Search(_ranked(pairs, k), probes, recall)
 
 
@@ -154,8 +159,8 @@ def _with_visits(queries: DataFrame, forest: Forest, probes: int) -> DataFrame:
     return materialize(queries.repartition(tasks, "id").withColumn("visits", visits_of("vector")))
 
 
-def _meet_in_cells(index: DataFrame, queries: DataFrame, width: int, k: int, tile_rows: int) -> DataFrame:
-    """Each query's `k` best candidates from every tile that it visits."""
+def _meet_in_cells(index: DataFrame, queries: DataFrame, width: int, k: int, tile_rows: int, passes: int) -> DataFrame:
+    """Each query's `k` best candidates from every tile that it visits. Each of the `passes` takes some cells."""
     residents = index.select("id", "vector", F.explode("leaves").alias("leaf"))
     residents = residents.withColumn("cell", F.shiftright("leaf", _CELL_LEVELS))
     visitors = queries.select("id", "vector", F.inline("visits"))
@@ -167,14 +172,18 @@ def _meet_in_cells(index: DataFrame, queries: DataFrame, width: int, k: int, til
     crowded = materialize(parts.where("row_parts * query_parts > 1"))
     crowded_count = crowded.count()
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         split = lookup(side, crowded, ["cell"], at_most=crowded_count).fillna(1, ["row_parts", "query_parts"])
         split = split.withColumn(f"{own}_part", F.pmod(F.xxhash64("id"), f"{own}_parts"))
         split = split.withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
         return split.toDF(*split.columns).groupBy("cell", "row_part", "query_part")
 
-    tiles = tiled(visitors, "query", "row").cogroup(tiled(residents, "row", "query"))
-    return tiles.applyInArrow(lambda visiting, residing: _rank_tile(visiting, residing, width, k), _PAIRS)
+    def ranked_cells(cells: Column) -> DataFrame:
+        tiles = tiled(visitors.where(cells), "query", "row").cogroup(tiled(residents.where(cells), "row", "query"))
+        return tiles.applyInArrow(lambda visiting, residing: _rank_tile(visiting, residing, width, k), _PAIRS)
+
+    shares = [materialize_and_release(ranked_cells(F.col("cell") % passes == share)) for share in range(passes)]
+    return reduce(DataFrame.union, shares)
 
 
 def _rank_tile(visitors: pa.Table, residents: pa.Table, width: int, k: int) -> pa.Table:

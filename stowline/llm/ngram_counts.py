@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stowline.llm.batches import across_partitions, lengths_of, offsets_of, text_runs
 from stowline.llm.words import split_words
-from stowline.scratch import materialize
+from stowline.scratch import materialize, materialize_and_release
 
 BLOCK_BYTES = 8 * 1024 * 1024
 TOKENS_PER_RANGE = 2_000_000
@@ -150,11 +150,8 @@ def _count(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
     tasks = min(ranges, max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
     questions = blocks.mapInArrow(lambda batches: _ask(batches, order, ranges), from_arrow_schema(_QUESTIONS))
     by_range = questions.repartitionById(tasks, "range").sortWithinPartitions("range")
-    answers = by_range.mapInArrow(_answer, from_arrow_schema(_ANSWERS))
-    kept = materialize(answers)
-    # The questions are many times the size of the answers, and would otherwise stay on disk beside the next order's.
-    answers.rdd.cleanShuffleDependencies()
-    return kept
+    # The questions are many times the size of the answers, and shouldn't stay on disk beside the next order's.
+    return materialize_and_release(by_range.mapInArrow(_answer, from_arrow_schema(_ANSWERS)))
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, ranges: int) -> Iterator[pa.RecordBatch]:
