@@ -27,6 +27,9 @@ from stowline.llm.words import REMEMBERED_WORDS, WordNumbers, WordTokens
 # The split pattern that goes with GPT-2's vocabulary and those derived from it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Encoding runs two Python workers per task, and with Spark's default each holds batches of up to 64 MB twice over.
+PREFERRED_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # While a word is folded, each pair of neighbouring parts is one long: the rank of their merge, and then in a byte
 # each where the pair starts, where it ends and where it is cut. The smallest long is thus the merge that comes next.
 _LONGEST_FOLDED_WORD = 255

@@ -13,6 +13,7 @@ from stowline.llm.tables import in_fold, in_long_tasks, read_table, read_texts
 from stowline.llm.tokenizing import TextEncoder, vocabulary_path
 from stowline.operators.lookup import lookup
 from stowline.scratch import materialize, new_folder
+from stowline.session import preferring
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -33,12 +34,14 @@ FROM texts WINDOW copies AS (PARTITION BY content)
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode it again."""
     ranks = bpe.read_ranks(vocabulary_path(BYTE_RANKS, tokenizer_dir))
-    return bpe.encode(in_long_tasks(read_texts(spark, data_dir), data_dir), ranks).select(
+    digests = bpe.encode(in_long_tasks(read_texts(spark, data_dir), data_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
     )
+    with preferring(spark, bpe.PREFERRED_SETTINGS):
+        return materialize(digests)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
