@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.batches import or_empty
-from stowline.llm.ngram_counts import BLOCK_BYTES, TOKENS_PER_RANGE, Block, NgramCounts, Totals
+from stowline.llm.ngram_counts import BLOCK_BYTES, FAN_OUT, TOKENS_PER_RANGE, Block, NgramCounts, Totals
 
 # A context's bucket tells the highest order whose context was seen, and the number of binary digits of its count.
 BUCKETS_PER_ORDER = 64
@@ -48,11 +48,12 @@ class InterpolatedModel:
         deleted_one_in: int = 10,
         block_bytes: int = BLOCK_BYTES,
         tokens_per_range: int = TOKENS_PER_RANGE,
+        fan_out: int = FAN_OUT,
     ):
         rows = docs.select(F.col("doc_id").cast("long"), or_empty("text"), F.coalesce(trains, F.lit(False)))
         is_deleted = F.col("trains") & (F.crc32(F.col("text").cast("binary")) % deleted_one_in == 0)
         rows = rows.toDF("doc_id", "text", "trains").withColumn("is_deleted", is_deleted)
-        self._counts = NgramCounts(rows, order, block_bytes, tokens_per_range)
+        self._counts = NgramCounts(rows, order, block_bytes, tokens_per_range, fan_out)
         self.train_tokens = self._counts.totals.tokens
         self.distinct_tokens = self._counts.distinct_tokens
         self.weights = _learn_weights(self._counts)

@@ -5,9 +5,14 @@ A block sends each of its distinct n-grams once, in one packed array per range o
 the range adds up the counts and answers in the same order. However frequent an n-gram is, it is one entry
 per block, and no table of counts is ever broadcast or collected.
 
+Blocks and ranges both grow with the corpus, so a block can't address every range for ever. It addresses at most
+`FAN_OUT` wider ones. A relay merges what a bounded number of senders ask about such a range, asks about its
+parts in turn, and hands the answers back. Each level of relays multiplies the corpus that fits by `FAN_OUT`.
+
 Words and n-grams are known by hashes of 64 bits.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count, groupby
@@ -28,6 +33,7 @@ from stowline.scratch import materialize, materialize_and_release
 
 BLOCK_BYTES = 8 * 1024 * 1024
 TOKENS_PER_RANGE = 2_000_000
+FAN_OUT = 4096
 
 _BLOCKS = pa.schema(
     {
@@ -43,7 +49,7 @@ _BLOCKS = pa.schema(
         "codes": pa.binary(),
     }
 )
-_ADDRESS = {"block": pa.int64(), "is_deleted": pa.bool_(), "order": pa.int32(), "range": pa.int32()}
+_ADDRESS = {"sender": pa.int64(), "is_deleted": pa.bool_(), "order": pa.int32(), "range": pa.int32()}
 _QUESTIONS = pa.schema(_ADDRESS | {"keys": pa.binary(), "counts": pa.binary()})
 _ANSWERS = pa.schema(_ADDRESS | {"counts": pa.binary(), "retained_counts": pa.binary(), "distinct": pa.int64()})
 
@@ -91,7 +97,9 @@ class NgramCounts:
     The training rows that aren't deleted are called retained, and are counted apart as well.
     """
 
-    def __init__(self, docs: DataFrame, order: int, block_bytes: int, tokens_per_range: int):
+    def __init__(self, docs: DataFrame, order: int, block_bytes: int, tokens_per_range: int, fan_out: int):
+        if order < 1 or fan_out < 2:
+            raise ValueError("order must be at least 1, and fan_out at least 2")
         self.order = order
         blocks = docs.mapInArrow(lambda batches: _into_blocks(batches, block_bytes), from_arrow_schema(_BLOCKS))
         self._blocks = materialize(blocks.withColumn("block", across_partitions("block")))
@@ -101,7 +109,7 @@ class NgramCounts:
         self.totals, self.retained_totals = Totals(*counted[:2]), Totals(*counted[2:])
 
         ranges = max(tokens // tokens_per_range + 1, docs.sparkSession.sparkContext.defaultParallelism)
-        answers = [_count(self._blocks, length, ranges) for length in range(1, order + 1)]
+        answers = [_count(self._blocks, length, cuts_by_level(ranges, fan_out)) for length in range(1, order + 1)]
         self._answers = reduce(DataFrame.union, answers)
         self.distinct_tokens = answers[0].agg(F.sum("distinct")).first()[0] or 0
 
@@ -115,6 +123,12 @@ class NgramCounts:
         return _with_counts(self._blocks.where("is_deleted"), answers, self.order, function, schema)
 
 
+def cuts_by_level(ranges: int, fan_out: int) -> list[int]:
+    """Into how many parts, at most `fan_out`, each of the fewest levels cuts a range so as to end with `ranges`."""
+    levels = next(levels for levels in count(1) if fan_out**levels >= ranges)
+    return [next(parts for parts in count(1) if parts**levels >= ranges)] * levels
+
+
 def _into_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     numbers = count()
     for batch in batches:
@@ -143,39 +157,60 @@ def _tokenized(rows: pa.RecordBatch) -> dict:
     }
 
 
-def _count(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
+def _count(blocks: DataFrame, order: int, cuts: list[int]) -> DataFrame:
     """The answers to all blocks' questions about the n-grams of one order."""
-    spark = blocks.sparkSession
+    questions = blocks.mapInArrow(lambda batches: _ask(batches, order, cuts[0]), from_arrow_schema(_QUESTIONS))
+    return _answered(questions, cuts[0], cuts[1:])
+
+
+def _answered(questions: DataFrame, ranges: int, cuts: list[int]) -> DataFrame:
+    """An answer to each of the questions about so many `ranges`, which get further `cuts` before a task owns one."""
+    if cuts:
+        return _relayed(questions, ranges, cuts)
+    spark = questions.sparkSession
     # A task answers its ranges one after another, so its memory doesn't depend on how many it gets.
     tasks = min(ranges, max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
-    questions = blocks.mapInArrow(lambda batches: _ask(batches, order, ranges), from_arrow_schema(_QUESTIONS))
     by_range = questions.repartitionById(tasks, "range").sortWithinPartitions("range")
     # The questions are many times the size of the answers, and shouldn't stay on disk beside the next order's.
     return materialize_and_release(by_range.mapInArrow(_answer, from_arrow_schema(_ANSWERS)))
 
 
+def _relayed(questions: DataFrame, ranges: int, cuts: list[int]) -> DataFrame:
+    """A range gets as many relays as it will have owners, so a relay holds no more keys than an owner does."""
+    parts, relay = cuts[0], F.pmod(F.xxhash64("sender"), math.prod(cuts))
+    relays = materialize(questions.withColumn("relay", relay)).groupBy("relay", "is_deleted", "range")
+    merged = relays.applyInArrow(lambda asked: _pass_on(asked, ranges, parts), from_arrow_schema(_QUESTIONS))
+    answers = _answered(merged, ranges * parts, cuts[1:]).withColumn("part_of", F.expr(f"int(range div {parts})"))
+    returned = relays.cogroup(answers.groupBy("sender", "is_deleted", "part_of"))
+    return materialize_and_release(returned.applyInArrow(_pass_back, from_arrow_schema(_ANSWERS)))
+
+
 def _ask(batches: Iterator[pa.RecordBatch], order: int, ranges: int) -> Iterator[pa.RecordBatch]:
-    lowest_keys = np.array([(index << 64) // ranges for index in range(ranges)], np.uint64)
     for row in _rows(batches):
         block = Block(row)
         keys, places = block.ngrams(order)
         counts = np.bincount(places[np.repeat(block.trains, block.lengths)], minlength=len(keys))
-        bounds = np.append(np.searchsorted(keys, lowest_keys), len(keys))
-        address, questions = {"block": row["block"], "is_deleted": row["is_deleted"], "order": order}, []
-        for index in np.flatnonzero(np.diff(bounds)):
-            own = slice(bounds[index], bounds[index + 1])
-            gaps = np.diff(keys[own], prepend=lowest_keys[index])
-            questions.append(address | {"range": index, "keys": _pack(gaps), "counts": _pack(counts[own])})
-        yield pa.RecordBatch.from_pylist(questions, _QUESTIONS)
+        address = {"sender": row["block"], "is_deleted": row["is_deleted"], "order": order}
+        yield pa.RecordBatch.from_pylist(_questions(address, keys, counts, range(ranges), ranges), _QUESTIONS)
+
+
+def _pass_on(asked: pa.Table, ranges: int, parts: int) -> pa.Table:
+    """A relay's own questions, about so many `parts` of the range that it is asked about."""
+    questions = asked.to_pylist()
+    keys, places = _take_keys(questions)
+    counts = np.zeros(len(keys), np.uint64)
+    for question, own in zip(questions, places):
+        counts[own] += _unpack(question["counts"])
+    address, whole = questions[0] | {"sender": questions[0]["relay"]}, questions[0]["range"]
+    keys += _lowest_key(whole, ranges)
+    own_parts = range(whole * parts, (whole + 1) * parts)
+    return pa.Table.from_pylist(_questions(address, keys, counts, own_parts, ranges * parts), _QUESTIONS)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, group in groupby(_rows(batches), lambda row: row["range"]):
         questions = list(group)
-        keys = [np.cumsum(_unpack(question.pop("keys"))) for question in questions]
-        bounds = offsets_of([len(own) for own in keys])[1:-1]
-        keys, places = np.unique(np.concatenate(keys), return_inverse=True)
-        places = np.split(places, bounds)
+        keys, places = _take_keys(questions)
         retained, deleted = np.zeros((2, len(keys)), np.uint64)
         for question, own in zip(questions, places):
             (deleted if question["is_deleted"] else retained)[own] += _unpack(question["counts"])
@@ -187,18 +222,53 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(questions, _ANSWERS)
 
 
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    """What a relay answers, given the `answers` to its own questions."""
+    questions, in_order = asked.to_pylist(), answers.sort_by("range")
+    _, places = _take_keys(questions)
+    for name in ("counts", "retained_counts") if questions[0]["is_deleted"] else ("counts",):
+        counts = _unpack_all(in_order[name])
+        for question, own in zip(questions, places):
+            question[name] = _pack(counts[own])
+    questions[0]["distinct"] = pc.sum(answers["distinct"]).as_py()
+    return pa.Table.from_pylist(questions, _ANSWERS)
+
+
+def _questions(address: dict, keys: np.ndarray, counts: np.ndarray, covered: range, ranges: int) -> list[dict]:
+    """Sorted keys, which lie in the `covered` ones of so many `ranges`, as one question per range that has any."""
+    lowest_keys = np.array([_lowest_key(index, ranges) for index in covered])
+    bounds, questions = np.append(np.searchsorted(keys, lowest_keys), len(keys)), []
+    for index in np.flatnonzero(np.diff(bounds)):
+        own = slice(bounds[index], bounds[index + 1])
+        gaps = np.diff(keys[own], prepend=lowest_keys[index])
+        questions.append(address | {"range": covered[index], "keys": _pack(gaps), "counts": _pack(counts[own])})
+    return questions
+
+
+def _take_keys(questions: list[dict]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Take the keys out of one range's questions: the distinct ones, less the range's lowest, and each one's places."""
+    keys = [np.cumsum(_unpack(question.pop("keys"))) for question in questions]
+    bounds = offsets_of([len(own) for own in keys])[1:-1]
+    keys, places = np.unique(np.concatenate(keys), return_inverse=True)
+    return keys, np.split(places, bounds)
+
+
+def _lowest_key(index: int, ranges: int) -> np.uint64:
+    return np.uint64((index << 64) // ranges)
+
+
 def _with_counts(blocks: DataFrame, answers: DataFrame, order: int, function: BlockFunction, schema: str) -> DataFrame:
     def apply(own_block: pa.Table, own_answers: pa.Table) -> pa.Table:
         block, in_order = Block(own_block.to_pylist()[0]), own_answers.sort_by("range")
         counts = []
         for length in range(1, order + 1):
             _, places = block.ngrams(length)
-            packed = in_order.filter(pc.equal(in_order["order"], length))["counts"].to_pylist()
-            counts.append(np.concatenate([_unpack(part) for part in packed]).astype(float)[places])
+            packed = in_order.filter(pc.equal(in_order["order"], length))["counts"]
+            counts.append(_unpack_all(packed).astype(float)[places])
         return function(block, counts)
 
-    answers = answers.select("block", "order", "range", "counts")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    answers = answers.select("sender", "order", "range", "counts")
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -226,3 +296,7 @@ def _unpack(packed: bytes) -> np.ndarray:
     values = np.zeros((planes.shape[1], 8), np.uint8)
     values[:, : len(planes)] = planes.T
     return values.view("<u8").ravel()
+
+
+def _unpack_all(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_unpack(part) for part in packed.to_pylist()])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stowline.llm import queries
 from stowline.llm.language_model import BUCKETS_PER_ORDER, InterpolatedModel, mixture_weights, weight_table
+from stowline.llm.ngram_counts import FAN_OUT, cuts_by_level
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, stored_rows, unordered
 
 
@@ -44,11 +45,11 @@ class PlainCounts:
         return sum(math.log10(sum(w * e for w, e in zip(weights[bucket], estimates))) for bucket, estimates in events)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_and_weights_agree_with_plain_python(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(1, FAN_OUT), (2, FAN_OUT), (3, FAN_OUT), (3, 4), (2, 3)])
+def test_scores_and_weights_agree_with_plain_python(spark, order, fan_out):
     rows = [*ODD_DOCUMENTS, *[(i, prose(200, seed=i, vocabulary=300).title()) for i in range(10, 150)]]
     docs = documents(spark, rows, clashing=True)
-    many_parts = {"block_bytes": 9000, "tokens_per_range": 8000}
+    many_parts = {"block_bytes": 9000, "tokens_per_range": 8000, "fan_out": fan_out}
     model = InterpolatedModel(docs, F.expr("doc_id % 5 <> 0"), order, deleted_one_in=3, **many_parts)
     training = [text for i, text in rows if i is not None and i % 5]
     counts, weights = PlainCounts(training, order), weight_table(model.weights, order).tolist()
@@ -70,6 +71,14 @@ def test_scores_and_weights_agree_with_plain_python(spark, order):
         assert model.weights[bucket] == pytest.approx(exact, abs=0.05)
 
 
+@pytest.mark.parametrize(
+    "ranges, fan_out, cuts",
+    [(1, 2, [1]), (4096, 4096, [4096]), (4097, 4096, [65, 65]), (12, 3, [3, 3, 3]), (10**7, 4096, [3163, 3163])],
+)
+def test_levels_are_added_so_that_no_sender_addresses_more_than_the_fan_out(ranges, fan_out, cuts):
+    assert cuts_by_level(ranges, fan_out) == cuts
+
+
 def test_expectation_maximisation_recovers_a_known_mixture():
     estimates = np.array([[0.8, 0.1], [0.1, 0.1], [0.1, 0.8]])
     assert mixture_weights(estimates, 1e6 * estimates @ [0.3, 0.7]) == pytest.approx([0.3, 0.7], abs=1e-3)
