@@ -101,13 +101,16 @@ def read_records(selected: DataFrame) -> DataFrame:
     A revisit has a null payload. A row that is selected twice is read twice, and one with a null in its place
     is skipped. A damaged record fails the job.
     """
-    return _with_records(selected.select(*_PLACE)).select("record.*")
+    return _with_records(selected.select(*_PLACE, _stretch())).select("record.*")
 
 
 def read_pages(selected: DataFrame, index: DataFrame) -> DataFrame:
-    """`page_id`, `url` and `html` for the `selected` rows of `index`. A revisit gets the payload of its response."""
+    """`page_id`, `url` and `html` for the `selected` rows of `index`. A revisit gets the payload of its response.
+
+    Revisits are shared out by where they lie themselves, so a much-repeated payload burdens no single task.
+    """
     responses = index.where("record_type = 'response'").select("record_id", *_PLACE)
-    wanted = selected.select("page_id", "url", F.coalesce("refers_to", "record_id").alias("record_id"))
+    wanted = selected.select("page_id", "url", F.coalesce("refers_to", "record_id").alias("record_id"), _stretch())
     placed = lookup(wanted, first_per_key(responses, ["record_id"], list(_PLACE)), ["record_id"], "inner")
     return _with_records(placed).select("page_id", "url", F.col("record.payload").cast("string").alias("html"))
 
@@ -137,8 +140,13 @@ def coalesce_ranges(
         yield start, end, ranges[first:]
 
 
+def _stretch() -> Column:
+    """Names the few megabytes of an archive in which a row of the index lies, however large the file."""
+    return F.xxhash64("path", F.expr(f"offset div {MAX_READ_BYTES}")).alias("stretch")
+
+
 def _with_records(rows: DataFrame) -> DataFrame:
-    """`rows` with the `record` at their place. Each stretch of an archive goes to one task, however large the file."""
+    """`rows` with the `record` at their place. Those of one `stretch` go to one task."""
 
     def attach_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,10 +158,10 @@ def _with_records(rows: DataFrame) -> DataFrame:
                     yield batch[done - len(held) : done].append_column("record", pa.array(held, _RECORD))
                     held, held_bytes = [], 0
 
-    stretches = rows.dropna(subset=list(_PLACE)).withColumn("stretch", F.expr(f"offset div {MAX_READ_BYTES}"))
+    placed = rows.dropna(subset=list(_PLACE))
     # An explicit number keeps Spark from merging partitions, which look tiny although their records aren't.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = stretches.repartition(tasks, "path", "stretch").sortWithinPartitions("path", "offset").drop("stretch")
+    in_order = placed.repartition(tasks, "stretch").sortWithinPartitions("path", "offset").drop("stretch")
     schema = StructType([*in_order.schema, StructField("record", from_arrow_type(_RECORD))])
     return in_order.mapInArrow(attach_records, schema)
 
@@ -163,11 +171,12 @@ def _fetch(places: pa.RecordBatch) -> Iterator[dict]:
         with open_for_reading(path) as file:
             for start, end, ranges in coalesce_ranges([(place["offset"], place["length"]) for place in own]):
                 data = memoryview(read_range(file, start, end - start))
-                for offset, length in ranges:
+                for (offset, length), repeats in groupby(ranges):
                     try:
-                        yield _parse(zlib.decompress(data[offset - start : offset - start + length], _GZIP))
+                        record = _parse(zlib.decompress(data[offset - start : offset - start + length], _GZIP))
                     except (zlib.error, ValueError, KeyError) as error:
                         raise ValueError(f"Damaged record at byte {offset} of {path}: {error}") from error
+                    yield from (record for _ in repeats)
 
 
 def _parse(record: bytes) -> dict:

@@ -3,10 +3,12 @@
 import base64
 import gzip
 import hashlib
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from stowline.llm import queries, warc
 from stowline.llm.shards import write_shards
@@ -56,6 +58,14 @@ def test_odd_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path,
     assert len(records) == len(PAGES) and revisits == {"1": "3", "2": "3", None: "3", "4": "5"}
 
 
+def test_the_revisits_of_one_payload_are_read_by_many_tasks(spark, tmp_path):
+    rows = [(i, f"http://{i}.example/", "<p>Not found</p>") for i in range(200)]
+    index = warc.write_archives(pages(spark, rows), str(tmp_path), archive_bytes=1)
+    back = warc.read_pages(index, index).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in back) == rows
+    assert max(Counter(row.task for row in back).values()) < len(rows) / 2
+
+
 def test_small_payloads_can_be_spared_from_revisits(spark, tmp_path):
     index = warc.write_archives(pages(spark), str(tmp_path), min_revisit_bytes=len("<p>same</p>"))
     assert {row.page_id for row in index.where("record_type = 'revisit'").collect()} == {1, 2, None}
