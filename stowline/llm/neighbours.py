@@ -10,7 +10,6 @@ vector is padded with zeros. Other columns are ignored, and no rows give no rows
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby, islice
@@ -124,21 +123,23 @@ def _calibrate(
                 {"query": asking, "id": ids[found], "score": scores, "leaves": batch["leaves"].take(found)}
             )
 
+    def probes_needed(neighbours: pa.Table) -> pa.Table:
+        missing, needed = list(map(set, neighbours["leaves"].to_pylist())), []
+        for probes, leaf in enumerate(forest.search(queries[neighbours["query"][0].as_py()]), 1):
+            needed += [probes for leaves in missing if leaf in leaves]
+            missing = [leaves for leaves in missing if leaf not in leaves]
+            if not missing:
+                break
+        return pa.table({"probes": needed})
+
     nearest = index.mapInArrow(brute_force, "query long, id long, score double, leaves array<long>")
-    truth = top_per_key(nearest, ["query"], [F.desc("score"), F.col("id")], k, "rank").collect()
-    missing = defaultdict(list)
-    for row in truth:
-        missing[row.query].append(set(row.leaves))
-    searches = {query: forest.search(queries[query]) for query in missing}
-    probes, recall = 0, 1.0
-    while probes < 2 * len(forest.directions) or recall < target_recall:
-        probes += 1
-        for query, neighbours in missing.items():
-            if neighbours:
-                leaf = next(searches[query])
-                missing[query] = [leaves for leaves in neighbours if leaf not in leaves]
-        recall = 1 - sum(map(len, missing.values())) / max(len(truth), 1)
-    return probes, recall
+    truth = top_per_key(nearest, ["query"], [F.desc("score"), F.col("id")], k, "rank")
+    needed = truth.groupBy("query").applyInArrow(probes_needed, "probes long").toArrow()["probes"].to_numpy()
+    fewest = 2 * len(forest.directions)
+    if not len(needed):
+        return fewest, 1.0
+    probes = max(fewest, int(np.quantile(needed, target_recall, method="inverted_cdf")))
+    return probes, float(np.mean(needed <= probes))
 
 
 def _with_visits(queries: DataFrame, forest: Forest, probes: int) -> DataFrame:
