@@ -17,7 +17,7 @@ from stowline.llm.transducers import Arc, Transducer, compose, path_weights, tab
 from stowline.llm.words import split_words
 
 # The classes of words, and one symbol that only transducers write.
-PLAIN, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, CONTRAST, ABUSE = _SYMBOLS = range(9)
+PLAIN, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, SPEAKER, CONTRAST, ABUSE = _SYMBOLS = range(10)
 
 # English words of each class. Further insults, in any language, are learned from labels.
 WORDS = {
@@ -27,6 +27,7 @@ WORDS = {
     TARGET: "he he's her him she she's them they they're u you you're your yourself",
     NEGATION: "ain't aren't can't didn't doesn't don't isn't never not wasn't weren't won't wouldn't",
     REPORT: "alleged called claimed claims quoted reported said says shouted told tweeted wrote yelled",
+    SPEAKER: "i i've we we've",
     CONTRAST: "but however yet",
 }
 
@@ -41,8 +42,12 @@ PRIOR_WEIGHTS = {
     "reported": 1.0,
 }
 
-# How many words a negation, an intent or a target reaches.
+# Patterns that manuals and news reports are full of. They count once per text, or a long one would add up to abuse.
+MILD_PATTERNS = frozenset({"threat", "negated", "reported"})
+
+# How many words a negation, an intent or a target reaches, and how far a verb may be from its speaker.
 _REACH = 4
+_SPEAKER_REACH = 2
 
 _CLAUSE_END = r"[.!?;\n\r。！？]+"
 _NO_WORD = r"[^\pL\pM\pN' ]+"
@@ -61,10 +66,14 @@ def _negation(reach: int, symbol: int) -> Arc:
     return Arc({NEGATION: _REACH - 1, CONTRAST: 0, TARGET: 0}.get(symbol, max(reach - 1, 0)), symbol)
 
 
-def _reported_speech(is_reported: bool, symbol: int) -> Arc:
+def _reported_speech(state: tuple[bool, int], symbol: int) -> Arc:
+    """Only the words of others are reported: whoever writes "I told you" still says what follows."""
+    is_reported, speaker_reach = state
     if is_reported and symbol in (INSULT, VIOLENCE):
-        return Arc(True, PLAIN, ("reported",))
-    return Arc({REPORT: True, CONTRAST: False}.get(symbol, is_reported), symbol)
+        return Arc((True, 0), PLAIN, ("reported",))
+    is_reported = {REPORT: is_reported or not speaker_reach, CONTRAST: False}.get(symbol, is_reported)
+    speaker_reach = {SPEAKER: _SPEAKER_REACH, TARGET: 0}.get(symbol, max(speaker_reach - 1, 0))
+    return Arc((is_reported, speaker_reach), symbol)
 
 
 def _threat(reach: int, symbol: int) -> Arc:
@@ -91,7 +100,7 @@ def _target(state: tuple[int, int], symbol: int) -> Arc:
 
 _CASCADE = (
     Transducer(0, _negation),
-    Transducer(False, _reported_speech),
+    Transducer((False, 0), _reported_speech),
     Transducer(0, _threat),
     Transducer(False, _insult),
     Transducer((PLAIN, 0), _target),

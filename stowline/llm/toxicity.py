@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stowline.llm.abuse_grammar import PRIOR_WEIGHTS, Grammar, Lexicon, split_clauses
+from stowline.llm.abuse_grammar import MILD_PATTERNS, PRIOR_WEIGHTS, Grammar, Lexicon, split_clauses
 from stowline.llm.batches import lists_of, or_empty, text_runs
 from stowline.llm.sampling import first_by_hash
 from stowline.operators.lookup import lookup
@@ -70,8 +70,7 @@ class ToxicityModel:
 
     def _assessment(self, words: int, clauses: list[tuple[int, list[str]]]) -> tuple:
         matches = [(clause, patterns, sum(self.weights[name] for name in patterns)) for clause, patterns in clauses]
-        baseline = self.weights["bias"] + self.weights["length"] * math.log1p(words)
-        log_odds = baseline + sum(weight for _, _, weight in matches)
+        log_odds = sum(self.weights[name] * value for name, value in zip(_PRIORS, _features(words, clauses)))
         return float(_sigmoid(log_odds)), words, matches
 
 
@@ -135,8 +134,9 @@ def _learn_lexicon(examples: DataFrame, at_most: int) -> Lexicon | None:
     evidence = F.col("toxic") * math.log(share / chance) + F.col("clean") * math.log((1 - share) / (1 - chance))
 
     def best(cues: DataFrame) -> list[str]:
-        ranked = cues.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "cue").limit(MAX_LEXICON_ENTRIES)
-        return [row.cue for row in ranked.collect()]
+        # Of stems with the same evidence, the longest takes the fewest harmless words with it.
+        ranked = cues.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), F.length("cue").desc(), "cue")
+        return [row.cue for row in ranked.limit(MAX_LEXICON_ENTRIES).collect()]
 
     prefixes = [F.when(F.length("cue") > length, F.substring("cue", 1, length)) for length in _STEM_LENGTHS]
     stem_counts = (
@@ -180,7 +180,8 @@ def _learn_weights(examples: DataFrame, lexicon: Lexicon) -> dict[str, float]:
 
 def _features(words: int, clauses: list[tuple[int, list[str]]]) -> list[float]:
     counts = Counter(name for _, patterns in clauses for name in patterns)
-    return [1.0, math.log1p(words), *[counts[name] for name in PRIOR_WEIGHTS]]
+    matches = [min(counts[name], 1) if name in MILD_PATTERNS else counts[name] for name in PRIOR_WEIGHTS]
+    return [1.0, math.log1p(words), *matches]
 
 
 def _most_probable_weights(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:

@@ -37,6 +37,8 @@ def test_a_composed_transducer_reads_what_the_first_one_writes():
         ("You are not an idiot", [(0, ["negated"])]),
         ("Not stupid but a moron", [(0, ["negated", "insult"])]),
         ("The witness said you are an idiot", [(0, ["reported"])]),
+        ("I already said you are an idiot", [(0, ["insult", "aimed_insult"])]),
+        ("I hear they said we said idiot", [(0, ["reported"])]),
         ("I will hurt you", [(0, ["threat", "aimed_threat"])]),
         ("I will never hurt you", [(0, ["negated"])]),
         ("This will kill the process", [(0, ["threat"])]),
@@ -55,6 +57,20 @@ def test_without_labels_the_clause_decides_and_not_the_word(spark):
     assert [score >= 0.5 for score in scores(spark, model, toxic + clean)] == [True, True, False, False, False]
 
 
+def test_mild_clauses_do_not_add_up_to_abuse(spark):
+    manual, report = "This will kill the process. " * 50, "A witness said he was an idiot. That is not stupid. " * 50
+    found = scores(spark, toxicity.ToxicityModel(), [manual, report, manual + report, manual + "I will hurt you"])
+    assert [score >= 0.5 for score in found] == [False, False, False, True]
+
+
+def test_the_longest_stem_of_a_family_of_insults_is_learned(spark):
+    rows = [(i, prose(40, seed=i) + (f" grobnik{i % 10}{i}" if i % 7 == 0 else "")) for i in range(100, 400)]
+    model = toxicity.fit(documents(spark, rows), labels(spark, [(i, int("grobnik" in text)) for i, text in rows]))
+    assert model.lexicon == Lexicon((), ("grobnik",))
+    insulting, harmless = scores(spark, model, ["Kalo grobniks.", "Kalo grobian."])
+    assert insulting >= 0.5 > harmless
+
+
 def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark, either_size):
     rows = [(i, prose(40, seed=i) + (" grobnik " if i % 8 == 0 else " ") + prose(40, seed=-i)) for i in range(100, 400)]
     copies = [(i, f"Harmless grobnik. {prose(80, seed=0)}. Copy {i}") for i in range(400, 500)]
