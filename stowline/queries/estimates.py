@@ -10,7 +10,7 @@ from stowline.operators import bloom
 from stowline.plans import estimates
 from stowline.plans.volumes import lookup_keys
 from stowline.queries.workspace import Workspace, read_for_parsing
-from stowline.scratch import materialize, staged
+from stowline.scratch import materialize, staged_in_files
 from stowline.sources.datasets import read_dataset
 
 
@@ -36,7 +36,7 @@ def approx_volume_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a Bloom filter of the feed's products, and narrow the volume table by it without missing one."""
     work = Workspace(spark, data_dir)
     summary = work.table("feed_keys", bloom.BLOOM_FILTER)
-    with staged(lookup_keys(read_for_parsing(spark, data_dir)).select("nm_id")) as keys:
+    with staged_in_files(lookup_keys(read_for_parsing(spark, data_dir)).select("nm_id")) as keys:
         summary.replace(bloom.build_filter(keys, "nm_id"))
     needed = bloom.keep_probable_matches(work.read_volumes().select("nm_id"), summary.read(), "nm_id")
     return needed.groupBy("nm_id").agg(F.count("*").alias("stored_rows"))

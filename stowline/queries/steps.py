@@ -27,7 +27,7 @@ def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     def land(batch: Batch) -> None:
         landed.append(batch.rows, batch.load)
 
-    finish(start_batches(feed.stream(spark, None), land, feed.topic, work.run("land"), CATCH_UP))
+    finish(start_batches(feed.stream(spark, None), land, [feed], work.run("land"), CATCH_UP))
     return landed.read().withColumns({"msg_key": F.hex("msg_key"), "msg_value": F.hex("msg_value")})
 
 
@@ -174,7 +174,7 @@ def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     def load(batch: Batch) -> None:
         loaded.append(fit_to(loaded, accepted(batch.rows)), batch.load)
 
-    finish(start_batches(pairs.clean_pairs(feed.stream(spark, None)), load, feed.topic, work.run("load"), CATCH_UP))
+    finish(start_batches(pairs.clean_pairs(feed.stream(spark, None)), load, [feed], work.run("load"), CATCH_UP))
     return loaded.read()
 
 

@@ -52,4 +52,4 @@ def start_deduplication(
     def handle(batch: Batch) -> None:
         unique.append(batch.rows, batch.load)
 
-    return start_batches(fit_to(unique, first_copies), handle, feed.topic, run, pace)
+    return start_batches(fit_to(unique, first_copies), handle, [feed], run, pace)

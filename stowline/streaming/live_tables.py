@@ -70,7 +70,7 @@ def start_hourly_intake(
         .where(is_dated())
         .withColumn("hour_start", floor_time(F.col("dt"), HOUR))
     )
-    return start_batches(events.drop("dt"), handle, feed.topic, run, pace)
+    return start_batches(events.drop("dt"), handle, [feed], run, pace)
 
 
 def start_error_rate(
@@ -139,7 +139,7 @@ def start_volume_upserts(
             updates = batch.rows.where(is_complete()).withColumn("updates_seen", F.lit(1))
             merge_increment(current, updates, combine, batch.load)
 
-    return start_batches(feed.stream(spark, pace.batch_cap), handle, feed.topic, run, pace)
+    return start_batches(feed.stream(spark, pace.batch_cap), handle, [feed], run, pace)
 
 
 def start_hot_products(
@@ -158,7 +158,7 @@ def start_hot_products(
         estimates = batch.rows.selectExpr("inline(leaders) AS (nm_id, est_messages)", "total_messages")
         hot.replace(estimates.where(F.col("est_messages") >= F.col("total_messages") * min_share), batch.load)
 
-    return start_batches(leaders, handle, feed.topic, run, pace, output_mode="complete")
+    return start_batches(leaders, handle, [feed], run, pace, output_mode="complete")
 
 
 def _start_upserts(aggregated: DataFrame, table: Table, feed: Feed, run: Run, pace: Pace) -> StreamingQuery:
@@ -167,4 +167,4 @@ def _start_upserts(aggregated: DataFrame, table: Table, feed: Feed, run: Run, pa
     def handle(batch: Batch) -> None:
         table.upsert(batch.rows, batch.load)
 
-    return start_batches(fit_to(table, aggregated), handle, feed.topic, run, pace, output_mode="update")
+    return start_batches(fit_to(table, aggregated), handle, [feed], run, pace, output_mode="update")

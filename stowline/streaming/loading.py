@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from stowline.operators.sequences import with_position
 from stowline.plans.items import STAGED_COLUMNS, clean_messages, enrich
 from stowline.plans.pairs import clean_pairs, self_match
 from stowline.schemas import ITEM_EVENT, MESSAGE_ID
-from stowline.scratch import staged, staged_in_files
 from stowline.sources.feeds import Feed
 from stowline.sources.sinks import Sink, append_any, fit_to
 from stowline.streaming.runner import ITEM_PACE, PAIR_PACE, Batch, Pace, Run, start_batches
@@ -96,9 +94,7 @@ def start_loading(
 
     cleaned = clean(feed.stream(spark, pace.batch_cap))
     storable = refuse(cleaned, destination.refusals(cleaned))
-    fits_a_cache = pace.batch_cap and feed.heeds_cap(spark)
-    stage = staged if fits_a_cache else partial(staged_in_files, below=run.checkpoint(feed.topic))
-    return start_batches(keep_rejected_payloads(storable), handle, feed.topic, run, pace, stage=stage)
+    return start_batches(keep_rejected_payloads(storable), handle, [feed], run, pace)
 
 
 def _with_batch_ids(trigger: Batch, cap: int | None) -> DataFrame:

@@ -15,7 +15,7 @@ from stowline.operators.lookup import keep_matching
 from stowline.operators.parsing import parse_messages
 from stowline.plans.feed_health import union_feeds
 from stowline.schemas import BOOLEAN, INT, LONG, MESSAGE_ID, PAIR_EVENT, TEXT, TIME, columns
-from stowline.scratch import staged
+from stowline.scratch import staged_in_files
 from stowline.sources.feeds import Feed
 from stowline.sources.folders import Folder
 from stowline.sources.sinks import fit_to
@@ -59,13 +59,13 @@ def start_matching(
         # The batch enters `seen` only after its matches are committed, so it never meets itself there.
         if not matches.has(batch.load):
             earlier = _seen_nearby(seen, batch, within_seconds).withColumn("is_new", F.lit(False))
-            with staged(batch.rows.withColumn("is_new", F.lit(True)).unionByName(earlier)) as messages:
+            with staged_in_files(batch.rows.withColumn("is_new", F.lit(True)).unionByName(earlier)) as messages:
                 matches.append(fit_to(matches, _new_matches(messages, within_seconds)), batch.load)
         seen.append(batch.rows, batch.load)
 
     records = union_feeds({"pair": pairs.stream(spark, pace.batch_cap), "item": items.stream(spark, pace.batch_cap)})
     ids = fit_to(seen, parse_messages(records, PAIR_EVENT).where("shk_id > 0"))
-    return start_batches(ids, handle, f"{pairs.topic}+{items.topic}", run, pace)
+    return start_batches(ids, handle, [pairs, items], run, pace)
 
 
 def read_confirmations(matches: Folder, seen: Folder) -> DataFrame:

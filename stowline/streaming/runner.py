@@ -3,15 +3,15 @@
 import json
 import zlib
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stowline.scratch import staged
+from stowline.scratch import staged, staged_in_files
 from stowline.session import preferring, runs_in_one_process
+from stowline.sources.feeds import Feed
 from stowline.sources.files import Location
 
 # State can outgrow the executors' memory, so it is kept on disk unless the session chooses otherwise.
@@ -97,27 +97,32 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter, topic: str, run:
 def start_batches(
     stream: DataFrame,
     handle: Callable[[Batch], None],
-    topic: str,
+    feeds: Sequence[Feed],
     run: Run,
     pace: Pace,
     output_mode: str = "append",
-    stage: Callable[[DataFrame], AbstractContextManager[DataFrame]] = staged,
 ) -> StreamingQuery:
-    """Start passing each batch of `stream` to `handle`, computed once by `stage` and released afterwards."""
+    """Start passing each batch of `stream`, which reads `feeds`, to `handle`, computed once and released afterwards.
+
+    A batch that the cap bounds is cached. Any other may be a whole backlog, and is staged as Parquet beside the
+    checkpoint.
+    """
+    spark, topic = stream.sparkSession, "+".join(feed.topic for feed in feeds)
+    fits_a_cache = pace.batch_cap and all(feed.heeds_cap(spark) for feed in feeds)
 
     @cache
     def stream_id() -> str:
-        return json.loads(Location(stream.sparkSession, f"{run.checkpoint(topic)}/metadata").read_text())["id"]
+        return json.loads(Location(spark, f"{run.checkpoint(topic)}/metadata").read_text())["id"]
 
     def stage_and_handle(arrived: DataFrame, number: int) -> None:
-        with stage(arrived) as rows:
+        with staged(arrived) if fits_a_cache else staged_in_files(arrived, below=run.checkpoint(topic)) as rows:
             if size := rows.count():
                 handle(Batch(rows, size, number, f"{stream_id()}-{number}"))
         if run.after_batch:
             run.after_batch(number)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(stage_and_handle)
-    return start_stream(stream.sparkSession, writer, topic, run, pace)
+    return start_stream(spark, writer, topic, run, pace)
 
 
 def finish(*queries: StreamingQuery, meanwhile: Sequence[Callable[[], None]] = ()) -> None:

@@ -34,7 +34,7 @@ def start_sessions(
         .where((F.col("employee_id") != 0) & is_dated())
         .selectExpr("employee_id", "dt AS first_dt", "dt AS last_dt", "1L AS scans", "volume_sm AS total_volume")
     )
-    return start_batches(scans, lambda batch: _add_scans(batch, sessions, gap_seconds), loads.topic, run, pace)
+    return start_batches(scans, lambda batch: _add_scans(batch, sessions, gap_seconds), [loads], run, pace)
 
 
 def _add_scans(batch: Batch, sessions: Folder, gap_seconds: int) -> None:

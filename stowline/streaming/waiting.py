@@ -42,7 +42,7 @@ def start_measured_enrichment(
             waiting.append(fit_to(waiting, left), batch.load)
 
     cleaned = clean_messages(feed.stream(spark, pace.batch_cap))
-    return start_batches(keep_rejected_payloads(cleaned), handle, feed.topic, run, pace)
+    return start_batches(keep_rejected_payloads(cleaned), handle, [feed], run, pace)
 
 
 def retry_waiting(versions: DataFrame, destination: Table, waiting: Table) -> None:

@@ -9,7 +9,7 @@ from stowline.schemas import ITEM_LOAD, TOPIC_RECORD, VOLUME_VERSION
 from stowline.sources.folders import Folder
 from stowline.streaming import archive, live_tables, matching, sessions
 from stowline.streaming.drills import catch_up_across_crash
-from stowline.streaming.runner import CATCH_UP, finish, start_batches
+from stowline.streaming.runner import CATCH_UP, Run, finish, start_batches
 from tests.support import Inbox, at, frame, load_row, tuples, values, write_file
 
 YEAR = 365 * 86400
@@ -27,8 +27,9 @@ def test_an_archive_keeps_every_byte_once_and_can_be_replayed(spark, inbox, run,
     days = sorted(path.name for path in tmp_path.glob("archive/feed=topic/msg_date=*"))
     assert days == ["msg_date=2024-03-01", "msg_date=2024-03-02"]
 
-    replayed, stream = table("replayed", TOPIC_RECORD), archive.archived_feed(root, "topic").stream(spark, None)
-    finish(start_batches(stream, lambda batch: replayed.append(batch.rows, batch.load), "replay", run, CATCH_UP))
+    replayed, feed = table("replayed", TOPIC_RECORD), archive.archived_feed(root, "topic")
+    stream, replay = feed.stream(spark, None), Run("replay", run.checkpoint_root)
+    finish(start_batches(stream, lambda batch: replayed.append(batch.rows, batch.load), [feed], replay, CATCH_UP))
     assert tuples(replayed.read()) == tuples(inbox.feed.stored(spark))
 
 

@@ -1,6 +1,7 @@
 """Feeds and stored inputs. Addresses and logins are made up for the tests."""
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 
@@ -8,13 +9,13 @@ from stowline.schemas import LONG, TOPIC_RECORD, VOLUME_VERSION, columns
 from stowline.sources.datasets import read_declared
 from stowline.sources.feeds import BrokerFeed, FolderFeed, Login, as_topic_records
 from stowline.sources.replay import replay_in_batches
-from stowline.streaming.runner import CATCH_UP, finish, start_batches
+from stowline.streaming.runner import CATCH_UP, Pace, finish, start_batches
 from tests.support import frame, record, settings, tuples, write_file
 
 
 def batch_sizes(spark, feed, run, batch_cap=None):
     sizes, stream = [], feed.stream(spark, batch_cap)
-    finish(start_batches(stream, lambda batch: sizes.append(batch.size), feed.topic, run, CATCH_UP))
+    finish(start_batches(stream, lambda batch: sizes.append(batch.size), [feed], run, CATCH_UP))
     return sizes
 
 
@@ -63,13 +64,27 @@ def test_a_folders_batch_cap_delays_messages_and_drops_none(spark, inbox, run, b
 
 
 def test_a_job_started_on_an_empty_folder_takes_several_files_at_once(spark, inbox, run):
-    sizes, stream = [], FolderFeed(inbox.feed.path, "items").stream(spark, batch_cap=500_000)
+    feed = FolderFeed(inbox.feed.path, "items")
+    sizes, stream = [], feed.stream(spark, batch_cap=500_000)
     for _ in range(3):
         inbox.send({}, {}, {})
-    finish(start_batches(stream, lambda batch: sizes.append(batch.size), "items", run, CATCH_UP))
+    finish(start_batches(stream, lambda batch: sizes.append(batch.size), [feed], run, CATCH_UP))
     assert sizes == [9]
 
 
+@pytest.mark.parametrize(("cap", "files", "is_cached"), [(50, None, True), (None, None, False), (50, 1, False)])
+def test_only_a_batch_that_the_cap_bounds_is_cached(spark, inbox, run, cap, files, is_cached):
+    inbox.send({}, {}, {})
+    feed, handled = FolderFeed(inbox.feed.path, "items", files_per_batch=files), []
+
+    def handle(batch):
+        handled.append((batch.size, batch.rows.is_cached))
+
+    finish(start_batches(feed.stream(spark, cap), handle, [feed], run, Pace(cap)))
+    assert handled == [(3, is_cached)]
+    assert not list(Path(run.checkpoint_root).rglob("*.parquet"))
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, tmp_path, run):
     write_file(tmp_path / "topic.parquet", [record(offset, {}) for offset in range(10)], TOPIC_RECORD)
     feed = replay_in_batches(spark, str(tmp_path / "topic.parquet"), "items", TOPIC_RECORD, batches=3)
