field_profile: group values by narrow typed keys

Symptom: Profiling 700,000 messages took 656 CPU seconds per GB, nearly all in the stage that scans the feed.
Evidence: About half of that stage came after the JSON parse: each of a message's 43 fields was cast to text and hashed under three strings (name, value and state).
Fix: Group by field position, a state code and the value in its own type, with no nulls in the key, and name the fields only in the final 43 rows. All counts stay exact.
Effect: at 1 GB of input CPU 640 -> 443 s, shuffle 0.79 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 49 -> 30 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 3213 -> 2181 s, shuffle 4.71 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 87 -> 60 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 642 -> 496 s, shuffle 0.79 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -9,14 +9,14 @@ from stowline.functions import payloads, times
 from stowline.operators.conform import TargetColumn, is_rejected, unfit_field_names
 from stowline.operators.parsing import parse_messages, with_costly_column
 from stowline.plans.items import STAGED_COLUMNS, clean_messages
-from stowline.schemas import BOOLEAN, ITEM_EVENT, MESSAGE_ID, TEXT, pick
+from stowline.schemas import BOOLEAN, ITEM_EVENT, LONG, MESSAGE_ID, TEXT, pick
 
 REQUIRED_FIELDS = ("shk_id", "dt")
 
 # Text fields take any JSON value, so only the others can be mistyped.
 _TYPED_FIELDS = [field.name for field in ITEM_EVENT if field.dataType != TEXT]
 _FLAG_FIELDS = [field.name for field in ITEM_EVENT if field.dataType == BOOLEAN]
-_FIELD_STATES = ("absent", "json_null", "mistyped", "filled")
+_FIELD_STATES = {"absent": 0, "json_null": 1, "mistyped": 2, "filled": 3}
 
 
 def event_time_statuses(events: DataFrame) -> DataFrame:
@@ -115,30 +115,34 @@ def recovered_fields(records: DataFrame) -> DataFrame:
 
 
 def profile_fields(records: DataFrame) -> DataFrame:
-    """Per declared field of the readable messages: absent, null, mistyped and filled, and different values."""
-    messages = _with_mistyped_fields(records, ITEM_EVENT.names).where("readable")
-    cells = messages.select(
-        "mistyped_fields",
-        F.json_object_keys(_payload_text()).alias("sent_fields"),
-        *[F.col(name).cast(TEXT) for name in ITEM_EVENT.names],
-    ).unpivot(["mistyped_fields", "sent_fields"], ITEM_EVENT.names, "field_name", "value")
+    """Per declared field of the readable messages: absent, null, mistyped and filled, and different values.
+
+    Every field of every message is grouped, so the keys are kept narrow: field and state go by a number, and
+    integers and flags aren't turned into text.
+    """
+    field_name = F.lit(ITEM_EVENT.names)[F.col("position")]
     state = (
-        F.when(F.isnotnull("value"), "filled")
-        .when(F.array_contains("mistyped_fields", F.col("field_name")), "mistyped")
-        .when(F.array_contains("sent_fields", F.col("field_name")), "json_null")
-        .otherwise("absent")
+        F.when(F.isnotnull("number") | F.isnotnull("text"), _FIELD_STATES["filled"])
+        .when(F.array_contains("mistyped_fields", field_name), _FIELD_STATES["mistyped"])
+        .when(F.array_contains("sent_fields", field_name), _FIELD_STATES["json_null"])
+        .otherwise(_FIELD_STATES["absent"])
     )
+    has_state = {name: F.col("state") == code for name, code in _FIELD_STATES.items()}
+    # Spark's fast hash map takes no key with a null. The state tells these stand-ins from a real 0 or empty text.
+    value = [F.coalesce("number", F.lit(0)), F.coalesce("text", F.lit(""))]
     # Gives every field its line even if no message is readable.
-    all_fields = records.sparkSession.range(1).select(F.explode(F.lit(ITEM_EVENT.names)).alias("field_name"))
+    all_fields = records.sparkSession.range(1).select(F.explode(F.lit([*range(len(ITEM_EVENT))])).alias("position"))
     return (
-        cells.groupBy("field_name", "value", state.alias("state"))
+        _cells(records)
+        .groupBy("position", state.alias("state"), *value)
         .count()
         .unionByName(all_fields, allowMissingColumns=True)
-        .groupBy("field_name")
+        .groupBy("position")
         .agg(
-            *[F.sum(F.when(F.col("state") == name, F.col("count")).otherwise(0)).alias(name) for name in _FIELD_STATES],
-            F.count("value").alias("distinct_values"),
+            *[F.sum(F.when(has_state[name], F.col("count")).otherwise(0)).alias(name) for name in _FIELD_STATES],
+            F.count_if(has_state["filled"]).alias("distinct_values"),
         )
+        .select(field_name.alias("field_name"), *_FIELD_STATES, "distinct_values")
     )
 
 
@@ -176,6 +180,27 @@ def _with_mistyped_fields(records: DataFrame, other_fields: Iterable[str] = ())
     return parsed.withColumn("mistyped_fields", names)
 
 
+def _cells(records: DataFrame) -> DataFrame:
+    """One row per readable message and declared field, with the message's `mistyped_fields` and `sent_fields`.
+
+    `position` is the field's place in the schema. An integer or flag is in `number`, and any other value in `text`.
+    """
+    numbers = {field.name: F.col(field.name).cast(LONG) for field in ITEM_EVENT if field.dataType in (LONG, BOOLEAN)}
+    texts = {name: F.col(name).cast(TEXT) for name in ITEM_EVENT.names if name not in numbers}
+    return (
+        _with_mistyped_fields(records, ITEM_EVENT.names)
+        .where("readable")
+        .select(
+            "mistyped_fields",
+            F.json_object_keys(_payload_text()).alias("sent_fields"),
+            F.array(*[numbers.get(name, F.lit(None)) for name in ITEM_EVENT.names]).alias("numbers"),
+            F.array(*[texts.get(name, F.lit(None)) for name in ITEM_EVENT.names]).alias("texts"),
+        )
+        .select("*", F.posexplode("numbers").alias("position", "number"))
+        .selectExpr("mistyped_fields", "sent_fields", "position", "number", "texts[position] AS text")
+    )
+
+
 def _value_fault(target: TargetColumn) -> Column:
     """The fault of a field that isn't mistyped; null if it has none."""
     name, is_null = F.lit(target.name), F.isnull(target.name)

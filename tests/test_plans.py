@@ -41,6 +41,13 @@ def test_reports_have_no_cross_join_no_python_and_no_single_task(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan_of(name))
 
 
+def test_a_profile_turns_no_number_into_text_and_shuffles_no_field_names(plan_of):
+    plan = plan_of("field_profile")
+    assert set(re.findall(r"cast\((\w+)#[.\w]+ as string\)", plan)) == {"msg_value"}
+    assert not re.search("Exchange.*field_name", plan)
+    assert plan.count("FileScan") == plan.count("jsonObjectKeys") == 1
+
+
 def test_scans_read_only_the_columns_needed_and_get_the_filters(plan_of):
     assert "msg_value" not in plan_of("offset_gaps")
     occupancy = plan_of("place_occupancy")

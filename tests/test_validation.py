@@ -4,7 +4,7 @@ import pytest
 
 from stowline.plans import codes, validation
 from stowline.plans.items import clean_messages
-from stowline.schemas import ITEM_LOAD
+from stowline.schemas import ITEM_EVENT, ITEM_LOAD
 from tests.support import frame, load_row, messages, tuples
 
 SOUND = {"shk_id": 1, "dt": "2024-03-01"}
@@ -55,6 +55,33 @@ def test_a_profile_tells_absent_null_mistyped_and_filled_apart(spark):
     assert tuples(profile.where("field_name = 'nm_id'")) == [("nm_id", 2, 1, 1, 3, 2)]
 
 
+def test_a_profile_counts_repeated_messages_and_tells_values_of_every_type_apart(spark):
+    sent = [
+        {"shk_id": 2**53, "nm_id": 0, "is_stock": False, "barcode": "", "correction_dt": "é"},
+        {"shk_id": 2**53 + 1, "nm_id": None, "is_stock": True, "barcode": "7", "correction_dt": "e\u0301"},
+        {"shk_id": -(2**63), "nm_id": 2**63, "is_stock": 1, "barcode": 7, "correction_dt": "É"},
+        '{"shk_id":0,"nm_id":-0,"is_stock":null,"barcode":"07","correction_dt":"\\u00e9"}',
+        '{"\\u0073hk_id":null,"x":{"nm_id":null},"barcode":null}',
+        None,
+        "",
+    ]
+    once = messages(spark, sent)
+    assert {name: counts for name, *counts in tuples(validation.profile_fields(once.union(once)))} == {
+        **dict.fromkeys(ITEM_EVENT.names, [10, 0, 0, 0, 0]),
+        "shk_id": [0, 2, 0, 8, 4],
+        "nm_id": [2, 2, 2, 4, 1],
+        "is_stock": [2, 2, 2, 4, 2],
+        "barcode": [0, 2, 0, 8, 3],
+        "correction_dt": [2, 0, 0, 8, 3],
+    }
+
+
+@pytest.mark.parametrize("sent", [[], [None, "", "[]"]])
+def test_a_profile_without_readable_messages_has_zeros_for_every_field(spark, sent):
+    profile = validation.profile_fields(messages(spark, sent))
+    assert tuples(profile) == [(name, 0, 0, 0, 0, 0) for name in sorted(ITEM_EVENT.names)]
+
+
 def test_a_message_with_two_unfit_fields_counts_under_both(spark):
     counts = validation.rejection_counts(messages(spark, [SOUND, {"tare": -1}, {"tare": -1, "dt": ""}]))
     assert tuples(counts, "field_name", "messages", "sole_reason") == [("dt", 1, 0), ("tare", 2, 1)]
